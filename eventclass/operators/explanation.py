@@ -1,0 +1,147 @@
+"""What a model is made of, what it relies on, and why it gave an answer."""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventclass.functions.features import feature_name, feature_vector
+from eventclass.functions.numbers import MILLION, millionths
+from eventclass.model.forest import MAX_DEPTH, Forest
+from eventclass.operators.relational import deal_rows
+from eventclass.operators.scoring import per_vector
+from eventclass.schema import CLASS, FEATURES
+
+_SHUFFLED_ROWS_PER_TASK = 1_000_000
+
+
+def _tree_depth(nodes: Column) -> Column:
+    """Steps from the root to the deepest leaf, found by descending one level at a time."""
+
+    def descend(state: Column, depth: Column) -> Column:
+        splits = F.filter(state["level"], lambda node_no: nodes[node_no]["feature_no"] >= 0)
+        children = F.transform(splits, lambda node_no: F.array(nodes[node_no]["left_no"], nodes[node_no]["right_no"]))
+        deepest = F.when(F.size(splits) > 0, depth).otherwise(state["depth"])
+        return F.struct(F.flatten(children).alias("level"), deepest.alias("depth"))
+
+    root = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), root, descend)["depth"]
+
+
+def describe_models(models: DataFrame, trees: DataFrame) -> DataFrame:
+    """One row per model: its stages, the size of its forest, and whether it is the newest."""
+    sizes = trees.groupBy("model_id").agg(
+        F.count("*").cast("int").alias("tree_count"),
+        F.sum(F.size("nodes")).alias("total_nodes"),
+        F.sum(F.size(F.filter("nodes.feature_no", lambda feature_no: feature_no < 0))).alias("leaf_count"),
+        F.max(_tree_depth(F.col("nodes"))).alias("max_depth"),
+    )
+    newest = models.agg(F.max(F.struct("saved_at", "model_id"))["model_id"]).scalar()
+    return models.join(sizes, "model_id").select(
+        "model_id",
+        F.size("stage_uids").alias("stage_count"),
+        F.transform("stage_uids", lambda uid: F.regexp_replace(uid, r"_[^_]*+\z", "")).alias("stage_types"),
+        *sizes.columns[1:],
+        (F.col("model_id") == newest).alias("is_latest"),
+    )
+
+
+def _impurity_mass(node: Column) -> Column:
+    return 2 * node["weight_0"] * node["weight_1"] / (node["weight_0"] + node["weight_1"])
+
+
+def gini_importance(trees: DataFrame) -> DataFrame:
+    """Per model and feature: its ``split_count``, and as ``importance`` its mean share of a tree's Gini decrease.
+
+    Trees that decrease nothing are skipped.
+    """
+    nodes = F.col("nodes")
+
+    def described(split: Column) -> Column:
+        left, right = nodes[split["left_no"]], nodes[split["right_no"]]
+        decrease = _impurity_mass(split) - _impurity_mass(left) - _impurity_mass(right)
+        return F.struct(split["feature_no"].alias("feature_no"), F.lit(1).alias("splits"), decrease.alias("decrease"))
+
+    splits = F.transform(F.filter(nodes, lambda node: node["feature_no"] >= 0), described)
+    every_feature = F.transform(
+        F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)),
+        lambda no: F.struct(no.alias("feature_no"), F.lit(0).alias("splits"), F.lit(0.0).alias("decrease")),
+    )
+    tree_total = F.aggregate("entries.decrease", F.lit(0.0), lambda total, decrease: total + decrease)
+    share_of_tree = F.when(F.col("tree_total") > 0, F.col("decrease") / F.col("tree_total"))
+    shares = (
+        trees.select("model_id", F.concat(splits, every_feature).alias("entries"))
+        .withColumn("tree_total", tree_total)
+        .select("model_id", "tree_total", F.inline("entries"))
+        .groupBy("model_id", "feature_no")
+        .agg(F.sum("splits").alias("split_count"), F.sum(share_of_tree).alias("shares"))
+    )
+    # The shares within a tree sum to 1, so those of a model sum to the number of its trees that count.
+    importance = F.try_divide("shares", F.sum("shares").over(Window.partitionBy("model_id")))
+    feature = feature_name(F.col("feature_no")).alias("feature")
+    return shares.select("model_id", feature, "split_count", F.zeroifnull(importance).alias("importance"))
+
+
+def shuffle_importance(rows: DataFrame, forest: Forest, seed: int, row_estimate: int) -> DataFrame:
+    """Per feature: the model's mean squared error, and how much it grows when that feature is shuffled among all rows.
+
+    The rows are dealt into random order once. Taking a feature from the preceding row is then a random permutation
+    of it, so one shuffle serves all 30 features and only sums leave each task. ``row_estimate`` sizes the tasks.
+    """
+    width = len(FEATURES)
+
+    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            features, truth = columns[:width], columns[width]
+            errors = (forest.fraud_scores(features.T) - truth) ** 2
+            increases = []
+            for feature_no in range(width):
+                shuffled = features.copy()
+                shuffled[feature_no] = np.roll(features[feature_no], 1)
+                increases.append(((forest.fraud_scores(shuffled.T) - truth) ** 2 - errors).sum())
+            yield pa.record_batch({"row_count": [len(truth)], "error": [errors.sum()], "increases": [increases]})
+
+    partitions = math.ceil(max(math.sqrt(row_estimate / 1500), row_estimate / _SHUFFLED_ROWS_PER_TASK, 1))
+    return (
+        deal_rows(rows.select(*FEATURES, CLASS), partitions, seed)
+        .mapInArrow(error_sums, "row_count bigint, error double, increases array<double>")
+        .select("row_count", "error", F.posexplode("increases").alias("feature_no", "increase"))
+        .groupBy(feature_name(F.col("feature_no")).alias("feature"))
+        .agg(
+            (F.sum("error") / F.sum("row_count")).alias("base_error"),
+            (F.sum("increase") / F.sum("row_count")).alias("error_increase"),
+        )
+    )
+
+
+def explain_scores(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Replace each row's ``features`` by one row per feature, with what that feature added to ``base_score``."""
+    credits = per_vector(forest.contributions, F.col("features"), len(FEATURES), wide=True)
+    per_feature = F.arrays_zip(
+        F.lit(list(FEATURES)).alias("feature"), F.col("features").alias("feature_value"), "contribution"
+    )
+    others = [name for name in rows.columns if name != "features"]
+    explained = rows.withColumn("contribution", credits).select(*others, F.inline(per_feature))
+    return explained.withColumn("base_score", F.lit(forest.base_score))
+
+
+def size_curve(rows: DataFrame, forest: Forest, sizes: Sequence[int]) -> DataFrame:
+    """For each of the ascending ``sizes``: how the forest's first trees do, and how often they differ from the most."""
+    scores = per_vector(lambda matrix: forest.scores_by_size(matrix, sizes), feature_vector(), len(FEATURES), wide=True)
+    flags = [millionths(F.col("scores")[position]) > MILLION // 2 for position in range(len(sizes))]
+    is_fraud = F.col(CLASS) == 1
+    figures = [
+        F.struct(
+            F.lit(size).alias("tree_count"),
+            F.count_if(flagged & is_fraud).alias("true_pos"),
+            F.count_if(flagged & ~is_fraud).alias("false_pos"),
+            F.count_if(~flagged & is_fraud).alias("false_neg"),
+            F.count_if(flagged != flags[-1]).alias("changed_rows"),
+        )
+        for size, flagged in zip(sizes, flags, strict=True)
+    ]
+    return rows.select(CLASS, scores.alias("scores")).agg(F.array(*figures).alias("curve")).select(F.inline("curve"))

@@ -1,0 +1,86 @@
+"""Applying models to rows. The model travels to the rows, so scoring never shuffles."""
+
+import itertools
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from eventclass.functions.features import feature_vector
+from eventclass.model import forest as forest_module
+from eventclass.model.forest import Forest
+from eventclass.operators.relational import union_all
+
+# Tasks carry the model's code with them, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(forest_module)
+
+# Mean shares closer to one half than this are a tie that floating-point summation blurred.
+_TIE = 1e-13
+_MODELS_PER_PASS = 8
+
+
+def per_vector(
+    compute: Callable[[np.ndarray], np.ndarray], vector: Column, width: int, *, wide: bool = False
+) -> Column:
+    """Apply a function of a matrix to a column of arrays of ``width`` numbers, one Arrow batch at a time.
+
+    The function returns a number for each row, or, if ``wide``, several. Null arrays give null.
+    """
+
+    def over_batch(vectors: pa.Array) -> pa.Array:
+        result = compute(vectors.flatten().to_numpy().reshape(-1, width))
+        values = pa.array(result.ravel())
+        if wide:
+            values = pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], values)
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        return values.take(pa.array(present.cumsum() - 1, mask=~present)) if vectors.null_count else values
+
+    return F.arrow_udf(over_batch, ArrayType(DoubleType()) if wide else DoubleType())(vector)
+
+
+def fraud_score(forest: Forest, vector: Column | None = None) -> Column:
+    """The model's probability of class 1 for raw features: an array column, or by default the feature columns."""
+    return per_vector(forest.fraud_scores, feature_vector() if vector is None else vector, len(forest.means))
+
+
+def predicted_class(forest: Forest, score: Column) -> Column:
+    """The likelier class. A tie goes to the class of label 0."""
+    return (score > 0.5 + (_TIE if forest.class_order[0] == 0 else -_TIE)).cast("int")
+
+
+def with_predictions(rows: DataFrame, forest: Forest, vector: Column | None = None) -> DataFrame:
+    """Add ``prediction`` (the model's own label), ``predicted_class`` (what that label means) and ``fraud_score``."""
+    likelier = predicted_class(forest, F.col("fraud_score"))
+    label = (likelier != forest.class_order[0]).cast("double")
+    return rows.withColumn("fraud_score", fraud_score(forest, vector)).select(
+        *rows.columns, label.alias("prediction"), likelier.alias("predicted_class"), "fraud_score"
+    )
+
+
+def _score_in_one_pass(rows: DataFrame, forests: tuple[Forest, ...]) -> DataFrame:
+    scores = {f"score_{position}": forest for position, forest in enumerate(forests)}
+    answers = [
+        F.struct(
+            F.lit(forest.version).cast("bigint").alias("model_id"),
+            predicted_class(forest, F.col(name)).alias("predicted_class"),
+            F.col(name).alias("fraud_score"),
+        )
+        for name, forest in scores.items()
+    ]
+    scored = rows.withColumns({name: fraud_score(forest) for name, forest in scores.items()})
+    return scored.select(*rows.columns, F.inline(F.array(*answers)))
+
+
+def score_with_each(rows: DataFrame, forests: Iterable[Forest]) -> DataFrame:
+    """One row per row and model, with ``model_id``, ``predicted_class`` and ``fraud_score``.
+
+    Several models share each pass over the rows, but never more than a task can comfortably hold.
+    """
+    passes = [_score_in_one_pass(rows, group) for group in itertools.batched(forests, _MODELS_PER_PASS)]
+    if passes:
+        return union_all(passes)
+    return rows.limit(0).selectExpr("*", "0L AS model_id", "0 AS predicted_class", "0D AS fraud_score")

@@ -1,0 +1,54 @@
+"""The few file operations that DataFrames lack, on whichever Hadoop file system a URI names."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def join_uri(base: str, *parts: str) -> str:
+    """The URI of something beneath a folder."""
+    if not base:
+        raise ValueError("A location must not be empty")
+    return "/".join([base.rstrip("/"), *parts])
+
+
+def literal_path(uri: str) -> str:
+    """The URI with wildcard characters escaped, because Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", uri)
+
+
+def _resolve(spark: SparkSession, uri: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The absolute form of a URI, with its scheme and without a trailing slash, as listings report it."""
+    file_system, path = _resolve(spark, uri)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at the URI."""
+    file_system, path = _resolve(spark, uri)
+    return file_system.exists(path)
+
+
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, or of everything beneath a folder."""
+    file_system, path = _resolve(spark, uri)
+    return file_system.getContentSummary(path).getLength()
+
+
+def child_names(spark: SparkSession, uri: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, uri)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def create_marker(spark: SparkSession, uri: str) -> None:
+    """Create an empty file. Having no content, it can never be seen half written."""
+    file_system, path = _resolve(spark, uri)
+    file_system.create(path, False).close()

@@ -1,0 +1,48 @@
+"""Working folders that every executor can reach and that outlive any of them."""
+
+import atexit
+import functools
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventclass.sources.storage import join_uri, literal_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _process_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="eventclass-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return _process_folder()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location beneath ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out; it then works in a temporary folder that goes with the process.
+    """
+    return join_uri(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def write_table(rows: DataFrame, uri: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows as Parquet to a location that must not exist yet, and return the written table."""
+    rows.write.parquet(uri, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(uri))
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into the shared folder. This cuts their lineage and tells the planner their true size."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose))

@@ -1,0 +1,62 @@
+"""Comparing tables without regard to row order, and with a tolerance for floating-point numbers."""
+
+import datetime
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run a DuckDB statement over a folder of Parquet tables."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+        return connection.sql(statement).to_arrow_table()
+
+
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, with timestamps as instants."""
+    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+
+
+def _sort_key(row: tuple) -> tuple[str, str]:
+    """Exact values first, so that noise in the last digits cannot change the order of rows that have a key."""
+
+    def text(value) -> str:
+        if isinstance(value, list):
+            return ",".join(map(text, value))
+        if isinstance(value, datetime.datetime):
+            return str(value.timestamp())
+        return f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value)
+
+    return text([value for value in row if not isinstance(value, float | list)]), text(list(row))
+
+
+def _close(left, right) -> bool:
+    if isinstance(left, list | tuple) and isinstance(right, list | tuple):
+        return len(left) == len(right) and all(map(_close, left, right))
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+    return type(left) is type(right) and left == right
+
+
+def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
+    """Check that a table holds exactly these rows, as often as they are listed."""
+    found = sorted(rows_of(actual), key=_sort_key)
+    wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    for found_row, wanted_row in zip(found, wanted):
+        assert _close(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
+    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+    """Check a plan's columns and rows against its DuckDB statement."""
+    expected = run_sql(statement, data_dir)
+    assert actual.columns == expected.column_names
+    assert_rows(actual, rows_of(expected))
