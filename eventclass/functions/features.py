@@ -43,18 +43,14 @@ def names_where(flags: Column, names: Sequence[str] = FEATURES) -> Column:
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
-    """A filter for rows whose features are all finite."""
-    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in features))
+    """Whether all features are finite; never null.
 
-
-def is_usable(features: Sequence[str] = FEATURES) -> Column:
-    """A filter for rows that can be trained on: finite features and class 0 or 1."""
-    return F.col(CLASS).isin(0, 1) & is_complete(features)
+    Only a finite number gives zero when multiplied by zero. One sum is planned much faster than 30 conditions, from
+    each of which Catalyst would derive further constraints.
+    """
+    return F.expr(" + ".join(f"{quoted(name)} * 0D" for name in features)).eqNullSafe(0.0)
 
 
-def scaled_vector(means: Sequence[str], stds: Sequence[str]) -> Column:
-    """The features centred and scaled, given SQL for each one's mean and deviation. No deviation gives 0."""
-    terms = (
-        f"if({std} = 0, 0D, ({name} - {mean}) / {std})" for name, mean, std in zip(FEATURES, means, stds, strict=True)
-    )
-    return F.expr(f"array({', '.join(terms)})")
+def is_usable(features: Sequence[str] = FEATURES) -> Column:
+    """Whether a row can be trained on, having finite features and class 0 or 1; never null."""
+    return F.col(CLASS).isNotNull() & F.col(CLASS).isin(0, 1) & is_complete(features)

@@ -49,15 +49,9 @@ def text_after(key: Column, start: Column) -> Column:
     return F.substr(key, F.length(start) + 1)
 
 
-def enclosing_folders(key: Column) -> Column:
-    """The bucket's root (empty text) and every leading stretch of the key that ends in a slash."""
-    depths = F.sequence(F.lit(0), F.size(F.split(key, "/")) - 1)
-    return F.transform(
-        depths,
-        lambda depth: F.when(depth == 0, "").otherwise(
-            as_folder(F.call_function("substring_index", key, F.lit("/"), depth))
-        ),
-    )
+def folder_at(key: Column, depth: Column) -> Column:
+    """The key up to and including its ``depth``-th slash. Depth 0 is the bucket's root, the empty text."""
+    return F.when(depth == 0, "").otherwise(as_folder(F.call_function("substring_index", key, F.lit("/"), depth)))
 
 
 def decode_key(key: Column) -> Column:

@@ -1,15 +1,19 @@
 """Models kept as rows of the tables ``saved_models`` and ``forest_trees``."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound
 from eventclass.model.forest import Forest
-from eventclass.model.nodes import load_forest, nodes_of_trees
+from eventclass.model.nodes import build_forest, fetch_nodes, nodes_of_trees
 from eventclass.sources.tables import read_table
 
+MODELS_PER_TASK = 8
+
 _NEWEST_FIRST = ("saved_at", "model_id")
 
 
@@ -37,15 +41,15 @@ class ModelCatalog:
 
     def latest(self) -> Forest:
         """The newest model. Fails if there is none."""
-        return self.load(self.latest_entry())
+        return self.load([self.latest_entry()])[0]
 
     def newest(self, count: int) -> list[Forest]:
         """Up to ``count`` models, newest first."""
-        return [self.load(entry) for entry in self._newest_first(self.models()).take(count)]
+        return self.load(self._newest_first(self.models()).take(count))
 
-    def every_model(self) -> Iterator[Forest]:
-        """All models, each loaded when it is asked for."""
-        return map(self.load, self.models().collect())
+    def in_groups(self) -> Iterator[list[Forest]]:
+        """All models, in groups that a task can hold together."""
+        return map(self.load, itertools.batched(self.models().collect(), MODELS_PER_TASK))
 
     def live_between(self, start_micros: int, end_micros: int) -> list[Row]:
         """The rows of the models that were the newest at some time in a span, oldest first, with ``saved_micros``."""
@@ -55,10 +59,20 @@ class ModelCatalog:
         entries.sort(key=lambda entry: (entry.saved_micros, entry.model_id))
         return list({entry.saved_micros: entry for entry in entries}.values())
 
-    def load(self, entry: Row) -> Forest:
-        """The model that a row describes."""
-        nodes = nodes_of_trees(self.trees().where(F.col("model_id") == entry.model_id))
-        return load_forest(entry.model_id, entry.feature_means, entry.feature_stds, entry.class_order, nodes)
+    def load(self, entries: Sequence[Row]) -> list[Forest]:
+        """The models that these rows describe, fetched with one scan."""
+        wanted = F.col("model_id").isin([entry.model_id for entry in entries])
+        nodes = fetch_nodes(nodes_of_trees(self.trees().where(wanted)))
+        return [
+            build_forest(
+                entry.model_id,
+                entry.feature_means,
+                entry.feature_stds,
+                entry.class_order,
+                nodes.filter(pc.field("model_id") == entry.model_id),
+            )
+            for entry in entries
+        ]
 
     @staticmethod
     def _newest_first(models: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +17,35 @@ _NODE_FIELDS = ("feature_no", "threshold", "left_no", "right_no", "weight_0", "w
 
 def nodes_of_trees(trees: DataFrame) -> DataFrame:
     """From one row per tree to one row per node."""
-    numbered = trees.select("tree_no", F.posexplode("nodes").alias("node_no", "node"))
-    return numbered.select("tree_no", "node_no", "node.*")
+    numbered = trees.select("model_id", "tree_no", F.posexplode("nodes").alias("node_no", "node"))
+    return numbered.select("model_id", "tree_no", "node_no", "node.*")
 
 
 def trees_of_nodes(nodes: DataFrame) -> DataFrame:
     """From one row per node to one row per tree. The depth limit bounds each group."""
     in_order = F.sort_array(F.collect_list(F.struct("node_no", F.struct(*_NODE_FIELDS).alias("node"))))
-    return nodes.groupBy("tree_no").agg(in_order["node"].alias("nodes"))
+    return nodes.groupBy("model_id", "tree_no").agg(in_order["node"].alias("nodes"))
 
 
-def load_forest(
-    version: int | str,
-    means: Sequence[float],
-    stds: Sequence[float],
-    class_order: Sequence[int],
-    nodes: DataFrame,
-    max_nodes: int = MAX_NODES,
-) -> Forest:
-    """Fetch one model for shipping to the executors.
+def fetch_nodes(nodes: DataFrame, max_nodes: int = MAX_NODES) -> pa.Table:
+    """Bring nodes into memory, from where they are shipped to every executor.
 
     A model's size follows from its tree count and depth, not from the data. It is checked here all the same.
     """
-    table = nodes.limit(max_nodes + 1).toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    if table.num_rows == 0:
-        raise ModelNotFound(f"Model {version} has no trees")
+    table = nodes.limit(max_nodes + 1).toArrow()
     if table.num_rows > max_nodes:
-        raise ModelTooLarge(f"Model {version} has more than {max_nodes} nodes")
-    forest = Forest(version, means, stds, class_order, {name: table[name].to_numpy() for name in table.column_names})
+        raise ModelTooLarge(f"More than {max_nodes} tree nodes would have to be loaded at once")
+    return table
+
+
+def build_forest(
+    version: int | str, means: Sequence[float], stds: Sequence[float], class_order: Sequence[int], nodes: pa.Table
+) -> Forest:
+    """One model from its fitted values and its fetched nodes."""
+    if nodes.num_rows == 0:
+        raise ModelNotFound(f"Model {version} has no trees")
+    in_order = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    forest = Forest(version, means, stds, class_order, {name: in_order[name].to_numpy() for name in nodes.column_names})
     if forest.depth > MAX_DEPTH:
         raise ModelTooLarge(f"Model {version} is deeper than {MAX_DEPTH}")
     return forest

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from eventclass.errors import ModelNotFound
 from eventclass.model.forest import Forest
-from eventclass.model.nodes import load_forest, trees_of_nodes
+from eventclass.model.nodes import build_forest, fetch_nodes, trees_of_nodes
 from eventclass.schema import TABLES
 from eventclass.sources.storage import child_names, exists, join_uri, literal_path
 from eventclass.sources.tables import local_table, table_uri
@@ -58,7 +58,7 @@ def read_forest(spark: SparkSession, uri: str, version: str) -> Forest:
     labels = spark.read.schema(_LABELS_SCHEMA).parquet(literal_path(_stage_data(spark, uri, "indexer"))).first()
     nodes = _read_nodes(spark, _stage_data(spark, uri, "forest"))
     class_order = [int(label) for label in labels.labelsArray[0]]
-    return load_forest(version, scaler.mean.toArray(), scaler.std.toArray(), class_order, nodes)
+    return build_forest(version, scaler.mean.toArray(), scaler.std.toArray(), class_order, fetch_nodes(nodes))
 
 
 def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, list, list, DataFrame]:
@@ -74,7 +74,8 @@ def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, lis
 
 def as_forest(spark: SparkSession, model: PipelineModel) -> Forest:
     """A freshly fitted model in the form that the scorer uses, without publishing it."""
-    return load_forest(model.uid, *_fitted_values(spark, model))
+    means, stds, class_order, nodes = _fitted_values(spark, model)
+    return build_forest(model.uid, means, stds, class_order, fetch_nodes(nodes))
 
 
 def export_to_catalog(spark: SparkSession, model: PipelineModel, model_id: int, data_dir: str) -> None:
@@ -83,7 +84,7 @@ def export_to_catalog(spark: SparkSession, model: PipelineModel, model_id: int,
     The trees are written first, so no reader finds the model without them.
     """
     means, stds, class_order, nodes = _fitted_values(spark, model)
-    trees = trees_of_nodes(nodes).select(F.lit(model_id).cast("bigint").alias("model_id"), "tree_no", "nodes")
+    trees = trees_of_nodes(nodes.withColumn("model_id", F.lit(model_id).cast("bigint")))
     trees.write.mode("append").parquet(table_uri(data_dir, "forest_trees"))
     entry = (model_id, None, [stage.uid for stage in model.stages], means, stds, class_order)
     entries = local_table(spark, [entry], TABLES["saved_models"]).withColumn("saved_at", F.current_timestamp())

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.locations import as_folder, enclosing_folders, text_after, uri_bucket, uri_prefix
+from eventclass.functions.locations import as_folder, folder_at, text_after, uri_bucket, uri_prefix
 from eventclass.functions.times import MINUTE, interval_no
-from eventclass.operators.relational import first_per_key, lookup, with_running_totals
+from eventclass.operators.relational import first_per_key, lookup, running_totals
 from eventclass.sources.listing import SAMPLE_SIZE
 
 LOCATION = ("bucket_name", "prefix")
@@ -25,15 +25,14 @@ def join_by_stem(objects: DataFrame, stems: DataFrame, text: Column, how: str =
 
     Testing ``startswith`` after a join on the bucket would pair every object of a large bucket with every one of its
     stems. Instead the text is cut at each length that a stem of the bucket has, which makes the join an equality.
-    A left join gives one row for each cut, matched or not, and one for an object with no cut at all.
+    A left join gives one row for each length, matched or not, and one for an object of a bucket without stems.
     """
     lengths = stems.groupBy("bucket_name").agg(F.collect_set(F.length("stem")).alias("lengths"))
-    fitting = F.filter("lengths", lambda length: length <= F.length(text))
-    explode = F.explode_outer if how == "left" else F.explode
     cut = (
         lookup(objects, lengths, ["bucket_name"], how)
-        .withColumn("stem", explode(F.transform(fitting, lambda length: F.left(text, length))))
-        .drop("lengths")
+        .withColumn("length", F.explode_outer("lengths"))
+        .withColumn("stem", F.when(F.col("length") <= F.length(text), F.left(text, "length")))
+        .drop("lengths", "length")
     )
     return lookup(cut, stems, ["bucket_name", "stem"], how)
 
@@ -51,7 +50,9 @@ def split_run_uris(runs: DataFrame) -> DataFrame:
 def folder_report(objects: DataFrame) -> DataFrame:
     """Per bucket and folder: the objects and bytes beneath it at any depth, and the first keys among them."""
     folder = ["bucket_name", "folder"]
-    placed = objects.withColumn("folder", F.explode(enclosing_folders(F.col("object_key"))))
+    key = F.col("object_key")
+    depths = F.sequence(F.lit(0), F.size(F.split(key, "/")) - 1)
+    placed = objects.withColumn("depth", F.explode(depths)).withColumn("folder", folder_at(key, F.col("depth")))
     totals = placed.groupBy(*folder).agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_bytes"))
     first_keys = first_per_key(placed, folder, ["object_key"], SAMPLE_SIZE)
     samples = first_keys.groupBy(*folder).agg(F.sort_array(F.collect_list("object_key")).alias("sample_keys"))
@@ -151,14 +152,12 @@ def resolve_inputs(runs: DataFrame, objects: DataFrame) -> DataFrame:
     starts = located.where(F.col("bucket_name").isNotNull()).select(*path, "at")
     files = join_by_stem(_files(objects), starts.select(*path).distinct(), as_folder(F.col("object_key")))
     time_line = (
-        files.select(*path, F.col("modified_at").alias("at"), "size_bytes")
-        .unionByName(starts, allowMissingColumns=True)
-        .groupBy(*path, "at")
-        .agg(F.count("size_bytes").alias("new_files"), F.zeroifnull(F.sum("size_bytes")).alias("new_bytes"))
+        files.select(*path, F.col("modified_at").alias("at"), F.lit(1).alias("new_files"), "size_bytes")
+        .unionByName(starts.withColumns({"new_files": F.lit(0), "size_bytes": F.lit(0)}))
         .withColumn("slice", interval_no("at", MINUTE))
     )
-    totals = {"file_count": "new_files", "total_bytes": "new_bytes"}
-    so_far = with_running_totals(time_line, path, "at", totals).select(*path, "at", *totals)
+    totals = {"file_count": "new_files", "total_bytes": "size_bytes"}
+    so_far = running_totals(time_line, path, "at", totals).select(*path, "at", *totals)
     status = (
         F.when(F.col("bucket_name").isNull(), "bad_uri").when(F.col("file_count") > 0, "found").otherwise("not_found")
     )

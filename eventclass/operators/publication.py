@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventclass.functions.locations import as_folder, key_beneath
 from eventclass.functions.times import MINUTE, interval_no
 from eventclass.operators.inventory import LOCATION, join_by_stem, with_location
-from eventclass.operators.relational import first_per_key
+from eventclass.operators.relational import first_per_key, greatest_per_key
 from eventclass.sources.listing import SAMPLE_SIZE
 
 # The order in which runs publish.
@@ -28,13 +28,7 @@ def publishing_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
     return usable.join(files.select("run_id").distinct(), "run_id").select("run_id", *LOCATION, "started_at")
 
 
-def publish_additively(listing: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The listing after every run has uploaded its files and removed nothing.
-
-    ``run_id`` is an object's last writer, null if untouched. It ``is_stale`` if a later run published to a folder
-    around it, so that a scorer would load it mixed with that run's files.
-    """
-    publishers = publishing_runs(runs, files)
+def _upsert_files(listing: DataFrame, publishers: DataFrame, files: DataFrame) -> DataFrame:
     uploads = files.join(publishers, "run_id").select(
         "bucket_name",
         key_beneath(F.col("prefix"), F.col("rel_path")).alias("object_key"),
@@ -55,9 +49,25 @@ def publish_additively(listing: DataFrame, runs: DataFrame, files: DataFrame) ->
     )
 
 
+def publish_additively(listing: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
+    """The listing after every run has upserted its files by bucket and key, and removed nothing.
+
+    ``run_id`` is an object's last writer, null if untouched. It ``is_stale`` if a later run published to a folder
+    around it, so that a scorer would load it mixed with that run's files.
+    """
+    return _upsert_files(listing, publishing_runs(runs, files), files)
+
+
 def publish_by_replacing(listing: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The listing after every run has cleared its model folder and uploaded its files: what is not stale remains."""
-    return publish_additively(listing, runs, files).where(~F.col("is_stale")).drop("is_stale")
+    """The listing after every run has cleared its model folder and uploaded its files: what is not stale remains.
+
+    Only the last run of a location needs to be applied, since it clears what the others wrote. The exception is a
+    prefix with a backslash, whose files land outside the folder that is cleared.
+    """
+    never_cleared = F.when(F.col("prefix").contains("\\"), F.col("run_id"))
+    publishers = publishing_runs(runs, files).withColumn("never_cleared", never_cleared)
+    lasting = greatest_per_key(publishers, [*LOCATION, "never_cleared"], RUN_ORDER)
+    return _upsert_files(listing, lasting, files).where(~F.col("is_stale")).drop("is_stale")
 
 
 def upload_report(runs: DataFrame, files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.operators.relational import with_running_totals
+from eventclass.operators.relational import running_totals
 from eventclass.schema import CLASS
 
 # A sketch is off by at most one rank in this many.
@@ -71,7 +71,7 @@ def exact_quantiles(values: DataFrame, parts: int, cuts: Sequence[int]) -> DataF
     slots = 1 << (2 * len(cuts)).bit_length()
     brackets = _brackets(values, parts, cuts, slots)
     totals = {"left_rows": "rows_here", "left_frauds": "frauds_here"}
-    ranked = with_running_totals(_histogram(values, brackets, slots), ["feature_no"], "value", totals)
+    ranked = running_totals(_histogram(values, brackets, slots), ["feature_no"], "value", totals)
     first_cut = F.expr(f"(left_rows - rows_here) * {parts} div row_count + 1")
     last_cut = F.expr(f"left_rows * {parts} div row_count")
     return (

@@ -61,19 +61,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, str]) -> DataFrame:
-    """Add, for each ``name: column`` of ``totals``, the sum over the key's rows up to this one's ``order`` value.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, str]) -> DataFrame:
+    """One row per key and ``order`` value. For each ``name: column`` of ``totals`` it holds the column's sum at that
+    value, and under ``name`` its sum up to and including that value.
 
-    ``rows`` must have a column ``slice`` that never falls as ``order`` rises. Each slice is summed by a task of its
-    own, and only one subtotal per slice passes through the window over the whole key.
+    ``rows`` must have a column ``slice`` that is never null and never falls as ``order`` rises. No window spans all
+    rows of a key: one runs within each slice and, separately, over the key's subtotals per slice; a second hands each
+    slice the total of those before it.
     """
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "slice").orderBy(order)
-    subtotals = rows.groupBy(*keys, "slice").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    carried = subtotals.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
-    return rows.join(carried, [*keys, "slice"]).withColumns(
-        {name: F.col(name) + F.sum(column).over(within) for name, column in totals.items()}
+    sliced = [*keys, "slice"]
+    is_subtotal = F.col("is_subtotal")
+    cells = rows.groupingSets([[*sliced, order], sliced], *sliced, order).agg(
+        (F.grouping(order) == 1).alias("is_subtotal"), *(F.sum(column).alias(column) for column in totals.values())
     )
+    among_peers = Window.partitionBy(*keys, "peers").orderBy("slice", order)
+    partial = cells.withColumn("peers", F.when(~is_subtotal, F.col("slice"))).withColumns(
+        {name: F.sum(column).over(among_peers) for name, column in totals.items()}
+    )
+
+    def carried(name: str) -> Column:
+        return F.max(F.when(is_subtotal, F.col(name) - F.col(totals[name]))).over(Window.partitionBy(*sliced))
+
+    complete = partial.withColumns({name: F.col(name) + carried(name) for name in totals})
+    return complete.where(~is_subtotal).drop("is_subtotal", "slice")
 
 
 def deal_rows(rows: DataFrame, partitions: int, seed: int) -> DataFrame:

@@ -47,8 +47,7 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
         .otherwise("unknown_class")
     )
     bad_features = names_where(F.transform(vector, lambda value: ~is_finite(value)))
-    rejects = rows.where(~F.coalesce(is_usable(), F.lit(False)))
-    return rejects.withColumns({"reason": reason, "bad_features": bad_features})
+    return rows.where(~is_usable()).withColumns({"reason": reason, "bad_features": bad_features})
 
 
 def quality_profile(rows: DataFrame, group: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.features import scaled_vector
+from eventclass.functions.features import feature_vector
 from eventclass.operators.row_validation import feature_values
 from eventclass.schema import CLASS, FEATURES
 from eventclass.sources.workspace import materialize
@@ -27,10 +27,11 @@ def feature_moments(rows: DataFrame, *groups: str, deviation: Deviation = F.stdd
 def fit_scaler(rows: DataFrame, deviation: Deviation = F.stddev_samp) -> Column:
     """Fit to ``rows`` now, and return an expression for the scaled feature vector with the fit as constants."""
     fitted = sorted(feature_moments(rows, deviation=deviation).select("feature_no", "mean", "std").collect())
-    unfitted = ["0D"] * len(FEATURES)
-    means = [f"double('{row.mean!r}')" for row in fitted] or unfitted
-    stds = [f"double('{row.std!r}')" for row in fitted] or unfitted
-    return scaled_vector(means, stds)
+    terms = [
+        f"({FEATURES[feature_no]} - double('{mean!r}')) / double('{std!r}')" if std else "0D"
+        for feature_no, mean, std in fitted
+    ]
+    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
 
 
 def _fit_each_group(rows: DataFrame, group: str) -> DataFrame:
@@ -55,10 +56,11 @@ def prepare_each_group(rows: DataFrame, group: str) -> DataFrame:
     fits = materialize(_fit_each_group(rows, group), "group-fits")
     frauds, total = F.col("fraud_rows"), F.col("row_count")
     commoner_class = (frauds * 2 > total).cast("int")
-    positions = range(len(FEATURES))
+    centred = F.zip_with(feature_vector(), "means", lambda value, mean: value - mean)
+    scaled = F.zip_with(centred, "stds", lambda value, std: F.when(std > 0, value / std).otherwise(0.0))
     return rows.join(fits, group).select(
         *rows.columns,
         (total / F.when(F.col(CLASS) == 1, frauds).otherwise(total - frauds)).alias("weight"),
         (F.col(CLASS) != commoner_class).cast("double").alias("label"),
-        scaled_vector([f"means[{i}]" for i in positions], [f"stds[{i}]" for i in positions]).alias("scaled_features"),
+        scaled.alias("scaled_features"),
     )

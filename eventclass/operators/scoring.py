@@ -1,7 +1,6 @@
 """Applying models to rows. The model travels to the rows, so scoring never shuffles."""
 
-import itertools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ cloudpickle.register_pickle_by_value(forest_module)
 
 # Mean shares closer to one half than this are a tie that floating-point summation blurred.
 _TIE = 1e-13
-_MODELS_PER_PASS = 8
 
 
 def per_vector(
@@ -52,16 +50,20 @@ def predicted_class(forest: Forest, score: Column) -> Column:
     return (score > 0.5 + (_TIE if forest.class_order[0] == 0 else -_TIE)).cast("int")
 
 
-def with_predictions(rows: DataFrame, forest: Forest, vector: Column | None = None) -> DataFrame:
-    """Add ``prediction`` (the model's own label), ``predicted_class`` (what that label means) and ``fraud_score``."""
-    likelier = predicted_class(forest, F.col("fraud_score"))
+def answer_columns(forest: Forest, score: Column) -> list[Column]:
+    """``prediction`` (the model's own label), ``predicted_class`` (what that label means) and ``fraud_score``."""
+    likelier = predicted_class(forest, score)
     label = (likelier != forest.class_order[0]).cast("double")
-    return rows.withColumn("fraud_score", fraud_score(forest, vector)).select(
-        *rows.columns, label.alias("prediction"), likelier.alias("predicted_class"), "fraud_score"
-    )
+    return [label.alias("prediction"), likelier.alias("predicted_class"), score.alias("fraud_score")]
+
+
+def with_predictions(rows: DataFrame, forest: Forest, vector: Column | None = None) -> DataFrame:
+    """Add the model's ``answer_columns``."""
+    scored = rows.withColumn("fraud_score", fraud_score(forest, vector))
+    return scored.select(F.expr("* EXCEPT (fraud_score)"), *answer_columns(forest, F.col("fraud_score")))
 
 
-def _score_in_one_pass(rows: DataFrame, forests: tuple[Forest, ...]) -> DataFrame:
+def _score_in_one_pass(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     scores = {f"score_{position}": forest for position, forest in enumerate(forests)}
     answers = [
         F.struct(
@@ -72,15 +74,15 @@ def _score_in_one_pass(rows: DataFrame, forests: tuple[Forest, ...]) -> DataFram
         for name, forest in scores.items()
     ]
     scored = rows.withColumns({name: fraud_score(forest) for name, forest in scores.items()})
-    return scored.select(*rows.columns, F.inline(F.array(*answers)))
+    return scored.select("*", F.inline(F.array(*answers))).drop(*scores)
 
 
-def score_with_each(rows: DataFrame, forests: Iterable[Forest]) -> DataFrame:
+def score_with_each(rows: DataFrame, groups: Iterable[Sequence[Forest]]) -> DataFrame:
     """One row per row and model, with ``model_id``, ``predicted_class`` and ``fraud_score``.
 
-    Several models share each pass over the rows, but never more than a task can comfortably hold.
+    The models of a group share one pass over the rows.
     """
-    passes = [_score_in_one_pass(rows, group) for group in itertools.batched(forests, _MODELS_PER_PASS)]
+    passes = [_score_in_one_pass(rows, group) for group in groups]
     if passes:
         return union_all(passes)
     return rows.limit(0).selectExpr("*", "0L AS model_id", "0 AS predicted_class", "0D AS fraud_score")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.errors import MissingClass, NoRows
-from eventclass.operators.relational import lookup, with_running_totals
+from eventclass.operators.relational import lookup, running_totals
 from eventclass.schema import CLASS
 from eventclass.sources.tables import local_table
 
@@ -99,5 +99,5 @@ def with_labels(rows: DataFrame, max_broadcast_classes: int = MAX_BROADCAST_CLAS
     placed = counts.withColumns(
         {"place": F.struct(*order), "slice": F.struct(order[0], F.substring(order[1], 1, 4)), "one": F.lit(1)}
     )
-    numbered = with_running_totals(placed, [], "place", {"position": "one"})
+    numbered = running_totals(placed, [], "place", {"position": "one"})
     return lookup(rows, numbered.select(CLASS, (F.col("position") - 1.0).alias("label")), [CLASS])

@@ -12,7 +12,7 @@ from eventclass.schema import CLASS
 
 
 def _scored_by_every_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_with_each(usable_transactions(spark, data_dir), ModelCatalog(spark, data_dir).every_model())
+    return score_with_each(usable_transactions(spark, data_dir), ModelCatalog(spark, data_dir).in_groups())
 
 
 def _for_every_model(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame:

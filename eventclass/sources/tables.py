@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from eventclass.schema import TABLES
 from eventclass.sources.storage import join_uri, literal_path, size_in_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _MICRO_BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
 
@@ -22,13 +24,16 @@ def table_uri(data_dir: str, name: str) -> str:
 
 
 def _use_idle_cores(rows: DataFrame, uri: str) -> DataFrame:
-    """Repartition a table that has too few row groups to occupy the cluster. Larger tables are never shuffled."""
+    """Repartition a table that has too few row groups to occupy the cluster. Any other table is left unshuffled."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = size_in_bytes(spark, uri)
-    if not _BYTES_WORTH_A_TASK < size < cores * _ROW_GROUP_BYTES // 2:
+    if not _BYTES_WORTH_A_TASK < size < cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _BYTES_WORTH_A_TASK)))
+    # Counting the splits that hold rows reads only the footers.
+    if size > cores * _SMALLEST_SPLIT_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores // 2:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / _BYTES_WORTH_A_TASK)), "_metadata.row_index")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
