@@ -32,6 +32,11 @@ def unpack_vector(vector: str, features: Sequence[str] = FEATURES) -> list[str]:
     return [f"{quoted(vector)}[{position}] AS {quoted(name)}" for position, name in enumerate(features)]
 
 
+def feature_of(vector: str, name: str) -> Column:
+    """One feature out of an array column, under its own name."""
+    return F.col(vector)[FEATURES.index(name)].alias(name)
+
+
 def feature_name(feature_no: Column) -> Column:
     """The name of the feature at a position counted from 0; null for the -1 of a leaf."""
     return F.get(F.split(F.lit(",".join(FEATURES)), ","), feature_no)

@@ -49,6 +49,11 @@ def text_after(key: Column, start: Column) -> Column:
     return F.substr(key, F.length(start) + 1)
 
 
+def folder_depth(key: Column) -> Column:
+    """How many folders deep a key lies: the number of its slashes."""
+    return F.octet_length(key) - F.octet_length(F.replace(key, F.lit("/")))
+
+
 def folder_at(key: Column, depth: Column) -> Column:
     """The key up to and including its ``depth``-th slash. Depth 0 is the bucket's root, the empty text."""
     return F.when(depth == 0, "").otherwise(as_folder(F.call_function("substring_index", key, F.lit("/"), depth)))

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from eventclass.operators.inventory import LOCATION, download_manifest, model_folders
-from eventclass.sources.storage import join_uri
-from eventclass.sources.workspace import write_table
+from eventclass.runtime.storage import join_uri
+from eventclass.runtime.workspace import write_table
 
 log = logging.getLogger(__name__)
 

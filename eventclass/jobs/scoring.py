@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.features import is_complete
+from eventclass.functions.features import feature_of, is_complete
 from eventclass.model.forest import Forest
+from eventclass.model.scoring import with_predictions
 from eventclass.operators.requests import check_requests
-from eventclass.operators.scoring import with_predictions
+from eventclass.runtime.workspace import write_table
 from eventclass.schema import FEATURES
-from eventclass.sources.workspace import write_table
 
 
 def answer_requests(requests: DataFrame, forest: Forest, output_uri: str) -> DataFrame:
@@ -17,7 +17,7 @@ def answer_requests(requests: DataFrame, forest: Forest, output_uri: str) -> Dat
     Copies of a request are dropped last, when the rows no longer hold bodies or features and are cheap to shuffle.
     """
     answers = with_predictions(check_requests(requests), forest, F.col("features"))
-    amount = F.col("features")[FEATURES.index("amount")].alias("amount")
+    amount = feature_of("features", "amount")
     responses = answers.select("request_id", "status", "detail", amount, "prediction", "predicted_class", "fraud_score")
     return write_table(responses.distinct(), output_uri)
 

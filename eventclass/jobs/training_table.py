@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from eventclass.operators.csv_validation import valid_rows
 from eventclass.operators.relational import broadcast_if_small
+from eventclass.runtime.storage import join_uri
+from eventclass.runtime.workspace import write_table
 from eventclass.schema import LABELLED_ROW, TABLES
 from eventclass.settings import BucketLayout
 from eventclass.sinks.commit_log import CommitLog
 from eventclass.sinks.tables import read_folders
 from eventclass.sources.landing import UPLOAD_ORDER, LandingZone
-from eventclass.sources.storage import join_uri
-from eventclass.sources.workspace import write_table
 
 _ROW_SCHEMA = f"upload_id bigint, object_key string, line_no bigint, {LABELLED_ROW}"
 _MAX_BROADCAST_FILES = 1_000_000

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from eventclass.errors import InvalidRows
 from eventclass.functions.features import is_usable
 from eventclass.operators.row_validation import rejected_rows
-from eventclass.sources.storage import join_uri
-from eventclass.sources.workspace import write_table
+from eventclass.runtime.storage import join_uri
+from eventclass.runtime.workspace import write_table
 
 
 def validate_transactions(rows: DataFrame, output_uri: str, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventclass.operators.inventory import LOCATION
-from eventclass.operators.publication import RUN_ORDER, number_versions
+from eventclass.operators.publication import PUBLICATION, RUN_ORDER, number_versions
 from eventclass.operators.relational import greatest_per_key, lookup
+from eventclass.runtime.storage import join_uri
 from eventclass.sinks.tables import AppendTable, KeyedTable
-from eventclass.sources.storage import join_uri
-
-_PUBLICATION = "run_id bigint, bucket_name string, prefix string, started_at timestamp"
 
 
 class VersionRegistry:
@@ -22,8 +20,8 @@ class VersionRegistry:
     """
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._versions = AppendTable(spark, join_uri(uri, "publications"), _PUBLICATION)
-        self._pointers = KeyedTable(spark, join_uri(uri, "latest"), _PUBLICATION, LOCATION, precedence=RUN_ORDER)
+        self._versions = AppendTable(spark, join_uri(uri, "publications"), PUBLICATION)
+        self._pointers = KeyedTable(spark, join_uri(uri, "latest"), PUBLICATION, LOCATION, precedence=RUN_ORDER)
 
     def register(self, publications: DataFrame) -> None:
         """Record the publishing runs that are not yet known, and make the newest of each location live."""

@@ -1 +1 @@
-"""The fraud model: fitting it, storing its versions, loading it and evaluating its trees."""
+"""The fraud model: fitting it, storing its versions, loading it, scoring with it and explaining it."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from eventclass.functions.features import feature_name, feature_vector
 from eventclass.functions.numbers import MILLION, millionths
-from eventclass.model.forest import MAX_DEPTH, Forest
+from eventclass.model.forest import Forest
+from eventclass.model.scoring import per_vector
 from eventclass.operators.relational import deal_rows
-from eventclass.operators.scoring import per_vector
 from eventclass.schema import CLASS, FEATURES
+from eventclass.settings import MAX_TREE_DEPTH
 
 _SHUFFLED_ROWS_PER_TASK = 1_000_000
 
@@ -28,7 +29,7 @@ def _tree_depth(nodes: Column) -> Column:
         return F.struct(F.flatten(children).alias("level"), deepest.alias("depth"))
 
     root = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), root, descend)["depth"]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_TREE_DEPTH)), root, descend)["depth"]
 
 
 def describe_models(models: DataFrame, trees: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ from functools import cached_property
 
 import numpy as np
 
-# A path from root to leaf is held in 16 bits, one for each turn.
-MAX_DEPTH = 16
 _ROWS_PER_BLOCK = 4096
 _WORD = 64
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound, ModelTooLarge
-from eventclass.model.forest import MAX_DEPTH, Forest
+from eventclass.model.forest import Forest
+from eventclass.settings import MAX_TREE_DEPTH
 
 # Twenty times the most that 100 trees of depth 10 can have: about 120 MB on each executor.
 MAX_NODES = 4_094_000
@@ -44,8 +45,10 @@ def build_forest(
     """One model from its fitted values and its fetched nodes."""
     if nodes.num_rows == 0:
         raise ModelNotFound(f"Model {version} has no trees")
+    if sorted(class_order) != [0, 1]:
+        raise ValueError(f"Model {version} tells the classes {list(class_order)} apart, not 0 and 1")
     in_order = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     forest = Forest(version, means, stds, class_order, {name: in_order[name].to_numpy() for name in nodes.column_names})
-    if forest.depth > MAX_DEPTH:
-        raise ModelTooLarge(f"Model {version} is deeper than {MAX_DEPTH}")
+    if forest.depth > MAX_TREE_DEPTH:
+        raise ModelTooLarge(f"Model {version} is deeper than {MAX_TREE_DEPTH}")
     return forest

@@ -4,6 +4,9 @@ They are ordinary Parquet tables, one per stage. Reading those directly takes th
 ``PipelineModel.load`` runs some twenty jobs and yields trees that can only be reached node by node from Python.
 """
 
+import json
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
@@ -15,12 +18,13 @@ from pyspark.sql.types import StructType
 from eventclass.errors import ModelNotFound
 from eventclass.model.forest import Forest
 from eventclass.model.nodes import build_forest, fetch_nodes, trees_of_nodes
+from eventclass.operators.relational import local_table
+from eventclass.runtime.storage import child_names, exists, join_uri, read_text
+from eventclass.runtime.workspace import new_folder
 from eventclass.schema import TABLES
-from eventclass.sources.storage import child_names, exists, join_uri, literal_path
-from eventclass.sources.tables import local_table, table_uri
-from eventclass.sources.workspace import new_folder
+from eventclass.sources.tables import read_parquet, table_uri
 
-# Stage folders are named POSITION_TYPE_ID. An indexer built from given labels has the short type name.
+# A stage's id starts with its type. An indexer built from given labels has the short type name.
 _STAGE_TYPES = {"scaler": "StandardScaler", "indexer": ("StringIndexer", "strIdx"), "forest": "RandomForestClassifier"}
 _SCALER_SCHEMA = StructType().add("mean", VectorUDT()).add("std", VectorUDT())
 _LABELS_SCHEMA = "labelsArray array<array<string>>"
@@ -30,17 +34,45 @@ _NODES_SCHEMA = (
 )
 
 
-def _stage_data(spark: SparkSession, uri: str, stage: str) -> str:
-    """Where the fitted values of one of the ``_STAGE_TYPES`` lie."""
-    for name in child_names(spark, join_uri(uri, "stages")):
-        data = join_uri(uri, "stages", name, "data")
-        if name.partition("_")[2].startswith(_STAGE_TYPES[stage]) and exists(spark, data):
-            return data
-    raise ModelNotFound(f"No model with a fitted {stage} was found in {uri}")
+def _stage_folders(spark: SparkSession, uri: str) -> dict[str, str]:
+    """The folder of each of the ``_STAGE_TYPES``, as the pipeline's metadata names them.
+
+    Stages that an older model left behind in the same folder are thereby passed over.
+    """
+    metadata = _read_metadata(spark, uri)
+    uids = metadata["paramMap"].get("stageUids", [])
+    digits = len(str(len(uids)))
+    folders = {
+        stage: join_uri(uri, "stages", f"{position:0{digits}d}_{uid}")
+        for position, uid in enumerate(uids)
+        for stage, type_names in _STAGE_TYPES.items()
+        if uid.startswith(type_names)
+    }
+    for stage in _STAGE_TYPES:
+        if stage not in folders or not exists(spark, join_uri(folders[stage], "data")):
+            raise ModelNotFound(f"The model in {uri} has no fitted {stage}")
+    return folders
+
+
+def _read_metadata(spark: SparkSession, uri: str) -> dict:
+    folder = join_uri(uri, "metadata")
+    parts = [name for name in child_names(spark, folder) if name.startswith("part-")]
+    if not parts:
+        raise ModelNotFound(f"No saved model was found in {uri}")
+    return json.loads(read_text(spark, join_uri(folder, parts[0])))
+
+
+def _read_scaler(spark: SparkSession, uri: str) -> tuple[np.ndarray, np.ndarray]:
+    """What the scaler subtracts from each feature, and what it then divides by."""
+    metadata = _read_metadata(spark, uri)
+    options = metadata["defaultParamMap"] | metadata["paramMap"]
+    fitted = read_parquet(spark, join_uri(uri, "data"), _SCALER_SCHEMA).first()
+    means, stds = fitted.mean.toArray(), fitted.std.toArray()
+    return means if options["withMean"] else np.zeros_like(means), stds if options["withStd"] else np.ones_like(stds)
 
 
 def _read_nodes(spark: SparkSession, data_uri: str) -> DataFrame:
-    return spark.read.schema(_NODES_SCHEMA).parquet(literal_path(data_uri)).selectExpr(
+    return read_parquet(spark, data_uri, _NODES_SCHEMA).selectExpr(
         "treeID AS tree_no",
         "nodeData.id AS node_no",
         "nodeData.split.featureIndex AS feature_no",
@@ -53,12 +85,12 @@ def _read_nodes(spark: SparkSession, data_uri: str) -> DataFrame:
 
 
 def read_forest(spark: SparkSession, uri: str, version: str) -> Forest:
-    """Load any saved pipeline that centres and scales features, indexes classes 0 and 1, and ends in a forest."""
-    scaler = spark.read.schema(_SCALER_SCHEMA).parquet(literal_path(_stage_data(spark, uri, "scaler"))).first()
-    labels = spark.read.schema(_LABELS_SCHEMA).parquet(literal_path(_stage_data(spark, uri, "indexer"))).first()
-    nodes = _read_nodes(spark, _stage_data(spark, uri, "forest"))
-    class_order = [int(label) for label in labels.labelsArray[0]]
-    return build_forest(version, scaler.mean.toArray(), scaler.std.toArray(), class_order, fetch_nodes(nodes))
+    """Load any saved pipeline that scales features, indexes classes 0 and 1, and has a forest as its classifier."""
+    stages = _stage_folders(spark, uri)
+    means, stds = _read_scaler(spark, stages["scaler"])
+    labels = read_parquet(spark, join_uri(stages["indexer"], "data"), _LABELS_SCHEMA).first().labelsArray[0]
+    nodes = fetch_nodes(_read_nodes(spark, join_uri(stages["forest"], "data")))
+    return build_forest(version, means, stds, [int(float(label)) for label in labels], nodes)
 
 
 def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, list, list, DataFrame]:

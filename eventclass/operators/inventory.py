@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.locations import as_folder, folder_at, text_after, uri_bucket, uri_prefix
+from eventclass.functions.locations import as_folder, folder_at, folder_depth, text_after, uri_bucket, uri_prefix
 from eventclass.functions.times import MINUTE, interval_no
 from eventclass.operators.relational import first_per_key, lookup, running_totals
-from eventclass.sources.listing import SAMPLE_SIZE
+from eventclass.settings import SAMPLE_SIZE
 
 LOCATION = ("bucket_name", "prefix")
 
@@ -20,21 +20,33 @@ def with_location(rows: DataFrame, uri: str) -> DataFrame:
     return rows.withColumns({"bucket_name": uri_bucket(F.col(uri)), "prefix": uri_prefix(F.col(uri))})
 
 
-def join_by_stem(objects: DataFrame, stems: DataFrame, text: Column, how: str = "inner") -> DataFrame:
-    """Join each object to the rows of its bucket whose ``stem`` its ``text`` starts with.
+def join_by_folder(objects: DataFrame, folders: DataFrame, key: Column, how: str = "inner") -> DataFrame:
+    """Join each object to the rows of its bucket whose ``folder``, empty or ending in a slash, its key starts with.
 
     Testing ``startswith`` after a join on the bucket would pair every object of a large bucket with every one of its
-    stems. Instead the text is cut at each length that a stem of the bucket has, which makes the join an equality.
-    A left join gives one row for each length, matched or not, and one for an object of a bucket without stems.
+    folders. Instead the key is cut after each of its slashes, which makes the join an equality. Only the depths at
+    which some folder lies are tried. A left join gives one row for each depth tried, and at least one.
     """
-    lengths = stems.groupBy("bucket_name").agg(F.collect_set(F.length("stem")).alias("lengths"))
+    depths = folders.agg(F.collect_set(folder_depth(F.col("folder")))).scalar()
     cut = (
-        lookup(objects, lengths, ["bucket_name"], how)
-        .withColumn("length", F.explode_outer("lengths"))
-        .withColumn("stem", F.when(F.col("length") <= F.length(text), F.left(text, "length")))
-        .drop("lengths", "length")
+        objects.withColumn("depth", F.explode_outer(F.array_intersect(F.sequence(F.lit(0), folder_depth(key)), depths)))
+        .withColumn("folder", folder_at(key, F.col("depth")))
+        .drop("depth")
     )
-    return lookup(cut, stems, ["bucket_name", "stem"], how)
+    return lookup(cut, folders, ["bucket_name", "folder"], how)
+
+
+def _join_by_prefix(objects: DataFrame, locations: DataFrame) -> DataFrame:
+    """Like ``join_by_folder`` for prefixes that may end anywhere: keys are cut at their bucket's prefix lengths."""
+    key = F.col("object_key")
+    lengths = locations.groupBy("bucket_name").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cut = (
+        lookup(objects, lengths, ["bucket_name"])
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length(key))
+        .select(*objects.columns, F.left(key, "length").alias("prefix"))
+    )
+    return lookup(cut, locations, LOCATION)
 
 
 def split_run_uris(runs: DataFrame) -> DataFrame:
@@ -51,7 +63,7 @@ def folder_report(objects: DataFrame) -> DataFrame:
     """Per bucket and folder: the objects and bytes beneath it at any depth, and the first keys among them."""
     folder = ["bucket_name", "folder"]
     key = F.col("object_key")
-    depths = F.sequence(F.lit(0), F.size(F.split(key, "/")) - 1)
+    depths = F.sequence(F.lit(0), folder_depth(key))
     placed = objects.withColumn("depth", F.explode(depths)).withColumn("folder", folder_at(key, F.col("depth")))
     totals = placed.groupBy(*folder).agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_bytes"))
     first_keys = first_per_key(placed, folder, ["object_key"], SAMPLE_SIZE)
@@ -71,8 +83,8 @@ def model_folders(runs: DataFrame) -> DataFrame:
 
 
 def _folder_contents(folders: DataFrame, objects: DataFrame) -> DataFrame:
-    beneath = join_by_stem(objects, folders.withColumn("stem", as_folder(F.col("prefix"))), F.col("object_key"))
-    return beneath.withColumn("rel_path", text_after(F.col("object_key"), F.col("stem")))
+    beneath = join_by_folder(objects, folders.withColumn("folder", as_folder(F.col("prefix"))), F.col("object_key"))
+    return beneath.withColumn("rel_path", text_after(F.col("object_key"), as_folder(F.col("prefix"))))
 
 
 def download_manifest(folders: DataFrame, objects: DataFrame) -> DataFrame:
@@ -126,7 +138,7 @@ def prefix_collisions(runs: DataFrame, objects: DataFrame) -> DataFrame:
     """The objects outside a model folder that clearing it by its bare prefix would delete as well."""
     key, prefix = F.col("object_key"), F.col("prefix")
     return (
-        join_by_stem(objects, _model_locations(runs).withColumn("stem", prefix), key)
+        _join_by_prefix(objects, _model_locations(runs))
         .where((prefix == "") | ~key.startswith(as_folder(prefix)))
         .select(*LOCATION, "object_key", "size_bytes", "run_count")
     )
@@ -146,11 +158,11 @@ def resolve_inputs(runs: DataFrame, objects: DataFrame) -> DataFrame:
         F.when(is_triggered, F.col("trigger_uri")).otherwise(F.col("input_uri")).alias("input_used"),
     )
     # With a slash after both path and key, one test covers the file itself and everything beneath it.
-    stem = F.when(F.col("prefix") == "", "").otherwise(as_folder(F.col("prefix")))
-    located = with_location(inputs, "input_used").withColumn("stem", stem)
-    path = ["bucket_name", "stem"]
+    folder = F.when(F.col("prefix") == "", "").otherwise(as_folder(F.col("prefix")))
+    located = with_location(inputs, "input_used").withColumn("folder", folder)
+    path = ["bucket_name", "folder"]
     starts = located.where(F.col("bucket_name").isNotNull()).select(*path, "at")
-    files = join_by_stem(_files(objects), starts.select(*path).distinct(), as_folder(F.col("object_key")))
+    files = join_by_folder(_files(objects), starts.select(*path).distinct(), as_folder(F.col("object_key")))
     time_line = (
         files.select(*path, F.col("modified_at").alias("at"), F.lit(1).alias("new_files"), "size_bytes")
         .unionByName(starts.withColumns({"new_files": F.lit(0), "size_bytes": F.lit(0)}))

@@ -1,14 +1,20 @@
 """How good a model's answers are, from rows that have both the true class and the model's columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventclass.functions.numbers import MILLION, millionths
-from eventclass.functions.times import period_no
+from eventclass.operators.relational import first_per_key
 from eventclass.schema import CLASS
 
-_BANDS = 10
+SCORE_BANDS = 10
+
 _PERCENT = 100
+_BASIS_POINTS = 10_000
+# A standard normal variable lies within this distance of zero with probability 0.95.
+_NORMAL_95 = 1.959963984540054
 
 
 def _outcome(actual: int, predicted: int) -> Column:
@@ -41,31 +47,118 @@ def with_rates(confusion: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, *keys: str) -> DataFrame:
-    """Per key: ``row_count``, ``fraud_rows``, and the exact ``roc_auc`` and ``average_precision``.
+def _score_levels(scored: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """One row per key and score ``level`` in millionths, with its ``row_count`` and ``fraud_rows``.
 
-    Scores count at six decimals, ties as half. Rows are reduced to those score levels before the shuffle, so the
-    window sees at most 1,000,001 rows per key however large the table. Both figures are null if a class is absent.
+    ``flagged``, ``caught`` and each of the ``sums`` total the rows, the frauds and that expression from the highest
+    level down to this one. Rows are reduced to levels before the shuffle, so the window sees at most 1,000,001 rows
+    per key however large the table.
     """
     downwards = Window.partitionBy(*keys).orderBy(F.desc("level"))
-    levels = (
+    running = {"flagged": "row_count", "caught": "fraud_rows", **{name: name for name in sums}}
+    return (
         scored.groupBy(*keys, millionths(F.col("fraud_score")).alias("level"))
-        .agg(*_class_totals())
-        .withColumns({"flagged": F.sum("row_count").over(downwards), "caught": F.sum("fraud_rows").over(downwards)})
+        .agg(*_class_totals(), *(F.sum(column).alias(name) for name, column in sums.items()))
+        .withColumns({name: F.sum(column).over(downwards) for name, column in running.items()})
     )
+
+
+def _level_totals() -> list[Column]:
+    return [F.sum("row_count").alias("row_count"), F.sum("fraud_rows").alias("fraud_rows")]
+
+
+def ranking_quality(scored: DataFrame, *keys: str) -> DataFrame:
+    """Per key: ``row_count``, ``fraud_rows``, and the exact ``roc_auc`` and ``average_precision``.
+
+    Scores count at six decimals, ties as half. Both figures are null if a class is absent.
+    """
     frauds = F.col("fraud_rows").cast("double")
     others = F.col("row_count") - frauds
     pairs = F.nullifzero(F.sum(frauds) * F.sum(others))
     pairs_in_order = F.sum(others * (F.col("caught") - frauds / 2))
     precision_sum = F.sum(frauds * F.col("caught") / F.col("flagged"))
-    return levels.groupBy(*keys).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("fraud_rows").alias("fraud_rows"),
+    return _score_levels(scored, keys).groupBy(*keys).agg(
+        *_level_totals(),
         (pairs_in_order / pairs).alias("roc_auc"),
         F.when(pairs.isNotNull(), precision_sum / F.sum(frauds)).alias("average_precision"),
     )
 
 
+def _variance_of_mean(value: Column, copies: Column) -> Column:
+    """The sample variance of values that each occur ``copies`` times, over their number; null for fewer than two."""
+    count = F.sum(copies)
+    squares = F.sum(copies * value * value) - F.try_divide(F.pow(F.sum(copies * value), 2), count)
+    return F.try_divide(F.greatest(squares, F.lit(0.0)), count * (count - 1))
+
+
+def ranking_interval(scored: DataFrame, *keys: str) -> DataFrame:
+    """Per key: ``roc_auc``, its ``standard_error`` and the ends of its 95% confidence interval.
+
+    The error is that of DeLong, DeLong and Clarke-Pearson (Biometrics, 1988). It follows from how many rows of the
+    other class outrank each row, which is the same for a whole score level, so no pair of rows is ever formed. It is
+    null unless each class has two rows.
+    """
+    frauds = F.col("fraud_rows").cast("double")
+    others = F.col("row_count") - frauds
+    frauds_above = F.col("caught") - frauds / 2
+    others_above = F.col("flagged") - F.col("caught") - others / 2
+    among_frauds = F.try_divide(_variance_of_mean(others_above, frauds), F.pow(F.sum(others), 2))
+    among_others = F.try_divide(_variance_of_mean(frauds_above, others), F.pow(F.sum(frauds), 2))
+    areas = _score_levels(scored, keys).groupBy(*keys).agg(
+        *_level_totals(),
+        F.try_divide(F.sum(others * frauds_above), F.sum(frauds) * F.sum(others)).alias("roc_auc"),
+        F.sqrt(among_frauds + among_others).alias("standard_error"),
+    )
+    area, margin = F.col("roc_auc"), _NORMAL_95 * F.col("standard_error")
+    return areas.withColumns(
+        {
+            "auc_low": F.when(margin.isNotNull(), F.greatest(area - margin, F.lit(0.0))),
+            "auc_high": F.when(margin.isNotNull(), F.least(area + margin, F.lit(1.0))),
+        }
+    )
+
+
+def cheapest_threshold(scored: DataFrame, review_cost: float, *keys: str) -> DataFrame:
+    """Per key, the score threshold that saves most, if a flag costs ``review_cost`` and a caught fraud saves its amount.
+
+    Every score that occurs is tried. Savings compare in whole cents, and of equal ones the higher threshold wins.
+    """
+    levels = _score_levels(scored, keys, caught_amount=F.col(CLASS) * F.col("amount"))
+    savings = levels.withColumn("net_saving", F.col("caught_amount") - review_cost * F.col("flagged"))
+    return first_per_key(savings, keys, [F.round("net_saving", 2).desc(), F.desc("level")], 1).select(
+        *keys,
+        (F.col("level") / MILLION).alias("threshold"),
+        F.col("flagged").alias("flagged_rows"),
+        F.col("caught").alias("caught_frauds"),
+        "caught_amount",
+        "net_saving",
+    )
+
+
+def capture_within_budgets(scored: DataFrame, budgets_bp: Sequence[int], *keys: str) -> DataFrame:
+    """Per key and budget, in basis points of all rows: the lowest threshold whose flags fit it, and what it catches.
+
+    Rows with equal scores are flagged together or not at all, so the threshold is null if the top score alone
+    overruns the budget. ``lift`` is the fraud rate among flagged rows over that among all.
+    """
+    fits = F.col("flagged") * _BASIS_POINTS <= F.col("budget_bp") * F.col("all_rows")
+    captures = (
+        _score_levels(scored, keys)
+        .withColumn("all_rows", F.sum("row_count").over(Window.partitionBy(*keys)))
+        .withColumn("budget_bp", F.explode(F.lit(list(budgets_bp))))
+        .groupBy(*keys, "budget_bp")
+        .agg(
+            (F.min(F.when(fits, F.col("level"))) / MILLION).alias("threshold"),
+            F.sum(F.when(fits, F.col("row_count")).otherwise(0)).alias("flagged_rows"),
+            F.sum(F.when(fits, F.col("fraud_rows")).otherwise(0)).alias("caught_frauds"),
+            *_level_totals(),
+        )
+    )
+    recall = F.try_divide("caught_frauds", "fraud_rows")
+    lift = F.try_divide(recall, F.col("flagged_rows") / F.col("row_count"))
+    return captures.withColumns({"fraud_recall": recall, "lift": lift}).drop("row_count", "fraud_rows")
+
+
 def sweep_thresholds(scored: DataFrame) -> DataFrame:
     """What an alert at each whole percentage from 0 to 100 would flag and catch.
 
@@ -90,20 +183,24 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
+def score_band(score: Column) -> Column:
+    """The tenth of the score range, from 0 to 9, in which a score at six decimals lies."""
+    return F.least(F.floor(millionths(score) / (MILLION // SCORE_BANDS)), F.lit(SCORE_BANDS - 1)).cast("int")
+
+
 def calibration(scored: DataFrame, *keys: str) -> DataFrame:
     """Per key and tenth of the score range: the mean score beside the share of rows that really are frauds."""
-    band = F.least(F.floor(millionths(F.col("fraud_score")) / (MILLION // _BANDS)), F.lit(_BANDS - 1))
-    return scored.groupBy(*keys, band.cast("int").alias("score_band")).agg(
+    return scored.groupBy(*keys, score_band(F.col("fraud_score")).alias("score_band")).agg(
         *_class_totals(), F.avg("fraud_score").alias("mean_score"), F.avg(CLASS).alias("fraud_rate")
     )
 
 
-def performance_by_period(scored: DataFrame, *keys: str) -> DataFrame:
-    """Per key and 30-day period: frauds caught, false alarms and the amount lost to frauds that were missed."""
-    periods = scored.groupBy(*keys, period_no().alias("period_no")).agg(
+def losses(scored: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key: frauds caught, false alarms and the amount lost to frauds that were missed."""
+    groups = scored.groupBy(*keys).agg(
         *_class_totals(),
         F.count_if(_outcome(1, 1)).alias("caught_frauds"),
         F.count_if(_outcome(0, 1)).alias("false_alarms"),
         F.sum(F.when(_outcome(1, 0), F.col("amount")).otherwise(0.0)).alias("missed_amount"),
     )
-    return periods.withColumn("fraud_recall", F.try_divide("caught_frauds", "fraud_rows"))
+    return groups.withColumn("fraud_recall", F.try_divide("caught_frauds", "fraud_rows"))

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from eventclass.functions.locations import as_folder, key_beneath
 from eventclass.functions.times import MINUTE, interval_no
-from eventclass.operators.inventory import LOCATION, join_by_stem, with_location
-from eventclass.operators.relational import first_per_key, greatest_per_key
-from eventclass.sources.listing import SAMPLE_SIZE
+from eventclass.operators.inventory import LOCATION, join_by_folder, with_location
+from eventclass.operators.relational import first_per_key, greatest_per_key, lookup
+from eventclass.runtime.workspace import materialize
+from eventclass.settings import SAMPLE_SIZE
 
+PUBLICATION = "run_id bigint, bucket_name string, prefix string, started_at timestamp"
 # The order in which runs publish.
 RUN_ORDER = ("started_at", "run_id")
 
-_OBJECT = ("bucket_name", "object_key")
+OBJECT = ("bucket_name", "object_key")
+# Of the versions of an object, the greatest in these columns remains. A listed object has no run and comes first.
+OBJECT_PRECEDENCE = (*RUN_ORDER, "size_bytes")
 
 
 def publishing_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -28,34 +32,34 @@ def publishing_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
     return usable.join(files.select("run_id").distinct(), "run_id").select("run_id", *LOCATION, "started_at")
 
 
-def _upsert_files(listing: DataFrame, publishers: DataFrame, files: DataFrame) -> DataFrame:
-    uploads = files.join(publishers, "run_id").select(
-        "bucket_name",
-        key_beneath(F.col("prefix"), F.col("rel_path")).alias("object_key"),
-        "size_bytes",
-        F.struct(*RUN_ORDER).alias("writer"),
-    )
-    folders = publishers.groupBy("bucket_name", as_folder(F.col("prefix")).alias("stem")).agg(
-        F.max(F.struct(*RUN_ORDER)).alias("publisher")
-    )
-    versions = listing.select(*_OBJECT, "size_bytes").unionByName(uploads, allowMissingColumns=True)
-    writer, publisher = F.col("current.writer"), F.col("publisher")
-    is_stale = publisher.isNotNull() & (writer.isNull() | (writer < publisher))
-    return (
-        join_by_stem(versions, folders, F.col("object_key"), "left")
-        .groupBy(*_OBJECT)
-        .agg(F.max(F.struct("writer", "size_bytes")).alias("current"), F.max(publisher).alias("publisher"))
-        .select(*_OBJECT, "current.size_bytes", writer["run_id"].alias("run_id"), is_stale.alias("is_stale"))
-    )
+def uploaded_objects(publishers: DataFrame, files: DataFrame) -> DataFrame:
+    """Every file of these runs as an object of their bucket, with the run that writes it. Keys may repeat."""
+    key = key_beneath(F.col("prefix"), F.col("rel_path")).alias("object_key")
+    return files.join(publishers, "run_id").select("bucket_name", key, "size_bytes", *RUN_ORDER)
 
 
-def publish_additively(listing: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The listing after every run has upserted its files by bucket and key, and removed nothing.
+def listed_objects(listing: DataFrame) -> DataFrame:
+    """A listing in the form of ``uploaded_objects``: objects that no known run wrote."""
+    return listing.selectExpr(*OBJECT, "size_bytes", "timestamp(NULL) AS started_at", "bigint(NULL) AS run_id")
 
-    ``run_id`` is an object's last writer, null if untouched. It ``is_stale`` if a later run published to a folder
-    around it, so that a scorer would load it mixed with that run's files.
+
+def current_objects(versions: DataFrame, publishers: DataFrame) -> DataFrame:
+    """The last version of each object, with its writer as ``run_id``.
+
+    An object ``is_stale`` if a run after its writer published to a folder around it, so that a scorer would load it
+    mixed with that run's files.
     """
-    return _upsert_files(listing, publishing_runs(runs, files), files)
+    folders = publishers.groupBy("bucket_name", as_folder(F.col("prefix")).alias("folder")).agg(
+        F.max(F.struct(*RUN_ORDER)).alias("publisher")
+    )
+    writer = F.struct(*RUN_ORDER)
+    return (
+        join_by_folder(versions, folders, F.col("object_key"), "left")
+        .groupBy(*OBJECT)
+        .agg(F.max(F.struct(*OBJECT_PRECEDENCE)).alias("current"), F.max("publisher").alias("publisher"))
+        .select(*OBJECT, "current.*", "publisher")
+        .select(*OBJECT, "size_bytes", "run_id", (writer < F.col("publisher")).eqNullSafe(True).alias("is_stale"))
+    )
 
 
 def publish_by_replacing(listing: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -66,8 +70,9 @@ def publish_by_replacing(listing: DataFrame, runs: DataFrame, files: DataFrame)
     """
     never_cleared = F.when(F.col("prefix").contains("\\"), F.col("run_id"))
     publishers = publishing_runs(runs, files).withColumn("never_cleared", never_cleared)
-    lasting = greatest_per_key(publishers, [*LOCATION, "never_cleared"], RUN_ORDER)
-    return _upsert_files(listing, lasting, files).where(~F.col("is_stale")).drop("is_stale")
+    lasting = materialize(greatest_per_key(publishers, [*LOCATION, "never_cleared"], RUN_ORDER), "last-publishers")
+    versions = listed_objects(listing).unionByName(uploaded_objects(lasting, files))
+    return current_objects(versions, lasting).where(~F.col("is_stale")).drop("is_stale")
 
 
 def upload_report(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -122,3 +127,22 @@ def number_versions(publications: DataFrame) -> DataFrame:
         (F.col("earlier") + F.row_number().over(within)).alias("version_no"),
         F.coalesce(F.lead("started_at").over(within), "next_at").alias("live_until"),
     )
+
+
+def files_awaiting_a_model(arrivals: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Per bucket: its last publishing run, and the distinct training files that arrived after that run started.
+
+    A bucket that never published has a null run, and all its files are waiting.
+    """
+    last = greatest_per_key(publishers.select("bucket_name", *RUN_ORDER), ["bucket_name"], RUN_ORDER)
+    live = last.withColumnsRenamed({"run_id": "live_run_id", "started_at": "live_from"})
+    files = arrivals.groupBy(*OBJECT).agg(F.max("event_time").alias("written_at"))
+    waiting = (
+        lookup(files, live, ["bucket_name"], "left")
+        .where(F.col("live_from").isNull() | (F.col("written_at") > F.col("live_from")))
+        .groupBy("bucket_name")
+        .agg(F.count("*").alias("waiting_files"), F.min("written_at").alias("waiting_since"))
+    )
+    return live.join(waiting, "bucket_name", "full").select(
+        "bucket_name", "live_run_id", "live_from", F.zeroifnull("waiting_files").alias("waiting_files"), "waiting_since"
+    )

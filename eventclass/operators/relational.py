@@ -3,14 +3,24 @@
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventclass.functions.features import quoted
 
 _HANDS_PER_PARTITION = 16
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a job's report, as a table that lives in the plan and needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
     return functools.reduce(DataFrame.unionByName, tables)

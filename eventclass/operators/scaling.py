@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventclass.functions.features import feature_vector
 from eventclass.operators.row_validation import feature_values
+from eventclass.runtime.workspace import materialize
 from eventclass.schema import CLASS, FEATURES
-from eventclass.sources.workspace import materialize
 
 Deviation = Callable[[str], Column]
 

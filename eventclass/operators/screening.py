@@ -1,4 +1,4 @@
-"""What single features tell about fraud, and how far callers' inputs have moved from the training history."""
+"""What single features tell about fraud."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,8 @@ from eventclass.functions.features import feature_name
 from eventclass.operators.quantiles import exact_quantiles
 from eventclass.operators.relational import first_per_key
 from eventclass.operators.row_validation import feature_values
-from eventclass.schema import CLASS, FEATURES
-from eventclass.sources.tables import local_table
+from eventclass.schema import CLASS
 
-_DRIFT_BINS = 10
 _GAIN_DECIMALS = 9
 
 
@@ -30,41 +28,3 @@ def best_splits(rows: DataFrame, bins: int) -> DataFrame:
     best = first_per_key(gains, ["feature_no"], [F.round("gain", _GAIN_DECIMALS).desc(), "value"], 1)
     feature = feature_name(F.col("feature_no")).alias("feature")
     return best.select(feature, F.col("value").alias("threshold"), "gain", "left_rows", "left_frauds")
-
-
-def _deciles(history: DataFrame) -> DataFrame:
-    """One row per feature: the upper ``edges`` of its bins, and how many rows of the history lie at or below each."""
-    edges = [[float("inf")] * _DRIFT_BINS for _ in FEATURES]
-    up_to = [[0] * _DRIFT_BINS for _ in FEATURES]
-    for cut in exact_quantiles(feature_values(history, CLASS), _DRIFT_BINS, range(1, _DRIFT_BINS)).collect():
-        edges[cut.feature_no][cut.cut_no - 1] = cut.value
-        up_to[cut.feature_no][cut.cut_no - 1] = cut.left_rows
-        up_to[cut.feature_no][-1] = cut.row_count
-    schema = "feature_no int, edges array<double>, history_up_to array<bigint>"
-    return F.broadcast(local_table(history.sparkSession, zip(range(len(FEATURES)), edges, up_to), schema))
-
-
-def _bin_shares(up_to: str) -> Column:
-    """Cumulative counts turned into shares per bin. Half a row is added to each bin, so that none is empty."""
-    total = F.element_at(up_to, -1) + _DRIFT_BINS / 2
-    return F.transform(up_to, lambda count, bin_no: (count - F.zeroifnull(F.get(up_to, bin_no - 1)) + 0.5) / total)
-
-
-def input_drift(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per caller and feature, the population stability index of its requests over the deciles of the history."""
-    deciles = _deciles(history)
-    counts = ", ".join(f"count_if(value <= edges[{bin_no}])" for bin_no in range(_DRIFT_BINS))
-    terms = F.zip_with(_bin_shares("history_up_to"), _bin_shares("sent_up_to"), lambda p, q: (q - p) * F.log(q / p))
-    return (
-        requests.select("caller", F.posexplode("features").alias("feature_no", "value"))
-        .join(deciles, "feature_no")
-        .groupBy("caller", "feature_no")
-        .agg(F.expr(f"array({counts})").alias("sent_up_to"))
-        .join(deciles, "feature_no")
-        .select(
-            "caller",
-            feature_name(F.col("feature_no")).alias("feature"),
-            F.element_at("sent_up_to", -1).alias("request_count"),
-            F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"),
-        )
-    )

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.errors import MissingClass, NoRows
-from eventclass.operators.relational import lookup, running_totals
+from eventclass.operators.relational import local_table, lookup, running_totals
 from eventclass.schema import CLASS
-from eventclass.sources.tables import local_table
 
 MAX_BROADCAST_CLASSES = 10_000
 

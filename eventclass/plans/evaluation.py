@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventclass.functions.times import period_no
 from eventclass.model.catalog import ModelCatalog
+from eventclass.model.scoring import fraud_score, predicted_class, score_with_each, with_predictions
 from eventclass.operators import metrics
 from eventclass.operators.scaling import fit_scaler
-from eventclass.operators.scoring import fraud_score, predicted_class, score_with_each, with_predictions
 from eventclass.plans.inputs import usable_transactions
 from eventclass.schema import CLASS
 
+_AMOUNT_EDGES = (10, 50, 100, 500, 1000)
+# What it costs to review one flagged transaction, in the currency of ``amount``.
+_REVIEW_COST = 5.0
+# Shares of all transactions, in basis points: from 0.1% to 10%.
+_REVIEW_BUDGETS_BP = (10, 50, 100, 200, 500, 1000)
+
 
 def _scored_by_every_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_each(usable_transactions(spark, data_dir), ModelCatalog(spark, data_dir).in_groups())
@@ -45,7 +52,33 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_decay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every model's recall and missed fraud amount over 30-day periods, to see when retraining is due."""
-    return metrics.performance_by_period(_scored_by_every_model(spark, data_dir), "model_id")
+    return metrics.losses(_scored_by_every_model(spark, data_dir), "model_id", period_no().alias("period_no"))
+
+
+def model_recall_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track every model's recall and missed amount by size of transaction: a few large misses outweigh many small.
+
+    ``amount_from`` is the lower end of the band. The first band also takes refunds, whose amount is negative.
+    """
+    reached = [F.when(F.col("amount") >= edge, edge) for edge in reversed(_AMOUNT_EDGES)]
+    amount_from = F.coalesce(*reached, F.lit(0)).alias("amount_from")
+    return metrics.losses(_scored_by_every_model(spark, data_dir), "model_id", amount_from)
+
+
+def ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every model's area under ROC a confidence interval, to tell a better model from a luckier one."""
+    intervals = metrics.ranking_interval(_scored_by_every_model(spark, data_dir), "model_id")
+    return _for_every_model(spark, data_dir, intervals).fillna(0, ["row_count", "fraud_rows"])
+
+
+def alert_cost_optimum(spark: SparkSession, data_dir: str, review_cost: float = _REVIEW_COST) -> DataFrame:
+    """Find every model's most profitable alert threshold: caught fraud amount less the cost of reviewing the flags."""
+    return metrics.cheapest_threshold(_scored_by_every_model(spark, data_dir), review_cost, "model_id")
+
+
+def review_budget_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much fraud every model catches if analysts can review only a fixed share of the transactions."""
+    return metrics.capture_within_budgets(_scored_by_every_model(spark, data_dir), _REVIEW_BUDGETS_BP, "model_id")
 
 
 def double_scaling_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,67 @@ SELECT model_id, len([k FOR k IN range(1, 10) IF level >= k * 100000])::INTEGER
 FROM scored GROUP BY model_id, score_band
 """
 
+_LOSSES = """
+count(*) AS row_count, count(*) FILTER (txn_class = 1) AS fraud_rows,
+count(*) FILTER (txn_class = 1 AND predicted_class = 1) AS caught_frauds,
+count(*) FILTER (txn_class = 0 AND predicted_class = 1) AS false_alarms,
+coalesce(sum(amount) FILTER (txn_class = 1 AND predicted_class = 0), 0) AS missed_amount,
+caught_frauds / nullif(fraud_rows, 0) AS fraud_recall
+"""
+
 MODEL_DECAY_BY_PERIOD = f"""
 WITH RECURSIVE {_scored(EVERY_MODEL)}
-SELECT model_id, floor(time_s / 2592000)::BIGINT AS period_no, count(*) AS row_count,
-       count(*) FILTER (txn_class = 1) AS fraud_rows,
-       count(*) FILTER (txn_class = 1 AND predicted_class = 1) AS caught_frauds,
-       count(*) FILTER (txn_class = 0 AND predicted_class = 1) AS false_alarms,
-       coalesce(sum(amount) FILTER (txn_class = 1 AND predicted_class = 0), 0) AS missed_amount,
-       caught_frauds / nullif(fraud_rows, 0) AS fraud_recall
-FROM scored GROUP BY model_id, period_no
+SELECT model_id, floor(time_s / 2592000)::BIGINT AS period_no, {_LOSSES} FROM scored GROUP BY model_id, period_no
+"""
+
+MODEL_RECALL_BY_AMOUNT = f"""
+WITH RECURSIVE {_scored(EVERY_MODEL)}
+SELECT model_id, coalesce(list_max([edge FOR edge IN [10, 50, 100, 500, 1000] IF amount >= edge]), 0) AS amount_from,
+       {_LOSSES}
+FROM scored GROUP BY model_id, amount_from
+"""
+
+RANKING_CONFIDENCE = f"""
+WITH RECURSIVE {_scored(EVERY_MODEL)},
+numbered AS (SELECT model_id, txn_class, level, row_number() OVER () AS row_no FROM scored),
+duels AS (
+    SELECT model_id, f.row_no AS fraud_no, o.row_no AS other_no, (sign(f.level - o.level) + 1) / 2 AS won
+    FROM numbered AS f JOIN numbered AS o USING (model_id) WHERE f.txn_class = 1 AND o.txn_class = 0),
+by_fraud AS (
+    SELECT model_id, avg(wins) AS roc_auc, var_samp(wins) / count(*) AS fraud_part
+    FROM (SELECT model_id, avg(won) AS wins FROM duels GROUP BY model_id, fraud_no) GROUP BY model_id),
+by_other AS (
+    SELECT model_id, var_samp(wins) / count(*) AS other_part
+    FROM (SELECT model_id, avg(won) AS wins FROM duels GROUP BY model_id, other_no) GROUP BY model_id)
+SELECT model_id, (SELECT count(*) FROM usable) AS row_count,
+       (SELECT count(*) FROM usable WHERE txn_class = 1) AS fraud_rows, roc_auc,
+       sqrt(fraud_part + other_part) AS standard_error,
+       if(standard_error IS NULL, NULL, greatest(roc_auc - 1.959963984540054 * standard_error, 0)) AS auc_low,
+       if(standard_error IS NULL, NULL, least(roc_auc + 1.959963984540054 * standard_error, 1)) AS auc_high
+FROM saved_models LEFT JOIN by_fraud USING (model_id) LEFT JOIN by_other USING (model_id)
+"""
+
+ALERT_COST_OPTIMUM = f"""
+WITH RECURSIVE {_scored(EVERY_MODEL)},
+outcomes AS (
+    SELECT DISTINCT model_id, level / 1000000 AS threshold, count(*) OVER above AS flagged_rows,
+           (sum(txn_class) OVER above)::BIGINT AS caught_frauds, sum(txn_class * amount) OVER above AS caught_amount
+    FROM scored WINDOW above AS (PARTITION BY model_id ORDER BY level DESC))
+SELECT *, caught_amount - 5 * flagged_rows AS net_saving FROM outcomes
+QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY round(net_saving, 2) DESC, threshold DESC) = 1
+"""
+
+REVIEW_BUDGET_CAPTURE = f"""
+WITH RECURSIVE {_scored(EVERY_MODEL)},
+queued AS (
+    SELECT *, 10000 * count(*) OVER (PARTITION BY model_id, budget_bp ORDER BY level DESC)
+              <= budget_bp * (SELECT count(*) FROM usable) AS reviewed
+    FROM (SELECT model_id, level, txn_class, unnest([10, 50, 100, 200, 500, 1000]) AS budget_bp FROM scored))
+SELECT model_id, budget_bp, min(level) FILTER (reviewed) / 1000000 AS threshold,
+       count(*) FILTER (reviewed) AS flagged_rows, count(*) FILTER (reviewed AND txn_class = 1) AS caught_frauds,
+       caught_frauds / nullif(sum(txn_class), 0) AS fraud_recall,
+       avg(txn_class) FILTER (reviewed) / nullif(avg(txn_class), 0) AS lift
+FROM queued GROUP BY model_id, budget_bp
 """
 
 _RAW_AND_PRESCALED = """

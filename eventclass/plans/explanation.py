@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventclass.model import explanation
 from eventclass.model.catalog import ModelCatalog
-from eventclass.operators import explanation
+from eventclass.model.scoring import fraud_score, predicted_class
 from eventclass.operators.relational import evaluate_once
-from eventclass.operators.scoring import fraud_score, predicted_class
 from eventclass.plans.inputs import usable_transactions, valid_requests
 from eventclass.settings import TrainingSettings
 from eventclass.sources.tables import read_table

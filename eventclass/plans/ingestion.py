@@ -9,10 +9,10 @@ from eventclass.jobs.validation import validate_transactions
 from eventclass.operators.csv_profile import check_headers, infer_types
 from eventclass.operators.csv_validation import load_verdicts, rejected_lines
 from eventclass.operators.row_validation import cast_to_double, quality_profile
+from eventclass.runtime.workspace import new_folder, write_table
 from eventclass.schema import CLASS
 from eventclass.sources.landing import LandingArchive
 from eventclass.sources.tables import read_as_stored, read_table
-from eventclass.sources.workspace import new_folder, write_table
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

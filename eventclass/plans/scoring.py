@@ -1,22 +1,24 @@
 """Parsing and answering scoring requests, and scoring the transaction history, with the saved models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventclass.functions.features import feature_vector, is_complete, unpack_vector
+from eventclass.functions.features import feature_of, feature_vector, is_complete, unpack_vector
 from eventclass.functions.numbers import millionths
-from eventclass.functions.times import utc_day
+from eventclass.functions.times import utc_day, utc_week
 from eventclass.jobs.scoring import answer_requests, score_transactions
+from eventclass.model.calibration import fit_calibrator
 from eventclass.model.catalog import ModelCatalog
+from eventclass.model.forest import Forest
+from eventclass.model.scoring import fraud_score, predicted_class, with_predictions
+from eventclass.operators.drift import input_drift, score_drift
 from eventclass.operators.quantiles import approximate_quantiles
-from eventclass.operators.relational import evaluate_once, first_per_key
+from eventclass.operators.relational import evaluate_once, first_per_key, local_table
 from eventclass.operators.requests import accepted, check_requests, refused
-from eventclass.operators.scoring import fraud_score, predicted_class, with_predictions
-from eventclass.operators.screening import input_drift
 from eventclass.plans.inputs import request_log, usable_transactions, valid_requests
+from eventclass.runtime.workspace import new_folder
 from eventclass.schema import FEATURES
-from eventclass.sources.tables import local_table, read_table
-from eventclass.sources.workspace import new_folder
+from eventclass.sources.tables import read_table
 
 _REVIEW_LIST_LENGTH = 5
 _ALERT_PERCENTILES = (50, 90, 95, 99)
@@ -28,8 +30,10 @@ def _distinct_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(check_requests(read_table(spark, data_dir, "score_requests").distinct()))
 
 
-def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_predictions(valid_requests(spark, data_dir), ModelCatalog(spark, data_dir).latest(), F.col("features"))
+def _scored_requests(spark: SparkSession, data_dir: str, forest: Forest, *columns: Column | str) -> DataFrame:
+    """These columns of each valid request and its answer. Copies are dropped last, when the rows are narrow."""
+    scored = with_predictions(valid_requests(spark, data_dir), forest, F.col("features"))
+    return scored.select("request_id", *columns, "fraud_score").distinct()
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +85,9 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each UTC day's review list: the five requests that the newest model finds most suspicious."""
-    amount = F.col("features")[FEATURES.index("amount")].alias("amount")
+    forest = ModelCatalog(spark, data_dir).latest()
     day = utc_day("received_at").alias("request_day")
-    scored = _scored_requests(spark, data_dir).select(day, "request_id", amount, "fraud_score").distinct()
+    scored = _scored_requests(spark, data_dir, forest, day, feature_of("features", "amount"))
     order = [millionths(F.col("fraud_score")).desc(), "request_id"]
     riskiest = first_per_key(scored, ["request_day"], order, _REVIEW_LIST_LENGTH)
     return riskiest.select("request_day", F.col("rank").alias("risk_rank"), "request_id", "amount", "fraud_score")
@@ -91,7 +95,7 @@ def top_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each caller's score quantiles, for setting alert thresholds that fit a review budget."""
-    scored = _scored_requests(spark, data_dir).select("request_id", "caller", "fraud_score").distinct()
+    scored = _scored_requests(spark, data_dir, ModelCatalog(spark, data_dir).latest(), "caller")
     return approximate_quantiles(scored, "caller", "fraud_score", 100, _ALERT_PERCENTILES).select(
         "caller",
         F.col("cut_no").alias("quantile_pct"),
@@ -103,3 +107,19 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each caller sends with the training history, to reveal drift or wrongly scaled input."""
     return input_drift(usable_transactions(spark, data_dir), _distinct_valid_requests(spark, data_dir))
+
+
+def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each week's scores with those of the history, to notice a change before any label confirms it."""
+    forest = ModelCatalog(spark, data_dir).latest()
+    week = utc_week("received_at").alias("week_start")
+    requests = _scored_requests(spark, data_dir, forest, week, "predicted_class")
+    return score_drift(with_predictions(usable_transactions(spark, data_dir), forest), requests, "week_start")
+
+
+def calibrated_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each valid request's score into the fraud rate seen at that score in the history, and an expected loss."""
+    forest = ModelCatalog(spark, data_dir).latest()
+    calibrator = fit_calibrator(with_predictions(usable_transactions(spark, data_dir), forest))
+    calibrated = calibrator.transform(_scored_requests(spark, data_dir, forest, feature_of("features", "amount")))
+    return calibrated.withColumn("expected_loss", F.col("fraud_probability") * F.col("amount"))

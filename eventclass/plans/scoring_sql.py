@@ -71,3 +71,29 @@ bin_shares AS (
     LEFT JOIN sent_bins AS s ON s.caller IS NOT DISTINCT FROM b.caller AND s.feature = b.feature AND s.bin = b.bin)
 SELECT caller, feature, request_count, sum((q - p) * ln(q / p)) AS psi FROM bin_shares GROUP BY ALL
 """
+
+_HISTORY_AND_REQUESTS = """
+SELECT {'is_request': false, 'no': txn_id}, features FROM usable
+UNION ALL
+SELECT {'is_request': true, 'no': request_id}, features FROM valid_requests
+"""
+
+SCORE_DRIFT_BY_WEEK = f"""
+WITH RECURSIVE {TRANSACTIONS}, {REQUESTS}, {scores(_HISTORY_AND_REQUESTS)},
+banded AS (SELECT *, least(round(fraud_score * 1000000)::BIGINT // 100000, 9) AS band FROM scores),
+history AS (
+    SELECT band, count(*) AS in_history FROM usable JOIN banded ON NOT id.is_request AND id.no = txn_id GROUP BY band),
+answered AS (
+    SELECT *, date_trunc('week', timezone('UTC', received_at))::DATE AS week_start
+    FROM valid_requests JOIN banded ON id.is_request AND id.no = request_id),
+weeks AS (
+    SELECT week_start, count(*) AS request_count, avg(fraud_score) AS mean_score, avg(predicted_class) AS flag_rate,
+           unnest(range(10)) AS band
+    FROM answered GROUP BY week_start),
+band_shares AS (
+    SELECT weeks.*, (coalesce(in_week, 0) + 0.5) / (request_count + 5) AS q,
+           (coalesce(in_history, 0) + 0.5) / (SELECT count(*) + 5 FROM usable) AS p
+    FROM weeks LEFT JOIN history USING (band)
+    LEFT JOIN (SELECT week_start, band, count(*) AS in_week FROM answered GROUP BY ALL) USING (week_start, band))
+SELECT week_start, request_count, mean_score, flag_rate, sum((q - p) * ln(q / p)) AS psi FROM band_shares GROUP BY ALL
+"""

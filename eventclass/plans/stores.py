@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventclass.jobs.additive_listing import AdditiveListing
 from eventclass.jobs.model_distribution import write_manifest
 from eventclass.jobs.version_registry import VersionRegistry
 from eventclass.operators import inventory, publication
 from eventclass.operators.notifications import arrival_records, reconcile_with_runs
 from eventclass.operators.pacing import admit_one_at_a_time
+from eventclass.runtime.workspace import new_folder, write_table
 from eventclass.sources.tables import read_table
-from eventclass.sources.workspace import new_folder, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,9 +23,11 @@ def publish_model_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model_additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listing that results when runs upload without clearing, marking the stale files they leave."""
-    listing = publication.publish_additively(*_tables(spark, data_dir, "store_objects", "job_runs", "staged_files"))
-    return write_table(listing, new_folder(spark, "listing"))
+    """Upsert every run's files into a stored listing without clearing anything, and mark the stale files left."""
+    listing = AdditiveListing(spark, new_folder(spark, "listing"))
+    listing.load(read_table(spark, data_dir, "store_objects"))
+    listing.upsert(*_tables(spark, data_dir, "job_runs", "staged_files"), label="logged-runs")
+    return listing.read()
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,12 @@ def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.history()
 
 
+def model_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the deployments whose latest model is out of date: training files have arrived since, but no new model."""
+    messages, runs, files = _tables(spark, data_dir, "bucket_events", "job_runs", "staged_files")
+    return publication.files_awaiting_a_model(arrival_records(messages), publication.publishing_runs(runs, files))
+
+
 def model_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what a scorer must fetch from each model location, and report the locations that hold nothing."""
     manifest, _ = write_manifest(*_tables(spark, data_dir, "job_runs", "store_objects"), new_folder(spark, "downloads"))

@@ -67,6 +67,18 @@ SELECT run_id, bucket_name, prefix, row_number() OVER here AS version_no, starte
 FROM publishers WINDOW here AS (PARTITION BY bucket_name, prefix ORDER BY turn)
 """
 
+MODEL_FRESHNESS = f"""
+WITH {_PUBLICATIONS}, {ARRIVALS},
+live AS (
+    SELECT bucket_name, arg_max(run_id, turn) AS live_run_id, max(started_at) AS live_from
+    FROM publishers GROUP BY bucket_name),
+files AS (SELECT bucket_name, object_key, max(event_time) AS written_at FROM arrivals GROUP BY ALL)
+SELECT bucket_name, live_run_id, live_from,
+       count(written_at) FILTER (live_from IS NULL OR written_at > live_from) AS waiting_files,
+       min(written_at) FILTER (live_from IS NULL OR written_at > live_from) AS waiting_since
+FROM live FULL JOIN files USING (bucket_name) GROUP BY bucket_name, live_run_id, live_from
+"""
+
 MODEL_DOWNLOAD_MANIFEST = f"""
 WITH {_LOCATIONS}
 SELECT bucket_name, prefix, object_key, ltrim(path, '/') AS rel_path,

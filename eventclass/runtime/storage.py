@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a URI names."""
 
+import contextlib
 import re
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,12 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", uri)
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _resolve(spark: SparkSession, uri: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+    path = _hadoop(spark, "fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -45,7 +50,17 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     file_system, path = _resolve(spark, uri)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined in the JVM, the listing crosses to Python in one call instead of three for each entry.
+    children = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = _hadoop(spark, "util.StringUtils").join("\0", spark._jvm.java.util.Arrays.asList(children))
+    return sorted(child.rpartition("/")[2] for child in listing.split("\0") if child)
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The content of one small file, such as a model's metadata."""
+    file_system, path = _resolve(spark, uri)
+    with contextlib.closing(file_system.open(path)) as stream:
+        return bytes(_hadoop(spark, "io.IOUtils").readFullyToByteArray(stream)).decode()
 
 
 def create_marker(spark: SparkSession, uri: str) -> None:

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventclass.sources.storage import join_uri, literal_path
+from eventclass.runtime.storage import join_uri, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

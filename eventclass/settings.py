@@ -5,6 +5,12 @@ from typing import Literal
 
 from pyspark.sql import Column
 
+# How many keys a report on a folder or an upload lists by name.
+SAMPLE_SIZE = 10
+
+# The deepest tree that the scorer can evaluate: it holds a path from root to leaf in 16 bits.
+MAX_TREE_DEPTH = 16
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -20,6 +26,18 @@ class TrainingSettings:
     seed: int = 42
     weight_scope: Literal["all", "train"] = "all"
 
+    def __post_init__(self) -> None:
+        if self.trees < 1:
+            raise ValueError(f"trees must be at least 1, got {self.trees}")
+        if not 0 <= self.max_depth <= MAX_TREE_DEPTH:
+            raise ValueError(f"max_depth must lie between 0 and {MAX_TREE_DEPTH}, got {self.max_depth}")
+        if self.max_bins < 2:
+            raise ValueError(f"max_bins must be at least 2, got {self.max_bins}")
+        if not 0 <= self.test_fraction < 1:
+            raise ValueError(f"test_fraction must be at least 0 and below 1, got {self.test_fraction}")
+        if self.weight_scope not in ("all", "train"):
+            raise ValueError(f"weight_scope must be 'all' or 'train', got {self.weight_scope!r}")
+
 
 @dataclass(frozen=True)
 class BucketLayout:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from eventclass.sources.storage import child_names, create_marker, join_uri
+from eventclass.runtime.storage import child_names, create_marker, join_uri
 
 
 @dataclass(frozen=True)
@@ -15,6 +15,11 @@ class Folder:
     label: str
     uri: str
 
+    @property
+    def name(self) -> str:
+        """The label with a suffix that no other attempt has."""
+        return self.uri.rpartition("/")[2]
+
 
 class CommitLog:
     """Folders beneath ``versions/`` that count only once an empty marker beneath ``commits/`` names them.
@@ -37,8 +42,7 @@ class CommitLog:
     def commit(self, folder: Folder) -> None:
         """Make a fully written folder visible, as the newest."""
         position = len(child_names(self._spark, self._commits))
-        name = folder.uri.rpartition("/")[2]
-        create_marker(self._spark, join_uri(self._commits, f"{position:010d}-{name}"))
+        create_marker(self._spark, join_uri(self._commits, f"{position:010d}-{folder.name}"))
 
     def folders(self) -> list[Folder]:
         """The committed folders, oldest first."""

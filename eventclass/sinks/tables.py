@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventclass.operators.relational import greatest_per_key
+from eventclass.operators.relational import greatest_per_key, local_table
+from eventclass.runtime.storage import literal_path
 from eventclass.sinks.commit_log import CommitLog, Folder
-from eventclass.sources.storage import literal_path
-from eventclass.sources.tables import local_table
 
 
 def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataFrame:

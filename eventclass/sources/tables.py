@@ -1,16 +1,13 @@
-"""The Parquet tables of a data folder, in bulk or as streams."""
+"""Parquet tables, in bulk or as streams: by location, or by name within a data folder."""
 
 import math
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventclass.runtime.storage import join_uri, literal_path, size_in_bytes
 from eventclass.schema import TABLES
-from eventclass.sources.storage import join_uri, literal_path, size_in_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -18,11 +15,6 @@ _BYTES_WORTH_A_TASK = 128 * 2**10
 _MICRO_BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
 
 
-def table_uri(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
-    return join_uri(data_dir, f"{name}.parquet")
-
-
 def _use_idle_cores(rows: DataFrame, uri: str) -> DataFrame:
     """Repartition a table that has too few row groups to occupy the cluster. Any other table is left unshuffled."""
     spark = rows.sparkSession
@@ -36,30 +28,43 @@ def _use_idle_cores(rows: DataFrame, uri: str) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _BYTES_WORTH_A_TASK)), "_metadata.row_index")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table under its declared schema. Ask for ``spread`` when each row costs far more than reading it."""
-    uri = table_uri(data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(literal_path(uri))
-    return _use_idle_cores(rows, uri) if spread else rows
+def read_parquet(
+    spark: SparkSession, uri: str, schema: StructType | str | None = None, *, spread: bool = False
+) -> DataFrame:
+    """Read a Parquet file or folder, under ``schema`` or else with the columns it has.
 
-
-def read_as_stored(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table with whatever columns it has, for jobs that derive their feature list from them."""
-    uri = table_uri(data_dir, name)
-    rows = spark.read.parquet(literal_path(uri))
+    Ask for ``spread`` when each row costs far more to process than to read.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(literal_path(uri))
     return _use_idle_cores(rows, uri) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as its files appear. A backlog is taken in micro-batches sized to the cluster."""
+def stream_parquet(spark: SparkSession, uri: str, schema: str) -> DataFrame:
+    """Follow a Parquet table as its files appear. A backlog is taken in micro-batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE
     # The file source refuses the path of a single file, but accepts a pattern that matches only it.
-    pattern = table_uri(literal_path(data_dir), f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    pattern = literal_path(uri.rstrip("/"))
+    if pattern[-1].isalnum():
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def table_uri(data_dir: str, name: str) -> str:
+    """Where a table of a data folder lies: one Parquet file, or a folder of them."""
+    return join_uri(data_dir, f"{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read a table of a data folder under its declared schema."""
+    return read_parquet(spark, table_uri(data_dir, name), TABLES[name], spread=spread)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a job's report, as a table that lives in the plan and needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read a table with whatever columns it has, for jobs that derive their feature list from them."""
+    return read_parquet(spark, table_uri(data_dir, name), spread=spread)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a table of a data folder under its declared schema."""
+    return stream_parquet(spark, table_uri(data_dir, name), TABLES[name])

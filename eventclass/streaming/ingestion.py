@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from eventclass.functions.features import feature_vector
 from eventclass.operators.csv_validation import valid_rows
+from eventclass.runtime.storage import join_uri
 from eventclass.schema import CLASS
 from eventclass.settings import BucketLayout
 from eventclass.sinks.tables import AppendTable
 from eventclass.sources.landing import LandingZone
-from eventclass.sources.storage import join_uri
 from eventclass.streaming.job import StreamJob
 
 _ROWS = f"upload_id bigint, line_no bigint, object_key string, features array<double>, {CLASS} int"

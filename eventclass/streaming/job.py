@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventclass.runtime.storage import join_uri
 from eventclass.sinks.tables import AppendTable, KeyedTable
-from eventclass.sources.storage import join_uri
 
 # No job here drops late rows, so state is never evicted. RocksDB keeps it on disk instead of in the heap, and with
 # a changelog each micro-batch uploads only what it changed.

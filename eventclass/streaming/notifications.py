@@ -7,10 +7,10 @@ from eventclass.functions.times import MICROS_PER_SECOND
 from eventclass.operators.notifications import ARRIVAL, arrival_records, listing_changes, run_records
 from eventclass.operators.pacing import RUN_LIMIT_SECONDS, gather_bursts
 from eventclass.operators.relational import greatest_per_key, lookup
+from eventclass.runtime.storage import join_uri
 from eventclass.schema import TABLES
 from eventclass.settings import BucketLayout
 from eventclass.sinks.tables import AppendTable, KeyedTable
-from eventclass.sources.storage import join_uri
 from eventclass.streaming.job import StreamJob, first_deliveries
 
 _RUNS = (

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from eventclass.functions.features import feature_name, is_usable
 from eventclass.functions.times import period_no
 from eventclass.operators.scaling import feature_moments
+from eventclass.runtime.storage import join_uri
 from eventclass.schema import CLASS
 from eventclass.sinks.tables import KeyedTable
-from eventclass.sources.storage import join_uri
 from eventclass.streaming.job import StreamJob
 
 _WEIGHTS = f"period_no bigint, {CLASS} int, row_count bigint, period_rows bigint, weight double"
