@@ -18,7 +18,7 @@ _SCORE_DECIMALS = 3
 def fit_calibrator(scored: DataFrame) -> IsotonicRegressionModel:
     """Fit to labelled rows that the model was not trained on. The result adds ``fraud_probability`` to scored rows.
 
-    The last step of Spark's isotonic regression runs on the driver. So the rows are first reduced to their fraud rate
+    The last step of Spark's isotonic regression is not distributed. So the rows are first reduced to their fraud rate
     per score at three decimals: at most 1,001 points, however large the table.
     """
     level = F.round("fraud_score", _SCORE_DECIMALS)

@@ -93,7 +93,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, totals: Map
         return F.max(F.when(is_subtotal, F.col(name) - F.col(totals[name]))).over(Window.partitionBy(*sliced))
 
     complete = partial.withColumns({name: F.col(name) + carried(name) for name in totals})
-    return complete.where(~is_subtotal).drop("is_subtotal", "slice")
+    return complete.where(~is_subtotal).drop("is_subtotal", "slice", "peers")
 
 
 def deal_rows(rows: DataFrame, partitions: int, seed: int) -> DataFrame:

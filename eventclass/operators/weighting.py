@@ -90,13 +90,14 @@ def with_labels(rows: DataFrame, max_broadcast_classes: int = MAX_BROADCAST_CLAS
     cluster instead.
     """
     counts = _rows_per_class(rows.where(F.col(CLASS).isNotNull()))
-    order = [-F.col("row_count"), F.col(CLASS).cast("string")]
+    order = [(-F.col("row_count")).alias("rarity"), F.col(CLASS).cast("string").alias("text")]
     ranked = counts.orderBy(*order).take(max_broadcast_classes + 1)
     if len(ranked) <= max_broadcast_classes:
         labels = [(row[CLASS], float(position)) for position, row in enumerate(ranked)]
         return rows.join(F.broadcast(local_table(rows.sparkSession, labels, f"{CLASS} int, label double")), CLASS)
-    placed = counts.withColumns(
-        {"place": F.struct(*order), "slice": F.struct(order[0], F.substring(order[1], 1, 4)), "one": F.lit(1)}
+    slice_of_order = F.struct(order[0], F.substring(order[1], 1, 4))
+    placed = counts.select(F.struct(*order).alias("place"), slice_of_order.alias("slice"), F.lit(1).alias("classes"))
+    numbered = running_totals(placed, [], "place", {"position": "classes"}).select(
+        F.col("place.text").cast("int").alias(CLASS), (F.col("position") - 1.0).alias("label")
     )
-    numbered = running_totals(placed, [], "place", {"position": "one"})
-    return lookup(rows, numbered.select(CLASS, (F.col("position") - 1.0).alias("label")), [CLASS])
+    return lookup(rows, numbered, [CLASS])

@@ -1,5 +1,6 @@
 """Make written folders visible in one step, without renaming or deleting anything."""
 
+import itertools
 import uuid
 from dataclasses import dataclass
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from eventclass.runtime.storage import child_names, create_marker, join_uri
 
+_MARKERS_PER_PAGE = 100
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -26,12 +29,16 @@ class CommitLog:
 
     A writer that stops half way leaves a folder that nobody reads. This needs nothing that object stores lack.
     There must be one writer at a time; readers are free.
+
+    Markers lie in numbered pages. A full page never changes and is listed only once, so a stream that has run for
+    months pays no more for a commit than a new one.
     """
 
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self._versions = join_uri(uri, "versions")
         self._commits = join_uri(uri, "commits")
+        self._full_pages: dict[int, list[Folder]] = {}
 
     def new_folder(self, label: str) -> Folder:
         """An unused folder to write into."""
@@ -41,16 +48,34 @@ class CommitLog:
 
     def commit(self, folder: Folder) -> None:
         """Make a fully written folder visible, as the newest."""
-        position = len(child_names(self._spark, self._commits))
-        create_marker(self._spark, join_uri(self._commits, f"{position:010d}-{folder.name}"))
+        position = len(self.folders())
+        page_uri = self._page_uri(position // _MARKERS_PER_PAGE)
+        create_marker(self._spark, join_uri(page_uri, f"{position:010d}-{folder.name}"))
 
     def folders(self) -> list[Folder]:
         """The committed folders, oldest first."""
-        return [self._folder(marker.partition("-")[2]) for marker in child_names(self._spark, self._commits)]
+        committed = []
+        for page in map(self._page, itertools.count()):
+            committed += page
+            if len(page) < _MARKERS_PER_PAGE:
+                break
+        return committed
 
     def find(self, label: str) -> Folder | None:
         """The committed folder for a piece of work, if it was completed."""
         return next((folder for folder in self.folders() if folder.label == label), None)
 
+    def _page_uri(self, page_no: int) -> str:
+        return join_uri(self._commits, f"{page_no:08d}")
+
+    def _page(self, page_no: int) -> list[Folder]:
+        if page_no in self._full_pages:
+            return self._full_pages[page_no]
+        markers = child_names(self._spark, self._page_uri(page_no))
+        page = [self._folder(marker.partition("-")[2]) for marker in markers]
+        if len(page) >= _MARKERS_PER_PAGE:
+            self._full_pages[page_no] = page
+        return page
+
     def _folder(self, name: str) -> Folder:
         return Folder(label=name.rpartition("-")[0], uri=join_uri(self._versions, name))
