@@ -1,13 +1,16 @@
 """Comparing tables without regard to row order, and with a tolerance for floating-point numbers."""
 
+import contextlib
 import datetime
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -60,3 +63,19 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     expected = run_sql(statement, data_dir)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan by which Spark computes a table, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """The value of an expression for each text.
+
+    The rows pass through one task, so that they meet the same generated code as in a job and not the interpreter.
+    """
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())})).repartition(1)
+    return dict(rows.select("text", expression(F.col("text"))).collect())
