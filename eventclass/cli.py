@@ -1,10 +1,10 @@
 """The command line: one sub-command for each job that is run on a schedule or kept running."""
 
-import argparse
 import inspect
 import json
 import logging
 import sys
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,63 +41,63 @@ def plans() -> dict[str, Plan]:
     }
 
 
-def _settings(args: argparse.Namespace) -> TrainingSettings:
+def _settings(args: Namespace) -> TrainingSettings:
     return TrainingSettings(args.trees, args.max_depth, args.max_bins, args.test_fraction, args.seed, args.weight_scope)
 
 
-def _layout(args: argparse.Namespace) -> BucketLayout:
+def _layout(args: Namespace) -> BucketLayout:
     return BucketLayout(args.raw_prefix, args.processed_prefix, args.model_prefix, args.trigger_suffix)
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
     """Train on labelled CSV files, write the train and test sets, and publish the model."""
     job = TrainingJob(args.job_name, args.input, args.processed, args.model, args.trigger, _settings(args))
     print(json.dumps(run_training_job(spark, job).report(), indent=2))
 
 
-def _train_table(spark: SparkSession, args: argparse.Namespace) -> None:
+def _train_table(spark: SparkSession, args: Namespace) -> None:
     """Train on all rows of a Parquet table, publish the model, and write the rows weighted and scored."""
     table = read_parquet(spark, args.input, spread=True)
     write_table(train_on_table(table, args.model, args.id_columns, args.class_column, _settings(args)), args.output)
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate(spark: SparkSession, args: Namespace) -> None:
     """Divide a Parquet table of transactions into validated rows and rejects."""
     validate_transactions(read_parquet(spark, args.input), args.output, strict=args.strict)
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of logged requests with the latest model."""
     forest = load_model(spark, args.model, args.local_model)
     answer_requests(read_parquet(spark, args.requests, TABLES["score_requests"], spread=True), forest, args.output)
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as they arrive, always with the latest model."""
     requests = stream_parquet(spark, args.requests, TABLES["score_requests"])
     policy = current_model(ModelStore(spark, args.model).load_latest)
     RequestScorer(requests, policy, args.state).start(args.interval).awaitTermination()
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load each new raw CSV file of a landing folder, once, into a validated table."""
     FileIngestor(LandingFolder(spark, args.landing), args.state, _layout(args)).start(args.interval).awaitTermination()
 
 
-def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish whenever a raw CSV file arrives in a landing folder."""
     retrainer_type = AccumulatingRetrainer if args.accumulate else NewFileRetrainer
     landing, store = LandingFolder(spark, args.landing), ModelStore(spark, args.model)
     retrainer_type(landing, store, args.state, _settings(args), _layout(args)).start(args.interval).awaitTermination()
 
 
-def _dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _dispatch(spark: SparkSession, args: Namespace) -> None:
     """Turn bucket notifications into training-run records."""
     messages = stream_parquet(spark, args.notifications, TABLES["bucket_events"])
     RunDispatcher(messages, args.state, _layout(args)).start(args.interval).awaitTermination()
 
 
-def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+def _versions(spark: SparkSession, args: Namespace) -> None:
     """List the published versions of a model, the latest last, or make an earlier one the latest again."""
     store = ModelStore(spark, args.model)
     if args.roll_back_to:
@@ -106,7 +106,7 @@ def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
         print(version.name)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one plan over a folder of tables, and write or show its result."""
     result = plans()[args.plan](spark, args.data)
     if args.output:
@@ -115,9 +115,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _training_options() -> argparse.ArgumentParser:
+def _training_options() -> ArgumentParser:
     defaults = TrainingSettings()
-    parser = argparse.ArgumentParser(add_help=False)
+    parser = ArgumentParser(add_help=False)
     group = parser.add_argument_group("training")
     group.add_argument("--trees", type=int, default=defaults.trees)
     group.add_argument("--max-depth", type=int, default=defaults.max_depth)
@@ -128,9 +128,9 @@ def _training_options() -> argparse.ArgumentParser:
     return parser
 
 
-def _layout_options() -> argparse.ArgumentParser:
+def _layout_options() -> ArgumentParser:
     defaults = BucketLayout()
-    parser = argparse.ArgumentParser(add_help=False)
+    parser = ArgumentParser(add_help=False)
     group = parser.add_argument_group("bucket layout")
     group.add_argument("--raw-prefix", default=defaults.raw_prefix)
     group.add_argument("--processed-prefix", default=defaults.processed_prefix)
@@ -139,8 +139,8 @@ def _layout_options() -> argparse.ArgumentParser:
     return parser
 
 
-def _stream_options() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
+def _stream_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
     group = parser.add_argument_group("streaming")
     group.add_argument("--state", required=True, help="folder for the job's checkpoint and tables; reuse it to resume")
     group.add_argument("--interval", help="keep running and look for input this often, such as '1 minute'")
@@ -152,12 +152,12 @@ def _plan_list() -> str:
     return "\n".join(["plans:", *summaries])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("eventclass", description="Train, publish, serve and retrain a fraud classifier.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("eventclass", description="Train, publish, serve and retrain a fraud classifier.")
     commands = parser.add_subparsers(title="commands", dest="command", required=True)
     fitting, layout, streaming = _training_options(), _layout_options(), _stream_options()
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser, **required: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *parents: ArgumentParser, **required: str) -> ArgumentParser:
         sub_parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         sub_parser.set_defaults(run=run)
         for option, meaning in required.items():
@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     versions.add_argument("--roll-back-to", metavar="VERSION")
 
     report = command("report", _report, data="folder of Parquet tables")
-    report.formatter_class, report.epilog = argparse.RawDescriptionHelpFormatter, _plan_list()
+    report.formatter_class, report.epilog = RawDescriptionHelpFormatter, _plan_list()
     report.add_argument("plan", choices=plans(), metavar="PLAN", help="one of the plans below")
     report.add_argument("--output", help=f"{output}. Without it, the first rows are shown")
     return parser

@@ -32,6 +32,12 @@ def text_to_double(text: Column) -> Column:
     return F.when(matches(text, f"{BLANKS}(?:{DECIMAL}|{_NON_FINITE_WORD}){BLANKS}"), text.cast("double"))
 
 
+def texts_to_doubles(texts: Column) -> Column:
+    """``text_to_double`` for an array. If it holds only the characters of plain numbers, one cast does as well."""
+    is_plain = matches(F.concat_ws("", texts), "[0123456789.eE+-]*+")
+    return F.when(is_plain, texts.try_cast("array<double>")).otherwise(F.transform(texts, text_to_double))
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity, so one comparison covers both."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))

@@ -3,8 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel, classification
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +15,34 @@ from eventclass.operators.weighting import ClassCounts
 from eventclass.schema import CLASS, FEATURES
 from eventclass.settings import TrainingSettings
 
+_MIN_PARTITIONS = 8
 _MAX_ROWS_PER_PARTITION = 1_000_000
 # Weights that are multiples of this add up exactly, so the order in which tasks finish cannot change a split.
 _WEIGHT_STEP = 2.0**-12
 
 
+class RandomForestClassificationModel(classification.RandomForestClassificationModel):
+    """Spark's model, except that its trees are wrapped in Python objects on request, and not after every fit."""
+
+    trees = property(classification.RandomForestClassificationModel.trees.func)
+
+
+class RandomForestClassifier(classification.RandomForestClassifier):
+    """Spark's classifier, returning the model above. The class name is kept because it names the saved stage."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return RandomForestClassificationModel(java_model)
+
+
 def _partition_count(row_count: int) -> int:
     """Partitions to train on. They decide the bootstrap samples, so only the row count may decide them.
 
     At each depth every partition ships one histogram per open node, however few rows it holds. Growing with the
-    square root balances that cost against the work on the rows, until partitions reach their greatest size.
+    square root balances that cost against the work on the rows, until partitions reach their greatest size. A power
+    of two divides evenly among the usual numbers of cores.
     """
-    return math.ceil(max(math.sqrt(row_count / 1000), row_count / _MAX_ROWS_PER_PARTITION, 4))
+    balanced = 2 ** round(math.log2(math.sqrt(row_count / 1000)))
+    return max(_MIN_PARTITIONS, balanced, math.ceil(row_count / _MAX_ROWS_PER_PARTITION))
 
 
 def _pipeline(features: Sequence[str], class_order: Sequence[int], settings: TrainingSettings) -> Pipeline:
@@ -45,6 +60,7 @@ def _pipeline(features: Sequence[str], class_order: Sequence[int], settings: Tra
                 weightCol="weight",
                 seed=settings.seed,
                 cacheNodeIds=True,
+                # Lost node ids are cheaper to compute again than to write out, at any depth that is allowed.
                 checkpointInterval=max(10, settings.max_depth + 2),
             ),
             IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes),

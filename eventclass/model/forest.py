@@ -8,8 +8,9 @@ from functools import cached_property
 
 import numpy as np
 
-_ROWS_PER_BLOCK = 4096
 _WORD = 64
+# So many words of rows keep the bitsets of one depth within the processor's cache.
+_WORDS_PER_BLOCK = 8
 
 
 class Forest:
@@ -53,7 +54,7 @@ class Forest:
         """The score before any feature is known: the mean share of class 1 in the roots."""
         return float(self._share[self._roots].mean())
 
-    @property
+    @cached_property
     def depth(self) -> int:
         """The most steps from a root to a leaf."""
         return sum(1 for _ in self._levels())
@@ -82,11 +83,16 @@ class Forest:
         return credits.reshape(features.shape) / len(self._roots)
 
     def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth its splits: their places among that depth's nodes, the nodes themselves, and their trees."""
-        nodes, trees = self._roots, np.arange(len(self._roots))
-        while (places := np.flatnonzero(self._feature_no[nodes] >= 0)).size:
-            yield places, nodes[places], trees[places]
-            nodes, trees = self._children[nodes[places]].ravel(), trees[places].repeat(2)
+        """For each depth its splits in tree order: their places, the nodes themselves, and their trees.
+
+        Places count the left children of the depth above first, and then the right ones.
+        """
+        nodes = self._roots
+        places = trees = np.arange(len(nodes))
+        while (is_split := self._feature_no[nodes] >= 0).any():
+            yield places[is_split], nodes[is_split], trees[is_split]
+            nodes, trees = self._children[nodes[is_split]].ravel(), trees[is_split].repeat(2)
+            places = np.arange(len(nodes)).reshape(2, -1).T.ravel()
 
     @cached_property
     def _tests(self) -> tuple[list[np.ndarray], list[tuple[np.ndarray, ...]]]:
@@ -112,31 +118,40 @@ class Forest:
 
     def _paths(self, features: np.ndarray) -> np.ndarray:
         """For each tree and row the turns taken, as bits: the first turn highest, 1 for right."""
-        row_count = len(features)
-        scaled = np.zeros((len(self.means), (row_count // _WORD + 1) * _WORD))
-        with np.errstate(over="ignore"):
-            stds = self.stds[:, None]
-            np.divide((features - self.means).T, stds, out=scaled[:, :row_count], where=stds > 0)
-        starts = range(0, scaled.shape[1], _ROWS_PER_BLOCK)
-        return np.hstack([self._descend(scaled[:, at : at + _ROWS_PER_BLOCK]) for at in starts])[:, :row_count]
-
-    def _descend(self, scaled: np.ndarray) -> np.ndarray:
+        exceeds = self._compare(features)
+        blocks = np.hsplit(exceeds, range(_WORDS_PER_BLOCK, exceeds.shape[1], _WORDS_PER_BLOCK))
+        return np.hstack([self._descend(np.ascontiguousarray(block)) for block in blocks])[:, : len(features)]
+
+    def _compare(self, features: np.ndarray) -> np.ndarray:
+        """For each distinct threshold, the rows whose standardised feature exceeds it, as a bitset.
+
+        Trees grown on binned features repeat the same few thresholds, so this is far less than one test per split.
+        """
+        scaled = np.zeros((len(features) // _WORD + 1) * _WORD)
+        bitsets = []
+        for values, mean, std, thresholds in zip(features.T, self.means, self.stds, self._tests[0], strict=True):
+            with np.errstate(over="ignore"):
+                scaled[: len(features)] = (values - mean) / std if std else 0
+            bitsets.append(np.packbits(scaled > thresholds, axis=1))
+        return np.vstack(bitsets).view(np.uint64)
+
+    def _descend(self, exceeds: np.ndarray) -> np.ndarray:
         """Send a block of rows down all trees at once.
 
-        Trees grown on binned features repeat the same few thresholds, so each comparison is made only once. The rows
-        that reach a node are a bitset, which one AND divides between its children, 64 rows at a time.
+        The rows that reach a node are a bitset, which one AND divides between its children, 64 rows at a time.
         """
-        thresholds, steps = self._tests
-        exceeds = np.vstack([np.packbits(row > cuts, axis=1) for row, cuts in zip(scaled, thresholds)]).view(np.uint64)
-        per_tree = (len(self._roots), exceeds.shape[1])
-        arrived = ~np.zeros(per_tree, dtype=np.uint64)
-        paths = np.zeros((len(self._roots), scaled.shape[1]), dtype=np.uint16)
-        for places, test_no, trees, first_of_tree in steps:
-            here = arrived.take(places, axis=0)
-            right = here & exceeds.take(test_no, axis=0)
-            turned = np.zeros(per_tree, dtype=np.uint64)
+        tree_count, words = len(self._roots), exceeds.shape[1]
+        arrived = ~np.zeros((tree_count, words), dtype=np.uint64)
+        paths = np.zeros((tree_count, words * _WORD), dtype=np.uint16)
+        for places, test_no, trees, first_of_tree in self._tests[1]:
+            left, right = children = np.empty((2, len(places), words), dtype=np.uint64)
+            arrived.take(places, axis=0, out=left, mode="clip")
+            exceeds.take(test_no, axis=0, out=right, mode="clip")
+            right &= left
+            left ^= right
+            turned = np.zeros((tree_count, words), dtype=np.uint64)
             turned[trees] = np.bitwise_or.reduceat(right, first_of_tree)
-            paths *= 2
+            paths += paths
             paths += np.unpackbits(turned.view(np.uint8), axis=1)
-            arrived = np.hstack([here ^ right, right]).reshape(-1, per_tree[1])
+            arrived = children.reshape(-1, words)
         return paths

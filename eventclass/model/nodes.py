@@ -12,6 +12,8 @@ from eventclass.settings import MAX_TREE_DEPTH
 
 # Twenty times the most that 100 trees of depth 10 can have: about 120 MB on each executor.
 MAX_NODES = 4_094_000
+# The scorer keeps one number for each tree and possible path through it: at most 128 MB.
+_MAX_PATHS = 2**24
 
 _NODE_FIELDS = ("feature_no", "threshold", "left_no", "right_no", "weight_0", "weight_1")
 
@@ -49,6 +51,6 @@ def build_forest(
         raise ValueError(f"Model {version} tells the classes {list(class_order)} apart, not 0 and 1")
     in_order = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     forest = Forest(version, means, stds, class_order, {name: in_order[name].to_numpy() for name in nodes.column_names})
-    if forest.depth > MAX_TREE_DEPTH:
-        raise ModelTooLarge(f"Model {version} is deeper than {MAX_TREE_DEPTH}")
+    if forest.depth > MAX_TREE_DEPTH or forest.tree_count * 2**forest.depth > _MAX_PATHS:
+        raise ModelTooLarge(f"Model {version} cannot be scored with {forest.tree_count} trees of depth {forest.depth}")
     return forest

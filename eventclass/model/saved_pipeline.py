@@ -1,16 +1,16 @@
-"""Reading the fitted values out of a folder that Spark ML saved.
+"""Models as folders in Spark ML's format, which ``PipelineModel.load`` can read.
 
-They are ordinary Parquet tables, one per stage. Reading those directly takes three small scans, where
+The fitted values are ordinary Parquet tables, one per stage. Reading those directly takes three small scans, where
 ``PipelineModel.load`` runs some twenty jobs and yields trees that can only be reached node by node from Python.
 """
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,11 +19,13 @@ from eventclass.errors import ModelNotFound
 from eventclass.model.forest import Forest
 from eventclass.model.nodes import build_forest, fetch_nodes, trees_of_nodes
 from eventclass.operators.relational import local_table
+from eventclass.runtime.concurrency import map_concurrently
 from eventclass.runtime.storage import child_names, exists, join_uri, read_text
 from eventclass.runtime.workspace import new_folder
 from eventclass.schema import TABLES
 from eventclass.sources.tables import read_parquet, table_uri
 
+_PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
 # A stage's id starts with its type. An indexer built from given labels has the short type name.
 _STAGE_TYPES = {"scaler": "StandardScaler", "indexer": ("StringIndexer", "strIdx"), "forest": "RandomForestClassifier"}
 _SCALER_SCHEMA = StructType().add("mean", VectorUDT()).add("std", VectorUDT())
@@ -34,20 +36,33 @@ _NODES_SCHEMA = (
 )
 
 
+def _stage_positions(uids: Sequence[str]) -> dict[str, int]:
+    return {stage: at for at, uid in enumerate(uids) for stage, names in _STAGE_TYPES.items() if uid.startswith(names)}
+
+
+def _stage_uri(uri: str, uids: Sequence[str], position: int) -> str:
+    digits = len(str(len(uids)))
+    return join_uri(uri, "stages", f"{position:0{digits}d}_{uids[position]}")
+
+
+def save_pipeline(spark: SparkSession, model: PipelineModel, uri: str) -> None:
+    """Save a model into a new folder. Its stages are written side by side, and the metadata that names them last."""
+    uids = [stage.uid for stage in model.stages]
+
+    def save_stage(position: int) -> None:
+        model.stages[position].write().session(spark).save(_stage_uri(uri, uids, position))
+
+    map_concurrently(spark, save_stage, range(len(uids)), at_once=len(uids))
+    DefaultParamsWriter.saveMetadata(model, uri, spark, {"class": _PIPELINE_CLASS}, {"stageUids": uids})
+
+
 def _stage_folders(spark: SparkSession, uri: str) -> dict[str, str]:
     """The folder of each of the ``_STAGE_TYPES``, as the pipeline's metadata names them.
 
     Stages that an older model left behind in the same folder are thereby passed over.
     """
-    metadata = _read_metadata(spark, uri)
-    uids = metadata["paramMap"].get("stageUids", [])
-    digits = len(str(len(uids)))
-    folders = {
-        stage: join_uri(uri, "stages", f"{position:0{digits}d}_{uid}")
-        for position, uid in enumerate(uids)
-        for stage, type_names in _STAGE_TYPES.items()
-        if uid.startswith(type_names)
-    }
+    uids = _read_metadata(spark, uri)["paramMap"].get("stageUids", [])
+    folders = {stage: _stage_uri(uri, uids, position) for stage, position in _stage_positions(uids).items()}
     for stage in _STAGE_TYPES:
         if stage not in folders or not exists(spark, join_uri(folders[stage], "data")):
             raise ModelNotFound(f"The model in {uri} has no fitted {stage}")
@@ -95,11 +110,11 @@ def read_forest(spark: SparkSession, uri: str, version: str) -> Forest:
 
 def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, list, list, DataFrame]:
     """The means, deviations, class order and nodes of a model in memory."""
-    stages = {type(stage): stage for stage in model.stages}
+    positions = _stage_positions([stage.uid for stage in model.stages])
+    scaler, indexer, forest = (model.stages[positions[stage]] for stage in ("scaler", "indexer", "forest"))
     folder = new_folder(spark, "forest")
-    stages[RandomForestClassificationModel].write().session(spark).save(folder)
-    scaler = stages[StandardScalerModel]
-    class_order = [int(label) for label in stages[StringIndexerModel].labelsArray[0]]
+    forest.write().session(spark).save(folder)
+    class_order = [int(label) for label in indexer.labelsArray[0]]
     nodes = _read_nodes(spark, join_uri(folder, "data"))
     return scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), class_order, nodes
 

@@ -30,7 +30,10 @@ def per_vector(
     """
 
     def over_batch(vectors: pa.Array) -> pa.Array:
-        result = compute(vectors.flatten().to_numpy().reshape(-1, width))
+        numbers = vectors.flatten().to_numpy()
+        if len(numbers) != width * (len(vectors) - vectors.null_count):
+            raise ValueError(f"The model takes {width} features, but was given rows of another length")
+        result = compute(numbers.reshape(-1, width))
         values = pa.array(result.ravel())
         if wide:
             values = pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], values)

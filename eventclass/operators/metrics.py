@@ -119,7 +119,7 @@ def ranking_interval(scored: DataFrame, *keys: str) -> DataFrame:
 
 
 def cheapest_threshold(scored: DataFrame, review_cost: float, *keys: str) -> DataFrame:
-    """Per key, the score threshold that saves most, if a flag costs ``review_cost`` and a caught fraud saves its amount.
+    """Per key, the threshold that saves most, if a flag costs ``review_cost`` and a caught fraud saves its amount.
 
     Every score that occurs is tried. Savings compare in whole cents, and of equal ones the higher threshold wins.
     """
@@ -162,24 +162,25 @@ def capture_within_budgets(scored: DataFrame, budgets_bp: Sequence[int], *keys:
 def sweep_thresholds(scored: DataFrame) -> DataFrame:
     """What an alert at each whole percentage from 0 to 100 would flag and catch.
 
-    Each row is counted once, at the highest threshold it reaches; lower thresholds follow by a running sum.
+    Each row is counted once, at the highest threshold it reaches. Only those totals are repeated for the lower ones.
     """
-    reached = scored.select(
-        F.floor(millionths(F.col("fraud_score")) / (MILLION // _PERCENT)).alias("threshold_pct"),
-        F.lit(1).alias("flagged_rows"),
-        F.col(CLASS).alias("caught_frauds"),
-        (F.col(CLASS) * F.col("amount")).alias("caught_amount"),
-    )
-    figures = reached.columns[1:]
-    every_threshold = scored.sparkSession.range(0, _PERCENT + 1, numPartitions=1).selectExpr("id", "0", "0", "0D")
-    downwards = Window.orderBy(F.desc("threshold_pct"))
+    figures = {"flagged_rows": F.lit(1), "caught_frauds": F.col(CLASS), "caught_amount": F.col(CLASS) * F.col("amount")}
+    reached = F.floor(millionths(F.col("fraud_score")) / (MILLION // _PERCENT)).alias("reached")
+    levels = scored.groupBy(reached).agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
+    is_flagged = F.col("reached") >= F.col("threshold_pct")
+    flagged, caught, amount = (F.sum(F.when(is_flagged, F.col(name)).otherwise(0)) for name in figures)
     return (
-        reached.union(every_threshold)
-        .groupBy(F.col("threshold_pct").cast("int").alias("threshold_pct"))
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumns({name: F.sum(name).over(downwards) for name in figures})
-        .withColumn("fraud_precision", F.try_divide("caught_frauds", "flagged_rows"))
-        .withColumn("fraud_recall", F.try_divide("caught_frauds", F.max("caught_frauds").over(Window.partitionBy())))
+        levels.agg(F.collect_list(F.struct(*levels.columns)).alias("levels"))
+        .select(F.explode(F.sequence(F.lit(0), F.lit(_PERCENT))).alias("threshold_pct"), "levels")
+        .select("threshold_pct", F.inline_outer("levels"))
+        .groupBy("threshold_pct")
+        .agg(
+            flagged.alias("flagged_rows"),
+            caught.alias("caught_frauds"),
+            amount.alias("caught_amount"),
+            F.try_divide(caught, flagged).alias("fraud_precision"),
+            F.try_divide(caught, F.sum("caught_frauds")).alias("fraud_recall"),
+        )
     )
 
 

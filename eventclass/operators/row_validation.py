@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from eventclass.functions.features import feature_name, feature_vector, is_usable, names_where, quoted, unpack_vector
-from eventclass.functions.numbers import is_finite, strip, text_to_double
+from eventclass.functions.numbers import is_finite, strip, texts_to_doubles
 from eventclass.operators.relational import evaluate_once
 from eventclass.schema import CLASS
 
@@ -26,12 +27,15 @@ def cast_to_double(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     An unreadable cell becomes null, and its column is named in ``failed_features``. A blank cell is merely null.
     """
-    cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in features)})")
+    texts = [name for name in features if not isinstance(rows.schema[name].dataType, NumericType)]
+    cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in texts)})").cast("array<string>")
     failures = F.zip_with(cells, "numbers", lambda cell, number: number.isNull() & (strip(cell) != ""))
-    casts = dict(zip(features, unpack_vector("numbers", features), strict=True))
+    failed = F.when(F.exists("numbers", F.isnull), names_where(failures, texts)).otherwise(F.array())
+    casts = {name: f"double({quoted(name)}) AS {quoted(name)}" for name in features}
+    casts.update(zip(texts, unpack_vector("numbers", texts), strict=True))
     return (
-        evaluate_once(rows, "numbers", F.transform(cells, text_to_double))
-        .withColumn("failed_features", names_where(failures, features))
+        evaluate_once(rows, "numbers", texts_to_doubles(cells))
+        .withColumn("failed_features", failed.cast("array<string>"))
         .selectExpr(*(casts.get(name, quoted(name)) for name in rows.columns), "failed_features")
     )
 

@@ -19,7 +19,8 @@ _REVIEW_BUDGETS_BP = (10, 50, 100, 200, 500, 1000)
 
 
 def _scored_by_every_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_with_each(usable_transactions(spark, data_dir), ModelCatalog(spark, data_dir).in_groups())
+    rows = usable_transactions(spark, data_dir, spread=True)
+    return score_with_each(rows, ModelCatalog(spark, data_dir).in_groups())
 
 
 def _for_every_model(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def review_budget_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_scaling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the answers that change if a client standardises features, which the model then standardises again."""
     forest = ModelCatalog(spark, data_dir).latest()
-    prescaled = fit_scaler(usable_transactions(spark, data_dir, spread=False), F.stddev_pop)
-    flags = usable_transactions(spark, data_dir).select(
+    rows = usable_transactions(spark, data_dir)
+    prescaled = fit_scaler(rows, F.stddev_pop)
+    flags = rows.select(
         CLASS,
         predicted_class(forest, fraud_score(forest)).alias("raw"),
         predicted_class(forest, fraud_score(forest, prescaled)).alias("prescaled"),

@@ -29,7 +29,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the newest model's error on the history grows when each feature is shuffled."""
     forest = ModelCatalog(spark, data_dir).latest()
     row_estimate = read_table(spark, data_dir, "card_txns").count()
-    rows = usable_transactions(spark, data_dir, spread=False)
+    rows = usable_transactions(spark, data_dir)
     return explanation.shuffle_importance(rows, forest, TrainingSettings().seed, row_estimate)
 
 

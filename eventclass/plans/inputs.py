@@ -7,7 +7,7 @@ from eventclass.operators.requests import accepted, check_requests
 from eventclass.sources.tables import read_table
 
 
-def usable_transactions(spark: SparkSession, data_dir: str, *, spread: bool = True) -> DataFrame:
+def usable_transactions(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The transactions with 30 finite features and class 0 or 1, copies included."""
     return read_table(spark, data_dir, "card_txns", spread=spread).where(is_usable())
 

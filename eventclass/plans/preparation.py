@@ -32,7 +32,7 @@ def split_train_test(
     spark: SparkSession, data_dir: str, test_fraction: float = _DEFAULTS.test_fraction, seed: int = _DEFAULTS.seed
 ) -> DataFrame:
     """Assign each usable transaction to the train or the test side, reproducibly."""
-    sided = with_side(usable_transactions(spark, data_dir, spread=False), ["txn_id"], test_fraction, seed)
+    sided = with_side(usable_transactions(spark, data_dir), ["txn_id"], test_fraction, seed)
     return sided.select("txn_id", "batch_id", CLASS, "side")
 
 
@@ -45,13 +45,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaler: each feature's mean and sample standard deviation over the usable transactions."""
-    moments = feature_moments(usable_transactions(spark, data_dir, spread=False))
+    moments = feature_moments(usable_transactions(spark, data_dir))
     return moments.select(feature_name(F.col("feature_no")).alias("feature"), *moments.columns)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale the features of every usable transaction."""
-    rows = usable_transactions(spark, data_dir, spread=False)
+    rows = usable_transactions(spark, data_dir)
     return rows.select("txn_id", CLASS, fit_scaler(rows).alias("scaled_features"))
 
 
@@ -62,19 +62,19 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, label and scale each delivered batch by itself, as a run started for one file would."""
-    prepared = prepare_each_group(usable_transactions(spark, data_dir, spread=False), "batch_id")
+    prepared = prepare_each_group(usable_transactions(spark, data_dir), "batch_id")
     return prepared.select("txn_id", "batch_id", CLASS, "weight", "label", "scaled_features")
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one threshold on each feature that best separates frauds under class weights."""
-    return best_splits(usable_transactions(spark, data_dir), _DEFAULTS.max_bins)
+    return best_splits(usable_transactions(spark, data_dir, spread=True), _DEFAULTS.max_bins)
 
 
 def feature_bin_edges_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the edges of equally filled bins per feature: the candidate cuts for growing trees."""
     bins = _DEFAULTS.max_bins
-    values = feature_values(usable_transactions(spark, data_dir))
+    values = feature_values(usable_transactions(spark, data_dir, spread=True))
     return approximate_quantiles(values, "feature_no", "value", bins, range(1, bins)).select(
         feature_name(F.col("feature_no")).alias("feature"),
         F.col("cut_no").alias("edge_no"),

@@ -56,7 +56,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete transaction with the newest model."""
-    rows = read_table(spark, data_dir, "card_txns", spread=True).drop("batch_id")
+    rows = read_table(spark, data_dir, "card_txns").drop("batch_id")
     return score_transactions(rows, ModelCatalog(spark, data_dir).latest(), new_folder(spark, "predictions"))
 
 
@@ -106,7 +106,7 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each caller sends with the training history, to reveal drift or wrongly scaled input."""
-    return input_drift(usable_transactions(spark, data_dir), _distinct_valid_requests(spark, data_dir))
+    return input_drift(usable_transactions(spark, data_dir, spread=True), _distinct_valid_requests(spark, data_dir))
 
 
 def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

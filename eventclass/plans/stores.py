@@ -72,7 +72,7 @@ def store_uri_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the objects and bytes beneath every folder of every bucket, with the first ten keys."""
-    return inventory.folder_report(read_table(spark, data_dir, "store_objects", spread=True))
+    return inventory.folder_report(read_table(spark, data_dir, "store_objects"))
 
 
 def run_input_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Make written folders visible in one step, without renaming or deleting anything."""
 
-import itertools
 import uuid
 from dataclasses import dataclass
 
@@ -48,18 +47,12 @@ class CommitLog:
 
     def commit(self, folder: Folder) -> None:
         """Make a fully written folder visible, as the newest."""
-        position = len(self.folders())
-        page_uri = self._page_uri(position // _MARKERS_PER_PAGE)
-        create_marker(self._spark, join_uri(page_uri, f"{position:010d}-{folder.name}"))
+        *full_pages, open_page = self._pages()
+        create_marker(self._spark, join_uri(self._page_uri(len(full_pages)), f"{len(open_page):03d}-{folder.name}"))
 
     def folders(self) -> list[Folder]:
         """The committed folders, oldest first."""
-        committed = []
-        for page in map(self._page, itertools.count()):
-            committed += page
-            if len(page) < _MARKERS_PER_PAGE:
-                break
-        return committed
+        return [folder for page in self._pages() for folder in page]
 
     def find(self, label: str) -> Folder | None:
         """The committed folder for a piece of work, if it was completed."""
@@ -68,6 +61,13 @@ class CommitLog:
     def _page_uri(self, page_no: int) -> str:
         return join_uri(self._commits, f"{page_no:08d}")
 
+    def _pages(self) -> list[list[Folder]]:
+        """The full pages, followed by the one that is being filled."""
+        pages = [self._page(0)]
+        while len(pages[-1]) >= _MARKERS_PER_PAGE:
+            pages.append(self._page(len(pages)))
+        return pages
+
     def _page(self, page_no: int) -> list[Folder]:
         if page_no in self._full_pages:
             return self._full_pages[page_no]

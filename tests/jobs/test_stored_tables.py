@@ -17,7 +17,7 @@ def _run(run_id, model_uri="s3://b/m"):
 
 def test_an_overwritten_file_loses_its_rows_even_if_the_older_upload_comes_late(spark, tmp_path):
     keys = {1: "raw/a.csv", 2: "raw/a.csv", 3: "raw/b.csv", 4: "raw/b.csv", 5: "raw/c.txt", 6: "other/d.csv"}
-    lines = [(upload_id, line_no, csv_line()) for upload_id, line_no in [(1, 2), (1, 3), (2, 2), (3, 2), (5, 2), (6, 2)]]
+    lines = [(*place, csv_line()) for place in [(1, 2), (1, 3), (2, 2), (3, 2), (5, 2), (6, 2)]]
     deliver(tmp_path, "uploads", [(upload_id, key, at(upload_id)) for upload_id, key in keys.items()])
     landing = LandingArchive(spark, deliver(tmp_path, "csv_lines", lines))
     stored = TrainingTable(spark, str(tmp_path / "table"))
@@ -46,13 +46,15 @@ def test_upserted_runs_give_the_same_listing_in_any_order(spark, tmp_path):
     listing.load(table(spark, "store_objects", [("b", "m/old", 5, at(99)), ("b", "m_old/x", 5, at(99))]))
     for label, run_id in (("a", 2), ("b", 1), ("b", 1), ("c", 1)):
         listing.upsert(table(spark, "job_runs", [_run(run_id)]), files, label)
-    expected = [("m/shared", 2, 2, False), ("m/first", 1, 1, True), ("m/old", 5, None, True), ("m_old/x", 5, None, False)]
-    assert_rows(listing.read().drop("bucket_name"), expected)
+    written = [("m/shared", 2, 2, False), ("m/first", 1, 1, True)]
+    listed = [("m/old", 5, None, True), ("m_old/x", 5, None, False)]
+    assert_rows(listing.read().drop("bucket_name"), written + listed)
 
 
 def test_locations_without_objects_are_reported(spark, tmp_path):
     runs = table(spark, "job_runs", [_run(1, "s3://b/models/m"), _run(2, "s3://b/empty")])
-    objects = table(spark, "store_objects", [("b", key, 1, at(0)) for key in ("models/m//a/b", "empty/", "empty_old/x")])
+    keys = ("models/m//a/b", "empty/", "empty_old/x")
+    objects = table(spark, "store_objects", [("b", key, 1, at(0)) for key in keys])
     manifest, not_found = write_manifest(runs, objects, str(tmp_path))
     assert_rows(manifest, [("b", "models/m", "models/m//a/b", "a/b", "m/a/b", 1)])
     assert_rows(not_found, [("b", "empty")])

@@ -14,7 +14,17 @@ from eventclass.operators.relational import local_table
 from eventclass.operators.splitting import TEST, TRAIN
 from eventclass.schema import CLASS, FEATURES
 from tests.support.brute_force import area_under_roc, is_fair_share
-from tests.support.builders import HEADER, SMALL_FOREST, csv_line, csv_text, labelled, table, transactions, vector, write_file
+from tests.support.builders import (
+    HEADER,
+    SMALL_FOREST,
+    csv_line,
+    csv_text,
+    labelled,
+    table,
+    transactions,
+    vector,
+    write_file,
+)
 from tests.support.comparison import assert_rows, rows_of
 
 

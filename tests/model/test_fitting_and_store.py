@@ -47,7 +47,8 @@ def test_a_published_model_answers_as_the_pipeline_does(spark, tmp_path, rows, m
 
 def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, rows, model):
     refitted = fit_model(rows.orderBy(F.desc("txn_id")).repartition(7), count_classes(rows), SMALL_FOREST)
-    assert as_forest(spark, refitted).fraud_scores(UNSEEN) == pytest.approx(as_forest(spark, model).fraud_scores(UNSEEN))
+    first, second = (as_forest(spark, fitted).fraud_scores(UNSEEN) for fitted in (model, refitted))
+    assert second == pytest.approx(first)
 
 
 def test_a_model_exported_as_tables_scores_the_same(spark, tmp_path, model):

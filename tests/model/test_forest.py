@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound, ModelTooLarge
@@ -67,6 +68,12 @@ def test_labels_become_classes_and_a_tie_goes_to_label_0(spark, trees, class_ord
     assert_rows(answers, [(1, None, None, None), (2, *answer), (3, None, None, None)])
 
 
+def test_rows_of_another_width_are_refused(spark):
+    rows = local_table(spark, [([1.0] * 15,)] * 2, "features array<double>").coalesce(1)
+    with pytest.raises(PythonException, match="takes 30 features"):
+        with_predictions(rows, forest_of([stump()]), F.col("features")).collect()
+
+
 def test_a_model_beyond_the_size_bound_is_not_loaded(spark):
     with pytest.raises(ModelTooLarge):
         fetch_nodes(spark.range(11), max_nodes=10)

@@ -21,8 +21,8 @@ def test_replacing_clears_only_the_folder_and_only_for_a_run_with_files(spark):
 
 
 def test_clearing_by_bare_prefix_would_hit_siblings(spark):
-    collisions = prefix_collisions(_runs(spark, "s3://b/m_", "S3://b/m_/"), _objects(spark, ["m_/a", "m_old/a", "mx/a"]))
-    assert_rows(collisions, [("b", "m_", "m_old/a", 1, 2)])
+    runs, objects = _runs(spark, "s3://b/m_", "S3://b/m_/"), _objects(spark, ["m_/a", "m_old/a", "mx/a"])
+    assert_rows(prefix_collisions(runs, objects), [("b", "m_", "m_old/a", 1, 2)])
 
 
 def test_only_a_whole_model_folder_passes_the_audit(spark):

@@ -85,5 +85,5 @@ def test_exact_quantiles_equal_those_of_a_sort(spark):
             value = cells[math.ceil(cut_no * len(cells) / 10) - 1][0]
             left = [txn_class for other, txn_class in cells if other <= value]
             expected.append((feature_no, cut_no, value, len(left), sum(left)))
-    quantiles = exact_quantiles(local_table(spark, rows, f"feature_no int, value double, {CLASS} int"), 10, range(1, 10))
-    assert_rows(quantiles.drop("row_count", "fraud_rows"), expected)
+    values = local_table(spark, rows, f"feature_no int, value double, {CLASS} int")
+    assert_rows(exact_quantiles(values, 10, range(1, 10)).drop("row_count", "fraud_rows"), expected)

@@ -78,6 +78,8 @@ def test_a_rejected_row_names_its_first_fault_and_all_bad_features(spark):
 
 
 def test_casting_copes_with_any_column_name_and_type(spark):
-    rows = local_table(spark, [("x", " 1 ", 2, "3"), ("y", "?", None, " ")], "id string, `a.b` string, `c``d` int, e string")
+    schema = "id string, `a.b` string, `c``d` int, e string"
+    rows = local_table(spark, [("x", " 1 ", 2, "3"), ("y", "?", None, " ")], schema)
     expected = [("x", 1.0, 2.0, 3.0, []), ("y", None, None, None, ["a.b"])]
     assert_rows(cast_to_double(rows, ["a.b", "c`d", "e"]), expected)
+    assert_rows(cast_to_double(rows, ["c`d"]), [("x", " 1 ", 2.0, "3", []), ("y", "?", None, " ", [])])

@@ -37,7 +37,9 @@ def test_a_late_creation_does_not_revive_a_removed_object(spark, tmp_path, stop_
 
 def test_bursts_do_not_depend_on_how_arrivals_are_delivered(spark, tmp_path, stop_after_writing):
     rng = random.Random(0)
-    records = [created(rng.randrange(0, 6000, 20), f"raw/{rng.randrange(4)}.csv", rng.choice("aab")) for _ in range(240)]
+    records = [
+        created(rng.randrange(0, 6000, 20), f"raw/{rng.randrange(4)}.csv", rng.choice("aab")) for _ in range(240)
+    ]
     last = [record for record in records[140:] if record[1] > at(3000)]
     deliver(tmp_path, "bucket_events", messages(records[:80]))
     _job(spark, tmp_path, BurstTracker).drain()

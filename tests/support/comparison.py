@@ -1,8 +1,6 @@
 """Comparing tables without regard to row order, and with a tolerance for floating-point numbers."""
 
-import contextlib
 import datetime
-import io
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -66,10 +64,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def physical_plan(table: DataFrame) -> str:
-    """The plan by which Spark computes a table, as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` would print. Capturing that output is not safe with several threads."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
 def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:

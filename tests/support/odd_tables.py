@@ -173,7 +173,9 @@ def _store_objects(rng: random.Random) -> list[tuple]:
 def _bucket_events(rng: random.Random) -> list[tuple]:
     def record() -> tuple:
         minute, key, bucket = rng.randrange(0, 6000, 30), rng.choice(_ENCODED_KEYS), rng.choice(_BUCKETS)
-        return created(minute, key, bucket, rng.choice([None, 1, 9])) if rng.random() < 0.8 else removed(minute, key, bucket)
+        if rng.random() < 0.8:
+            return created(minute, key, bucket, rng.choice([None, 1, 9]))
+        return removed(minute, key, bucket)
 
     whole = created(1, "raw/a.csv")
     with_a_null = [(*whole[:field], None, *whole[field + 1 :]) for field in range(4)]
