@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventclass.errors import InvalidRows, ModelNotFound, UntrainableData
-from eventclass.jobs.scoring import answer_requests
+from eventclass.errors import InvalidRows, ModelNotFound, ModelTooLarge, UntrainableData
+from eventclass.jobs.scoring import answer_requests, evaluate_model, score_transactions
 from eventclass.jobs.training import TrainingJob, run_training_job, train_on_table
-from eventclass.jobs.validation import validate_transactions
+from eventclass.jobs.validation import validate_files, validate_transactions
 from eventclass.model.store import ModelStore, load_model
 from eventclass.plans import evaluation, explanation, ingestion, preparation, scoring, stores, streams, training
 from eventclass.runtime.session import build_session
@@ -22,7 +22,7 @@ from eventclass.settings import BucketLayout, TrainingSettings
 from eventclass.sources.landing import LandingFolder
 from eventclass.sources.tables import read_parquet, stream_parquet
 from eventclass.streaming.ingestion import FileIngestor
-from eventclass.streaming.notifications import RunDispatcher
+from eventclass.streaming.notifications import NotifiedLanding, RunDispatcher
 from eventclass.streaming.retraining import AccumulatingRetrainer, NewFileRetrainer
 from eventclass.streaming.scoring import RequestScorer, current_model
 
@@ -49,6 +49,13 @@ def _layout(args: Namespace) -> BucketLayout:
     return BucketLayout(args.raw_prefix, args.processed_prefix, args.model_prefix, args.trigger_suffix)
 
 
+def _landing(spark: SparkSession, args: Namespace) -> LandingFolder:
+    if not args.notified_by:
+        return LandingFolder(spark, args.landing)
+    table, bucket_name = args.notified_by
+    return NotifiedLanding(stream_parquet(spark, table, TABLES["bucket_events"]), bucket_name, args.landing)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train on labelled CSV files, write the train and test sets, and publish the model."""
     job = TrainingJob(args.job_name, args.input, args.processed, args.model, args.trigger, _settings(args))
@@ -66,12 +73,27 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     validate_transactions(read_parquet(spark, args.input), args.output, strict=args.strict)
 
 
+def _validate_files(spark: SparkSession, args: Namespace) -> None:
+    """Check the headers and lines of the raw files in a landing folder, and quarantine the bad lines."""
+    validate_files(LandingFolder(spark, args.landing), args.output, _layout(args)).show(truncate=False)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of logged requests with the latest model."""
     forest = load_model(spark, args.model, args.local_model)
     answer_requests(read_parquet(spark, args.requests, TABLES["score_requests"], spread=True), forest, args.output)
 
 
+def _score_table(spark: SparkSession, args: Namespace) -> None:
+    """Score a Parquet table of transactions with the latest model."""
+    score_transactions(read_parquet(spark, args.input), load_model(spark, args.model), args.output)
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Judge the latest model on a labelled Parquet table, such as the test set of its run."""
+    print(json.dumps(evaluate_model(read_parquet(spark, args.input), load_model(spark, args.model)), indent=2))
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as they arrive, always with the latest model."""
     requests = stream_parquet(spark, args.requests, TABLES["score_requests"])
@@ -81,13 +103,13 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load each new raw CSV file of a landing folder, once, into a validated table."""
-    FileIngestor(LandingFolder(spark, args.landing), args.state, _layout(args)).start(args.interval).awaitTermination()
+    FileIngestor(_landing(spark, args), args.state, _layout(args)).start(args.interval).awaitTermination()
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish whenever a raw CSV file arrives in a landing folder."""
     retrainer_type = AccumulatingRetrainer if args.accumulate else NewFileRetrainer
-    landing, store = LandingFolder(spark, args.landing), ModelStore(spark, args.model)
+    landing, store = _landing(spark, args), ModelStore(spark, args.model)
     retrainer_type(landing, store, args.state, _settings(args), _layout(args)).start(args.interval).awaitTermination()
 
 
@@ -147,6 +169,17 @@ def _stream_options() -> ArgumentParser:
     return parser
 
 
+def _arrival_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument(
+        "--notified-by",
+        nargs=2,
+        metavar=("TABLE", "BUCKET"),
+        help="learn of new and rewritten files from this bucket's notifications, instead of listing the landing folder",
+    )
+    return parser
+
+
 def _plan_list() -> str:
     summaries = (f"  {name:30} {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans().items())
     return "\n".join(["plans:", *summaries])
@@ -155,7 +188,7 @@ def _plan_list() -> str:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("eventclass", description="Train, publish, serve and retrain a fraud classifier.")
     commands = parser.add_subparsers(title="commands", dest="command", required=True)
-    fitting, layout, streaming = _training_options(), _layout_options(), _stream_options()
+    fitting, layout, streaming, arrivals = _training_options(), _layout_options(), _stream_options(), _arrival_options()
 
     def command(name: str, run: Callable, *parents: ArgumentParser, **required: str) -> ArgumentParser:
         sub_parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
@@ -186,11 +219,14 @@ def _parser() -> ArgumentParser:
     score.add_argument("--model", help=f"{model}, or one saved pipeline")
     score.add_argument("--local-model", help="where to look if --model is left out or empty")
 
+    command("validate-files", _validate_files, layout, landing=landing, output=output)
+    command("score-table", _score_table, input="Parquet table", model=model, output=output)
+    command("evaluate", _evaluate, input="Parquet table with features and class", model=model)
     command("serve", _serve, streaming, requests=requests, model=model)
-    command("ingest", _ingest, streaming, layout, landing=landing)
+    command("ingest", _ingest, streaming, arrivals, layout, landing=landing)
     command("dispatch", _dispatch, streaming, layout, notifications="Parquet table of bucket notifications")
 
-    retrain = command("retrain", _retrain, streaming, layout, fitting, landing=landing, model=model)
+    retrain = command("retrain", _retrain, streaming, arrivals, layout, fitting, landing=landing, model=model)
     retrain.add_argument("--accumulate", action="store_true", help="train on all raw files, not on the new one alone")
 
     versions = command("versions", _versions, model=model)
@@ -210,7 +246,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("eventclass").setLevel(logging.INFO)
     try:
         args.run(build_session(f"eventclass {args.command}"), args)
-    except (UntrainableData, InvalidRows, ModelNotFound) as failure:
+    except (UntrainableData, InvalidRows, ModelNotFound, ModelTooLarge) as failure:
         print(f"eventclass {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0

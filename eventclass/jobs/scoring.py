@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.features import feature_of, is_complete
+from eventclass.functions.features import feature_of, is_complete, is_usable
 from eventclass.model.forest import Forest
 from eventclass.model.scoring import with_predictions
+from eventclass.operators.metrics import confusion_counts, ranking_quality, with_rates
 from eventclass.operators.requests import check_requests
-from eventclass.runtime.workspace import write_table
-from eventclass.schema import FEATURES
+from eventclass.runtime.workspace import materialize, write_table
+from eventclass.schema import CLASS, FEATURES
 
 
 def answer_requests(requests: DataFrame, forest: Forest, output_uri: str) -> DataFrame:
@@ -28,3 +29,10 @@ def score_transactions(rows: DataFrame, forest: Forest, output_uri: str) -> Data
     The model is given the features alone, so a class column, whatever it holds, cannot affect it.
     """
     return write_table(with_predictions(rows.where(is_complete()), forest).drop(*FEATURES), output_uri)
+
+
+def evaluate_model(rows: DataFrame, forest: Forest) -> dict:
+    """Confusion counts, their rates and the ranking quality of a model on the usable rows of a labelled table."""
+    answers = with_predictions(rows.where(is_usable()), forest).select(CLASS, "predicted_class", "fraud_score")
+    scored = materialize(answers, "evaluated-rows")
+    return ranking_quality(scored).first().asDict() | with_rates(confusion_counts(scored)).first().asDict()

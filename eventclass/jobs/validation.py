@@ -1,12 +1,17 @@
-"""Setting aside the transactions that would abort training."""
+"""Setting aside the lines and transactions that would abort training."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventclass.errors import InvalidRows
 from eventclass.functions.features import is_usable
+from eventclass.operators.csv_profile import check_headers
+from eventclass.operators.csv_validation import load_verdicts, rejected_lines
 from eventclass.operators.row_validation import rejected_rows
 from eventclass.runtime.storage import join_uri
 from eventclass.runtime.workspace import write_table
+from eventclass.settings import BucketLayout
+from eventclass.sources.landing import LandingZone
 
 
 def validate_transactions(rows: DataFrame, output_uri: str, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -19,3 +24,16 @@ def validate_transactions(rows: DataFrame, output_uri: str, *, strict: bool = Fa
     if strict and (count := rejects.count()):
         raise InvalidRows(f"{count} rows cannot be trained on; they are listed in {rejects_uri}")
     return write_table(rows.where(is_usable()), join_uri(output_uri, "validated")), rejects
+
+
+def validate_files(landing: LandingZone, output_uri: str, layout: BucketLayout = BucketLayout()) -> DataFrame:
+    """Check the raw files of a landing zone before anything is trained on them.
+
+    Writes ``quarantine/``, every line that a run would drop and why, and ``files/``, which is returned: per file what
+    loads, whether a run could start from it, and whether its header is the declared one.
+    """
+    uploads = landing.uploads().where(layout.is_raw(F.col("object_key")))
+    lines = landing.lines(uploads)
+    write_table(rejected_lines(lines), join_uri(output_uri, "quarantine"))
+    headers = check_headers(uploads, lines).withColumnRenamed("verdict", "header")
+    return write_table(load_verdicts(uploads, lines).join(headers, "upload_id"), join_uri(output_uri, "files"))

@@ -21,10 +21,14 @@ def _creations(messages: DataFrame) -> DataFrame:
     return _records(messages).where(F.col("event_name").startswith(_CREATED))
 
 
+def written_objects(messages: DataFrame) -> DataFrame:
+    """Bucket, decoded key and time of each record about a new or rewritten object. Resent records stay repeated."""
+    return _creations(messages).select("bucket_name", decode_key(F.col("object_key")).alias("object_key"), "event_time")
+
+
 def arrival_records(messages: DataFrame, layout: BucketLayout = BucketLayout()) -> DataFrame:
-    """Bucket, decoded key and time of each record about a new training file. Resent records are still repeated."""
-    created = _creations(messages).withColumn("object_key", decode_key(F.col("object_key")))
-    return created.where(layout.is_trigger(F.col("object_key"))).select("bucket_name", "object_key", "event_time")
+    """The ``written_objects`` that call for a training run."""
+    return written_objects(messages).where(layout.is_trigger(F.col("object_key")))
 
 
 def run_records(arrivals: DataFrame, layout: BucketLayout) -> DataFrame:

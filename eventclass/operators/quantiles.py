@@ -12,11 +12,12 @@ from eventclass.schema import CLASS
 _ACCURACY = 10_000
 _MARGIN = 2 / _ACCURACY
 _SLICES_PER_BRACKET = 1024
+_MAX_SKETCHES = 10_000
 
 
 def _sketch_input(values: DataFrame) -> DataFrame:
-    """All sketches of a column are merged by one task, so keep to one per core however many splits there are."""
-    return values.coalesce(values.sparkSession.sparkContext.defaultParallelism)
+    """All sketches of a column are merged by one task, so on a very large table each covers several splits."""
+    return values.coalesce(_MAX_SKETCHES)
 
 
 def approximate_quantiles(values: DataFrame, key: str, column: str, parts: int, cuts: Sequence[int]) -> DataFrame:

@@ -18,6 +18,14 @@ def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataF
     return spark.read.schema(schema).parquet(*map(literal_path, uris))
 
 
+def read_appended(spark: SparkSession, uri: str) -> DataFrame:
+    """The rows of an ``AppendTable``, for a consumer that knows only its location. Fails before its first increment."""
+    folders = CommitLog(spark, uri).folders()
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been committed to {uri}")
+    return spark.read.parquet(*(literal_path(folder.uri) for folder in folders))
+
+
 class _IncrementalTable:
     def __init__(self, spark: SparkSession, uri: str, schema: str):
         self._spark = spark

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.functions.times import MICROS_PER_SECOND
-from eventclass.operators.notifications import ARRIVAL, arrival_records, listing_changes, run_records
+from eventclass.operators.notifications import ARRIVAL, arrival_records, listing_changes, run_records, written_objects
 from eventclass.operators.pacing import RUN_LIMIT_SECONDS, gather_bursts
 from eventclass.operators.relational import greatest_per_key, lookup
 from eventclass.runtime.storage import join_uri
 from eventclass.schema import TABLES
 from eventclass.settings import BucketLayout
 from eventclass.sinks.tables import AppendTable, KeyedTable
+from eventclass.sources.landing import LandingFolder, upload_id_from
 from eventclass.streaming.job import StreamJob, first_deliveries
 
 _RUNS = (
@@ -23,6 +24,22 @@ _BURSTS = (
 )
 
 
+class NotifiedLanding(LandingFolder):
+    """A bucket, readable at ``uri``, whose uploads are announced by notifications instead of found by listing it.
+
+    A rewritten file arrives again; a resent notification does not. A file's lines are those it has when it is read.
+    """
+
+    def __init__(self, messages: DataFrame, bucket_name: str, uri: str):
+        super().__init__(messages.sparkSession, uri)
+        self._written = written_objects(messages).where(F.col("bucket_name") == bucket_name)
+
+    def upload_stream(self) -> DataFrame:
+        identity = ["object_key", "event_time"]
+        uploads = first_deliveries(self._written, identity)
+        return uploads.select(upload_id_from(*identity), "object_key", F.col("event_time").alias("uploaded_at"))
+
+
 class RunDispatcher(StreamJob):
     """Appends one training-run record for each new raw file. A resent record adds none; a rewritten file does."""
 

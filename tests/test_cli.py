@@ -3,6 +3,7 @@ import json
 import pytest
 
 from eventclass.cli import main, plans
+from eventclass.sinks.tables import read_appended
 from tests.support import builders as make
 from tests.support.comparison import assert_rows
 
@@ -13,18 +14,50 @@ def _run(*words, **options):
     return main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def test_a_model_is_trained_listed_and_used(spark, tmp_path, capsys):
+def test_a_model_is_trained_evaluated_and_served(spark, tmp_path, capsys):
     raw, model = make.write_file(tmp_path / "raw/a.csv", make.csv_text(make.labelled(200))), tmp_path / "models"
     assert _run("train", input=raw, processed=tmp_path / "sets", model=model, trees=8, max_depth=3) == 0
-    assert json.loads(capsys.readouterr().out)["loaded_rows"] == 200
+    report = json.loads(capsys.readouterr().out)
+    assert report["loaded_rows"] == 200
     assert _run("versions", model=model) == 0
     assert capsys.readouterr().out.startswith("training-")
 
+    assert _run("evaluate", input=tmp_path / "sets/test", model=model) == 0
+    quality = json.loads(capsys.readouterr().out)
+    assert quality["row_count"] == report["test_rows"] and quality["roc_auc"] > 0.9
+    assert _run("score-table", input=tmp_path / "sets/test", model=model, output=tmp_path / "scored") == 0
+    flagged = spark.read.parquet(str(tmp_path / "scored")).where("predicted_class = 1")
+    assert flagged.count() == quality["true_pos"] + quality["false_pos"]
+
     bodies = [make.body(make.vector(0.0)), make.body(make.vector(2.5)), make.body([1])]
     make.deliver(tmp_path, "score_requests", [(no, make.at(0), None, sent) for no, sent in enumerate(bodies)])
-    assert _run("score", requests=tmp_path / "score_requests.parquet", model=model, output=tmp_path / "answers") == 0
+    requests = tmp_path / "score_requests.parquet"
+    assert _run("score", requests=requests, model=model, output=tmp_path / "answers") == 0
     answers = spark.read.parquet(str(tmp_path / "answers")).select("request_id", "status", "predicted_class")
     assert_rows(answers, [(0, "ok", 0), (1, "ok", 1), (2, "wrong_length", None)])
+    assert _run("serve", requests=requests, model=model, state=tmp_path / "state") == 0
+    served = read_appended(spark, str(tmp_path / "state/predictions"))
+    assert_rows(served.select("request_id", "predicted_class"), [(0, 0), (1, 1)])
+
+
+def test_raw_files_are_checked_and_bad_lines_quarantined(spark, tmp_path):
+    make.write_file(tmp_path / "bucket/raw/a.csv", [make.HEADER, make.csv_line(0), "cut", make.csv_line(1)])
+    make.write_file(tmp_path / "bucket/raw/b.csv", ["other,header"])
+    make.write_file(tmp_path / "bucket/processed/c.csv", ["not", "raw"])
+    assert _run("validate-files", landing=tmp_path / "bucket", output=tmp_path / "checks") == 0
+    files, quarantine = (spark.read.parquet(str(tmp_path / "checks" / name)) for name in ("files", "quarantine"))
+    expected = [("raw/a.csv", "trainable", "ok"), ("raw/b.csv", "no_rows", "different")]
+    assert_rows(files.select("object_key", "verdict", "header"), expected)
+    assert_rows(quarantine.select("object_key", "line_no", "reason"), [("raw/a.csv", 3, "too_few_fields")])
+
+
+def test_notifications_can_announce_the_files_to_ingest(spark, tmp_path):
+    for name in ("announced", "unannounced"):
+        make.write_file(tmp_path / f"bucket/raw/{name}.csv", [make.HEADER, make.csv_line()])
+    make.deliver(tmp_path, "bucket_events", make.messages([make.created(0, "raw/announced.csv")] * 2))
+    source = ("--notified-by", str(tmp_path / "bucket_events.parquet"), "b")
+    assert _run("ingest", *source, landing=tmp_path / "bucket", state=tmp_path / "state") == 0
+    assert_rows(read_appended(spark, str(tmp_path / "state/rows")).select("object_key"), [("raw/announced.csv",)])
 
 
 def test_a_missing_model_is_reported_without_a_traceback(tmp_path, capsys):
