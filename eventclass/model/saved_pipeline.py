@@ -5,12 +5,12 @@ The fitted values are ordinary Parquet tables, one per stage. Reading those dire
 """
 
 import json
+import time
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.util import DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,12 +20,11 @@ from eventclass.model.forest import Forest
 from eventclass.model.nodes import build_forest, fetch_nodes, trees_of_nodes
 from eventclass.operators.relational import local_table
 from eventclass.runtime.concurrency import map_concurrently
-from eventclass.runtime.storage import child_names, exists, join_uri, read_text
+from eventclass.runtime.storage import child_names, exists, join_uri, read_text, write_text
 from eventclass.runtime.workspace import new_folder
 from eventclass.schema import TABLES
 from eventclass.sources.tables import read_parquet, table_uri
 
-_PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
 # A stage's id starts with its type. An indexer built from given labels has the short type name.
 _STAGE_TYPES = {"scaler": "StandardScaler", "indexer": ("StringIndexer", "strIdx"), "forest": "RandomForestClassifier"}
 _SCALER_SCHEMA = StructType().add("mean", VectorUDT()).add("std", VectorUDT())
@@ -53,7 +52,15 @@ def save_pipeline(spark: SparkSession, model: PipelineModel, uri: str) -> None:
         model.stages[position].write().session(spark).save(_stage_uri(uri, uids, position))
 
     map_concurrently(spark, save_stage, range(len(uids)), at_once=len(uids))
-    DefaultParamsWriter.saveMetadata(model, uri, spark, {"class": _PIPELINE_CLASS}, {"stageUids": uids})
+    metadata = {
+        "class": "org.apache.spark.ml.PipelineModel",
+        "timestamp": time.time_ns() // 1_000_000,
+        "sparkVersion": spark.version,
+        "uid": model.uid,
+        "paramMap": {"stageUids": uids},
+        "defaultParamMap": {},
+    }
+    write_text(spark, join_uri(uri, "metadata", "part-00000"), json.dumps(metadata))
 
 
 def _stage_folders(spark: SparkSession, uri: str) -> dict[str, str]:

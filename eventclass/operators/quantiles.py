@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.operators.relational import running_totals
 from eventclass.schema import CLASS
 
-# A sketch is off by at most one rank in this many.
-_ACCURACY = 10_000
-_MARGIN = 2 / _ACCURACY
+# A KLL sketch of this size is off by less than 0.02% of the rows, 99 times in 100.
+_SKETCH_SIZE = 16_384
+# Three times that error, which in practice is never reached.
+_MARGIN = 0.0006
 _SLICES_PER_BRACKET = 1024
-_MAX_SKETCHES = 10_000
+_MAX_SKETCHES = 8192
 
 
 def _sketch_input(values: DataFrame) -> DataFrame:
@@ -20,9 +21,18 @@ def _sketch_input(values: DataFrame) -> DataFrame:
     return values.coalesce(_MAX_SKETCHES)
 
 
+def _estimates(column: str, shares: Sequence[float]) -> Column:
+    """An aggregate: for each share, one of the column's values that has about that share of them at or below it."""
+    ranks = F.lit([min(max(share, 0.0), 1.0) for share in shares])
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(column, _SKETCH_SIZE), ranks)
+
+
 def approximate_quantiles(values: DataFrame, key: str, column: str, parts: int, cuts: Sequence[int]) -> DataFrame:
-    """Per key and ``cut_no`` in ``cuts``: ``row_count`` and a ``value`` near the quantile ``cut_no / parts``."""
-    quantiles = F.percentile_approx(column, [cut / parts for cut in cuts], _ACCURACY)
+    """Per key and ``cut_no`` in ``cuts``: ``row_count`` and a ``value`` near the quantile ``cut_no / parts``.
+
+    The sketch is randomised, so for a key with more rows than it holds, two runs may differ within its error.
+    """
+    quantiles = _estimates(column, [cut / parts for cut in cuts])
     sketches = _sketch_input(values).groupBy(key).agg(F.count("*").alias("row_count"), quantiles.alias("value"))
     pairs = F.arrays_zip(F.lit(list(cuts)).alias("cut_no"), "value")
     return sketches.select(key, "row_count", F.inline(pairs))
@@ -38,13 +48,13 @@ def _brackets(values: DataFrame, parts: int, cuts: Sequence[int], slots: int) ->
     brackets = _sketch_input(values).groupBy("feature_no").agg(
         F.count("*").alias("row_count"),
         F.sum(CLASS).alias("fraud_rows"),
-        F.concat(F.percentile_approx("value", shares, _ACCURACY), padding).alias("bounds"),
+        F.concat(_estimates("value", shares), padding).alias("bounds"),
     )
     return F.broadcast(values.sparkSession.createDataFrame(brackets.toArrow(), brackets.schema))
 
 
 def _histogram(values: DataFrame, brackets: DataFrame, slots: int) -> DataFrame:
-    """Count each distinct value inside a bracket. A value between brackets counts as the next lower bound above it."""
+    """Count each distinct value of a bracket, its bounds included. Those between two brackets count as one null."""
     located = values.join(brackets.select("feature_no", "bounds"), "feature_no").withColumn("below", F.lit(0))
     step = slots // 2
     while step:
@@ -52,22 +62,23 @@ def _histogram(values: DataFrame, brackets: DataFrame, slots: int) -> DataFrame:
         step //= 2
     is_inside = F.col("below").bitwiseAND(1) == 1
     lower, upper = F.get("bounds", F.col("below") - 1), F.get("bounds", "below")
-    part_of_bracket = F.when(is_inside, F.width_bucket("value", lower, upper, _SLICES_PER_BRACKET))
-    slice_no = F.col("below") * (_SLICES_PER_BRACKET + 2) + F.coalesce(part_of_bracket, F.lit(0))
-    counted_as = F.when(is_inside, F.col("value")).otherwise(upper) + 0.0
+    # Differences of halves cannot overflow, as those within ``width_bucket`` do for the largest numbers.
+    way_through = F.when(is_inside, F.try_divide(F.col("value") / 2 - lower / 2, upper / 2 - lower / 2))
+    slice_no = F.col("below") * (_SLICES_PER_BRACKET + 1) + F.floor(F.zeroifnull(way_through) * _SLICES_PER_BRACKET)
+    counted_as = F.when(is_inside | (F.col("value") == upper), F.col("value") + 0.0)
     return located.groupBy("feature_no", slice_no.alias("slice"), counted_as.alias("value")).agg(
         F.count("*").alias("rows_here"), F.sum(CLASS).alias("frauds_here")
     )
 
 
 def exact_quantiles(values: DataFrame, parts: int, cuts: Sequence[int]) -> DataFrame:
-    """Per feature and ``cut_no`` in ``cuts``: the ``value`` at ascending rank ``ceil(cut_no * n / parts)``.
+    """Per feature and ``cut_no`` in the ascending ``cuts``: the ``value`` at rank ``ceil(cut_no * n / parts)``.
 
     ``values`` has ``feature_no``, ``value`` and the class. ``left_rows`` and ``left_frauds`` count the rows at or
     below the quantile; ``row_count`` and ``fraud_rows`` count all.
 
-    A sketch, whose error is bounded, brackets each quantile. A second pass counts exactly, but keeps values apart
-    only inside the brackets, so about one value in 2,500 is shuffled for each cut.
+    A sketch brackets each quantile. A second pass counts exactly, but keeps values apart only inside the brackets, so
+    about one value in 800 is shuffled for each cut. A bracket that misses fails the query; it cannot falsify it.
     """
     slots = 1 << (2 * len(cuts)).bit_length()
     brackets = _brackets(values, parts, cuts, slots)
@@ -75,9 +86,10 @@ def exact_quantiles(values: DataFrame, parts: int, cuts: Sequence[int]) -> DataF
     ranked = running_totals(_histogram(values, brackets, slots), ["feature_no"], "value", totals)
     first_cut = F.expr(f"(left_rows - rows_here) * {parts} div row_count + 1")
     last_cut = F.expr(f"left_rows * {parts} div row_count")
+    value = F.coalesce("value", F.raise_error("A quantile lay outside its estimated bracket; run the query again"))
     return (
         ranked.join(brackets.drop("bounds"), "feature_no")
         .withColumn("cut_no", F.explode(F.when(first_cut <= last_cut, F.sequence(first_cut, last_cut))))
         .where(F.col("cut_no").isin(*cuts))
-        .select("feature_no", "cut_no", "value", "left_rows", "left_frauds", "row_count", "fraud_rows")
+        .select("feature_no", "cut_no", value.alias("value"), "left_rows", "left_frauds", "row_count", "fraud_rows")
     )

@@ -60,7 +60,13 @@ def read_text(spark: SparkSession, uri: str) -> str:
         return bytes(_hadoop(spark, "io.IOUtils").readFullyToByteArray(stream)).decode()
 
 
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Write one small file that does not exist yet."""
+    file_system, path = _resolve(spark, uri)
+    with contextlib.closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def create_marker(spark: SparkSession, uri: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
-    file_system, path = _resolve(spark, uri)
-    file_system.create(path, False).close()
+    write_text(spark, uri, "")

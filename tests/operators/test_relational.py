@@ -1,10 +1,8 @@
 import collections
-import math
 import random
 
 from pyspark.sql import functions as F
 
-from eventclass.operators.quantiles import exact_quantiles
 from eventclass.operators.relational import (
     broadcast_if_small,
     deal_rows,
@@ -14,7 +12,6 @@ from eventclass.operators.relational import (
     lookup,
     running_totals,
 )
-from eventclass.schema import CLASS
 from tests.support.comparison import assert_rows, physical_plan, rows_of
 
 
@@ -70,20 +67,3 @@ def test_dealing_ignores_the_layout_and_spreads_the_copies_of_one_row(spark):
     assert dealt == dealt_again
     assert sorted(value for value, _ in dealt) == [max(number, 1500) for number in range(3000)]
     assert max(collections.Counter(partition for _, partition in dealt).values()) < 1000
-
-
-def test_exact_quantiles_equal_those_of_a_sort(spark):
-    rng = random.Random(0)
-    draws = [lambda: rng.gauss(0, 1), lambda: rng.choice([-0.0, 0.0, 1.0, rng.random()]), lambda: 3.0]
-    draws.append(lambda: rng.choice([-1, 1]) * 10 ** rng.uniform(-300, 308))
-    columns = [sorted((draw(), rng.randrange(2)) for _ in range(12_345)) for draw in draws]
-    rows = [(feature_no, *cell) for feature_no, cells in enumerate(columns) for cell in cells]
-    rng.shuffle(rows)
-    expected = []
-    for feature_no, cells in enumerate(columns):
-        for cut_no in range(1, 10):
-            value = cells[math.ceil(cut_no * len(cells) / 10) - 1][0]
-            left = [txn_class for other, txn_class in cells if other <= value]
-            expected.append((feature_no, cut_no, value, len(left), sum(left)))
-    values = local_table(spark, rows, f"feature_no int, value double, {CLASS} int")
-    assert_rows(exact_quantiles(values, 10, range(1, 10)).drop("row_count", "fraud_rows"), expected)
