@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.functions.locations import decode_key, store_uri
+from eventclass.functions.times import MICROS_PER_SECOND
 from eventclass.settings import BucketLayout
 
 _CREATED = "ObjectCreated:"
@@ -14,7 +15,8 @@ ARRIVAL = "bucket_name string, object_key string, event_time timestamp"
 
 def _records(messages: DataFrame) -> DataFrame:
     """Every record of every message that says when and to which object something happened."""
-    return messages.select(F.inline("records")).dropna(subset=["event_time", "bucket_name", "object_key"])
+    records = messages.select("delivered_at", F.inline("records"))
+    return records.dropna(subset=["event_time", "bucket_name", "object_key"])
 
 
 def _creations(messages: DataFrame) -> DataFrame:
@@ -31,6 +33,24 @@ def arrival_records(messages: DataFrame, layout: BucketLayout = BucketLayout())
     return written_objects(messages).where(layout.is_trigger(F.col("object_key")))
 
 
+def delivery_delays(messages: DataFrame, late_seconds: int, layout: BucketLayout = BucketLayout()) -> DataFrame:
+    """Per bucket: how long its training files took to be first announced, and how many were announced again."""
+    announced = _creations(messages).withColumn("object_key", decode_key(F.col("object_key")))
+    arrivals = (
+        announced.where(layout.is_trigger(F.col("object_key")))
+        .groupBy("bucket_name", "object_key", "event_time")
+        .agg(F.min("delivered_at").alias("first_at"), F.max("delivered_at").alias("last_at"))
+    )
+    delay = (F.unix_micros("first_at") - F.unix_micros("event_time")) / MICROS_PER_SECOND
+    return arrivals.groupBy("bucket_name").agg(
+        F.count("*").alias("arrival_count"),
+        F.count_if(delay > late_seconds).alias("late_count"),
+        F.count_if(F.col("last_at") > F.col("first_at")).alias("resent_count"),
+        F.avg(delay).alias("mean_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
 def run_records(arrivals: DataFrame, layout: BucketLayout) -> DataFrame:
     """The training run for each arrival. Its id is a hash of the arrival, so a repeated dispatch names the same run."""
     bucket = F.col("bucket_name")

@@ -1,13 +1,14 @@
-"""Validation of scoring requests.
+"""What callers send to the scoring service.
 
-A request may be logged more than once, always with the same content. These operators keep the copies, so that a job
-can drop them where its rows are narrowest, usually after scoring.
+A request may be logged more than once, always with the same content. Validation keeps the copies, so that a job can
+drop them where its rows are narrowest, usually after scoring.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.functions.request_body import body_numbers
+from eventclass.functions.times import utc_day
 from eventclass.operators.relational import evaluate_once
 from eventclass.schema import FEATURES
 
@@ -40,3 +41,22 @@ def accepted(checked: DataFrame) -> DataFrame:
 def refused(checked: DataFrame) -> DataFrame:
     """The checked requests that cannot be scored, and why."""
     return checked.where(F.col("status") != OK).select("request_id", "caller", "status", "feature_count", "detail")
+
+
+def retries_by_caller(requests: DataFrame) -> DataFrame:
+    """Per caller: its requests, and how many repeated, under a new id, a body that it had sent on the same UTC day.
+
+    ``most_attempts`` is the highest count for one body and day. Requests without a body are never retries. Only a
+    digest of each body is shuffled.
+    """
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    sendings = requests.groupBy("caller", utc_day("received_at"), digest).agg(
+        F.count_distinct("request_id").alias("requests")
+    )
+    attempts = F.when(F.col("digest").isNotNull(), F.col("requests")).otherwise(1)
+    totals = sendings.groupBy("caller").agg(
+        F.sum("requests").alias("request_count"),
+        F.sum(attempts - 1).alias("retry_count"),
+        F.max(attempts).alias("most_attempts"),
+    )
+    return totals.withColumn("retry_rate", F.col("retry_count") / F.col("request_count"))

@@ -116,7 +116,7 @@ ARRIVALS = """
 records AS (
     SELECT *, CASE WHEN regexp_full_match(object_key, '([^%]|%[0-9a-fA-F]{2})*')
         THEN coalesce(try(url_decode(replace(object_key, '+', ' '))), object_key) ELSE object_key END AS decoded_key
-    FROM (SELECT unnest(records, recursive := true) FROM bucket_events)
+    FROM (SELECT delivered_at, unnest(records, recursive := true) FROM bucket_events)
     WHERE event_time IS NOT NULL AND bucket_name IS NOT NULL AND object_key IS NOT NULL),
 arrivals AS (
     SELECT DISTINCT bucket_name, decoded_key AS object_key, event_time FROM records

@@ -14,7 +14,7 @@ from eventclass.model.scoring import fraud_score, predicted_class, with_predicti
 from eventclass.operators.drift import input_drift, score_drift
 from eventclass.operators.quantiles import approximate_quantiles
 from eventclass.operators.relational import evaluate_once, first_per_key, local_table
-from eventclass.operators.requests import accepted, check_requests, refused
+from eventclass.operators.requests import accepted, check_requests, refused, retries_by_caller
 from eventclass.plans.inputs import request_log, usable_transactions, valid_requests
 from eventclass.runtime.workspace import new_folder
 from eventclass.schema import FEATURES
@@ -47,6 +47,11 @@ def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused(check_requests(request_log(spark, data_dir))).distinct()
 
 
+def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the callers that resend requests under new ids, which are scored and counted again each time."""
+    return retries_by_caller(read_table(spark, data_dir, "score_requests"))
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with the newest model, or refuse it."""
     forest = ModelCatalog(spark, data_dir).latest()

@@ -97,3 +97,12 @@ band_shares AS (
     LEFT JOIN (SELECT week_start, band, count(*) AS in_week FROM answered GROUP BY ALL) USING (week_start, band))
 SELECT week_start, request_count, mean_score, flag_rate, sum((q - p) * ln(q / p)) AS psi FROM band_shares GROUP BY ALL
 """
+
+REQUEST_RETRIES = """
+WITH numbered AS (
+    SELECT caller, if(body IS NULL, 1, row_number() OVER (PARTITION BY caller, received_at::DATE, body)) AS attempt_no
+    FROM (SELECT DISTINCT * FROM score_requests))
+SELECT caller, count(*) AS request_count, count(*) FILTER (attempt_no > 1) AS retry_count,
+       max(attempt_no) AS most_attempts, retry_count / request_count AS retry_rate
+FROM numbered GROUP BY caller
+"""

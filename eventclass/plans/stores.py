@@ -6,8 +6,8 @@ from eventclass.jobs.additive_listing import AdditiveListing
 from eventclass.jobs.model_distribution import write_manifest
 from eventclass.jobs.version_registry import VersionRegistry
 from eventclass.operators import inventory, publication
-from eventclass.operators.notifications import arrival_records, reconcile_with_runs
-from eventclass.operators.pacing import admit_one_at_a_time
+from eventclass.operators.notifications import arrival_records, delivery_delays, reconcile_with_runs
+from eventclass.operators.pacing import RUN_LIMIT_SECONDS, admit_one_at_a_time
 from eventclass.runtime.workspace import new_folder, write_table
 from eventclass.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def trigger_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigger_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set file notifications against the run log, to find files that got no training run or too many."""
     return reconcile_with_runs(*_tables(spark, data_dir, "bucket_events", "job_runs"))
+
+
+def trigger_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the buckets whose retraining is held up by notifications that come later than a whole run would take."""
+    return delivery_delays(read_table(spark, data_dir, "bucket_events"), RUN_LIMIT_SECONDS)

@@ -171,3 +171,16 @@ SELECT trigger_uri, coalesce(times, 0) AS arrival_count, coalesce(runs, 0) AS ru
        ['missed', 'matched', 'surplus'][sign(run_count - arrival_count) + 2] AS verdict, first_event_at, first_run_at
 FROM announced FULL JOIN started USING (trigger_uri)
 """
+
+TRIGGER_DELIVERY_DELAYS = f"""
+WITH {ARRIVALS},
+deliveries AS (
+    SELECT a.bucket_name, min(epoch_us(delivered_at) - epoch_us(a.event_time)) / 1e6 AS delay,
+           count(DISTINCT delivered_at) AS times
+    FROM arrivals a JOIN records r
+      ON (a.bucket_name, a.object_key, a.event_time) = (r.bucket_name, r.decoded_key, r.event_time)
+    WHERE starts_with(event_name, 'ObjectCreated:') GROUP BY a.bucket_name, a.object_key, a.event_time)
+SELECT bucket_name, count(*) AS arrival_count, count(*) FILTER (delay > 3600) AS late_count,
+       count(*) FILTER (times > 1) AS resent_count, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s
+FROM deliveries GROUP BY bucket_name
+"""

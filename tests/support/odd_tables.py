@@ -181,7 +181,7 @@ def _bucket_events(rng: random.Random) -> list[tuple]:
     with_a_null = [(*whole[:field], None, *whole[field + 1 :]) for field in range(4)]
     tied = [created(9000, "raw/tie.csv"), removed(9000, "raw/tie.csv"), ("ObjectRestore:Post", *whole[1:])]
     lists = [None, [], [None], with_a_null, tied, *([record() for _ in range(rng.randint(1, 6))] for _ in range(90))]
-    rows = [(message_id, at(message_id), records) for message_id, records in enumerate([*lists, *lists[5:15]])]
+    rows = [(message_id, at(60 * message_id), records) for message_id, records in enumerate([*lists, *lists[5:15]])]
     return [*rows, *[rows[6]] * 50]
 
 
