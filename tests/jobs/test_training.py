@@ -2,9 +2,11 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
 from eventclass.errors import InvalidRows, MissingClass, NoRows
+from eventclass.jobs import datasets
 from eventclass.jobs.datasets import weigh_and_split
 from eventclass.jobs.training import TrainingJob, run_training_job, train_on_table
 from eventclass.jobs.validation import validate_transactions
@@ -26,6 +28,7 @@ from tests.support.builders import (
     write_file,
 )
 from tests.support.comparison import assert_rows, rows_of
+from tests.support.session import lose_executor_data
 
 
 @pytest.fixture
@@ -72,6 +75,26 @@ def test_a_trigger_replaces_the_folder_and_a_refused_run_changes_nothing(spark,
     assert ModelStore(spark, job.model_uri).versions() == [result.version]
 
 
+def test_losing_an_executor_changes_neither_the_sets_nor_the_model(spark, tmp_path, job, monkeypatch):
+    def scored_sets():
+        result = run_training_job(spark, job)
+        return rows_of(with_predictions(result.split.rows, result.forest))
+
+    def followed_by_a_loss(step):
+        def run(*args):
+            outcome = step(*args)
+            lose_executor_data(spark)
+            return outcome
+
+        return run
+
+    write_file(tmp_path / "raw/a.csv", csv_text(labelled(200)))
+    undisturbed = scored_sets()
+    monkeypatch.setattr(datasets, "weigh_and_split", followed_by_a_loss(weigh_and_split))
+    monkeypatch.setattr(StandardScaler, "fit", followed_by_a_loss(StandardScaler.fit))
+    assert sorted(scored_sets()) == sorted(undisturbed)
+
+
 @pytest.mark.parametrize("location", ["input_uri", "model_uri"])
 def test_a_run_refuses_to_overwrite_its_own_input_or_models(spark, job, location):
     with pytest.raises(ValueError, match="would overwrite"):

@@ -23,3 +23,11 @@ def start_session(scratch: Path) -> SparkSession:
     )
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of the one executor would."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
