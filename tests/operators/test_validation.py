@@ -6,7 +6,8 @@ from eventclass.operators.relational import local_table
 from eventclass.operators.requests import check_requests, refused
 from eventclass.operators.row_validation import cast_to_double, rejected_rows
 from eventclass.schema import CLASS, CSV_HEADER
-from tests.support.builders import HEADER, at, body, csv_line, numbered_lines, table, vector
+from tests.support.brute_force import reason_against
+from tests.support.builders import HEADER, at, body, csv_line, damaged, numbered_lines, table, vector
 from tests.support.comparison import assert_rows
 from tests.support.odd_tables import BODIES, CSV_LINES
 
@@ -22,6 +23,15 @@ def test_every_data_line_is_either_valid_or_rejected_with_its_reason(spark):
     assert_rows(valid_rows(lines).select("line_no"), [(line_no,) for line_no, reason in reasons if not reason])
 
 
+def test_damaged_lines_are_judged_as_a_plain_reading_of_the_rules_would(spark):
+    sound = [csv_line(), ",".join("1" * 31) + "\r", csv_line('"1"', v1=' "2e1" '), csv_line(v1="-Inf", v2='""')]
+    texts = damaged(sound, ',,"" \t\r\0\x0b\\#.+-e7d', 6000)
+    lines = _file(spark, texts)
+    reasons = {text: reason for text in texts if (reason := reason_against(text))}
+    assert_rows(rejected_lines(lines).select("line_text", "reason"), reasons.items())
+    assert valid_rows(lines).count() == len(texts) - len(reasons)
+
+
 def test_a_malformed_line_does_not_take_the_values_of_the_line_before_it(spark):
     lines = _file(spark, [csv_line(v1=7), csv_line(v1="n/a")])
     assert_rows(typed_rows(lines).select("line_no", "v1"), [(2, 7.0)])

@@ -2,10 +2,13 @@
 
 import datetime
 import itertools
+import math
+import re
 import statistics
 from collections.abc import Iterable, Sequence
 
 HOUR = datetime.timedelta(hours=1)
+DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def path_through(tree: Sequence[tuple], scaled: Sequence[float]) -> list[tuple]:
@@ -60,3 +63,33 @@ def bursts(arrivals: Iterable[tuple]) -> list[tuple]:
             groups.append([])
         groups[-1].append((bucket, key, time))
     return [(run[0][0], run[0][2], run[-1][2], len(run), len({key for _, key, _ in run})) for run in groups]
+
+
+def _csv_fields(line: str) -> list[str]:
+    fields, in_quotes = [""], False
+    for character in line:
+        in_quotes ^= character == '"'
+        if character == "," and not in_quotes:
+            fields.append("")
+        else:
+            fields[-1] += character
+    stripped = (field.strip(" \t\r\n") for field in fields)
+    return [field[1:-1] if len(field) > 1 and field[0] == field[-1] == '"' else field for field in stripped]
+
+
+def reason_against(line: str) -> str | None:
+    """Why a data line of a labelled CSV file cannot be trained on, if so."""
+    *features, txn_class = _csv_fields(line)
+    if len(features) != 30:
+        return "too_few_fields" if len(features) < 30 else "too_many_fields"
+    if not all(field in ("", "NaN", "Inf", "-Inf") or DECIMAL.fullmatch(field) for field in features):
+        return "bad_feature"
+    if txn_class and not (re.fullmatch("[+-]?[0-9]+", txn_class) and -(2**31) <= int(txn_class) < 2**31):
+        return "bad_class"
+    if "" in features:
+        return "null_feature"
+    if not all(math.isfinite(float(field)) for field in features):
+        return "nonfinite_feature"
+    if not txn_class:
+        return "null_class"
+    return None if int(txn_class) in (0, 1) else "unknown_class"

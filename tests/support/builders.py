@@ -73,6 +73,19 @@ def write_file(path: Path, lines: Iterable[str], minute: float | None = None) ->
     return str(hidden.replace(path))
 
 
+def damaged(texts: Sequence[str], insertions: Sequence[str], count: int) -> set[str]:
+    """The texts, and variants of them in which one or two characters are dropped, added or replaced."""
+    rng = random.Random(0)
+
+    def variant(text: str) -> str:
+        for _ in range(rng.randint(1, 2)):
+            cut = rng.randrange(len(text) + 1)
+            text = text[:cut] + rng.choice([*insertions, ""]) + text[cut + rng.randint(0, 1) :]
+        return text
+
+    return {*texts, *(variant(rng.choice(texts)) for _ in range(count))}
+
+
 def numbered_lines(upload_id: int, lines: Iterable[str]) -> list[tuple]:
     """Rows of ``csv_lines`` for one upload."""
     return [(upload_id, line_no, line) for line_no, line in enumerate(lines, 1)]
