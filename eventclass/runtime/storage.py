@@ -22,32 +22,33 @@ def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
 
 
-def _resolve(spark: SparkSession, uri: str):
+def resolve(spark: SparkSession, uri: str):
+    """The Hadoop file system that holds a URI, and its path there."""
     path = _hadoop(spark, "fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, uri: str) -> str:
     """The absolute form of a URI, with its scheme and without a trailing slash, as listings report it."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at the URI."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     return file_system.exists(path)
 
 
 def size_in_bytes(spark: SparkSession, uri: str) -> int:
     """The size of a file, or of everything beneath a folder."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     return file_system.getContentSummary(path).getLength()
 
 
 def child_names(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -55,16 +56,21 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
 
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of one small file, such as a model's metadata."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     with contextlib.closing(file_system.open(path)) as stream:
         return bytes(_hadoop(spark, "io.IOUtils").readFullyToByteArray(stream)).decode()
 
 
-def write_text(spark: SparkSession, uri: str, text: str) -> None:
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Write one small file that does not exist yet."""
-    file_system, path = _resolve(spark, uri)
+    file_system, path = resolve(spark, uri)
     with contextlib.closing(file_system.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Write one small text file that does not exist yet."""
+    write_bytes(spark, uri, text.encode())
 
 
 def create_marker(spark: SparkSession, uri: str) -> None:

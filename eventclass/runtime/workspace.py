@@ -1,17 +1,23 @@
 """Working folders that every executor can reach and that outlive any of them."""
 
 import atexit
+import contextlib
 import functools
+import itertools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventclass.runtime.storage import join_uri, literal_path
+from eventclass.runtime.storage import join_uri, literal_path, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as a stored table.
+type Keep = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _process_folder() -> str:
@@ -37,12 +43,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_uri(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def write_table(rows: DataFrame, uri: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, uri: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows as Parquet to a location that must not exist yet, and return the written table."""
-    rows.write.parquet(uri, partitionBy=partition_by)
+    rows.write.parquet(uri, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(uri))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder. This cuts their lineage and tells the planner their true size."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, new_folder(rows.sparkSession, purpose), compression=compression)
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Like ``materialize``, for the steps of one job: the tables lie in a new folder that goes when the block ends."""
+    folder = new_folder(spark, purpose)
+    numbers = itertools.count()
+    try:
+        yield lambda rows: write_table(rows, join_uri(folder, str(next(numbers))), compression="zstd")
+    finally:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
