@@ -53,14 +53,14 @@ def minimise(
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = loss(weights)
         offset = weights - prior
-        return value + ridge / 2 * (offset @ offset), gradient + ridge * offset
+        return value + ridge / 2 * _dot(offset, offset), gradient + ridge * offset
 
     weights = prior.astype(np.float64)
     value, gradient = objective(weights)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(iterations):
         step = -_newton_step(gradient, history)
-        while (tried := objective(weights + step))[0] > value + 1e-4 * (gradient @ step):
+        while (tried := objective(weights + step))[0] > value + 1e-4 * _dot(gradient, step):
             step /= 2
             if np.abs(step).max() < _SMALLEST_STEP:
                 return weights
@@ -72,18 +72,23 @@ def minimise(
     return weights
 
 
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """An inner product on one thread, so that fits do not depend on the number of cores."""
+    return np.einsum("i,i", first, second)
+
+
 def _newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The gradient divided by the curvature that recent steps, and the changes of gradient over them, reveal."""
     if not history:
-        return gradient / max(1, np.linalg.norm(gradient))
+        return gradient / max(1, _dot(gradient, gradient) ** 0.5)
     result, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append((step @ result) / (step @ change))
+        shares.append(_dot(step, result) / _dot(step, change))
         result -= shares[-1] * change
     step, change = history[-1]
-    result *= (step @ change) / (change @ change)
+    result *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares), strict=True):
-        result += (share - (change @ result) / (step @ change)) * step
+        result += (share - _dot(change, result) / _dot(step, change)) * step
     return result
 
 

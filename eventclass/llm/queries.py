@@ -1,11 +1,17 @@
 """The corpus operators with their production settings, each over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventclass.llm.dedup.jaccard import jaccard_join
 from eventclass.llm.dedup.lines import dedup_lines
+from eventclass.llm.filtering.quality import fit_quality, score_quality
+from eventclass.llm.filtering.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from eventclass.llm.html.extraction import extract_main_text, fit_block_classifier
 from eventclass.llm.mixing import cycling_weights, mix_sources
+from eventclass.llm.packing.sequences import cut_pieces, pack_pieces
+from eventclass.llm.search.approximation_file import exact_top_k
+from eventclass.llm.search.prefix_forest import approximate_neighbours
 from eventclass.sources.tables import read_as_stored
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -28,3 +34,61 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, where a link is a 90% overlap of three-word shingles."""
     return jaccard_join(read_as_stored(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def is_held_out() -> Column:
+    """True for the fifth of all doc_ids whose labels are kept for judging a model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents that are not held out."""
+    labels = read_as_stored(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_as_stored(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and where."""
+    scored = score_toxicity(read_as_stored(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be prose worth keeping, learnt without labels."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs)).select("doc_id", "score", "keep")
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of some documents lies in which sequence, with a checksum in place of its ids."""
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of all documents in sequences of 2,048 tokens."""
+    return packing_layout(read_as_stored(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_as_stored(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest vectors, by inner product, of each vector whose id is divisible by 20."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    return approximate_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the 10 highest inner products, in steps of 1/1024, of each vector whose id is divisible by 100."""
+
+    def fixed_point(component: Column) -> Column:
+        scaled = component.cast("double") * 1024
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+
+    vectors = read_as_stored(spark, data_dir, "embeddings").withColumn(
+        "embedding", F.transform("embedding", fixed_point)
+    )
+    return exact_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)
