@@ -63,20 +63,25 @@ class ChainTagger:
 
     @classmethod
     def fit(cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, ridge: float = 0.1) -> "ChainTagger":
-        """Maximise the likelihood of boolean ``tags``. ``features`` has one row of slots for each kind of feature."""
-        slots, columns = np.unique(features, return_inverse=True)
+        """Maximise the likelihood of boolean ``tags``. ``features`` has one row of slots for each kind of feature.
+
+        Only features of some tagged word get a weight; the bias speaks for all others.
+        """
+        slots = np.unique(features[:, tags])
+        kinds, words = np.nonzero(np.isin(features, slots))
+        columns = np.searchsorted(slots, features[kinds, words])
         tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             bias, coupling = parameters[-2:]
-            scores = parameters[columns].sum(axis=0) + bias
+            scores = np.bincount(words, parameters[columns], len(tags)) + bias
             marginals, pairs, log_weight = forward_backward(scores, follows, coupling)
             errors = marginals - tags
-            by_slot = sum(np.bincount(row, errors, len(slots)) for row in columns)
+            by_slot = np.bincount(columns, errors[words], len(slots))
             value = log_weight - scores[tags].clip(max=_CERTAIN).sum() - min(coupling, _CERTAIN) * tagged_pairs
             return value, np.append(by_slot, [errors.sum(), pairs - tagged_pairs])
 
-        base_rate = np.log((tags.sum() + 0.01) / ((~tags).sum() + 1))
+        base_rate = np.log((tags.sum() + 1e-9) / ((~tags).sum() + 1))
         fitted = minimise(loss, np.append(np.zeros(len(slots)), [base_rate, 0]), ridge, iterations=50)
         return cls(slots, fitted[:-2].astype(np.float32), *fitted[-2:])
 

@@ -21,10 +21,10 @@ from eventclass.operators.relational import greatest_per_key, union_all
 from eventclass.runtime.workspace import Keep, scratch_tables
 
 # A word's features are itself and its beginnings of these lengths, which carry over to forms not seen in training.
-_PREFIXES = (None, 4, 5)
+_PREFIXES = (None, *range(3, 9))
 _SPANS = "array<struct<start: long, end: long>>"
-# Weights of 1, log expected toxic words and log words that hold until labels say otherwise: one word is the limit.
-_UNCALIBRATED = np.array([0.0, 2.0, 0.0])
+# Weights of 1, log toxic mass and log words until labels say otherwise: one word condemns only a short text.
+_UNCALIBRATED = np.array([0.0, 6.0, -1.0])
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def mark_spans(examples: DataFrame, keep: Keep) -> DataFrame:
     """Add to ``examples`` (text, toxic) the ``spans`` that explain their labels.
 
-    A toxic document without any significant word has its most telling ones marked. Clean documents have no spans.
+    A toxic document without any significant word has its most telling ones marked, if they are half significant. Clean
+    documents have no spans.
     """
     slots, strengths = _incriminating_features(examples, keep)
 
@@ -95,7 +96,7 @@ def mark_spans(examples: DataFrame, keep: Keep) -> DataFrame:
         evidence = table[_features(words)].max(axis=0)
         best = np.zeros(words.text_count, np.float32)
         np.maximum.at(best, words.owners, evidence)
-        return _spans(words, (evidence > 0) & (evidence >= np.minimum(best, 1)[words.owners]))
+        return _spans(words, evidence >= best.clip(0.5, 1)[words.owners])
 
     spans = F.when(F.col("toxic") == 1, map_texts(examples.sparkSession, mark, _SPANS))
     return examples.withColumn("spans", spans.otherwise(F.array().cast(_SPANS)))
@@ -130,8 +131,12 @@ def _tag(texts: pa.Array, tagger: ChainTagger) -> tuple[Words, np.ndarray]:
 
 
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the logarithms of its expected number of toxic words and of all its words."""
-    return np.column_stack([np.ones(words.text_count), np.log(words.totals(marginals) + 0.1), np.log1p(words.counts)])
+    """Per text: 1, and the logarithms of its toxic mass and of its number of words.
+
+    The mass sums squared marginals, so that the slight doubt about each harmless word does not add up in a long text.
+    """
+    mass = words.totals(marginals**2)
+    return np.column_stack([np.ones(words.text_count), np.log1p(mass), np.log1p(words.counts)])
 
 
 def _spans(words: Words, inside: np.ndarray) -> pa.Array:
