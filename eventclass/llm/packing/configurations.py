@@ -2,10 +2,12 @@
 
 import numpy as np
 
+_ZERO = 1e-12
 _GAIN = 1e-7
-# Stop once the solution is provably within this share of the optimum.
-_GAP = 2e-4
-_MAX_PRICINGS = 1000
+# Stop once the solution is provably within this share of the optimum, or within one bin.
+_GAP = 3e-4
+_MAX_PRICINGS = 400
+_PIVOTS_PER_PRICING = 64
 
 
 def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -17,27 +19,35 @@ def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
     inverse = np.linalg.inv(basis)
     # Equal demands would make the method stall among equally good bases; these additions are far below one item.
     bins = inverse @ (demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes)))
+    fewest = sizes @ demands / capacity
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        offers = _dearest_configurations(sizes, prices, capacity)
-        if (offers @ prices).max() <= 1 + _GAP:
+        prices = np.append(inverse.sum(axis=0), 0)
+        offers = _dearest_configurations(sizes, prices[:-1], capacity)
+        fewest = max(fewest, bins.sum() / prices[offers].sum(axis=1).max())
+        if bins.sum() - fewest <= max(1, _GAP * fewest):
             break
-        for _ in sizes:
-            worth = offers @ inverse.sum(axis=0)
+        for _ in range(_PIVOTS_PER_PRICING):
+            worth = prices[offers].sum(axis=1)
             if worth.max() <= 1 + _GAIN:
                 break
             entering = offers[worth.argmax()]
-            replaced = inverse @ entering
+            entering = entering[entering < len(sizes)]
+            replaced = inverse[:, entering].sum(axis=1)
             leaving = np.where(replaced > _GAIN, bins / replaced.clip(_GAIN), np.inf).argmin()
             row, used = inverse[leaving] / replaced[leaving], bins[leaving] / replaced[leaving]
-            inverse -= np.outer(replaced, row)
+            touched = np.flatnonzero(np.abs(replaced) > _ZERO)
+            inverse[touched] -= np.outer(replaced[touched], row)
+            prices[:-1] -= (worth.max() - 1) * row
             bins = (bins - replaced * used).clip(0)
-            inverse[leaving], bins[leaving], basis[leaving] = row, used, entering
+            inverse[leaving], bins[leaving], basis[leaving] = row, used, np.bincount(entering, minlength=len(sizes))
     return basis.astype(np.int64), bins
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the configuration of the highest total price that holds an item of it."""
+    """For each size, the configuration of the highest total price that holds an item of it.
+
+    A configuration is a row of numbers of sizes, filled up with the first number that none has.
+    """
     smallest = sizes.min()
     # The lower half stands for negative room, which no item may leave.
     best = np.append(np.full(capacity, -np.inf), np.zeros(capacity + 1))
@@ -46,9 +56,8 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
         rooms = np.arange(start, start + smallest)
         totals = best[capacity + rooms[:, None] - sizes] + prices
         choice[rooms], best[capacity + rooms] = totals.argmax(axis=1), totals.max(axis=1).clip(0)
-    configurations, rooms = np.eye(len(sizes)), capacity - sizes
-    while len(growing := np.flatnonzero(best[capacity + rooms] > 0)):
-        added = choice[rooms[growing]]
-        configurations[growing, added] += 1
-        rooms[growing] -= sizes[added]
-    return configurations
+    items, rooms = [np.arange(len(sizes))], capacity - sizes
+    while (growing := best[capacity + rooms] > 0).any():
+        items.append(np.where(growing, choice[rooms], len(sizes)))
+        rooms = rooms - growing * sizes[choice[rooms]]
+    return np.column_stack(items)

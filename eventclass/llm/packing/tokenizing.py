@@ -1,7 +1,6 @@
 """Tokenising with a byte-level BPE vocabulary, asking the tokenizer only about words it has not just seen."""
 
 import functools
-import itertools
 import os
 
 import numpy as np
@@ -10,9 +9,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SPACE = 0x20
 
 
 @functools.cache
@@ -43,54 +43,67 @@ class WordEncoder:
         )
         # The vocabulary spells each byte as one character.
         self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """For each text, its ids as unsigned 32-bit little-endian numbers."""
         if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
+            return self._encode_each(texts).to_pylist()
         words, first_words = _cut_into_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = list(map(self._known.get, distinct))
-        missing = [number for number, found in enumerate(ids) if found is None]
-        recurs = (np.bincount(coded.indices.to_numpy(), minlength=len(distinct)) > 1).tolist()
-        for batch in itertools.batched(missing, _WORDS_PER_CALL):
-            encoded = self._encode_words([distinct[number] for number in batch])
-            for number in batch:
-                word = distinct[number]
-                ids[number] = encoded[word]
-                if recurs[number] and len(word) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[word] = encoded[word]
-        by_text = pa.LargeListArray.from_arrays(first_words, pa.array(ids, pa.large_binary()).take(coded.indices))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Words that stay apart when strung together are encoded in one call, and told apart by their lengths."""
-        chained = [word for word in words if word[0] == " " and not word[-1].isspace()]
-        ids = self._ids("".join(chained))
-        word_ends = np.cumsum([0, *(len(word.encode()) for word in chained)])
-        bounds = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        encoded = {word: packed[a:b] for word, (a, b) in zip(chained, itertools.pairwise(bounds.tolist()), strict=True)}
-        return encoded | {word: self._ids(word).tobytes() for word in words if word not in encoded}
+        # Known words take the first codes, so the rest of the dictionary is new.
+        known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        codes = coded.indices[known:]
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[known:])])
+        if known < _REMEMBERED_WORDS:
+            recurs = np.bincount(coded.indices.to_numpy(), minlength=len(ids)) > 1
+            recurs[:known] = True
+            worthwhile = recurs & (pc.binary_length(coded.dictionary).to_numpy() <= _LONGEST_REMEMBERED)
+            self._known_words, self._known_ids = coded.dictionary.filter(worthwhile), ids.filter(worthwhile)
+        return pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(codes)), b"").to_pylist()
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        encodings = (encode([text], add_special_tokens=False)[0] for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that stay apart when strung together are encoded many to a call, and told apart by their lengths."""
+        octets, bounds = _unpacked(words)
+        chains = (octets[bounds[:-1]] == _SPACE) & _ends_visible(octets)[bounds[1:] - 1]
+        octets, bounds = _unpacked(words.filter(chains))
+        strings = _packed(pa.string(), octets, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
+        ids, _ = _unpacked(self._encode_each(strings))
+        id_bounds = np.searchsorted(self._token_bytes[ids.view(ID_TYPE)].cumsum(), bounds, "right")
+        parts = [_packed(pa.binary(), ids, id_bounds * ID_TYPE.itemsize), self._encode_each(words.filter(~chains))]
+        return pa.concat_arrays(parts).take(np.where(chains, chains.cumsum(), chains.sum() + (~chains).cumsum()) - 1)
+
+
+def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, and where among them each begins and the last one ends."""
+    _, offsets, content = values.buffers()
+    if not len(values) or not content:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int32)
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _packed(kind: pa.DataType, octets: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), octets))])
+
+
+def _ends_visible(octets: np.ndarray) -> np.ndarray:
+    """The bytes that end a character that is surely no white space: printable ASCII, or two bytes from U+00C0 on."""
+    visible = (octets > _SPACE) & (octets < 0x7F)
+    visible[1:] |= octets[:-1] >= 0xC3
+    return visible
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' words with their leading space, and where among them each text begins and the last one ends."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = (content or pa.py_buffer(b"")).slice(bounds[0], bounds[-1] - bounds[0])
-    octets, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
-    # Printable ASCII and two-byte characters from U+00C0 on are surely no white space. Cutting less often is harmless.
-    ends_visible = (octets > 0x20) & (octets < 0x7F)
-    ends_visible[1:] |= octets[:-1] >= 0xC3
+    octets, bounds = _unpacked(texts.cast(pa.string()))
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & (octets[1:] == 0x20)
+    is_cut[1:-1] = _ends_visible(octets)[:-1] & (octets[1:] == _SPACE)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
+    return _packed(pa.string(), octets, cuts), np.searchsorted(cuts, bounds)
