@@ -16,7 +16,7 @@ def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
     This is the revised simplex method. The configurations are too many to list, so a knapsack proposes new ones.
     """
     basis = np.diag(capacity // sizes).astype(np.float64)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / basis.diagonal())
     # Equal demands would make the method stall among equally good bases; these additions are far below one item.
     bins = inverse @ (demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes)))
     fewest = sizes @ demands / capacity
