@@ -1,5 +1,6 @@
 """The command line: one sub-command for each job that is run on a schedule or kept running."""
 
+import dataclasses
 import inspect
 import json
 import logging
@@ -9,8 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventclass.errors import InvalidRows, ModelNotFound, ModelTooLarge, UntrainableData
-from eventclass.jobs.scoring import answer_requests, evaluate_model, score_transactions
+from eventclass.errors import InvalidRows, MissingFeatures, ModelNotFound, ModelTooLarge, UntrainableData
+from eventclass.jobs.scoring import answer_requests, evaluate_model, score_table
 from eventclass.jobs.training import TrainingJob, run_training_job, train_on_table
 from eventclass.jobs.validation import validate_files, validate_transactions
 from eventclass.model.store import ModelStore, load_model
@@ -42,7 +43,7 @@ def plans() -> dict[str, Plan]:
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    return TrainingSettings(args.trees, args.max_depth, args.max_bins, args.test_fraction, args.seed, args.weight_scope)
+    return TrainingSettings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(TrainingSettings)})
 
 
 def _layout(args: Namespace) -> BucketLayout:
@@ -51,14 +52,15 @@ def _layout(args: Namespace) -> BucketLayout:
 
 def _landing(spark: SparkSession, args: Namespace) -> LandingFolder:
     if not args.notified_by:
-        return LandingFolder(spark, args.landing)
+        return LandingFolder(spark, args.landing, _layout(args))
     table, bucket_name = args.notified_by
     return NotifiedLanding(stream_parquet(spark, table, TABLES["bucket_events"]), bucket_name, args.landing)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train on labelled CSV files, write the train and test sets, and publish the model."""
-    job = TrainingJob(args.job_name, args.input, args.processed, args.model, args.trigger, _settings(args))
+    locations = args.input, args.processed, args.model, args.trigger
+    job = TrainingJob(args.job_name, *locations, _settings(args), args.header_guard, args.keep_versions)
     print(json.dumps(run_training_job(spark, job).report(), indent=2))
 
 
@@ -75,7 +77,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _validate_files(spark: SparkSession, args: Namespace) -> None:
     """Check the headers and lines of the raw files in a landing folder, and quarantine the bad lines."""
-    validate_files(LandingFolder(spark, args.landing), args.output, _layout(args)).show(truncate=False)
+    validate_files(LandingFolder(spark, args.landing, _layout(args)), args.output, _layout(args)).show(truncate=False)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -85,13 +87,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _score_table(spark: SparkSession, args: Namespace) -> None:
-    """Score a Parquet table of transactions with the latest model."""
-    score_transactions(read_parquet(spark, args.input), load_model(spark, args.model), args.output)
+    """Score a Parquet table with the latest model, which finds its features by name."""
+    score_table(read_parquet(spark, args.input), args.model, args.output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Judge the latest model on a labelled Parquet table, such as the test set of its run."""
-    print(json.dumps(evaluate_model(read_parquet(spark, args.input), load_model(spark, args.model)), indent=2))
+    figures = evaluate_model(read_parquet(spark, args.input), load_model(spark, args.model), args.class_column)
+    print(json.dumps(figures, indent=2))
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +112,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish whenever a raw CSV file arrives in a landing folder."""
     retrainer_type = AccumulatingRetrainer if args.accumulate else NewFileRetrainer
-    landing, store = _landing(spark, args), ModelStore(spark, args.model)
+    landing, store = _landing(spark, args), ModelStore(spark, args.model, args.keep_versions)
     retrainer_type(landing, store, args.state, _settings(args), _layout(args)).start(args.interval).awaitTermination()
 
 
@@ -124,7 +127,7 @@ def _versions(spark: SparkSession, args: Namespace) -> None:
     store = ModelStore(spark, args.model)
     if args.roll_back_to:
         store.roll_back(args.roll_back_to)
-    for version in store.versions():
+    for version in store.retired() if args.retired else store.versions():
         print(version.name)
 
 
@@ -147,6 +150,7 @@ def _training_options() -> ArgumentParser:
     group.add_argument("--test-fraction", type=float, default=defaults.test_fraction)
     group.add_argument("--seed", type=int, default=defaults.seed)
     group.add_argument("--weight-scope", choices=["all", "train"], default=defaults.weight_scope)
+    group.add_argument("--copies-together", action="store_true", help="put all copies of a CSV line on one side")
     return parser
 
 
@@ -207,6 +211,12 @@ def _parser() -> ArgumentParser:
     )
     train.add_argument("--job-name", default="training", help="becomes part of the version's name")
     train.add_argument("--trigger", help="one new file to read instead of the input folder")
+    train.add_argument(
+        "--header-guard",
+        choices=["off", "skip", "strict"],
+        default="off",
+        help="whether a file without the declared header is read, is left out, or fails the run",
+    )
 
     train_table = command("train-table", _train_table, fitting, input="Parquet table", model=model, output=output)
     train_table.add_argument("--id-columns", nargs="*", default=[], help="columns that are not features")
@@ -219,18 +229,23 @@ def _parser() -> ArgumentParser:
     score.add_argument("--model", help=f"{model}, or one saved pipeline")
     score.add_argument("--local-model", help="where to look if --model is left out or empty")
 
+    evaluate = command("evaluate", _evaluate, input="Parquet table with features and class", model=model)
+    evaluate.add_argument("--class-column", default=CLASS)
+
     command("validate-files", _validate_files, layout, landing=landing, output=output)
     command("score-table", _score_table, input="Parquet table", model=model, output=output)
-    command("evaluate", _evaluate, input="Parquet table with features and class", model=model)
     command("serve", _serve, streaming, requests=requests, model=model)
     command("ingest", _ingest, streaming, arrivals, layout, landing=landing)
     command("dispatch", _dispatch, streaming, layout, notifications="Parquet table of bucket notifications")
 
     retrain = command("retrain", _retrain, streaming, arrivals, layout, fitting, landing=landing, model=model)
     retrain.add_argument("--accumulate", action="store_true", help="train on all raw files, not on the new one alone")
+    for publisher in (train, retrain):
+        publisher.add_argument("--keep-versions", type=int, help="retire all but so many of the last live versions")
 
     versions = command("versions", _versions, model=model)
     versions.add_argument("--roll-back-to", metavar="VERSION")
+    versions.add_argument("--retired", action="store_true", help="list the retired versions instead")
 
     report = command("report", _report, data="folder of Parquet tables")
     report.formatter_class, report.epilog = RawDescriptionHelpFormatter, _plan_list()
@@ -246,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("eventclass").setLevel(logging.INFO)
     try:
         args.run(build_session(f"eventclass {args.command}"), args)
-    except (UntrainableData, InvalidRows, ModelNotFound, ModelTooLarge) as failure:
+    except (UntrainableData, InvalidRows, MissingFeatures, ModelNotFound, ModelTooLarge) as failure:
         print(f"eventclass {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -24,8 +24,18 @@ class MissingClass(UntrainableData):
     status = "one_class"
 
 
+class NoTrainRows(UntrainableData):
+    """The few rows that were loaded all drew the test side."""
+
+    status = "no_train_rows"
+
+
 class InvalidRows(ValueError):
-    """Strict validation met rows that cannot be trained on."""
+    """Strict validation met rows or files that cannot be trained on."""
+
+
+class MissingFeatures(ValueError):
+    """The rows to be scored lack a feature of the model."""
 
 
 class ModelNotFound(FileNotFoundError):

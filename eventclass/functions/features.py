@@ -59,3 +59,9 @@ def is_complete(features: Sequence[str] = FEATURES) -> Column:
 def is_usable(features: Sequence[str] = FEATURES) -> Column:
     """Whether a row can be trained on, having finite features and class 0 or 1; never null."""
     return F.col(CLASS).isNotNull() & F.col(CLASS).isin(0, 1) & is_complete(features)
+
+
+def known_class(value: Column) -> Column:
+    """0 or 1 for a class that is that number, even if typed as text or as a fraction; otherwise null."""
+    number = value.try_cast("double")
+    return F.when(number.isin(0, 1), number).cast("int")

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.features import feature_of, is_complete, is_usable
+from eventclass.functions.features import (
+    feature_of,
+    feature_vector,
+    is_complete,
+    is_usable,
+    known_class,
+    names_where,
+    quoted,
+)
+from eventclass.functions.numbers import is_finite
 from eventclass.model.forest import Forest
-from eventclass.model.scoring import with_predictions
+from eventclass.model.scoring import answer_columns, per_vector, require_features, with_predictions
+from eventclass.model.store import load_model
 from eventclass.operators.metrics import confusion_counts, ranking_quality, with_rates
 from eventclass.operators.requests import check_requests
+from eventclass.operators.row_validation import cast_to_double
 from eventclass.runtime.workspace import materialize, write_table
-from eventclass.schema import CLASS, FEATURES
+from eventclass.schema import CLASS
 
 
 def answer_requests(requests: DataFrame, forest: Forest, output_uri: str) -> DataFrame:
@@ -23,16 +34,46 @@ def answer_requests(requests: DataFrame, forest: Forest, output_uri: str) -> Dat
     return write_table(responses.distinct(), output_uri)
 
 
+def _with_numeric_features(rows: DataFrame, forest: Forest) -> DataFrame:
+    """The rows with the model's features as doubles, read as training reads them. Fails if one is missing."""
+    require_features(forest, rows.columns)
+    wanted = {name.lower() for name in forest.feature_names}
+    others = [name for name, kind in rows.dtypes if name.lower() in wanted and kind != "double"]
+    return cast_to_double(rows, others).drop("failed_features") if others else rows
+
+
 def score_transactions(rows: DataFrame, forest: Forest, output_uri: str) -> DataFrame:
     """Write and return the model's answer for each row with finite features, beside its columns that are not features.
 
     The model is given the features alone, so a class column, whatever it holds, cannot affect it.
     """
-    return write_table(with_predictions(rows.where(is_complete()), forest).drop(*FEATURES), output_uri)
+    complete = _with_numeric_features(rows, forest).where(is_complete(forest.feature_names))
+    return write_table(with_predictions(complete, forest).drop(*forest.feature_names), output_uri)
+
+
+def score_table(rows: DataFrame, model_uri: str, output_uri: str) -> DataFrame:
+    """Write and return the latest model's answer for every row, beside the row's columns that are not features.
+
+    Features are found by the names saved in the model, and nothing else in the table can affect an answer. A row's
+    ``bad_features`` are those that are not finite numbers; if it has any, its answer is null.
+    """
+    forest = load_model(rows.sparkSession, model_uri)
+    names = forest.feature_names
+    vector, complete = feature_vector(names), is_complete(names)
+    faults = names_where(F.transform(vector, lambda value: ~is_finite(value)), names)
+    scored = _with_numeric_features(rows, forest).withColumns(
+        {
+            "bad_features": F.when(complete, F.array()).otherwise(faults),
+            "fraud_score": per_vector(forest.fraud_scores, F.when(complete, vector), len(names)),
+        }
+    )
+    answers = scored.select(F.expr("* EXCEPT (fraud_score)"), *answer_columns(forest, F.col("fraud_score")))
+    return write_table(answers.drop(*names), output_uri)
 
 
-def evaluate_model(rows: DataFrame, forest: Forest) -> dict:
+def evaluate_model(rows: DataFrame, forest: Forest, class_column: str = CLASS) -> dict:
     """Confusion counts, their rates and the ranking quality of a model on the usable rows of a labelled table."""
-    answers = with_predictions(rows.where(is_usable()), forest).select(CLASS, "predicted_class", "fraud_score")
-    scored = materialize(answers, "evaluated-rows")
+    labelled = _with_numeric_features(rows, forest).withColumn(CLASS, known_class(F.col(quoted(class_column))))
+    answers = with_predictions(labelled.where(is_usable(forest.feature_names)), forest)
+    scored = materialize(answers.select(CLASS, "predicted_class", "fraud_score"), "evaluated-rows")
     return ranking_quality(scored).first().asDict() | with_rates(confusion_counts(scored)).first().asDict()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventclass.operators.csv_validation import valid_rows
 from eventclass.operators.relational import broadcast_if_small
-from eventclass.runtime.storage import join_uri
+from eventclass.runtime.storage import child_names, join_uri
 from eventclass.runtime.workspace import write_table
 from eventclass.schema import LABELLED_ROW, TABLES
 from eventclass.settings import BucketLayout
@@ -15,6 +15,7 @@ from eventclass.sources.landing import UPLOAD_ORDER, LandingZone
 
 _ROW_SCHEMA = f"upload_id bigint, object_key string, line_no bigint, {LABELLED_ROW}"
 _MAX_BROADCAST_FILES = 1_000_000
+_PARTITION = "upload"
 
 
 class TrainingTable:
@@ -22,7 +23,8 @@ class TrainingTable:
 
     A merge parses and stores only uploads that are new, and commits their rows together with a record of them. Which
     upload of a key counts is decided from those records. So an overwritten file loses all its earlier rows without
-    any other file being rewritten, and neither repeats nor the order of merges matter.
+    any other file being rewritten, and neither repeats nor the order of merges matter. Each upload's rows have a folder
+    of their own, so a read never opens those of an overwritten one.
     """
 
     def __init__(self, spark: SparkSession, uri: str, layout: BucketLayout = BucketLayout()):
@@ -35,7 +37,8 @@ class TrainingTable:
         raw = uploads.where(self._layout.is_raw(F.col("object_key")))
         folder = self._log.new_folder("merge")
         new = write_table(raw.join(self._uploads(), "upload_id", "left_anti"), join_uri(folder.uri, "uploads"))
-        valid_rows(landing.lines(new)).write.parquet(join_uri(folder.uri, "rows"))
+        rows = valid_rows(landing.lines(new)).withColumn(_PARTITION, F.col("upload_id"))
+        rows.write.parquet(join_uri(folder.uri, "rows"), partitionBy=_PARTITION)
         self._log.commit(folder)
 
     def files(self, among: Column | None = None) -> DataFrame:
@@ -50,10 +53,13 @@ class TrainingTable:
     def read(self, among: Column | None = None) -> DataFrame:
         """The rows of ``files``."""
         files = broadcast_if_small(self.files(among).drop("object_key"), _MAX_BROADCAST_FILES)
-        return self._part("rows", _ROW_SCHEMA).join(files, "upload_id")
+        # Only the ids come here: Spark's readers take their paths as arguments.
+        live = {f"{_PARTITION}={row.upload_id}" for row in files.select("upload_id").collect()}
+        uris = [join_uri(uri, name) for uri in self._parts("rows") for name in live & {*child_names(self._spark, uri)}]
+        return read_folders(self._spark, sorted(uris), _ROW_SCHEMA).join(files, "upload_id")
 
     def _uploads(self) -> DataFrame:
-        return self._part("uploads", TABLES["uploads"])
+        return read_folders(self._spark, self._parts("uploads"), TABLES["uploads"])
 
-    def _part(self, name: str, schema: str) -> DataFrame:
-        return read_folders(self._spark, [join_uri(folder.uri, name) for folder in self._log.folders()], schema)
+    def _parts(self, name: str) -> list[str]:
+        return [join_uri(folder.uri, name) for folder in self._log.folders()]

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from eventclass.functions.features import feature_name, feature_vector
 from eventclass.functions.numbers import MILLION, millionths
 from eventclass.model.forest import Forest
-from eventclass.model.scoring import per_vector
+from eventclass.model.scoring import for_requests, per_vector
 from eventclass.operators.relational import deal_rows
 from eventclass.schema import CLASS, FEATURES
-from eventclass.settings import MAX_TREE_DEPTH
 
 _SHUFFLED_ROWS_PER_TASK = 1_000_000
 
@@ -29,7 +28,8 @@ def _tree_depth(nodes: Column) -> Column:
         return F.struct(F.flatten(children).alias("level"), deepest.alias("depth"))
 
     root = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_TREE_DEPTH)), root, descend)["depth"]
+    split_count = F.shiftright(F.size(nodes), 1)
+    return F.aggregate(F.sequence(F.lit(1), split_count + 1), root, descend)["depth"]
 
 
 def describe_models(models: DataFrame, trees: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def shuffle_importance(rows: DataFrame, forest: Forest, seed: int, row_estimate:
     The rows are dealt into random order once. Taking a feature from the preceding row is then a random permutation
     of it, so one shuffle serves all 30 features and only sums leave each task. ``row_estimate`` sizes the tasks.
     """
-    width = len(FEATURES)
+    forest, width = for_requests(forest), len(FEATURES)
 
     def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +121,7 @@ def shuffle_importance(rows: DataFrame, forest: Forest, seed: int, row_estimate:
 
 def explain_scores(rows: DataFrame, forest: Forest) -> DataFrame:
     """Replace each row's ``features`` by one row per feature, with what that feature added to ``base_score``."""
-    credits = per_vector(forest.contributions, F.col("features"), len(FEATURES), wide=True)
+    credits = per_vector(for_requests(forest).contributions, F.col("features"), len(FEATURES), wide=True)
     per_feature = F.arrays_zip(
         F.lit(list(FEATURES)).alias("feature"), F.col("features").alias("feature_value"), "contribution"
     )
@@ -132,6 +132,7 @@ def explain_scores(rows: DataFrame, forest: Forest) -> DataFrame:
 
 def size_curve(rows: DataFrame, forest: Forest, sizes: Sequence[int]) -> DataFrame:
     """For each of the ascending ``sizes``: how the forest's first trees do, and how often they differ from the most."""
+    forest = for_requests(forest)
     scores = per_vector(lambda matrix: forest.scores_by_size(matrix, sizes), feature_vector(), len(FEATURES), wide=True)
     flags = [millionths(F.col("scores")[position]) > MILLION // 2 for position in range(len(sizes))]
     is_fraud = F.col(CLASS) == 1

@@ -3,6 +3,9 @@
 This module imports nothing else from the package, so that it can travel to the executors with the tasks.
 """
 
+import copy
+import itertools
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
@@ -11,6 +14,9 @@ import numpy as np
 _WORD = 64
 # So many words of rows keep the bitsets of one depth within the processor's cache.
 _WORDS_PER_BLOCK = 8
+# Shallow trees are evaluated on bitsets, with a path in 16 bits and a table of all paths of at most 128 MB.
+_PATH_BITS = 16
+_MAX_PATHS = 2**24
 
 
 class Forest:
@@ -19,17 +25,20 @@ class Forest:
     ``nodes`` holds the columns ``tree_no``, ``node_no``, ``feature_no``, ``threshold``, ``left_no``, ``right_no``,
     ``weight_0`` and ``weight_1``, sorted by tree and node. A row goes left where its standardised feature is at most
     the threshold. Its fraud score is the mean, over the trees, of its leaf's share of class 1.
+    ``feature_names`` are the columns of the matrices that it is given.
     """
 
     def __init__(
         self,
         version: int | str,
+        feature_names: Sequence[str],
         means: Sequence[float],
         stds: Sequence[float],
         class_order: Sequence[int],
         nodes: Mapping[str, np.ndarray],
     ):
         self.version = version
+        self.feature_names = tuple(feature_names)
         self.means = np.asarray(means, dtype=float)
         self.stds = np.asarray(stds, dtype=float)
         self.class_order = tuple(class_order)
@@ -59,6 +68,16 @@ class Forest:
         """The most steps from a root to a leaf."""
         return sum(1 for _ in self._levels())
 
+    def rebound(self, feature_names: Sequence[str], positions: Sequence[int]) -> "Forest":
+        """The same model for matrices with other columns, among which its own features lie at ``positions``."""
+        moved = copy.copy(self)
+        vars(moved).pop("_tests", None)
+        moved.feature_names = tuple(feature_names)
+        moved.means, moved.stds = np.zeros((2, len(feature_names)))
+        moved.means[list(positions)], moved.stds[list(positions)] = self.means, self.stds
+        moved._feature_no = np.where(self._feature_no < 0, -1, np.take(positions, self._feature_no))
+        return moved
+
     def fraud_scores(self, features: np.ndarray) -> np.ndarray:
         """One score for each row of a matrix of raw features."""
         return sum(self._leaf_shares(features)) / len(self._roots)
@@ -71,17 +90,25 @@ class Forest:
 
     def contributions(self, features: np.ndarray) -> np.ndarray:
         """For each row and feature, how far the splits on that feature moved the score from ``base_score``."""
-        paths = self._paths(features)
         first_cell = np.arange(len(features)) * features.shape[1]
         credits = np.zeros(features.size)
-        node = np.broadcast_to(self._roots[:, None], paths.shape)
-        for turn in reversed(range(self.depth)):
-            child = self._children[node, (paths >> turn) & 1]
+        for node, child in itertools.pairwise(self._walk(features)):
             cell = first_cell + np.maximum(self._feature_no[node], 0)
             credits += np.bincount(cell.ravel(), (self._share[child] - self._share[node]).ravel(), features.size)
-            node = child
         return credits.reshape(features.shape) / len(self._roots)
 
+    def _walk(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """At each depth, the node that each tree has led each row to. Following child numbers suits any depth."""
+        with np.errstate(over="ignore"):
+            scaled = np.divide(features - self.means, self.stds, out=np.zeros(features.shape), where=self.stds > 0)
+        rows = np.arange(len(features))
+        node = np.broadcast_to(self._roots[:, None], (len(self._roots), len(rows)))
+        yield node
+        for _ in range(self.depth):
+            goes_right = scaled[rows, self._feature_no[node]] > self._threshold[node]
+            node = self._children[node, goes_right.view(np.uint8)]
+            yield node
+
     def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each depth its splits in tree order: their places, the nodes themselves, and their trees.
 
@@ -114,6 +141,9 @@ class Forest:
         return self._share[leaves].reshape(len(self._roots), -1)
 
     def _leaf_shares(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        if self.depth > _PATH_BITS or self.tree_count * 2**self.depth > _MAX_PATHS:
+            (leaves,) = deque(self._walk(features), maxlen=1)
+            return iter(self._share[leaves])
         return (shares.take(path) for shares, path in zip(self._share_by_path, self._paths(features)))
 
     def _paths(self, features: np.ndarray) -> np.ndarray:

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound, ModelTooLarge
 from eventclass.model.forest import Forest
-from eventclass.settings import MAX_TREE_DEPTH
+from eventclass.schema import FEATURES
 
 # Twenty times the most that 100 trees of depth 10 can have: about 120 MB on each executor.
 MAX_NODES = 4_094_000
-# The scorer keeps one number for each tree and possible path through it: at most 128 MB.
-_MAX_PATHS = 2**24
 
 _NODE_FIELDS = ("feature_no", "threshold", "left_no", "right_no", "weight_0", "weight_1")
 
@@ -42,15 +40,20 @@ def fetch_nodes(nodes: DataFrame, max_nodes: int = MAX_NODES) -> pa.Table:
 
 
 def build_forest(
-    version: int | str, means: Sequence[float], stds: Sequence[float], class_order: Sequence[int], nodes: pa.Table
+    version: int | str,
+    means: Sequence[float],
+    stds: Sequence[float],
+    class_order: Sequence[int],
+    nodes: pa.Table,
+    feature_names: Sequence[str] = FEATURES,
 ) -> Forest:
     """One model from its fitted values and its fetched nodes."""
     if nodes.num_rows == 0:
         raise ModelNotFound(f"Model {version} has no trees")
     if sorted(class_order) != [0, 1]:
         raise ValueError(f"Model {version} tells the classes {list(class_order)} apart, not 0 and 1")
+    if len(feature_names) != len(means):
+        raise ValueError(f"Model {version} names {len(feature_names)} columns but scales {len(means)} numbers")
     in_order = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    forest = Forest(version, means, stds, class_order, {name: in_order[name].to_numpy() for name in nodes.column_names})
-    if forest.depth > MAX_TREE_DEPTH or forest.tree_count * 2**forest.depth > _MAX_PATHS:
-        raise ModelTooLarge(f"Model {version} cannot be scored with {forest.tree_count} trees of depth {forest.depth}")
-    return forest
+    columns = {name: in_order[name].to_numpy() for name in nodes.column_names}
+    return Forest(version, feature_names, means, stds, class_order, columns)

@@ -1,11 +1,10 @@
-"""Models as folders in Spark ML's format, which ``PipelineModel.load`` can read.
+"""Reading the models that Spark ML has saved.
 
 The fitted values are ordinary Parquet tables, one per stage. Reading those directly takes three small scans, where
 ``PipelineModel.load`` runs some twenty jobs and yields trees that can only be reached node by node from Python.
 """
 
 import json
-import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,10 +18,9 @@ from eventclass.errors import ModelNotFound
 from eventclass.model.forest import Forest
 from eventclass.model.nodes import build_forest, fetch_nodes, trees_of_nodes
 from eventclass.operators.relational import local_table
-from eventclass.runtime.concurrency import map_concurrently
-from eventclass.runtime.storage import child_names, exists, join_uri, read_text, write_text
+from eventclass.runtime.storage import child_names, exists, join_uri, read_text
 from eventclass.runtime.workspace import new_folder
-from eventclass.schema import TABLES
+from eventclass.schema import FEATURES, TABLES
 from eventclass.sources.tables import read_parquet, table_uri
 
 # A stage's id starts with its type. An indexer built from given labels has the short type name.
@@ -44,25 +42,6 @@ def _stage_uri(uri: str, uids: Sequence[str], position: int) -> str:
     return join_uri(uri, "stages", f"{position:0{digits}d}_{uids[position]}")
 
 
-def save_pipeline(spark: SparkSession, model: PipelineModel, uri: str) -> None:
-    """Save a model into a new folder. Its stages are written side by side, and the metadata that names them last."""
-    uids = [stage.uid for stage in model.stages]
-
-    def save_stage(position: int) -> None:
-        model.stages[position].write().session(spark).save(_stage_uri(uri, uids, position))
-
-    map_concurrently(spark, save_stage, range(len(uids)), at_once=len(uids))
-    metadata = {
-        "class": "org.apache.spark.ml.PipelineModel",
-        "timestamp": time.time_ns() // 1_000_000,
-        "sparkVersion": spark.version,
-        "uid": model.uid,
-        "paramMap": {"stageUids": uids},
-        "defaultParamMap": {},
-    }
-    write_text(spark, join_uri(uri, "metadata", "part-00000"), json.dumps(metadata))
-
-
 def _stage_folders(spark: SparkSession, uri: str) -> dict[str, str]:
     """The folder of each of the ``_STAGE_TYPES``, as the pipeline's metadata names them.
 
@@ -76,6 +55,23 @@ def _stage_folders(spark: SparkSession, uri: str) -> dict[str, str]:
     return folders
 
 
+def _feature_names(spark: SparkSession, uri: str, scaler_uri: str) -> list[str]:
+    """The columns, in order, that the pipeline assembles for its scaler."""
+    uids = _read_metadata(spark, uri)["paramMap"]["stageUids"]
+    scaled = _read_options(spark, scaler_uri)["inputCol"]
+    for position, uid in enumerate(uids):
+        if uid.startswith("VectorAssembler"):
+            options = _read_options(spark, _stage_uri(uri, uids, position))
+            if options["outputCol"] == scaled:
+                return options["inputCols"]
+    raise ModelNotFound(f"The model in {uri} has no assembler that names its features")
+
+
+def _read_options(spark: SparkSession, uri: str) -> dict:
+    metadata = _read_metadata(spark, uri)
+    return metadata["defaultParamMap"] | metadata["paramMap"]
+
+
 def _read_metadata(spark: SparkSession, uri: str) -> dict:
     folder = join_uri(uri, "metadata")
     parts = [name for name in child_names(spark, folder) if name.startswith("part-")]
@@ -86,8 +82,7 @@ def _read_metadata(spark: SparkSession, uri: str) -> dict:
 
 def _read_scaler(spark: SparkSession, uri: str) -> tuple[np.ndarray, np.ndarray]:
     """What the scaler subtracts from each feature, and what it then divides by."""
-    metadata = _read_metadata(spark, uri)
-    options = metadata["defaultParamMap"] | metadata["paramMap"]
+    options = _read_options(spark, uri)
     fitted = read_parquet(spark, join_uri(uri, "data"), _SCALER_SCHEMA).first()
     means, stds = fitted.mean.toArray(), fitted.std.toArray()
     return means if options["withMean"] else np.zeros_like(means), stds if options["withStd"] else np.ones_like(stds)
@@ -107,12 +102,13 @@ def _read_nodes(spark: SparkSession, data_uri: str) -> DataFrame:
 
 
 def read_forest(spark: SparkSession, uri: str, version: str) -> Forest:
-    """Load any saved pipeline that scales features, indexes classes 0 and 1, and has a forest as its classifier."""
+    """Load any saved pipeline that assembles and scales features, indexes classes 0 and 1, and ends in a forest."""
     stages = _stage_folders(spark, uri)
     means, stds = _read_scaler(spark, stages["scaler"])
     labels = read_parquet(spark, join_uri(stages["indexer"], "data"), _LABELS_SCHEMA).first().labelsArray[0]
     nodes = fetch_nodes(_read_nodes(spark, join_uri(stages["forest"], "data")))
-    return build_forest(version, means, stds, [int(float(label)) for label in labels], nodes)
+    names = _feature_names(spark, uri, stages["scaler"])
+    return build_forest(version, means, stds, [int(float(label)) for label in labels], nodes, names)
 
 
 def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, list, list, DataFrame]:
@@ -129,14 +125,17 @@ def _fitted_values(spark: SparkSession, model: PipelineModel) -> tuple[list, lis
 def as_forest(spark: SparkSession, model: PipelineModel) -> Forest:
     """A freshly fitted model in the form that the scorer uses, without publishing it."""
     means, stds, class_order, nodes = _fitted_values(spark, model)
-    return build_forest(model.uid, means, stds, class_order, fetch_nodes(nodes))
+    return build_forest(model.uid, means, stds, class_order, fetch_nodes(nodes), model.stages[0].getInputCols())
 
 
 def export_to_catalog(spark: SparkSession, model: PipelineModel, model_id: int, data_dir: str) -> None:
     """Add a fitted model, under an unused id, to the tables that ``ModelCatalog`` reads.
 
-    The trees are written first, so no reader finds the model without them.
+    The trees are written first, so no reader finds the model without them. The tables hold no feature names, so
+    the model must take the declared features in their order.
     """
+    if tuple(model.stages[0].getInputCols()) != FEATURES:
+        raise ValueError("Only a model of the declared features, in their order, can be exported")
     means, stds, class_order, nodes = _fitted_values(spark, model)
     trees = trees_of_nodes(nodes.withColumn("model_id", F.lit(model_id).cast("bigint")))
     trees.write.mode("append").parquet(table_uri(data_dir, "forest_trees"))

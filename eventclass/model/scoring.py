@@ -9,16 +9,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from eventclass.errors import MissingFeatures
 from eventclass.functions.features import feature_vector
 from eventclass.model import forest as forest_module
 from eventclass.model.forest import Forest
 from eventclass.operators.relational import union_all
+from eventclass.schema import CSV_HEADER, FEATURES
 
 # Tasks carry the model's code with them, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(forest_module)
 
 # Mean shares closer to one half than this are a tie that floating-point summation blurred.
 _TIE = 1e-13
+# Where a request lists each feature, under the name that tables give it and the one that CSV headers do.
+_REQUEST_POSITIONS = {name.lower(): at for names in (FEATURES, CSV_HEADER[:-1]) for at, name in enumerate(names)}
+
+
+def require_features(forest: Forest, available: Iterable[str], holder: str = "The table") -> None:
+    """Fail, naming them, if any of the model's features is not available. As in Spark, case does not matter."""
+    known = {name.lower() for name in available}
+    if missing := [name for name in forest.feature_names if name.lower() not in known]:
+        raise MissingFeatures(f"{holder} lacks {', '.join(missing)}, which model {forest.version} needs")
+
+
+def for_requests(forest: Forest) -> Forest:
+    """The model as one that takes the declared features in the order of a request."""
+    if forest.feature_names == FEATURES:
+        return forest
+    require_features(forest, _REQUEST_POSITIONS, "A request")
+    return forest.rebound(FEATURES, [_REQUEST_POSITIONS[name.lower()] for name in forest.feature_names])
 
 
 def per_vector(
@@ -44,8 +63,13 @@ def per_vector(
 
 
 def fraud_score(forest: Forest, vector: Column | None = None) -> Column:
-    """The model's probability of class 1 for raw features: an array column, or by default the feature columns."""
-    return per_vector(forest.fraud_scores, feature_vector() if vector is None else vector, len(forest.means))
+    """The model's probability of class 1 for raw features.
+
+    They come from the columns that the model names, or from ``vector``, an array in the order of a request.
+    """
+    if vector is None:
+        return per_vector(forest.fraud_scores, feature_vector(forest.feature_names), len(forest.feature_names))
+    return per_vector(for_requests(forest).fraud_scores, vector, len(FEATURES))
 
 
 def predicted_class(forest: Forest, score: Column) -> Column:
@@ -62,6 +86,8 @@ def answer_columns(forest: Forest, score: Column) -> list[Column]:
 
 def with_predictions(rows: DataFrame, forest: Forest, vector: Column | None = None) -> DataFrame:
     """Add the model's ``answer_columns``."""
+    if vector is None:
+        require_features(forest, rows.columns)
     scored = rows.withColumn("fraud_score", fraud_score(forest, vector))
     return scored.select(F.expr("* EXCEPT (fraud_score)"), *answer_columns(forest, F.col("fraud_score")))
 

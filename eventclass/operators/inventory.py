@@ -103,27 +103,35 @@ def _files(objects: DataFrame) -> DataFrame:
     return objects.where(~F.col("object_key").endswith("/"))
 
 
-def audit_model_folders(folders: DataFrame, objects: DataFrame) -> DataFrame:
-    """Judge each model folder ``missing``, ``stale`` (stages of several models), ``incomplete`` or ``ok``."""
+def model_contents(files: DataFrame, *keys: str) -> DataFrame:
+    """Per key, from its files (rel_path, size_bytes): their number and bytes, and which parts of a model they hold.
+
+    ``is_loadable`` means content in the metadata, in enough stages, and in the fitted values of enough of those.
+    """
     path, has_content = F.col("rel_path"), F.col("size_bytes") > 0
     stage = F.nullif(F.regexp_extract(path, r"\Astages/([^/]++)/", 1), F.lit(""))
-    per_stage = (
-        _folder_contents(folders, _files(objects))
-        .groupBy(*LOCATION, stage.alias("stage"))
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.bool_or(has_content & path.startswith("metadata/")).alias("has_metadata"),
-            F.bool_or(has_content & path.rlike(r"\Astages/[^/]++/data/")).alias("has_data"),
-        )
+    per_stage = files.groupBy(*keys, stage.alias("stage")).agg(
+        F.count("*").alias("file_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.bool_or(has_content).alias("has_content"),
+        F.bool_or(has_content & path.startswith("metadata/")).alias("has_metadata"),
+        F.bool_or(has_content & path.rlike(r"\Astages/[^/]++/data/")).alias("has_data"),
     )
-    found = per_stage.groupBy(*LOCATION).agg(
+    has_metadata, data_stages = F.bool_or("has_metadata"), F.count_if("has_data")
+    filled_stages = F.count_if(F.col("stage").isNotNull() & F.col("has_content"))
+    return per_stage.groupBy(*keys).agg(
         F.sum("file_count").alias("file_count"),
         F.sum("total_bytes").alias("total_bytes"),
-        F.bool_or("has_metadata").alias("has_metadata"),
+        has_metadata.alias("has_metadata"),
         F.count("stage").alias("stage_folders"),
-        F.count_if("has_data").alias("data_stages"),
+        data_stages.alias("data_stages"),
+        (has_metadata & (filled_stages >= _STAGES) & (data_stages >= _FITTED_STAGES)).alias("is_loadable"),
     )
+
+
+def audit_model_folders(folders: DataFrame, objects: DataFrame) -> DataFrame:
+    """Judge each model folder ``missing``, ``stale`` (stages of several models), ``incomplete`` or ``ok``."""
+    found = model_contents(_folder_contents(folders, _files(objects)), *LOCATION).drop("is_loadable")
     is_whole = F.col("has_metadata") & (F.col("stage_folders") == _STAGES) & (F.col("data_stages") >= _FITTED_STAGES)
     verdict = (
         F.when(F.col("file_count") == 0, "missing")

@@ -121,17 +121,17 @@ def ranking_interval(scored: DataFrame, *keys: str) -> DataFrame:
 def cheapest_threshold(scored: DataFrame, review_cost: float, *keys: str) -> DataFrame:
     """Per key, the threshold that saves most, if a flag costs ``review_cost`` and a caught fraud saves its amount.
 
-    Every score that occurs is tried. Savings compare in whole cents, and of equal ones the higher threshold wins.
+    Every score that occurs is tried. Savings compare in whole cents, and of equal ones the higher threshold wins. If no
+    threshold saves anything, it is best to flag nothing: the threshold is then null, and all figures are 0.
     """
     levels = _score_levels(scored, keys, caught_amount=F.col(CLASS) * F.col("amount"))
     savings = levels.withColumn("net_saving", F.col("caught_amount") - review_cost * F.col("flagged"))
+    pays = F.round("net_saving", 2) > 0
+    figures = {"flagged": "flagged_rows", "caught": "caught_frauds", "caught_amount": None, "net_saving": None}
     return first_per_key(savings, keys, [F.round("net_saving", 2).desc(), F.desc("level")], 1).select(
         *keys,
-        (F.col("level") / MILLION).alias("threshold"),
-        F.col("flagged").alias("flagged_rows"),
-        F.col("caught").alias("caught_frauds"),
-        "caught_amount",
-        "net_saving",
+        F.when(pays, F.col("level") / MILLION).alias("threshold"),
+        *(F.when(pays, F.col(column)).otherwise(0).alias(name or column) for column, name in figures.items()),
     )
 
 

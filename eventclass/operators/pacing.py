@@ -1,21 +1,20 @@
 """Two ways to cope with files that arrive faster than training runs finish: gather them, or refuse some.
 
 Both follow each bucket's arrivals in time order. So that one busy bucket does not end up in one task, both work on
-stretches of time in parallel, and pass only a summary of each stretch through the sequential step.
+slices of time in parallel, and pass only one summary row per slice through a step that spans the bucket.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventclass.functions.times import HOUR, MICROS_PER_SECOND, interval_no
 from eventclass.operators.relational import lookup
+from eventclass.runtime.workspace import materialize, scratch_tables
 
 # The longest that a training run may take.
 RUN_LIMIT_SECONDS = HOUR
 
-_SLOTS_PER_STRETCH = 32
+_SLICES_PER_HOLD = 60
 
 
 def gather_bursts(arrivals: DataFrame, gap_seconds: int = RUN_LIMIT_SECONDS) -> DataFrame:
@@ -45,56 +44,46 @@ def gather_bursts(arrivals: DataFrame, gap_seconds: int = RUN_LIMIT_SECONDS) ->
     )
 
 
-def _outcomes(times: Column, hold: int) -> Column:
-    """Summarise a stretch's sorted times as ``(first, last)`` pairs, ascending.
+def _successors(instants: DataFrame, hold: int) -> DataFrame:
+    """For each instant ``at`` of a bucket, its ``successor``: the first that comes at least ``hold`` later, if any.
 
-    If the slot becomes free at some time, the earliest pair whose ``first`` is not before it gives the ``last`` arrival
-    that the stretch admits. Only arrivals that could be the first admitted are listed, and only where ``last`` changes.
+    Each instant sends a probe to that later time. Within a slice of time a window finds the instant after each probe,
+    and the probes that find none take the first instant of the following slices.
     """
-    length = hold * _SLOTS_PER_STRETCH
-
-    def summarise(stretches: pa.Array) -> pa.Array:
-        instants = stretches.flatten().to_numpy()
-        stretch = np.repeat(np.arange(len(stretches)), stretches.value_lengths().to_numpy())
-        # Laid end to end, all stretches of the batch can be searched at once.
-        clock = stretch * length + instants % length
-        index = np.arange(len(instants))
-        following = np.searchsorted(clock, clock + hold)
-        last = np.where(following < np.searchsorted(stretch, stretch, side="right"), following, index)
-        for _ in range(_SLOTS_PER_STRETCH.bit_length()):
-            last = last[last]
-        candidate = index <= np.searchsorted(clock, stretch * length + hold)
-        kept = candidate & ~np.append(candidate[1:] & (last[1:] == last[:-1]), False)
-        pairs = pa.StructArray.from_arrays([instants[kept], instants[last[kept]]], ["first", "last"])
-        offsets = np.searchsorted(stretch[kept], np.arange(len(stretches) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs)
-
-    return F.arrow_udf(summarise, "array<struct<first: bigint, last: bigint>>")(times)
-
-
-def _is_free(at: Column, taken_at: Column, hold: int) -> Column:
-    return F.coalesce(at >= taken_at + hold, F.lit(True))
-
-
-def _inherited_slots(stretches: DataFrame, hold: int) -> DataFrame:
-    """Per stretch, when the bucket's slot was last taken before it began; null for the bucket's first."""
+    sliced = ["bucket_name", "slice"]
+    marks = instants.selectExpr("bucket_name", "at AS time", "at AS instant", "NULL AS sender")
+    probes = instants.selectExpr("bucket_name", f"at + {hold}", "NULL", "at")
+    points = marks.union(probes).withColumn("slice", F.floor(F.col("time") / (hold / _SLICES_PER_HOLD)))
+    later_slices = Window.partitionBy("bucket_name").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = points.groupBy(*sliced).agg(F.min("instant").alias("first"))
+    beyond = firsts.select(*sliced, F.min("first").over(later_slices).alias("beyond"))
+    within = F.min("instant").over(Window.partitionBy(*sliced).orderBy(F.desc("time")))
+    answered = points.join(beyond, sliced).withColumn("successor", F.coalesce(within, "beyond"))
+    return answered.selectExpr("bucket_name", "sender AS at", "successor").dropna()
+
+
+def _after_a_pause(instants: DataFrame, hold: int) -> DataFrame:
+    """The instants with no other less than ``hold`` before them. They find the slot free whatever came earlier."""
+    intervals = instants.groupBy("bucket_name", F.floor(F.col("at") / hold)).agg(
+        F.min("at").alias("at"), F.max("at").alias("latest")
+    )
+    pause = F.col("at") - F.lag("latest").over(Window.partitionBy("bucket_name").orderBy("at"))
+    return intervals.withColumn("pause", pause).where(f"pause IS NULL OR pause >= {hold}").select("bucket_name", "at")
 
-    def cross(slots: Column, stretch: Column) -> Column:
-        taken_at = F.element_at(slots, -1)
-        possible = F.filter(stretch["outcomes"], lambda outcome: _is_free(outcome["first"], taken_at, hold))
-        return F.array_append(slots, F.coalesce(F.get(possible, 0)["last"], taken_at))
 
-    return (
-        stretches.withColumn("outcomes", _outcomes(F.col("times"), hold))
-        .groupBy("bucket_name")
-        .agg(F.sort_array(F.collect_list(F.struct("stretch_no", "outcomes"))).alias("summaries"))
-        .select(
-            "bucket_name",
-            F.col("summaries.stretch_no").alias("stretch_no"),
-            F.aggregate("summaries", F.array(F.lit(None).cast("bigint")), cross).alias("inherited"),
-        )
-        .select("bucket_name", F.inline(F.arrays_zip("stretch_no", "inherited")))
-    )
+def _admitted_instants(instants: DataFrame, hold: int) -> DataFrame:
+    """Follow successors from each instant after a pause up to the next such, in jumps that double at every step."""
+    place = ["bucket_name", "at"]
+    with scratch_tables(instants.sparkSession, "admission") as keep:
+        instants = keep(instants)
+        admitted = keep(_after_a_pause(instants, hold))
+        certain = admitted.selectExpr("bucket_name", "at AS successor")
+        jumps = keep(lookup(_successors(instants, hold), certain, ["bucket_name", "successor"], "left_anti"))
+        while not (reached := keep(admitted.join(jumps, place).selectExpr("bucket_name", "successor AS at"))).isEmpty():
+            admitted = admitted.union(reached)
+            onward = jumps.selectExpr("bucket_name", "at AS successor", "successor AS further")
+            jumps = keep(lookup(jumps, onward, ["bucket_name", "successor"]).selectExpr(*place, "further AS successor"))
+        return materialize(admitted, "admitted")
 
 
 def admit_one_at_a_time(arrivals: DataFrame, hold_seconds: int = RUN_LIMIT_SECONDS) -> DataFrame:
@@ -103,29 +92,21 @@ def admit_one_at_a_time(arrivals: DataFrame, hold_seconds: int = RUN_LIMIT_SECON
     An arrival is ``admitted`` if the slot is free; of simultaneous ones, that with the lowest key. The others are
     refused and reserve nothing. ``slot_started_at`` is the time of the admitted arrival then holding the slot.
 
-    Each decision depends on all earlier ones, but a stretch of time depends on the past only through the moment when
-    it finds the slot free. So each stretch first works out its outcome for every such moment, the outcomes are
-    chained per bucket, and then each stretch replays its own arrivals.
+    Each decision depends on all earlier ones, but only through the last admitted arrival. So the admitted ones form
+    chains, which are followed by joins; a day of incessant arrivals takes five steps, however many they are.
     """
     hold = hold_seconds * MICROS_PER_SECOND
-    stretch = ["bucket_name", "stretch_no"]
-    instants = (
-        arrivals.groupBy("bucket_name", "event_time")
-        .agg(F.min("object_key").alias("first_key"))
-        .withColumn("stretch_no", interval_no("event_time", hold_seconds * _SLOTS_PER_STRETCH))
+    instants = arrivals.groupBy("bucket_name", F.unix_micros("event_time").alias("at")).agg(
+        F.min("object_key").alias("first_key")
     )
-    stretches = instants.groupBy(*stretch).agg(F.sort_array(F.collect_list(F.unix_micros("event_time"))).alias("times"))
-
-    def take_if_free(slots: Column, at: Column) -> Column:
-        return F.when(_is_free(at, F.element_at(slots, -1), hold), F.array_append(slots, at)).otherwise(slots)
-
-    slot_times = F.aggregate("times", F.array("inherited"), take_if_free)
-    slots = stretches.join(_inherited_slots(stretches, hold), stretch).select(*stretch, slot_times.alias("slots"))
-    holder = F.array_max(F.filter("slots", lambda taken_at: taken_at <= F.unix_micros("event_time")))
-    decisions = instants.join(slots, stretch).select(
-        "bucket_name", "event_time", "first_key", F.timestamp_micros(holder).alias("slot_started_at")
-    )
-    admitted = (F.col("event_time") == F.col("slot_started_at")) & (F.col("object_key") == F.col("first_key"))
-    return lookup(arrivals.distinct(), decisions, ["bucket_name", "event_time"]).select(
-        *arrivals.columns, admitted.alias("admitted"), "slot_started_at"
+    slots = _admitted_instants(instants.drop("first_key"), hold).join(instants, ["bucket_name", "at"])
+    # A slot lasts into the next hold-long interval at most, so each arrival meets no more than two.
+    taken_in, time = F.floor(F.col("at") / hold), F.unix_micros("event_time")
+    held = slots.withColumn("interval_no", F.explode(F.array(taken_in, taken_in + 1)))
+    placed = arrivals.distinct().withColumn("interval_no", F.floor(time / hold))
+    admitted = (time == F.col("at")) & (F.col("object_key") == F.col("first_key"))
+    return (
+        lookup(placed, held, ["bucket_name", "interval_no"])
+        .where(time.between(F.col("at"), F.col("at") + hold - 1))
+        .select(*arrivals.columns, admitted.alias("admitted"), F.timestamp_micros("at").alias("slot_started_at"))
     )

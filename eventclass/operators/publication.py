@@ -4,12 +4,14 @@ The runs are not replayed one by one. An object's fate depends only on the last
 run that published to a folder around it, and two aggregates find those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventclass.functions.locations import as_folder, key_beneath
 from eventclass.functions.times import MINUTE, interval_no
-from eventclass.operators.inventory import LOCATION, join_by_folder, with_location
+from eventclass.operators.inventory import LOCATION, join_by_folder, model_contents, with_location
 from eventclass.operators.relational import first_per_key, greatest_per_key, lookup
 from eventclass.runtime.workspace import materialize
 from eventclass.settings import SAMPLE_SIZE
@@ -104,14 +106,14 @@ def upload_report(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def number_versions(publications: DataFrame) -> DataFrame:
+def number_versions(publications: DataFrame, location: Sequence[str] = LOCATION) -> DataFrame:
     """Add each publication's ``version_no`` at its location, from 1, and ``live_until``, when the next one came.
 
     A busy location is numbered minute by minute in parallel; only one summary per minute is ordered as a whole.
     """
     placed = publications.withColumn("minute", interval_no("started_at", MINUTE))
-    minute = [*LOCATION, "minute"]
-    across = Window.partitionBy(*LOCATION).orderBy("minute")
+    minute = [*location, "minute"]
+    across = Window.partitionBy(*location).orderBy("minute")
     within = Window.partitionBy(*minute).orderBy(*RUN_ORDER)
     neighbours = (
         placed.groupBy(*minute)
@@ -129,6 +131,36 @@ def number_versions(publications: DataFrame) -> DataFrame:
     )
 
 
+def plan_retirement(runs: DataFrame, files: DataFrame, keep_versions: int) -> DataFrame:
+    """One row per version, which each publishing run stores separately: whether it ``is_whole``, and what it loses.
+
+    A version is ``retired_by`` the run that gives its location ``keep_versions`` later whole ones. So the latest
+    version always stays, and so does the last whole one, however many broken ones follow it.
+    """
+    if keep_versions < 1:
+        raise ValueError(f"keep_versions must be at least 1, got {keep_versions}")
+    slashed = files.withColumn("rel_path", F.replace("rel_path", F.lit("\\"), F.lit("/")))
+    contents = model_contents(slashed, "run_id").selectExpr(
+        "run_id", "file_count", "total_bytes", "is_loadable AS is_whole"
+    )
+    versions = materialize(publishing_runs(runs, files).join(contents, "run_id"), "versions")
+    of_its_kind = number_versions(versions, [*LOCATION, "is_whole"]).withColumnRenamed("version_no", "kind_no")
+    numbered = of_its_kind.join(number_versions(versions).select("run_id", "version_no"), "run_id")
+    whole_so_far = F.when(F.col("is_whole"), F.col("kind_no")).otherwise(F.col("version_no") - F.col("kind_no"))
+    whole = of_its_kind.where("is_whole").selectExpr(*LOCATION, "kind_no AS whole_no", "run_id AS retired_by")
+    judged = lookup(numbered.withColumn("whole_no", whole_so_far + keep_versions), whole, whole.columns[:-1], "left")
+    retired = F.col("retired_by").isNotNull().cast("bigint")
+    return judged.select(
+        "run_id",
+        *LOCATION,
+        "is_whole",
+        "retired_by",
+        (F.col("file_count") * (1 - retired)).alias("files_left"),
+        (F.col("file_count") * retired).alias("freed_files"),
+        (F.col("total_bytes") * retired).alias("freed_bytes"),
+    )
+
+
 def files_awaiting_a_model(arrivals: DataFrame, publishers: DataFrame) -> DataFrame:
     """Per bucket: its last publishing run, and the distinct training files that arrived after that run started.
 

@@ -13,18 +13,27 @@ _SKETCH_SIZE = 16_384
 # Three times that error, which in practice is never reached.
 _MARGIN = 0.0006
 _SLICES_PER_BRACKET = 1024
-_MAX_SKETCHES = 8192
-
-
-def _sketch_input(values: DataFrame) -> DataFrame:
-    """All sketches of a column are merged by one task, so on a very large table each covers several splits."""
-    return values.coalesce(_MAX_SKETCHES)
+_MERGING_TASKS = 1024
 
 
 def _estimates(column: str, shares: Sequence[float]) -> Column:
-    """An aggregate: for each share, one of the column's values that has about that share of them at or below it."""
+    """An aggregate over sketches: for each share, a value that has about that share of all at or below it."""
     ranks = F.lit([min(max(share, 0.0), 1.0) for share in shares])
-    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(column, _SKETCH_SIZE), ranks)
+    return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(column, _SKETCH_SIZE), ranks)
+
+
+def _sketched(values: DataFrame, key: str, column: str, shares: Sequence[float], **totals: Column) -> DataFrame:
+    """Per key: the ``totals``, and as ``value`` the ``_estimates`` of a column.
+
+    The splits' sketches are merged in two levels, so that no task has to merge all those of a key.
+    """
+    dealt = values.withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+    merged = dealt.groupBy(key, "merger").agg(
+        F.kll_sketch_agg_double(column, _SKETCH_SIZE).alias("sketch"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    quantiles = _estimates("sketch", shares)
+    return merged.groupBy(key).agg(*(F.sum(name).alias(name) for name in totals), quantiles.alias("value"))
 
 
 def approximate_quantiles(values: DataFrame, key: str, column: str, parts: int, cuts: Sequence[int]) -> DataFrame:
@@ -32,8 +41,7 @@ def approximate_quantiles(values: DataFrame, key: str, column: str, parts: int,
 
     The sketch is randomised, so for a key with more rows than it holds, two runs may differ within its error.
     """
-    quantiles = _estimates(column, [cut / parts for cut in cuts])
-    sketches = _sketch_input(values).groupBy(key).agg(F.count("*").alias("row_count"), quantiles.alias("value"))
+    sketches = _sketched(values, key, column, [cut / parts for cut in cuts], row_count=F.count("*"))
     pairs = F.arrays_zip(F.lit(list(cuts)).alias("cut_no"), "value")
     return sketches.select(key, "row_count", F.inline(pairs))
 
@@ -45,11 +53,8 @@ def _brackets(values: DataFrame, parts: int, cuts: Sequence[int], slots: int) ->
     """
     shares = [cut / parts + margin for cut in cuts for margin in (-_MARGIN, _MARGIN)]
     padding = F.array_repeat(F.lit(float("inf")), slots - len(shares))
-    brackets = _sketch_input(values).groupBy("feature_no").agg(
-        F.count("*").alias("row_count"),
-        F.sum(CLASS).alias("fraud_rows"),
-        F.concat(_estimates("value", shares), padding).alias("bounds"),
-    )
+    estimates = _sketched(values, "feature_no", "value", shares, row_count=F.count("*"), fraud_rows=F.sum(CLASS))
+    brackets = estimates.withColumn("bounds", F.concat("value", padding)).drop("value")
     return F.broadcast(values.sparkSession.createDataFrame(brackets.toArrow(), brackets.schema))
 
 

@@ -101,7 +101,9 @@ WITH RECURSIVE {_scored(EVERY_MODEL)},
 outcomes AS (
     SELECT DISTINCT model_id, level / 1000000 AS threshold, count(*) OVER above AS flagged_rows,
            (sum(txn_class) OVER above)::BIGINT AS caught_frauds, sum(txn_class * amount) OVER above AS caught_amount
-    FROM scored WINDOW above AS (PARTITION BY model_id ORDER BY level DESC))
+    FROM scored WINDOW above AS (PARTITION BY model_id ORDER BY level DESC)
+    UNION ALL
+    SELECT DISTINCT model_id, NULL, 0, 0, 0 FROM scored)
 SELECT *, caught_amount - 5 * flagged_rows AS net_saving FROM outcomes
 QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY round(net_saving, 2) DESC, threshold DESC) = 1
 """

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventclass.jobs.additive_listing import AdditiveListing
 from eventclass.jobs.model_distribution import write_manifest
 from eventclass.jobs.version_registry import VersionRegistry
+from eventclass.jobs.version_retention import VersionedListing
 from eventclass.operators import inventory, publication
 from eventclass.operators.notifications import arrival_records, delivery_delays, reconcile_with_runs
 from eventclass.operators.pacing import RUN_LIMIT_SECONDS, admit_one_at_a_time
@@ -42,6 +43,12 @@ def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.history()
 
 
+def retire_model_versions(spark: SparkSession, data_dir: str, keep_versions: int = 1) -> DataFrame:
+    """Drop superseded model versions from a stored listing, keeping each location's latest and last whole one."""
+    listing = VersionedListing(spark, new_folder(spark, "listing"))
+    return listing.retire(*_tables(spark, data_dir, "job_runs", "staged_files"), keep_versions)
+
+
 def model_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the deployments whose latest model is out of date: training files have arrived since, but no new model."""
     messages, runs, files = _tables(spark, data_dir, "bucket_events", "job_runs", "staged_files")

@@ -67,6 +67,25 @@ SELECT run_id, bucket_name, prefix, row_number() OVER here AS version_no, starte
 FROM publishers WINDOW here AS (PARTITION BY bucket_name, prefix ORDER BY turn)
 """
 
+RETIRE_MODEL_VERSIONS = f"""
+WITH {_PUBLICATIONS},
+parts AS (SELECT run_id, size_bytes, string_split(replace(rel_path, chr(92), '/'), '/') AS part FROM staged_files),
+stages AS (
+    SELECT *, if(size_bytes > 0 AND part[1] = 'stages' AND len(part) > 2, nullif(part[2], ''), NULL) AS stage
+    FROM parts),
+saved AS (
+    SELECT run_id, count(*) AS files, sum(size_bytes)::BIGINT AS bytes,
+           bool_or(size_bytes > 0 AND part[1] = 'metadata' AND len(part) > 1) AND count(DISTINCT stage) >= 5
+           AND count(DISTINCT stage) FILTER (part[3] = 'data' AND len(part) > 3) >= 3 AS is_whole
+    FROM stages GROUP BY run_id)
+SELECT run_id, bucket_name, prefix, is_whole,
+       first_value(if(is_whole, run_id, NULL) IGNORE NULLS) OVER later AS retired_by,
+       if(retired_by IS NULL, files, 0) AS files_left, files - files_left AS freed_files,
+       if(retired_by IS NULL, 0, bytes) AS freed_bytes
+FROM publishers JOIN saved USING (run_id)
+WINDOW later AS (PARTITION BY bucket_name, prefix ORDER BY turn ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""
+
 MODEL_FRESHNESS = f"""
 WITH {_PUBLICATIONS}, {ARRIVALS},
 live AS (

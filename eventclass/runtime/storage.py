@@ -73,6 +73,12 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
     write_bytes(spark, uri, text.encode())
 
 
+def copy_file(spark: SparkSession, uri: str, target_uri: str) -> None:
+    """Stream one file to a location that does not exist yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    _hadoop(spark, "fs.FileUtil").copy(*resolve(spark, uri), *resolve(spark, target_uri), False, False, settings)
+
+
 def create_marker(spark: SparkSession, uri: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     write_text(spark, uri, "")

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 # How many keys a report on a folder or an upload lists by name.
 SAMPLE_SIZE = 10
 
-# The deepest tree that the scorer can evaluate: it holds a path from root to leaf in 16 bits.
-MAX_TREE_DEPTH = 16
+# The deepest tree that Spark ML can grow.
+MAX_TREE_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -17,6 +17,9 @@ class TrainingSettings:
     """How rows are split and the forest is grown.
 
     ``weight_scope`` names the rows whose class counts give the weights: all of them, or the train side alone.
+
+    Copies of a CSV line draw their sides separately, so that the test fraction holds however frequent one line is.
+    With ``copies_together`` they share a side instead, so that no copy of a test row is trained on.
     """
 
     trees: int = 100
@@ -25,6 +28,7 @@ class TrainingSettings:
     test_fraction: float = 0.2
     seed: int = 42
     weight_scope: Literal["all", "train"] = "all"
+    copies_together: bool = False
 
     def __post_init__(self) -> None:
         if self.trees < 1:

@@ -30,14 +30,16 @@ class CommitLog:
     There must be one writer at a time; readers are free.
 
     Markers lie in numbered pages. A full page never changes and is listed only once, so a stream that has run for
-    months pays no more for a commit than a new one.
+    months pays no more for a commit or a search than a new one. Logs with different ``markers`` may record different
+    facts about the same folders.
     """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, markers: str = "commits"):
         self._spark = spark
         self._versions = join_uri(uri, "versions")
-        self._commits = join_uri(uri, "commits")
+        self._commits = join_uri(uri, markers)
         self._full_pages: dict[int, list[Folder]] = {}
+        self._by_label: dict[str, Folder] = {}
 
     def new_folder(self, label: str) -> Folder:
         """An unused folder to write into."""
@@ -47,35 +49,41 @@ class CommitLog:
 
     def commit(self, folder: Folder) -> None:
         """Make a fully written folder visible, as the newest."""
-        *full_pages, open_page = self._pages()
-        create_marker(self._spark, join_uri(self._page_uri(len(full_pages)), f"{len(open_page):03d}-{folder.name}"))
+        page_no, page = self._open_page()
+        create_marker(self._spark, join_uri(self._page_uri(page_no), f"{len(page):03d}-{folder.name}"))
 
-    def folders(self) -> list[Folder]:
-        """The committed folders, oldest first."""
-        return [folder for page in self._pages() for folder in page]
+    def folders(self, start: int = 0) -> list[Folder]:
+        """The committed folders from the ``start``-th on, oldest first."""
+        open_page_no, open_page = self._open_page()
+        first_page_no = min(start // _MARKERS_PER_PAGE, open_page_no)
+        pages = [*(self._full_pages[page_no] for page_no in range(first_page_no, open_page_no)), open_page]
+        return [folder for page in pages for folder in page][start - first_page_no * _MARKERS_PER_PAGE :]
+
+    def count(self) -> int:
+        """How many commits there are."""
+        page_no, page = self._open_page()
+        return page_no * _MARKERS_PER_PAGE + len(page)
 
     def find(self, label: str) -> Folder | None:
         """The committed folder for a piece of work, if it was completed."""
-        return next((folder for folder in self.folders() if folder.label == label), None)
+        _, page = self._open_page()
+        return self._by_label.get(label) or next((folder for folder in page if folder.label == label), None)
 
     def _page_uri(self, page_no: int) -> str:
         return join_uri(self._commits, f"{page_no:08d}")
 
-    def _pages(self) -> list[list[Folder]]:
-        """The full pages, followed by the one that is being filled."""
-        pages = [self._page(0)]
-        while len(pages[-1]) >= _MARKERS_PER_PAGE:
-            pages.append(self._page(len(pages)))
-        return pages
-
-    def _page(self, page_no: int) -> list[Folder]:
-        if page_no in self._full_pages:
-            return self._full_pages[page_no]
-        markers = child_names(self._spark, self._page_uri(page_no))
-        page = [self._folder(marker.partition("-")[2]) for marker in markers]
-        if len(page) >= _MARKERS_PER_PAGE:
+    def _open_page(self) -> tuple[int, list[Folder]]:
+        """The number and the folders of the page that is being filled. Full pages on the way are remembered."""
+        page_no = len(self._full_pages)
+        while True:
+            markers = child_names(self._spark, self._page_uri(page_no))
+            page = [self._folder(marker.partition("-")[2]) for marker in markers]
+            if len(page) < _MARKERS_PER_PAGE:
+                return page_no, page
+            for folder in page:
+                self._by_label.setdefault(folder.label, folder)
             self._full_pages[page_no] = page
-        return page
+            page_no += 1
 
     def _folder(self, name: str) -> Folder:
         return Folder(label=name.rpartition("-")[0], uri=join_uri(self._versions, name))

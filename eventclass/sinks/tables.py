@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,9 @@ from eventclass.operators.relational import greatest_per_key, local_table
 from eventclass.runtime.storage import literal_path
 from eventclass.sinks.commit_log import CommitLog, Folder
 
+# So many increments of an append table are merged into one folder, so many of those into one, and so on.
+_MERGED_AT_ONCE = 16
+
 
 def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
@@ -18,9 +21,23 @@ def read_folders(spark: SparkSession, uris: Sequence[str], schema: str) -> DataF
     return spark.read.schema(schema).parquet(*map(literal_path, uris))
 
 
+def _cover(increments: CommitLog, merges: CommitLog, start: int = 0) -> list[Folder]:
+    """The fewest folders that together hold the increments from the ``start``-th on."""
+    folders, count, width = [], increments.count(), 1
+    while width * _MERGED_AT_ONCE <= count - start:
+        width *= _MERGED_AT_ONCE
+    while width > 1:
+        if start + width <= count and (merged := merges.find(f"merged-{start}-{start + width}")):
+            folders.append(merged)
+            start += width
+        else:
+            width //= _MERGED_AT_ONCE
+    return [*folders, *increments.folders(start)]
+
+
 def read_appended(spark: SparkSession, uri: str) -> DataFrame:
     """The rows of an ``AppendTable``, for a consumer that knows only its location. Fails before its first increment."""
-    folders = CommitLog(spark, uri).folders()
+    folders = _cover(CommitLog(spark, uri), CommitLog(spark, uri, "merges"))
     if not folders:
         raise FileNotFoundError(f"Nothing has been committed to {uri}")
     return spark.read.parquet(*(literal_path(folder.uri) for folder in folders))
@@ -46,20 +63,45 @@ class _IncrementalTable:
 
 
 class AppendTable(_IncrementalTable):
-    """A table whose rows are only ever added."""
+    """A table whose rows are only ever added.
+
+    Increments are merged in tiers as they accumulate. So the folders that a read opens, and the times that a row is
+    rewritten, both grow only with the logarithm of their number.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, schema: str):
+        super().__init__(spark, uri, schema)
+        self._merges = CommitLog(spark, uri, "merges")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, all or none."""
         if not self.has(label):
+            self._merge_full_tiers()
             self._write(rows, label)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._scan(self._log.folders())
+        return self._scan(_cover(self._log, self._merges))
 
     def increment(self, label: str) -> DataFrame:
         """The rows that were added under one label."""
-        return self._scan([folder for folder in self._log.folders() if folder.label == label])
+        folder = self._log.find(label)
+        return self._scan([folder] if folder else [])
+
+    def increment_count(self) -> int:
+        """How many times rows were added."""
+        return self._log.count()
+
+    def _merge_full_tiers(self) -> None:
+        """Merging comes before the next increment, so one that was interrupted is always made up for."""
+        count, width = self._log.count(), _MERGED_AT_ONCE
+        while count and count % width == 0:
+            label = f"merged-{count - width}-{count}"
+            if self._merges.find(label) is None:
+                folder = self._merges.new_folder(label)
+                self._scan(_cover(self._log, self._merges, count - width)).write.parquet(folder.uri)
+                self._merges.commit(folder)
+            width *= _MERGED_AT_ONCE
 
 
 class KeyedTable(_IncrementalTable):
@@ -88,22 +130,25 @@ class KeyedTable(_IncrementalTable):
         """Insert or replace rows, all or none. They must have distinct keys."""
         if self.has(label):
             return
-        folders = self._log.folders()
-        rows = rows.withColumn("revision", F.lit(len(folders)))
-        if folders and len(folders) % self._compact_every == 0:
-            stored = self._scan(self._current(folders))
+        revision = self._log.count()
+        rows = rows.withColumn("revision", F.lit(revision))
+        if revision and revision % self._compact_every == 0:
+            stored = self._scan(self._current())
             rows = self._resolve(rows.select(stored.columns).union(stored))
         self._write(rows, label)
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        folders = self._current(self._log.folders())
-        rows = self._scan(folders)
+    def read(self, lasting: Column | None = None) -> DataFrame:
+        """The table as it is now, or those of its rows that meet a condition.
+
+        The condition reaches the scan, so it must be ``lasting``: if it holds for a row, then for all that replace it.
+        """
+        folders = self._current()
+        rows = self._scan(folders) if lasting is None else self._scan(folders).where(lasting)
         return (self._resolve(rows) if len(folders) > 1 else rows).drop("revision")
 
-    def _current(self, folders: Sequence[Folder]) -> Sequence[Folder]:
+    def _current(self) -> Sequence[Folder]:
         """The last whole copy of the table and the increments after it."""
-        return folders[max(len(folders) - 1, 0) // self._compact_every * self._compact_every :]
+        return self._log.folders(max(self._log.count() - 1, 0) // self._compact_every * self._compact_every)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self._keys, self._precedence)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from eventclass.runtime.storage import join_uri, literal_path, size_in_bytes
 from eventclass.schema import TABLES
 
+SPREAD_SETTING = "spark.eventclass.spreadSmallTables"
+
 _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
@@ -33,11 +35,12 @@ def read_parquet(
 ) -> DataFrame:
     """Read a Parquet file or folder, under ``schema`` or else with the columns it has.
 
-    Ask for ``spread`` when each row costs far more to process than to read.
+    Ask for ``spread`` when each row costs far more to process than to read. That has an effect only in a session
+    that sets ``spark.eventclass.spreadSmallTables`` to true; by default a table is read alike at every size.
     """
     reader = spark.read.schema(schema) if schema else spark.read
     rows = reader.parquet(literal_path(uri))
-    return _use_idle_cores(rows, uri) if spread else rows
+    return _use_idle_cores(rows, uri) if spread and spark.conf.get(SPREAD_SETTING, "false") == "true" else rows
 
 
 def stream_parquet(spark: SparkSession, uri: str, schema: str) -> DataFrame:

@@ -5,23 +5,21 @@ from pyspark.sql import functions as F
 
 from eventclass.functions.features import feature_vector
 from eventclass.operators.csv_validation import valid_rows
-from eventclass.runtime.storage import join_uri
 from eventclass.schema import CLASS
 from eventclass.settings import BucketLayout
-from eventclass.sinks.tables import AppendTable
 from eventclass.sources.landing import LandingZone
-from eventclass.streaming.job import StreamJob
+from eventclass.streaming.landing_job import LandingJob
 
 _ROWS = f"upload_id bigint, line_no bigint, object_key string, features array<double>, {CLASS} int"
 
 
-class FileIngestor(StreamJob):
+class FileIngestor(LandingJob):
     """Appends the valid rows of each new raw CSV file, once, to a table that records their file and line."""
 
     def __init__(self, landing: LandingZone, uri: str, layout: BucketLayout = BucketLayout()):
-        uploads = landing.upload_stream().where(layout.is_trigger(F.col("object_key")))
-        super().__init__(uploads, uri, AppendTable(uploads.sparkSession, join_uri(uri, "rows"), _ROWS))
-        self._landing = landing
+        super().__init__(landing, uri, "rows", _ROWS)
+        self._layout = layout
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.table.append(valid_rows(self._landing.lines(batch)).withColumn("features", feature_vector()), label)
+        lines = self._landing.lines(batch.where(self._layout.is_trigger(F.col("object_key"))))
+        self.table.append(valid_rows(lines).withColumn("features", feature_vector()), label)

@@ -1,9 +1,8 @@
 """Jobs that follow bucket notifications, which may be repeated, late and out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.functions.times import MICROS_PER_SECOND
 from eventclass.operators.notifications import ARRIVAL, arrival_records, listing_changes, run_records, written_objects
 from eventclass.operators.pacing import RUN_LIMIT_SECONDS, gather_bursts
 from eventclass.operators.relational import greatest_per_key, lookup
@@ -27,18 +26,22 @@ _BURSTS = (
 class NotifiedLanding(LandingFolder):
     """A bucket, readable at ``uri``, whose uploads are announced by notifications instead of found by listing it.
 
-    A rewritten file arrives again; a resent notification does not. A file's lines are those it has when it is read.
+    A rewritten file arrives again; a resent notification does not. A file's lines are those it has when it is read, and
+    its modification time tells whether they stem from a later upload than the one announced.
     """
 
     def __init__(self, messages: DataFrame, bucket_name: str, uri: str):
         super().__init__(messages.sparkSession, uri)
         self._written = written_objects(messages).where(F.col("bucket_name") == bucket_name)
 
-    def upload_stream(self) -> DataFrame:
+    def upload_stream(self, journal_uri: str) -> DataFrame:
         identity = ["object_key", "event_time"]
         uploads = first_deliveries(self._written, identity)
         return uploads.select(upload_id_from(*identity), "object_key", F.col("event_time").alias("uploaded_at"))
 
+    def announce(self, journal_uri: str) -> None:
+        """The notifications are the record."""
+
 
 class RunDispatcher(StreamJob):
     """Appends one training-run record for each new raw file. A resent record adds none; a rewritten file does."""
@@ -78,12 +81,17 @@ class ListingMirror(StreamJob):
         return self.table.read().where(~F.col("removed")).drop("removed")
 
 
+def _earliest(spans: DataFrame) -> Column:
+    return F.timestamp_micros(F.lit(spans.agg(F.min(F.unix_micros("since"))).first()[0]).cast("bigint"))
+
+
 class BurstTracker(StreamJob):
     """Gathers files that land close together into one retraining request per bucket.
 
     A session window cannot do this: it needs a watermark, which drops late records, and cannot count distinct keys.
     So arrivals are kept in a table, and each micro-batch regroups a bucket's arrivals only from the start of the
-    earliest burst that it can touch. A burst that a late record joins to an earlier one is marked as absorbed.
+    earliest burst that it can touch. A burst that a late record joins to an earlier one is marked as absorbed. Both
+    tables are read with a constant bound on time, so the scans skip what is older.
     """
 
     _KEYS = ["bucket_name", "first_at"]
@@ -98,16 +106,17 @@ class BurstTracker(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._arrivals.append(batch, label)
         new = self._arrivals.increment(label).groupBy("bucket_name").agg(F.min("event_time").alias("since"))
-        pause = F.unix_micros("since") - F.unix_micros("last_at")
-        is_reachable = pause <= self._gap_seconds * MICROS_PER_SECOND
-        reopened = lookup(self.result(), new, ["bucket_name"]).where(is_reachable).select(self._KEYS)
-        spans = new.union(reopened).groupBy("bucket_name").agg(F.min("since").alias("since"))
-        # As a constant, the earliest time reaches the scan, which then skips the files of older arrivals.
-        earliest = F.timestamp_micros(F.lit(spans.agg(F.min(F.unix_micros("since"))).first()[0]).cast("bigint"))
-        recent = self._arrivals.read().where(F.col("event_time") >= earliest)
+        gap = F.make_dt_interval(secs=F.lit(self._gap_seconds))
+        standing = self.table.read(F.col("last_at") >= _earliest(new) - gap).where(~F.col("absorbed"))
+        reopened = lookup(standing, new, ["bucket_name"]).where(F.col("last_at") >= F.col("since") - gap)
+        spans = new.union(reopened.select(self._KEYS)).groupBy("bucket_name").agg(F.min("since").alias("since"))
+        recent = self._arrivals.read().where(F.col("event_time") >= _earliest(spans))
         affected = lookup(recent, spans, ["bucket_name"]).where(F.col("event_time") >= F.col("since")).drop("since")
-        bursts = gather_bursts(affected, self._gap_seconds).join(reopened, self._KEYS, "full")
-        self.table.upsert(bursts.withColumn("absorbed", F.col("last_at").isNull()), label)
+        before = reopened.select(*self._KEYS, F.col("last_at").alias("ended_at"))
+        bursts = gather_bursts(affected, self._gap_seconds).join(before, self._KEYS, "full")
+        # An absorbed burst keeps its end, so that any bound on time that finds the burst also finds its absorption.
+        outcome = {"absorbed": F.col("last_at").isNull(), "last_at": F.coalesce("last_at", "ended_at")}
+        self.table.upsert(bursts.withColumns(outcome).drop("ended_at"), label)
 
     def result(self) -> DataFrame:
         return self.table.read().where(~F.col("absorbed")).drop("absorbed")
