@@ -4,10 +4,11 @@ from eventclass.jobs.additive_listing import AdditiveListing
 from eventclass.jobs.model_distribution import write_manifest
 from eventclass.jobs.training_table import TrainingTable
 from eventclass.jobs.version_registry import VersionRegistry
+from eventclass.jobs.version_retention import VersionedListing
 from eventclass.operators.publication import PUBLICATION
 from eventclass.operators.relational import local_table
 from eventclass.sources.landing import LandingArchive
-from tests.support.builders import at, csv_line, deliver, table
+from tests.support.builders import WHOLE_MODEL, at, csv_line, deliver, table
 from tests.support.comparison import assert_rows
 
 
@@ -58,3 +59,22 @@ def test_locations_without_objects_are_reported(spark, tmp_path):
     manifest, not_found = write_manifest(runs, objects, str(tmp_path))
     assert_rows(manifest, [("b", "models/m", "models/m//a/b", "a/b", "m/a/b", 1)])
     assert_rows(not_found, [("b", "empty")])
+
+
+def test_retention_counts_whole_versions_per_location_and_a_rerun_changes_nothing(spark, tmp_path):
+    runs = table(spark, "job_runs", [*map(_run, range(1, 6)), _run(6, "s3://b/m/nested"), _run(7, "s3://b/m_old")])
+    whole = [(run_id, path, 1) for run_id in (1, 3, 5, 6, 7) for path in WHOLE_MODEL]
+    files = table(spark, "staged_files", [*whole, (2, "x", 9), *((4, path, 0) for path in WHOLE_MODEL)])
+    listing = VersionedListing(spark, str(tmp_path))
+    for _ in range(2):
+        listing.retire(runs, files, keep_versions=2)
+        assert_rows(listing.retired(), [(1, "b", "m", 5, 6, 6), (2, "b", "m", 5, 1, 9)])
+        assert_rows(listing.files().select(files.columns), files.where("run_id > 2"))
+
+
+def test_the_rows_of_an_overwritten_file_are_not_opened(spark, tmp_path):
+    deliver(tmp_path, "uploads", [(no, "raw/a.csv", at(no)) for no in (1, 2)])
+    landing = LandingArchive(spark, deliver(tmp_path, "csv_lines", [(no, 2, csv_line()) for no in (1, 2)]))
+    rows = TrainingTable(spark, str(tmp_path / "rows"))
+    rows.merge(landing, landing.uploads())
+    assert [path.split("/")[-2] for path in rows.read().inputFiles()] == ["upload=2"]

@@ -1,13 +1,15 @@
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.ml.feature import StandardScaler
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from eventclass.errors import InvalidRows, MissingClass, NoRows
+from eventclass.errors import InvalidRows, MissingClass, NoRows, NoTrainRows
 from eventclass.jobs import datasets
-from eventclass.jobs.datasets import weigh_and_split
+from eventclass.jobs.datasets import line_key, weigh_and_split
 from eventclass.jobs.training import TrainingJob, run_training_job, train_on_table
 from eventclass.jobs.validation import validate_transactions
 from eventclass.model.scoring import with_predictions
@@ -27,7 +29,7 @@ from tests.support.builders import (
     vector,
     write_file,
 )
-from tests.support.comparison import assert_rows, rows_of
+from tests.support.comparison import assert_rows, physical_plan, rows_of
 from tests.support.session import lose_executor_data
 
 
@@ -117,9 +119,47 @@ def test_weights_may_come_from_the_train_side_alone(spark):
     assert_rows(split.side(TRAIN).groupBy(CLASS).agg(F.sum("weight")), [(0, total), (1, total)])
 
 
-def test_the_train_side_is_never_empty(spark):
+def test_rows_that_all_draw_the_test_side_are_not_trained_on(spark):
     rows = table(spark, "card_txns", [(1, 1, *vector(), 0), (2, 1, *vector(), 1)])
-    assert weigh_and_split(rows, ["txn_id"], replace(SMALL_FOREST, test_fraction=0.999)).side(TRAIN).count() == 2
+    with pytest.raises(NoTrainRows):
+        weigh_and_split(rows, ["txn_id"], replace(SMALL_FOREST, test_fraction=0.999))
+
+
+def test_copies_of_a_line_keep_either_the_test_fraction_or_together(spark):
+    copies = [(txn_id, 9, *vector(), 0) for txn_id in range(2000, 3000)]
+    rows = table(spark, "card_txns", transactions(2000) + copies).withColumnRenamed("txn_id", "line_no")
+    apart, together = (replace(SMALL_FOREST, copies_together=choice) for choice in (False, True))
+    assert is_fair_share(weigh_and_split(rows, line_key(apart), apart).test_counts.total, 3000, 0.2)
+    sides = weigh_and_split(rows, line_key(together), together).rows.where("batch_id = 9").select("side")
+    assert sides.distinct().count() == 1
+
+
+def test_the_header_guard_skips_or_refuses_and_the_text_is_read_once(spark, tmp_path, monkeypatch):
+    header, *lines = csv_text(labelled(60))
+    swapped = header.replace("Time", "?").replace("Amount", "Time").replace("?", "Amount")
+    texts = {"_ok": ["\ufeff" + header.lower(), *lines], "swapped": [swapped, *lines], "bare": lines, "empty": []}
+    for name, text in texts.items():
+        write_file(tmp_path / "raw" / name, text)
+    job = TrainingJob("guarded", *(str(tmp_path / name) for name in ("raw", "sets", "models")), settings=SMALL_FOREST)
+    with pytest.raises(InvalidRows, match=r"swapped \(reordered\)"):
+        run_training_job(spark, replace(job, header_guard="strict"))
+    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+
+    write = DataFrameWriter.parquet
+
+    def write_then_spoil_the_text(writer, *args, **options):
+        write(writer, *args, **options)
+        if "Scan text" in physical_plan(writer._df):
+            for path in writer._df.inputFiles():
+                write_file(Path(path.removeprefix("file://")), [])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_spoil_the_text)
+    session = spark.newSession()
+    settings_before = session.conf.getAll
+    result = run_training_job(session, replace(job, header_guard="skip"))
+    assert result.split.counts.total == 60 and session.conf.getAll == settings_before
+    expected = [("_ok", "ok", 60), ("swapped", "reordered", 60), ("bare", "different", 59), ("empty", "no_header", 0)]
+    assert_rows(result.checked_files.withColumn("source_file", F.substring_index("source_file", "/", -1)), expected)
 
 
 def test_validation_divides_the_rows_and_strict_mode_refuses_any_reject(spark, tmp_path):

@@ -96,8 +96,19 @@ def test_loading_fails_where_there_is_no_model(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"trees": 0}, {"max_depth": 17}, {"max_bins": 1}, {"test_fraction": 1}, {"weight_scope": "test"}]
+    "setting", [{"trees": 0}, {"max_depth": 31}, {"max_bins": 1}, {"test_fraction": 1}, {"weight_scope": "test"}]
 )
 def test_impossible_settings_are_refused_before_any_work(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         TrainingSettings(**setting)
+
+
+def test_retention_retires_old_versions_but_frees_only_its_own(spark, model, tmp_path):
+    inherited = ModelStore(spark, str(tmp_path)).publish(model, "earlier")
+    store = ModelStore(spark, str(tmp_path), keep_versions=2)
+    first, second, third = (store.publish(model, label) for label in "abc")
+    assert (store.versions(), store.retired()) == ([second, third], [inherited, first])
+    assert [Path(version.uri).exists() for version in (inherited, first, second, third)] == [True, False, True, True]
+    with pytest.raises(ModelNotFound):
+        store.roll_back(inherited.name)
+    assert store.roll_back(second.name) == store.latest() and third in store.versions()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound, ModelTooLarge
 from eventclass.model.catalog import MODELS_PER_TASK, ModelCatalog
+from eventclass.model.explanation import describe_models
 from eventclass.model.nodes import fetch_nodes
 from eventclass.model.scoring import score_with_each, with_predictions
 from eventclass.operators.relational import local_table
@@ -28,6 +29,16 @@ def test_scores_equal_a_walk_down_each_tree(count):
     assert forest_of(TREES).fraud_scores(features) == pytest.approx([mean_leaf_share(TREES, row) for row in features])
 
 
+@pytest.mark.parametrize("depth", [16, 20, 70])
+def test_a_deep_tree_is_measured_and_scored(spark, depth):
+    splits = [(1, level / 4, 2 * level + 1, 2 * level + 2, 1.0, 1.0) for level in range(depth)]
+    ladder = [*(node for level, split in enumerate(splits) for node in (split, leaf(1.0, level))), leaf(0.0, 1.0)]
+    features, trees = np.array([vector(v1=level / 4) for level in range(depth + 2)]), [ladder, *TREES]
+    assert forest_of(trees).fraud_scores(features) == pytest.approx([mean_leaf_share(trees, row) for row in features])
+    models, stored = table(spark, "saved_models", [model_row(1, 0)]), table(spark, "forest_trees", [(1, 0, ladder)])
+    assert describe_models(models, stored).first().max_depth == depth
+
+
 def test_the_scaler_and_the_label_order_are_applied():
     features = _features(200)
     scaled = (features - 0.5) / 2

@@ -58,3 +58,10 @@ def test_equal_scores_fit_a_budget_together_or_not_at_all(spark):
     rows = [(1, 0.9, 1.0), (0, 0.9, 1.0), *[(0, 0.1, 1.0)] * 8]
     captures = metrics.capture_within_budgets(_scored(spark, rows), [1000, 2000])
     assert_rows(captures, [(1000, None, 0, 0, 0.0, None), (2000, 0.9, 2, 1, 1.0, 5.0)])
+
+
+def test_nothing_is_flagged_if_every_threshold_loses_money(spark):
+    rows = [("loses", 0, 0.9, 1.0), ("loses", 1, 0.5, 3.0), ("pays", 0, 0.9, 1.0), ("pays", 1, 0.5, 30.0)]
+    scored = local_table(spark, rows, f"model string, {CLASS} int, fraud_score double, amount double")
+    expected = [("loses", None, 0, 0, 0.0, 0.0), ("pays", 0.5, 2, 1, 30.0, 20.0)]
+    assert_rows(metrics.cheapest_threshold(scored, 5.0, "model"), expected)

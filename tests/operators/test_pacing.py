@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventclass.operators.notifications import ARRIVAL
-from eventclass.operators.pacing import admit_one_at_a_time, gather_bursts
+from eventclass.operators.pacing import _successors, admit_one_at_a_time, gather_bursts
 from eventclass.operators.relational import local_table
 from tests.support import brute_force
 from tests.support.builders import at
@@ -31,3 +32,13 @@ def test_admission_equals_a_replay_in_time_order(spark, arrivals):
 
 def test_bursts_equal_a_replay_in_time_order(spark, arrivals):
     assert_rows(gather_bursts(local_table(spark, arrivals, ARRIVAL)), brute_force.bursts(arrivals))
+
+
+def test_a_million_arrivals_in_one_day_spread_over_the_tasks(spark):
+    instants = spark.range(1_000_000).selectExpr("'b' AS bucket_name", "id * 80000 AS at")
+    flood = instants.selectExpr("bucket_name", "'key' AS object_key", "timestamp_micros(at) AS event_time")
+    slots = admit_one_at_a_time(flood).groupBy(F.unix_seconds("slot_started_at"))
+    expected = [(3600 * hour, 45_000 if hour < 22 else 10_000, 1) for hour in range(23)]
+    assert_rows(slots.agg(F.count("*"), F.count_if("admitted")), expected)
+    per_task = _successors(instants, 3600 * 10**6).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 400_000

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventclass.operators.relational import local_table
+from eventclass.sinks import tables
 from eventclass.sinks.commit_log import CommitLog
-from eventclass.sinks.tables import AppendTable, KeyedTable
+from eventclass.sinks.tables import AppendTable, KeyedTable, read_appended
 from tests.support.comparison import assert_rows
 
 
@@ -49,3 +50,14 @@ def test_upserts_resolve_by_precedence_and_then_by_order(spark, tmp_path, compac
     for no, rows in [*enumerate(increments), (0, increments[0])]:
         stored.upsert(local_table(spark, rows, schema), f"batch-{no}")
     assert_rows(stored.read(), [("a", 5, "kept"), (None, 1, "later"), ("b", 1, "untouched"), ("c", 2, "newer")])
+
+
+@pytest.mark.parametrize(("at_once", "batches", "folders"), [(16, 200, 20), (2, 23, 4)])
+def test_a_long_history_is_read_from_few_folders(spark, tmp_path, monkeypatch, at_once, batches, folders):
+    monkeypatch.setattr(tables, "_MERGED_AT_ONCE", at_once)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch in range(batches):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+    assert_rows(read_appended(spark, str(tmp_path)), [(batch,) for batch in range(batches)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == folders
+    assert_rows(table.increment("batch-3"), [(3,)])

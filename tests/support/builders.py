@@ -22,6 +22,7 @@ from eventclass.settings import TrainingSettings
 
 SMALL_FOREST = TrainingSettings(trees=8, max_depth=3)
 HEADER = ",".join(CSV_HEADER)
+WHOLE_MODEL = ["metadata/part", *(f"stages\\{no}/{'data' if no < 3 else 'metadata'}/part" for no in range(5))]
 NODE_FIELDS = ("feature_no", "threshold", "left_no", "right_no", "weight_0", "weight_1")
 
 _START = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
@@ -65,7 +66,7 @@ def csv_text(rows: Iterable[Sequence]) -> list[str]:
 
 def write_file(path: Path, lines: Iterable[str], minute: float | None = None) -> str:
     """Write a text file, optionally dated. A stream sees the file whole."""
-    hidden = path.with_name(f".{path.name}")
+    hidden = path.with_name(f"{path.name}.part")
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden.write_bytes("".join(f"{line}\n" for line in lines).encode())
     if minute is not None:
