@@ -15,8 +15,8 @@ def dependency_order(edges: DataFrame, keep: Keep) -> DataFrame:
     The depth is the longest chain of parents above a node, and it is due at the latest time among itself and its
     ancestors. Sorting by due and depth is thus topological. A node on or behind a cycle has neither.
 
-    Every node also remembers the ``top`` of its longest chain so far and extends it from there, so chains double at each
-    step. A chain longer than its graph has edges proves a cycle.
+    Every node also remembers the ``top`` of its longest chain so far and extends it from there, so chains double at
+    each step. A chain longer than its graph has edges proves a cycle.
     """
     ends = edges.select(*_NODE, "time").union(edges.select("graph", "parent", "parent_time"))
     limits = edges.groupBy("graph").agg((F.count("*") + 1).alias("limit"))

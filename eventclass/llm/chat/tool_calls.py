@@ -26,7 +26,7 @@ _CALL_KEY = ["conv_id", "call_id"]
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """The steps of all conversations: a message, or a call together with its result. ``tools`` maps names to schemas.
 
-    Returns conv_id, ``position`` (sort by it), call_id, ``messages`` (each as canonical JSON) and ``faults``. Steps keep
+    Returns conv_id, ``position`` (sort by it), call_id, ``messages`` (as canonical JSON) and ``faults``. Steps keep
     the order of their turns, except that a call moves behind those that it depends on. Null turns come first, and ties
     go by content. Faults are malformed, duplicate_id (all but the first of an id), orphan_result, missing_result,
     unknown_tool, invalid_arguments, unknown_dependency and cyclic. Faulty messages stay, at their own turn if they have

@@ -14,7 +14,7 @@ _MAX_STEPS = 500
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and ``rates[labeller, class, vote]``: how each labeller votes on bad and good ones."""
+    """The share of good documents, and ``rates[labeller, class, vote]``: how each votes on bad and good ones."""
 
     good_share: float
     rates: np.ndarray

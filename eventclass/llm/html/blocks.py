@@ -98,7 +98,7 @@ def _names_furniture(names: str) -> bool:
 
 
 def _hints(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """What an element amounts to: its tag or the one that its role stands for, and whether it is unseen or furniture."""
+    """An element's tag, or the one that its role stands for, and whether it is unseen or furniture."""
     if not attributes:
         return tag, tag in _UNSEEN, tag in _FURNITURE
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

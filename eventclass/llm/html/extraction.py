@@ -1,8 +1,8 @@
 """Separating the main text of pages from boilerplate by a minimum cut.
 
 A classifier gives each block of text its log odds of being content, from the markup around it and from its own shape.
-Blocks that are adjacent or close in the element tree pay for disagreeing, and the cheapest labelling is the result. So a
-short line within an article stays, and a long sentence amid a menu goes.
+Blocks that are adjacent or close in the element tree pay for disagreeing, and the cheapest labelling is the result. So
+a short line within an article stays, and a long sentence amid a menu goes.
 """
 
 import itertools

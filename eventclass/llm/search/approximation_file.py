@@ -64,8 +64,8 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, *, bits: int = 6
     integers, and otherwise doubles. ``bits`` (1 to 8) and ``grid`` never change the result.
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller vec_id. A query never finds its own id, and
-    gets all other vectors of its length if there are no more than ``k``. Zero vectors take part. Null ids do not, nor do
-    vectors that are null, hold null or non-finite numbers, or whose product with themselves overflows the score. Of
+    gets all other vectors of its length if there are no more than ``k``. Zero vectors take part. Null ids do not, nor
+    do vectors that are null, hold null or non-finite numbers, or whose product with themselves overflows the score. Of
     several vectors under one id the least counts. No rows give no rows.
     """
     if k < 1 or not 1 <= bits <= 8:

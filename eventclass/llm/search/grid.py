@@ -1,4 +1,4 @@
-"""Searching a table of vectors shard by shard: every block of queries visits every shard, and the answers are merged."""
+"""Searching vectors shard by shard: every block of queries visits every shard, and the answers are merged."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -74,7 +74,8 @@ class Grid:
         }
 
         def dealt(rows: DataFrame, own: str, other: str):
-            placed = rows.withColumns({"dimensions": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), parts[own])})
+            part = F.pmod(F.xxhash64("vec_id"), parts[own])
+            placed = rows.withColumns({"dimensions": F.size("embedding"), own: part})
             visiting = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts[other] - 1))))
             return visiting.groupBy("dimensions", "shard", "block")
 

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours from a forest of hash prefixes (Bawa, Condie and Ganesan, 2005).
 
-A tree is the sorted array of all vectors' hash strings, whose bits tell on which side of random planes they lie. A query
+A tree is the sorted array of all vectors' hash strings, whose bits tell their sides of random planes. A query
 descends each tree to its longest matching prefix. Then all trees ascend together, a bit at a time, until their subtrees
 hold enough entries. How many are enough is measured against brute force, so recall holds whatever the data's shape.
 """

@@ -49,7 +49,8 @@ def test_the_article_is_found_in_any_layout(classifier, page):
 
 
 def test_text_is_decoded_once_and_spaces_are_joined(classifier):
-    page = "<article><header><h1><a href=/>A &amp;amp; B</a></h1></header><p> x<b>y</b>\n\t&lt;p&gt;<br>&#x1F600; 1 < 2 "
+    page = "<article><header><h1><a href=/>A &amp;amp; B</a></h1></header>"
+    page += "<p> x<b>y</b>\n\t&lt;p&gt;<br>&#x1F600; 1 < 2 "
     assert classifier.main_text(page) == "A &amp; B\n\nxy <p> 😀 1 < 2"
     assert classifier.main_text(f"<div class=ad>{STORY}</div><article>a</article><footer>{STORY}") == "a"
 
