@@ -2,7 +2,8 @@
 
 1. Equal sets of shingles are collapsed, and sets with too many shingles of their own to match any other are set aside.
 2. Two sets can link only if they meet on one of their shortest inverted lists, those of their rarest shingles.
-3. Sets that meet there are brought together in tiles of bounded size. Near copies travel as blocks, not as pairs.
+3. Sets that meet there are brought together in tiles of bounded size. Near copies travel as blocks, not as pairs, and
+   those that are close to the centre of a large group are linked without being compared with each other.
 4. Each tile runs the T-occurrence search and reports a spanning forest of its links, from which components follow.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones. Nothing else is approximate, and nothing capped.
@@ -14,20 +15,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.llm.common.batches import map_texts
 from eventclass.llm.common.documents import document_key
 from eventclass.llm.common.shingles import shingle_sets
 from eventclass.llm.dedup.components import connected_components
-from eventclass.llm.dedup.jaccard_tiles import FINDINGS, Similarity, link_tile
+from eventclass.llm.dedup.jaccard_links import allowed_misses, as_lists, find_links
+from eventclass.llm.dedup.jaccard_tiles import Similarity
 from eventclass.operators.relational import greatest_per_key, lookup
 from eventclass.runtime.workspace import Keep, materialize, scratch_tables
 
 _PROFILE = "struct<n_shingles: long, fingerprint: binary, witnesses: array<long>>"
-# In a block, a set counts as this many shingles more than it has, which bounds the number of sets as well.
-_SET_OVERHEAD = 250
 
 
 def jaccard_join(
@@ -70,9 +70,7 @@ def _group_documents(docs: DataFrame, width: int, threshold: float, block_shingl
         profiles = keep(profiled.withColumn("set_id", F.monotonically_increasing_id()))
         sets = keep(_distinct_sets(profiles))
         suspects = keep(_with_texts(sets.join(_loners(profiles, similarity), "set_id", "left_anti"), docs))
-        meetings = keep(_meetings(keep(_short_lists(suspects, similarity, keep)), keep))
-        tiles = _tiles(meetings, block_shingles).join(suspects, "set_id").drop("n_shingles")
-        findings = keep(tiles.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, similarity), FINDINGS))
+        findings = keep(find_links(suspects, similarity, block_shingles, keep))
         grouped = lookup(profiles, _group_sets(sets, findings, keep), ["fingerprint"], "left").select(
             "doc",
             "n_shingles",
@@ -92,21 +90,11 @@ def _profile(texts: pa.Array, similarity: Similarity) -> pa.Array:
     fields = {
         "n_shingles": pa.array([len(found) for found in sets], pa.int64()),
         "fingerprint": pa.array([xxhash.xxh3_128_digest(found) for found in sets], pa.binary()),
-        "witnesses": _as_lists([found[: found.searchsorted(bound)] for found in sets]),
+        "witnesses": as_lists([found[: found.searchsorted(bound)] for found in sets]),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _as_lists(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
-
-
-def _allowed_misses(similarity: Similarity) -> Column:
-    """How many of a set's shingles a partner may lack."""
-    above, below = similarity.threshold.as_integer_ratio()
-    return F.expr(f"n_shingles * {below - above} div {below}")
-
-
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One row per set that is not empty: fingerprint, n_shingles, copies, and the key and number of its first row."""
     first = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")
@@ -121,7 +109,7 @@ def _loners(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     owners = postings.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("rows"))
     private = owners.where(F.col("rows") == 1).groupBy("set_id").count()
     sized = private.join(profiles.select("set_id", "n_shingles"), "set_id")
-    return sized.where(F.col("count") > _allowed_misses(similarity)).select("set_id")
+    return sized.where(F.col("count") > allowed_misses(similarity)).select("set_id")
 
 
 def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -129,51 +117,6 @@ def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
     return lookup(docs.select(document_key().alias("doc"), "text"), wanted, ["doc"]).drop("doc").distinct()
 
 
-def _short_lists(suspects: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Each set's rarest shingles, one more than a partner may lack. Two linked sets have one of these in common.
-
-    A set's private shingles are its rarest, but are left out because nobody can be met there.
-    """
-    shingles = map_texts(
-        suspects.sparkSession, lambda texts: _as_lists(shingle_sets(texts, similarity.width)), "array<long>"
-    )
-    postings = keep(suspects.select("set_id", "n_shingles", F.explode(shingles).alias("shingle")))
-    shared = lookup(postings, _list_lengths(postings), ["shingle"])
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("list_length"), F.desc("shingle"))
-    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where(F.col("rank") >= F.col("n_shingles") - _allowed_misses(similarity)).select(postings.columns)
-
-
-def _list_lengths(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("shingle").agg(F.count("*").alias("list_length")).where(F.col("list_length") > 1)
-
-
-def _meetings(short_lists: DataFrame, keep: Keep) -> DataFrame:
-    """Give each set a ``home``, the most crowded of its short lists, and list every ``other`` home that it meets.
-
-    Near copies choose the same few homes, so this has a few rows per set where pairs would be countless.
-    """
-    shared = keep(lookup(short_lists, _list_lengths(short_lists), ["shingle"]))
-    home = F.max(F.struct("list_length", "shingle")).over(Window.partitionBy("set_id"))["shingle"]
-    housed = shared.withColumn("home", home)
-    present = housed.select("shingle", F.col("home").alias("other")).distinct()
-    return lookup(housed, present, ["shingle"]).select("set_id", "n_shingles", "home", "other").distinct()
-
-
-def _tiles(meetings: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut both sides of each meeting into blocks and pair those. Any two sets share at most one tile."""
-    blocks = F.least(F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles), F.count("*"))
-    sides = meetings.groupBy("home", "other").agg(blocks.alias("blocks"))
-    far_sides = sides.select(F.col("other").alias("home"), F.col("home").alias("other"), F.col("blocks").alias("far"))
-    sized = lookup(meetings, sides.join(far_sides, ["home", "other"]), ["home", "other"])
-    dealt = sized.withColumn("far_block", F.explode(F.sequence(F.lit(0), F.col("far") - 1)))
-    own = F.concat_ws(":", "home", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    far = F.concat_ws(":", "other", "far_block")
-    tile = F.concat_ws(" ", F.least(own, far), F.greatest(own, far))
-    # A block may be empty, so the tile itself must say whether its rows are to be compared with each other.
-    return dealt.select("set_id", tile.alias("tile"), (own != far).alias("has_guests"), (own > far).alias("is_guest"))
-
-
 def _group_sets(sets: DataFrame, findings: DataFrame, keep: Keep) -> DataFrame:
     """Per fingerprint: the number of links of each of its rows, and the leader of its component."""
     edges = findings.where(F.col("root") < F.col("set_id")).selectExpr("set_id AS node", "root AS parent")

@@ -5,7 +5,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from eventclass.llm.dedup import jaccard_links
 from eventclass.llm.dedup.components import connected_components
 from eventclass.llm.dedup.divide_skip import InvertedIndex
 from eventclass.llm.dedup.jaccard import drop_near_duplicates, jaccard_join
@@ -66,6 +68,21 @@ def test_equals_brute_force_on_drifting_copies(spark, width, threshold, block):
     assert by_id(result) == brute_force(rows, width, threshold)
 
 
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiles, dealt = jaccard_links._tiles, []
+
+    def counted_tiles(*args):
+        dealt.append(tiles(*args).count())
+        return tiles(*args)
+
+    monkeypatch.setattr(jaccard_links, "_tiles", counted_tiles)
+    words = F.lit(invented_words(random.Random(0), 150))
+    text = F.array_join(F.array_insert(words, (F.col("id") % 150 + 1).cast("int"), F.col("id").cast("string")), " ")
+    found = jaccard_join(spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text")), 3, 0.9)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 9_999, 10_000)]
+    assert dealt == [0]
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     rows = read_as_stored(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert by_id(near_duplicate_groups(spark, sample_dir)) == brute_force(rows, 3, 0.9)
