@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventclass.runtime.session import default_settings
 from eventclass.runtime.storage import join_uri
 from eventclass.sinks.tables import AppendTable, KeyedTable
 
@@ -22,19 +22,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query starts and copies them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Each row once, however late or often it is delivered. Rows that agree in ``keys`` must be copies.
 
@@ -73,7 +60,8 @@ class StreamJob(ABC):
         """Look for input at an interval such as ``"1 minute"``; without one, take what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._stream.writeStream.foreachBatch(self._on_batch).outputMode(self.output_mode).trigger(**trigger)
-        with _state_defaults(self._stream.sparkSession):
+        # A query copies the settings when it starts.
+        with default_settings(self._stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=self._checkpoint_uri)
 
     def drain(self) -> Self:
