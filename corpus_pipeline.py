@@ -6,6 +6,7 @@ A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventclass.llm.common.batches import SMALL_BATCHES
 from eventclass.llm.dedup.jaccard import drop_near_duplicates
 from eventclass.llm.dedup.lines import dedup_lines
 from eventclass.llm.filtering.toxicity import drop_toxic
@@ -19,6 +20,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learnt from the folder's labelled documents rejects. Null and empty texts stay."""
+    # The other stages run their Python before they return. This one is lazy, so its default has to stay.
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return drop_toxic(docs.select(DOCUMENT_COLUMNS), toxicity_model(spark, sf_dir))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from eventclass.runtime.shipping import ship_package
 
 SLICE_BYTES = 2**19
+# Spark hands Python up to 64 MB at a time, and both sides hold several copies, which crowds a small executor.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -36,6 +38,9 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, slice_bytes))
+        # The worker stays alive between tasks, and should not hold on to the memory of its last one.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return apply(column)
 

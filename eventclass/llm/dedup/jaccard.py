@@ -18,13 +18,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.llm.common.batches import map_texts
+from eventclass.llm.common.batches import SMALL_BATCHES, map_texts
 from eventclass.llm.common.documents import document_key
 from eventclass.llm.common.shingles import shingle_sets
 from eventclass.llm.dedup.components import connected_components
 from eventclass.llm.dedup.jaccard_links import allowed_misses, as_lists, find_links
 from eventclass.llm.dedup.jaccard_tiles import Similarity
 from eventclass.operators.relational import greatest_per_key, lookup
+from eventclass.runtime.session import default_settings
 from eventclass.runtime.workspace import Keep, materialize, scratch_tables
 
 _PROFILE = "struct<n_shingles: long, fingerprint: binary, witnesses: array<long>>"
@@ -64,7 +65,7 @@ def _group_documents(docs: DataFrame, width: int, threshold: float, block_shingl
         raise ValueError(f"width must be positive and threshold above 0 and at most 1, got {width} and {threshold}")
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
     spark = docs.sparkSession
-    with scratch_tables(spark, "jaccard-join") as keep:
+    with default_settings(spark, SMALL_BATCHES), scratch_tables(spark, "jaccard-join") as keep:
         profile = map_texts(spark, functools.partial(_profile, similarity=similarity), _PROFILE)
         profiled = docs.select(document_key().alias("doc"), profile.alias("profile")).select("doc", "profile.*")
         profiles = keep(profiled.withColumn("set_id", F.monotonically_increasing_id()))

@@ -5,6 +5,7 @@ a toxic document, it marks the words and word beginnings that toxic documents ha
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventclass.llm.common.batches import lists_by_owner, map_texts
+from eventclass.llm.common.batches import lists_by_owner, map_texts, slices
 from eventclass.llm.common.learning import fit_logistic, sample_texts, sigmoid
 from eventclass.llm.common.shingles import shingle_sets
 from eventclass.llm.common.words import Words, combine, letter_alphabet
@@ -112,12 +113,19 @@ def fit_tagger(marked: DataFrame, rows_per_class: int, bytes_per_class: int) ->
         sample_texts(columns.where(F.col("toxic") == toxic), "text", rows_per_class, bytes_per_class)
         for toxic in (0, 1)
     )
-    words = Words(sample["text"], letter_alphabet())
+    spans = iter(sample["spans"].to_pylist())
+    parts = [*slices(sample["text"].combine_chunks())] or [pa.array([], pa.string())]
+    return ChainTagger.fit(*map(np.hstack, zip(*(_tagged_words(texts, spans) for texts in parts), strict=True)))
+
+
+def _tagged_words(texts: pa.Array, spans: Iterator[list[dict] | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, chain links and tags of the texts' words, taking the spans of each text from ``spans``."""
+    words = Words(texts, letter_alphabet())
     covered = np.zeros(len(words.characters), bool)
-    for text, spans in zip(np.split(covered, words.text_starts)[1:-1], sample["spans"].to_pylist(), strict=True):
-        for span in spans or []:
+    for text in np.split(covered, words.text_starts)[1:-1]:
+        for span in next(spans) or []:
             text[span["start"] : span["end"]] = True
-    return ChainTagger.fit(_features(words), words.follows, covered[words.starts])
+    return _features(words).astype(np.int32), words.follows, covered[words.starts]
 
 
 def _features(words: Words) -> np.ndarray:

@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventclass.llm.common.batches import map_texts
+from eventclass.llm.common.batches import SMALL_BATCHES, map_texts
 from eventclass.llm.packing.linear_grouping import Placement, plan_packing
 from eventclass.llm.packing.tokenizing import ID_TYPE, encoder_for
 from eventclass.operators.relational import broadcast_if_small, local_table
+from eventclass.runtime.session import default_settings
 from eventclass.runtime.workspace import materialize
 
 CAPACITY = 2048
@@ -40,9 +41,11 @@ def cut_pieces(
         return pa.array([cut(ids + ending) for ids in encoder_for(path).encode(texts)], pa.list_(pa.binary()))
 
     pieces = map_texts(docs.sparkSession, encode, "array<binary>", slice_bytes=_ENCODED_BYTES)
+    # Beneath a plain explode, Catalyst would filter for non-empty lists, and tokenise everything again to do so.
     return (
         docs.select("doc_id", pieces.alias("pieces"))
-        .selectExpr("doc_id", f"length(pieces[0]) div {ID_TYPE.itemsize} AS head", "posexplode(pieces) AS (piece, ids)")
+        .withColumn("head", F.expr(f"length(pieces[0]) div {ID_TYPE.itemsize}"))
+        .selectExpr("doc_id", "head", "posexplode_outer(pieces) AS (piece, ids)")
         .selectExpr(
             "doc_id",
             "piece",
@@ -67,7 +70,8 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     keyed = pieces.select(F.struct("*").alias("row"), "length", F.spark_partition_id().alias("split"))
-    stored = materialize(keyed, "pieces", compression="zstd")
+    with default_settings(spark, SMALL_BATCHES):
+        stored = materialize(keyed, "pieces", compression="zstd")
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid).count().collect())
     if None in histogram:

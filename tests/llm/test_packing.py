@@ -18,6 +18,7 @@ from eventclass.llm.queries import packed_pieces
 from eventclass.operators.relational import local_table
 from eventclass.sources.tables import read_as_stored
 from tests.llm.support import documents, prose, with_clashing
+from tests.support.comparison import physical_plan
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　\x00aé'1.語😀", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
@@ -103,6 +104,10 @@ def test_the_query_packs_tightly_and_checksums_the_ids(spark, history_dir):
     assert sequence_count(places, 2048) <= math.ceil(1.01 * tokens / 2048)
 
 
+def test_each_text_is_tokenised_once(spark):
+    assert physical_plan(cut_pieces(documents(spark, [(1, "a")]))).count(") ArrowEvalPython") == 1
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     pieces = cut_pieces(documents(spark, [(None, "a b c"), (1, "a b c")] * 50), capacity=8)
     packed = pack_pieces(with_clashing(pieces, "rank", "split", "row", "offset"), capacity=8).collect()
