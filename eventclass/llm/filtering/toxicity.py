@@ -160,11 +160,12 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array([found[:1].view(np.int64).sum() for found in shingle_sets(texts, 5)], pa.int64())
 
 
-def _distinct_features(texts: pa.Array) -> pa.Array:
+def _vocabulary_features(texts: pa.Array) -> pa.Array:
+    """The features of each text's distinct words. A repeated word counts once, but a stem once for each form."""
     words = Words(texts, letter_alphabet())
-    pairs = np.sort(words.owners * FEATURE_SLOTS + _features(words), axis=None)
-    owners, slots = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], FEATURE_SLOTS)
-    return lists_by_owner(owners, slots.astype(np.int32), words.text_count)
+    firsts = np.sort(np.unique(combine(words.hashes(), words.owners), return_index=True)[1])
+    slots = _features(words)[:, firsts].T.ravel().astype(np.int32)
+    return lists_by_owner(words.owners[firsts].repeat(len(_PREFIXES)), slots, words.text_count)
 
 
 def _incriminating_features(examples: DataFrame, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +173,7 @@ def _incriminating_features(examples: DataFrame, keep: Keep) -> tuple[np.ndarray
 
     Strength is a log likelihood ratio, in units of what the luckiest of all features would reach by chance.
     """
-    features = map_texts(examples.sparkSession, _distinct_features, "array<int>")
+    features = map_texts(examples.sparkSession, _vocabulary_features, "array<int>")
     occurrences = examples.select("toxic", F.explode(features).alias("slot"))
     counts = occurrences.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
     counts = keep(counts.where(F.col("total") > 1))
