@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from eventclass.llm.chat.dependencies import dependency_order
 from eventclass.llm.chat.json_schema import conforms
-from eventclass.operators.relational import evaluate_once, lookup
+from eventclass.operators.relational import evaluate_once, lookup, running_totals
 from eventclass.runtime.workspace import Keep, materialize, scratch_tables
 
 CALL, RESULT = "tool_call", "tool_result"
 _CALL_KEY = ["conv_id", "call_id"]
+# A long conversation is counted through in slices of so many turns, and a crowded turn by so many bits of its content.
+_TURNS_PER_SLICE = 256
+_CONTENT_BITS = 12
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -48,16 +51,16 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         return materialize(steps.unionByName(_paired(_ordered(calls, keep), results)), "steps", compression="zstd")
 
 
-def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 4096) -> DataFrame:
+def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], steps_per_part: int = 4096) -> DataFrame:
     """Each conversation as one JSON array of its messages, in the order of ``link_tool_calls``.
 
     Returns conv_id, part, transcript, n_messages and ``faults`` (call_id and fault, in order). So that no conversation
-    outgrows a task, each ``turns_per_part`` turn numbers are a part of their own; null turns belong to part 0.
+    outgrows a task, it is cut between steps into parts, numbered from 0, of about ``steps_per_part``.
     """
-    part = F.coalesce(F.floor(F.col("position.due") / turns_per_part), F.lit(0)).alias("part")
     faults = F.transform("faults", lambda fault: F.struct("call_id", fault.alias("fault")))
     steps = F.sort_array(F.collect_list(F.struct("position", "messages", faults.alias("faults"))))
-    parts = link_tool_calls(messages, tools).groupBy("conv_id", part).agg(steps.alias("steps"))
+    numbered = _with_parts(link_tool_calls(messages, tools), steps_per_part)
+    parts = numbered.groupBy("conv_id", "part").agg(steps.alias("steps"))
     written = F.flatten("steps.messages")
     return parts.select(
         "conv_id",
@@ -68,6 +71,17 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     )
 
 
+def _with_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
+    """Add each step's ``part`` from the number of steps before it, without sorting any conversation as a whole."""
+    content = F.shiftright("position.arrival.content", 64 - _CONTENT_BITS)
+    placed = steps.withColumn("cell", F.col("position").withField("arrival.content", content))
+    turn_slice = F.expr(f"coalesce(cell.due div {_TURNS_PER_SLICE}, {-(2**63)}L)").alias("slice")
+    cells = placed.select("conv_id", "cell", turn_slice, F.lit(1).alias("steps"))
+    counted = running_totals(cells, ["conv_id"], "cell", {"so_far": "steps"})
+    parts = counted.selectExpr("conv_id", "cell", f"(so_far - steps) div {steps_per_part} AS part")
+    return lookup(placed, parts, ["conv_id", "cell"])
+
+
 def _canonical(**members: Column) -> Column:
     """Variants keep their member names sorted, so only the outermost ones are sorted here."""
     return F.to_json(F.struct(*(members[name].alias(name) for name in sorted(members))), {"ignoreNullFields": "false"})
@@ -107,7 +121,7 @@ def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "depends_on",
         written.alias("json"),
         fault.otherwise("unknown_tool").alias("fault"),
-        F.struct("turn", "call_id", F.xxhash64("role", "text").alias("content")).alias("arrival"),
+        F.struct("turn", F.xxhash64("role", "text").alias("content")).alias("arrival"),
     )
 
 

@@ -112,11 +112,19 @@ def test_odd_rows_clashing_columns_and_parts(spark):
     rows = [(None, None, *call("a")), (None, None, *result("a", long)), (1, 0, None, None), (1, 0, None, None)]
     rows += [(1, 1, "user", ""), (1, 1, "user", "tie"), (1, 10, "user", long)]
     messages = with_clashing(log(spark, rows), "call_id", "body", "position", "faults", "part")
-    found = format_conversations(messages, {}, turns_per_part=10).orderBy("conv_id", "part").collect()
+    found = format_conversations(messages, {}, steps_per_part=3).orderBy("conv_id", "part").collect()
     assert [(row.conv_id, row.part, row.n_messages) for row in found] == [(None, 0, 2), (1, 0, 3), (1, 1, 1)]
     assert json.loads(found[0].transcript)[1]["content"] == long
     assert json.loads(found[1].transcript)[0] == {"role": None, "content": None}
 
 
+def test_a_huge_conversation_is_cut_into_even_parts_even_within_a_turn(spark):
+    messages = spark.range(30_000).selectExpr("1 conv_id", "id % 3 * 200 turn", "'user' role", "string(id) text")
+    parts = format_conversations(messages, {}, steps_per_part=1000).orderBy("part").collect()
+    assert [row.part for row in parts] == list(range(30)) and max(row.n_messages for row in parts) < 1020
+    turns = [int(message["content"]) % 3 for row in parts for message in json.loads(row.transcript)]
+    assert turns == sorted(turns) and len(turns) == 30_000
+
+
 def test_no_rows(spark):
     assert format_conversations(log(spark, []), TOOLS).collect() == []
