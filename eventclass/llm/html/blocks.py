@@ -62,7 +62,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, and the share of it that lies in links or inline furniture."""
+    """Text between two block-level tags, and the share of it that lies in links."""
 
     text: str
     element: Element
@@ -159,7 +159,10 @@ class _Reader:
         if is_block:
             element = Element(kind, element, element.depth + 1, furniture)
             self.elements.append(element)
-        is_link = around.is_link or (tag == "a" and "href" in attributes.lower()) or (furniture and not is_block)
+        elif furniture and not self._open_tags["code"] + self._open_tags["pre"]:
+            # Inline furniture is no block that could be labelled. In a listing, such class names only colour the code.
+            unseen = True
+        is_link = around.is_link or (tag == "a" and "href" in attributes.lower())
         self._stack.append(_Open(tag, element, around.is_unseen or unseen, is_link))
         self._open_tags[tag] += 1
 

@@ -5,6 +5,7 @@ descends each tree to its longest matching prefix. Then all trees ascend togethe
 hold enough entries. How many are enough is measured against brute force, so recall holds whatever the data's shape.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from eventclass.llm.common.batches import concatenated_ranges
 from eventclass.llm.search.grid import Grid, Vectors, top_per_query, usable_vectors
 
+log = logging.getLogger(__name__)
+
 HASH_BITS = 32
 _QUERIES_AT_ONCE = 1024
 
@@ -110,6 +113,7 @@ def approximate_neighbours(
     needed = sorted(budget for (budget,) in answers.select("budget").collect()) or [0]
     # A row has one entry per tree, so the lower limit ensures k rows besides the query's own.
     budget = max(needed[math.ceil(recall * len(needed)) - 1], trees * (k + 1))
+    log.info("%d entries a shard give a recall of %.3f on the sample", budget, np.mean(np.array(needed) <= budget))
 
     def search(block: Vectors, shard: Vectors) -> Iterator[tuple[np.ndarray, ...]]:
         forest = PrefixForest(shard.matrix, trees, seed)

@@ -55,6 +55,11 @@ def test_text_is_decoded_once_and_spaces_are_joined(classifier):
     assert classifier.main_text(f"<div class=ad>{STORY}</div><article>a</article><footer>{STORY}") == "a"
 
 
+def test_inline_adverts_go_but_highlighted_code_stays(classifier):
+    page = "<article><p>Run <span class=ad>Buy now</span>this:<pre>x = 1 <span class=comment># one</span></pre>"
+    assert classifier.main_text(page) == "Run this:\n\nx = 1 # one"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ <!-- \" = & <p> </p> <li> <td> <tr> <a> <svg> </b> <main> <h1> x".split())))
 def test_broken_markup_never_fails(fragments):

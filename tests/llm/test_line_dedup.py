@@ -56,6 +56,12 @@ def test_one_edit_is_found_anywhere_in_a_very_long_line(spark):
     assert [row.removed_lines for row in result.collect()] == [0, 1, 1, 0]
 
 
+def test_a_document_of_very_many_lines(spark):
+    lines = [f"{number} {number}" for number in range(30_000)]
+    text = "\n".join([*lines, *lines, *(f"{line}." for line in lines)])
+    assert dedup_lines(documents(spark, [(1, text)])).collect() == [(1, "\n".join(lines), 60_000)]
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "twice\nno id"), (3, "twice\nno id"), (3, "same id"), (4, " \n ")]
     docs = with_clashing(documents(spark, rows), "doc", "row", "line", "lines", "kept", "a.b", "removed_lines")
