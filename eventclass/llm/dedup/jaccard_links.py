@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventclass.llm.common.batches import map_texts
 from eventclass.llm.common.shingles import shingle_sets
-from eventclass.llm.dedup.jaccard_tiles import FINDINGS, Similarity, link_tile
-from eventclass.operators.relational import lookup
+from eventclass.llm.dedup.jaccard_tiles import FINDINGS, Similarity, centre_of, link_tile
+from eventclass.operators.relational import evaluate_once, lookup
 from eventclass.runtime.workspace import Keep
 
 # In a block, a set counts as this many shingles more than it has, which bounds the number of sets as well.
@@ -27,11 +27,11 @@ def find_links(sets: DataFrame, similarity: Similarity, block_shingles: int, kee
     postings = keep(sets.select("set_id", "n_shingles", F.explode(shingles).alias("shingle")))
     shared = keep(_on_shared_lists(keep(_short_lists(postings, similarity))))
     homes = keep(_homes(shared))
-    cliques = keep(_cliques(postings, keep(_crowded(homes, block_shingles)), similarity))
+    cliques = keep(_cliques(keep(_crowded(homes, block_shingles).join(sets, "set_id")), shingles, similarity))
     placed = homes.join(cliques, "set_id", "left").select("set_id", F.coalesce("clique", "home").alias("home"))
     tiles = _tiles(keep(_meetings(shared, placed)), block_shingles).join(sets.drop("n_shingles"), "set_id")
     searched = tiles.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, similarity), FINDINGS)
-    return searched.unionByName(_links_within(cliques.join(sets.select("set_id", "copies"), "set_id")))
+    return searched.unionByName(_links_within(cliques))
 
 
 def as_lists(sets: list[np.ndarray]) -> pa.Array:
@@ -73,24 +73,25 @@ def _homes(shared: DataFrame) -> DataFrame:
 
 
 def _crowded(homes: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets whose home exceeds a block, with the number of its ``members``."""
-    sizes = homes.groupBy("home").agg(F.count("*").alias("members"), _volume().alias("volume"))
-    return lookup(homes, sizes.where(F.col("volume") > block_shingles), ["home"]).select("set_id", "home", "members")
+    """The sets whose home exceeds a block. About a block of them, drawn by hash, ``votes`` on the home's centre."""
+    sizes = homes.groupBy("home").agg(F.ceil(_volume() / block_shingles).alias("blocks"))
+    votes = (F.pmod(F.xxhash64("set_id"), F.col("blocks")) == 0).alias("votes")
+    return lookup(homes, sizes.where(F.col("blocks") > 1), ["home"]).select("set_id", "home", votes)
 
 
-def _cliques(postings: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that lie within half the allowed distance of their home's centre, the shingles that most there have.
+def _cliques(crowded: DataFrame, shingles: Column, similarity: Similarity) -> DataFrame:
+    """The sets that lie within half the allowed distance of their home's centre.
 
-    Jaccard distance obeys the triangle inequality, so any two of them link, and they need not be compared.
+    Jaccard distance obeys the triangle inequality, so any two of them link, whichever set the centre is.
     """
-    held = postings.join(crowded, "set_id")
-    common = held.groupBy("home", "members", "shingle").count().where(2 * F.col("count") > F.col("members"))
-    centres = common.select("home", "shingle", F.count("*").over(Window.partitionBy("home")).alias("centre_size"))
-    overlaps = lookup(held, centres, ["home", "shingle"]).groupBy("set_id", "n_shingles", "home", "centre_size").count()
+    voters = crowded.where("votes").select("home", "text").groupBy("home")
+    centres = voters.applyInArrow(lambda block: centre_of(block, similarity), "home string, centre array<long>")
+    overlap = F.array_size(F.array_intersect(shingles, "centre"))
+    measured = evaluate_once(lookup(crowded, centres, ["home"]), "overlap", overlap)
     above, below = similarity.threshold.as_integer_ratio()
-    union = F.col("n_shingles") + F.col("centre_size") - F.col("count")
-    close = overlaps.where(2 * below * (union - F.col("count")) <= (below - above) * union)
-    return close.select("set_id", F.concat("home", F.lit(_CLIQUE)).alias("clique"))
+    union = F.col("n_shingles") + F.array_size("centre") - F.col("overlap")
+    close = measured.where(2 * below * (union - F.col("overlap")) <= (below - above) * union)
+    return close.select("set_id", "copies", F.concat("home", F.lit(_CLIQUE)).alias("clique"))
 
 
 def _links_within(cliques: DataFrame) -> DataFrame:

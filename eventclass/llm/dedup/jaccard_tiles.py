@@ -32,6 +32,17 @@ class Similarity:
         return -(-above * (size + other_sizes) // (above + below))
 
 
+def _sets_of(block: pa.Table, width: int) -> list[np.ndarray]:
+    return [found for texts in slices(block["text"].combine_chunks()) for found in shingle_sets(texts, width)]
+
+
+def centre_of(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """For a block (home, text) of one home, one row with the ``centre``: the shingles that most of its texts have."""
+    shingles, counts = np.unique(np.concatenate(_sets_of(block, similarity.width)), return_counts=True)
+    centre = pa.array([shingles[2 * counts > len(block)].view(np.int64)], pa.list_(pa.int64()))
+    return block.select(["home"]).slice(0, 1).append_column("centre", centre)
+
+
 def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Find all links in a tile (set_id, copies, text, has_guests, is_guest).
 
@@ -54,7 +65,7 @@ def _partners(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.
     has_guests, is_guest = tile["has_guests"][0].as_py(), tile["is_guest"].to_numpy()
     if is_guest.all():
         return
-    sets = [found for texts in slices(tile["text"].combine_chunks()) for found in shingle_sets(texts, similarity.width)]
+    sets = _sets_of(tile, similarity.width)
     sizes = np.array([len(shingles) for shingles in sets])
     by_size = np.argsort(sizes)
     hosts, guests = by_size[~is_guest[by_size]], by_size[is_guest[by_size]]
