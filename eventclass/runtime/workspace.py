@@ -11,9 +11,12 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventclass.runtime.session import default_settings
 from eventclass.runtime.storage import join_uri, literal_path, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a step is stored its shuffle files are useless, but Spark would keep them until some garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Computes rows once and returns them as a stored table.
 type Keep = Callable[[DataFrame], DataFrame]
@@ -61,8 +64,13 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Like ``materialize``, for the steps of one job: the tables lie in a new folder that goes when the block ends."""
     folder = new_folder(spark, purpose)
     numbers = itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return write_table(rows, join_uri(folder, str(next(numbers))), compression="zstd")
+
     try:
-        yield lambda rows: write_table(rows, join_uri(folder, str(next(numbers))), compression="zstd")
+        yield keep
     finally:
         file_system, path = resolve(spark, folder)
         file_system.delete(path, True)
