@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventclass.operators.relational import lookup
 from eventclass.runtime.workspace import Keep
 
-_NODE = ["graph", "node"]
+# Nodes are known by a struct of their time and their name, so the greatest of several is the latest.
+_NODE = ["graph", "own"]
 
 
 def dependency_order(edges: DataFrame, keep: Keep) -> DataFrame:
@@ -15,32 +16,48 @@ def dependency_order(edges: DataFrame, keep: Keep) -> DataFrame:
     The depth is the longest chain of parents above a node, and it is due at the latest time among itself and its
     ancestors. Sorting by due and depth is thus topological. A node on or behind a cycle has neither.
 
-    Every node also remembers the ``top`` of its longest chain so far and extends it from there, so chains double at
-    each step. A chain longer than its graph has edges proves a cycle.
+    Every node remembers the ``top`` of its longest chain so far and extends it from there, so chains double at each
+    step. Of equally long chains it takes that with the latest top, which is the least likely to be a dead end.
+
+    A node that is its own ``latest`` ancestor lies on a cycle. That finds a cycle as soon as it has been walked, unless
+    it depends on a still later node; then a chain longer than the graph has edges proves it.
     """
-    ends = edges.select(*_NODE, "time").union(edges.select("graph", "parent", "parent_time"))
-    limits = edges.groupBy("graph").agg((F.count("*") + 1).alias("limit"))
-    start = {"depth": F.lit(0).cast("long"), "top": F.col("node"), "changed": F.lit(True)}
-    nodes = keep(lookup(ends.distinct().withColumnRenamed("time", "due"), limits, ["graph"]).withColumns(start))
+    links = edges.selectExpr("graph", "struct(time, node) AS own", "struct(parent_time time, parent node) AS above")
+    nodes = keep(_first_chains(links))
     while not nodes.where("changed").isEmpty():
-        nodes = keep(_extend(nodes, edges))
+        nodes = keep(_extend(nodes, links))
     is_cyclic = F.col("depth") == F.col("limit")
-    known = (F.when(~is_cyclic, F.col(name)).alias(name) for name in ("depth", "due"))
-    return nodes.select(*_NODE, *known, is_cyclic.alias("is_cyclic"))
+    return nodes.select(
+        "graph",
+        "own.node",
+        F.when(~is_cyclic, F.col("depth")).alias("depth"),
+        F.when(~is_cyclic, F.greatest("own.time", "latest.time")).alias("due"),
+        is_cyclic.alias("is_cyclic"),
+    )
 
 
-def _extend(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    steps = edges.selectExpr(*_NODE, "parent AS above", "1L AS distance").union(
-        nodes.where(F.col("depth") > 0).select(*_NODE, "top", "depth")
-    )
-    ancestors = nodes.selectExpr("graph", "node AS above", "depth", "top", "due")
-    offers = lookup(steps, ancestors, ["graph", "above"]).selectExpr(*_NODE, "depth + distance AS depth", "top", "due")
-    current = nodes.selectExpr(*_NODE, "depth", "top", "due", "struct(`limit`, depth, due) AS before")
+def _first_chains(links: DataFrame) -> DataFrame:
+    """Every node with the chain to its latest parent, if it has one, and the depth that stands for a cycle."""
+    ends = links.unionByName(links.selectExpr("graph", "above AS own"), allowMissingColumns=True)
+    limits = links.groupBy("graph").agg((F.count("*") + 1).alias("limit"))
+    has_parent = F.col("top").isNotNull()
+    start = {"depth": has_parent.cast("long"), "latest": F.col("top"), "changed": has_parent}
+    return lookup(ends.groupBy(*_NODE).agg(F.max("above").alias("top")), limits, ["graph"]).withColumns(start)
+
+
+def _extend(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    children = nodes.where(F.col("depth") > 0)
+    steps = links.selectExpr(*_NODE, "above", "1L AS distance").union(children.select(*_NODE, "top", "depth"))
+    ancestors = children.selectExpr("graph", "own AS above", "depth", "top", "latest")
+    reached = lookup(steps, ancestors, ["graph", "above"])
+    offers = reached.selectExpr(*_NODE, "struct(depth + distance AS depth, top) AS chain", "latest")
+    current = nodes.selectExpr(*_NODE, "struct(depth, top) AS chain", "latest", "struct(`limit`, depth, latest) before")
     best = (
         current.unionByName(offers, allowMissingColumns=True)
         .groupBy(*_NODE)
-        .agg(F.max(F.struct("depth", "top")).alias("chain"), F.max("due").alias("due"), F.max("before").alias("before"))
+        .agg(*(F.max(name).alias(name) for name in ("chain", "latest", "before")))
     )
-    depth, limit = F.least("chain.depth", "before.limit"), F.col("before.limit")
-    changed = (depth != F.col("before.depth")) | ((depth < limit) & ~F.col("due").eqNullSafe(F.col("before.due")))
-    return best.select(*_NODE, "due", limit, depth.alias("depth"), "chain.top", changed.alias("changed"))
+    limit, latest = F.col("before.limit"), F.col("latest")
+    depth = F.when(latest == F.col("own"), limit).otherwise(F.least("chain.depth", limit))
+    changed = (depth != F.col("before.depth")) | ((depth < limit) & ~latest.eqNullSafe(F.col("before.latest")))
+    return best.select(*_NODE, latest, limit, depth.alias("depth"), "chain.top", changed.alias("changed"))

@@ -74,6 +74,36 @@ def test_depths_equal_those_found_by_recursion(spark):
     assert {row.node for row in found if row.is_cyclic} == {1, 2, 3, 5}
 
 
+def order_and_steps(spark, pairs, time_of):
+    """The order of one graph of (node, parent) pairs, and how many tables it took."""
+    edges, tables = [(1, node, time_of(node), parent, time_of(parent)) for node, parent in pairs], []
+    table = local_table(spark, edges, "graph int, node int, time long, parent int, parent_time long")
+    with scratch_tables(spark, "test") as keep:
+
+        def keep_and_count(rows):
+            tables.append(rows)
+            return keep(rows)
+
+        return {row.node: row for row in dependency_order(table, keep_and_count).collect()}, len(tables)
+
+
+def test_a_first_call_that_all_others_need_does_not_stop_chains_from_doubling(spark):
+    pairs = [(node, node - 1) for node in range(2, 65)] + [(node, 999) for node in range(1, 65)]
+    found, steps = order_and_steps(spark, pairs, lambda node: node % 999)
+    assert all(row.depth == row.due == node % 999 for node, row in found.items()) and steps <= 8
+
+
+def test_a_short_cycle_in_a_large_graph_is_found_at_once(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (4, 3)] + [(node, 999) for node in range(1, 900)]
+    found, steps = order_and_steps(spark, pairs, lambda node: node % 999)
+    assert {node for node, row in found.items() if row.is_cyclic} == {1, 2, 3, 4} and steps <= 6
+
+
+def test_a_cycle_beneath_a_later_node_is_found_too(spark):
+    found, _ = order_and_steps(spark, [(1, 2), (2, 1), (1, 9)], lambda node: node)
+    assert {node: row.is_cyclic for node, row in found.items()} == {1: True, 2: True, 9: False}
+
+
 def test_transcripts_are_ordered_and_canonical(spark):
     late = CALL, '{ "id":"a", "name":"add", "arguments":"{\\"z\\": [{\\"y\\":1.50, \\"x\\":null}], \\"a\\": 1}" }'
     rows = conversation(1, ("user", 'é "\n'), result("b"), call("b", "a"), late, result("a", [2]), ("assistant", "2"))
