@@ -1,6 +1,5 @@
 """Models kept as rows of the tables ``saved_models`` and ``forest_trees``."""
 
-import itertools
 from collections.abc import Iterator, Sequence
 
 import pyarrow.compute as pc
@@ -48,8 +47,11 @@ class ModelCatalog:
         return self.load(self._newest_first(self.models()).take(count))
 
     def in_groups(self) -> Iterator[list[Forest]]:
-        """All models, in groups that a task can hold together."""
-        return map(self.load, itertools.batched(self.models().collect(), MODELS_PER_TASK))
+        """All models, in groups that a task can hold together. A group is fetched only when it is asked for."""
+        remaining = models = self.models()
+        while entries := remaining.orderBy("model_id").take(MODELS_PER_TASK):
+            yield self.load(entries)
+            remaining = models.where(F.col("model_id") > entries[-1].model_id)
 
     def live_between(self, start_micros: int, end_micros: int) -> list[Row]:
         """The rows of the models that were the newest at some time in a span, oldest first, with ``saved_micros``."""

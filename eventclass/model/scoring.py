@@ -1,6 +1,6 @@
 """Applying models to rows. The model travels to the rows, so scoring never shuffles."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from eventclass.errors import MissingFeatures
 from eventclass.functions.features import feature_vector
 from eventclass.model import forest as forest_module
 from eventclass.model.forest import Forest
-from eventclass.operators.relational import union_all
+from eventclass.runtime.workspace import materialize_each
 from eventclass.schema import CSV_HEADER, FEATURES
 
 # Tasks carry the model's code with them, so executors need numpy and pyarrow but not this package.
@@ -93,6 +93,8 @@ def with_predictions(rows: DataFrame, forest: Forest, vector: Column | None = No
 
 
 def _score_in_one_pass(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+    if not forests:
+        return rows.limit(0).selectExpr("*", "0L AS model_id", "0 AS predicted_class", "0D AS fraud_score")
     scores = {f"score_{position}": forest for position, forest in enumerate(forests)}
     answers = [
         F.struct(
@@ -106,12 +108,18 @@ def _score_in_one_pass(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     return scored.select("*", F.inline(F.array(*answers))).drop(*scores)
 
 
-def score_with_each(rows: DataFrame, groups: Iterable[Sequence[Forest]]) -> DataFrame:
-    """One row per row and model, with ``model_id``, ``predicted_class`` and ``fraud_score``.
+def score_with_each(
+    rows: DataFrame, groups: Iterable[Sequence[Forest]], summary: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """One row per row and model, with ``model_id``, ``predicted_class`` and ``fraud_score``, or a summary of them.
 
-    The models of a group share one pass over the rows.
+    The models of a group share one pass over the rows. Its ``summary``, which must treat each model on its own, is
+    stored before the next group is fetched, so memory does not grow with the number of models.
     """
-    passes = [_score_in_one_pass(rows, group) for group in groups]
-    if passes:
-        return union_all(passes)
-    return rows.limit(0).selectExpr("*", "0L AS model_id", "0 AS predicted_class", "0D AS fraud_score")
+
+    def passes() -> Iterator[DataFrame]:
+        remaining = iter(groups)
+        yield _score_in_one_pass(rows, next(remaining, ()))
+        yield from (_score_in_one_pass(rows, group) for group in remaining)
+
+    return materialize_each(map(summary, passes()), "model-scores")

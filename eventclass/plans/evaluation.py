@@ -1,5 +1,7 @@
 """How well the saved models do on the labelled history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ _REVIEW_COST = 5.0
 _REVIEW_BUDGETS_BP = (10, 50, 100, 200, 500, 1000)
 
 
-def _scored_by_every_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _measure_models(spark: SparkSession, data_dir: str, metric: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """A metric of the history as every model scores it. Its further ``arguments`` must group by model."""
     rows = usable_transactions(spark, data_dir, spread=True)
-    return score_with_each(rows, ModelCatalog(spark, data_dir).in_groups())
+    return score_with_each(rows, ModelCatalog(spark, data_dir).in_groups(), lambda scored: metric(scored, *arguments))
 
 
 def _for_every_model(spark: SparkSession, data_dir: str, figures: DataFrame) -> DataFrame:
@@ -30,13 +33,13 @@ def _for_every_model(spark: SparkSession, data_dir: str, figures: DataFrame) ->
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of every saved model."""
-    counts = metrics.confusion_counts(_scored_by_every_model(spark, data_dir), "model_id")
+    counts = _measure_models(spark, data_dir, metrics.confusion_counts, "model_id")
     return metrics.with_rates(_for_every_model(spark, data_dir, counts).fillna(0))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under ROC and average precision of every saved model."""
-    quality = metrics.ranking_quality(_scored_by_every_model(spark, data_dir), "model_id")
+    quality = _measure_models(spark, data_dir, metrics.ranking_quality, "model_id")
     return _for_every_model(spark, data_dir, quality).fillna(0, ["row_count", "fraud_rows"])
 
 
@@ -48,12 +51,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every model's scores beside the observed fraud rates, which class weights make them overstate."""
-    return metrics.calibration(_scored_by_every_model(spark, data_dir), "model_id")
+    return _measure_models(spark, data_dir, metrics.calibration, "model_id")
 
 
 def model_decay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every model's recall and missed fraud amount over 30-day periods, to see when retraining is due."""
-    return metrics.losses(_scored_by_every_model(spark, data_dir), "model_id", period_no().alias("period_no"))
+    return _measure_models(spark, data_dir, metrics.losses, "model_id", period_no().alias("period_no"))
 
 
 def model_recall_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,23 +66,23 @@ def model_recall_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reached = [F.when(F.col("amount") >= edge, edge) for edge in reversed(_AMOUNT_EDGES)]
     amount_from = F.coalesce(*reached, F.lit(0)).alias("amount_from")
-    return metrics.losses(_scored_by_every_model(spark, data_dir), "model_id", amount_from)
+    return _measure_models(spark, data_dir, metrics.losses, "model_id", amount_from)
 
 
 def ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's area under ROC a confidence interval, to tell a better model from a luckier one."""
-    intervals = metrics.ranking_interval(_scored_by_every_model(spark, data_dir), "model_id")
+    intervals = _measure_models(spark, data_dir, metrics.ranking_interval, "model_id")
     return _for_every_model(spark, data_dir, intervals).fillna(0, ["row_count", "fraud_rows"])
 
 
 def alert_cost_optimum(spark: SparkSession, data_dir: str, review_cost: float = _REVIEW_COST) -> DataFrame:
     """Find every model's most profitable alert threshold: caught fraud amount less the cost of reviewing the flags."""
-    return metrics.cheapest_threshold(_scored_by_every_model(spark, data_dir), review_cost, "model_id")
+    return _measure_models(spark, data_dir, metrics.cheapest_threshold, review_cost, "model_id")
 
 
 def review_budget_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much fraud every model catches if analysts can review only a fixed share of the transactions."""
-    return metrics.capture_within_budgets(_scored_by_every_model(spark, data_dir), _REVIEW_BUDGETS_BP, "model_id")
+    return _measure_models(spark, data_dir, metrics.capture_within_budgets, _REVIEW_BUDGETS_BP, "model_id")
 
 
 def double_scaling_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import itertools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,20 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
     return write_table(rows, new_folder(rows.sparkSession, purpose), compression=compression)
 
 
+def materialize_each(tables: Iterable[DataFrame], purpose: str) -> DataFrame:
+    """Compute one or more tables of the same columns in turn, and return all their rows as one stored table.
+
+    Unlike a union, this holds one plan at a time, along with whatever that plan carries to the executors.
+    """
+    uris = []
+    for rows in tables:
+        uris.append(new_folder(rows.sparkSession, purpose))
+        written = write_table(rows, uris[-1])
+    if not uris:
+        raise ValueError("There must be at least one table")
+    return written.sparkSession.read.schema(written.schema).parquet(*map(literal_path, uris))
+
+
 @contextlib.contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Like ``materialize``, for the steps of one job: the tables lie in a new folder that goes when the block ends."""

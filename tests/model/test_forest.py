@@ -102,3 +102,21 @@ def test_more_models_than_a_task_holds_all_score(spark, tmp_path):
     scored = score_with_each(table(spark, "card_txns", [(1, 1, *vector(), 0)]), catalog.in_groups())
     assert_rows(scored.select("model_id", "fraud_score"), [(model_id, model_id / 100) for model_id in ids])
     assert catalog.latest().version == ids[-1]
+
+
+def test_a_group_of_models_is_summarised_before_the_next_is_fetched(spark):
+    events = []
+
+    def groups():
+        for _ in range(2):
+            events.append("fetched")
+            yield [forest_of([stump()])]
+
+    def summary(scored):
+        events.append("summarised")
+        return scored.groupBy().count()
+
+    rows = table(spark, "card_txns", [(1, 1, *vector(), 0)] * 3)
+    assert_rows(score_with_each(rows, groups(), summary), [(3,), (3,)])
+    assert events == ["fetched", "summarised"] * 2
+    assert score_with_each(rows, []).select("model_id", "fraud_score").collect() == []
