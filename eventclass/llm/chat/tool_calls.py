@@ -72,6 +72,14 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], step
 
 
 def _with_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
+    """Add each step's ``part``. Only the conversations that exceed one part need to be counted through."""
+    lengths = steps.groupBy("conv_id").count()
+    long = materialize(lengths.where(F.col("count") > steps_per_part).select("conv_id"), "long-conversations")
+    whole, divided = (lookup(steps, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return whole.withColumn("part", F.lit(0).cast("long")).unionByName(_counted_into_parts(divided, steps_per_part))
+
+
+def _counted_into_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
     """Add each step's ``part`` from the number of steps before it, without sorting any conversation as a whole."""
     content = F.shiftright("position.arrival.content", 64 - _CONTENT_BITS)
     placed = steps.withColumn("cell", F.col("position").withField("arrival.content", content))
@@ -79,7 +87,7 @@ def _with_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
     cells = placed.select("conv_id", "cell", turn_slice, F.lit(1).alias("steps"))
     counted = running_totals(cells, ["conv_id"], "cell", {"so_far": "steps"})
     parts = counted.selectExpr("conv_id", "cell", f"(so_far - steps) div {steps_per_part} AS part")
-    return lookup(placed, parts, ["conv_id", "cell"])
+    return lookup(placed, parts, ["conv_id", "cell"]).drop("cell")
 
 
 def _canonical(**members: Column) -> Column:
