@@ -4,16 +4,21 @@ import functools
 import json
 import operator
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ANNOTATIONS = frozenset({"$schema", "default", "description", "examples", "format", "title"})
-# How the JSON text of a value of each type begins. Variants write whole numbers without a fraction.
+# Keywords that constrain nothing by themselves.
+_ANNOTATIONS = frozenset(
+    "$comment $defs $schema default definitions deprecated description discriminator examples format readOnly title"
+    " writeOnly".split()
+)
+# How the JSON text of a value of each type begins.
 _TYPES = {
     "array": r"^\[",
     "boolean": "^[tf]",
-    "integer": r"^-?\d+(\.0)?$",
     "null": "^n",
     "number": r"^[-\d]",
     "object": r"^\{",
@@ -28,52 +33,98 @@ _LIMITS = {
     "minItems": ("array", operator.ge),
     "maxLength": ("string", operator.le),
     "minLength": ("string", operator.ge),
+    "maxProperties": ("object", operator.le),
+    "minProperties": ("object", operator.ge),
 }
 
 
+class _Scope(NamedTuple):
+    """The whole schema, and the references that were followed to reach a part of it."""
+
+    root: Mapping | bool
+    followed: tuple[str, ...] = ()
+
+    def follow(self, reference: str) -> tuple[Mapping | bool, "_Scope"]:
+        """The part that a reference names, and the scope within it."""
+        origin, *names = unquote(reference).split("/")
+        if origin != "#" or reference in self.followed:
+            raise ValueError(f"The schema reference {reference!r} is external or recursive, which is not supported")
+        target = self.root
+        try:
+            for name in names:
+                target = target[int(name) if isinstance(target, list) else name.replace("~1", "/").replace("~0", "~")]
+        except (LookupError, TypeError, ValueError) as error:
+            raise ValueError(f"The schema reference {reference!r} names nothing") from error
+        return target, _Scope(self.root, (*self.followed, reference))
+
+
 def conforms(value: Column, schema: Mapping | bool) -> Column:
     """Whether a variant value meets a schema. A missing value meets none.
 
-    Understood are type, enum, const, properties, required, additionalProperties, items, anyOf, pattern and the limits
-    on numbers and lengths. Any other constraint is a ``ValueError``, so that none goes unchecked.
+    Understood are type, enum, const, properties, required, additionalProperties, items, prefixItems, uniqueItems,
+    allOf, anyOf, oneOf, not, pattern, the limits on numbers and sizes, and references within the schema that are not
+    recursive. Any other constraint is a ``ValueError``, so that none goes unchecked.
     """
-    checks = [F.lit(schema)] if isinstance(schema, bool) else _checks(value, schema)
+    return _meets(value, schema, _Scope(schema))
+
+
+def _meets(value: Column, schema: Mapping | bool, scope: _Scope) -> Column:
+    checks = [F.lit(schema)] if isinstance(schema, bool) else _checks(value, schema, scope)
     return F.coalesce(functools.reduce(operator.and_, checks, value.isNotNull()), F.lit(False))
 
 
-def _checks(value: Column, schema: Mapping) -> Iterator[Column]:
+def _checks(value: Column, schema: Mapping, scope: _Scope) -> Iterator[Column]:
     written, text = F.to_json(value), value.try_cast("string")
     members, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    measures = {"number": value.try_cast("double"), "array": F.array_size(items), "string": F.length(text)}
+    number = value.try_cast("double")
+    measures = {"number": number, "array": F.size(items), "string": F.length(text), "object": F.size(members)}
 
     def is_not(kind: str) -> Column:
-        return ~written.rlike(_TYPES[kind])
+        return is_not("number") | (number != F.rint(number)) if kind == "integer" else ~written.rlike(_TYPES[kind])
 
     for keyword, rule in schema.items():
         if keyword == "type":
-            yield written.rlike("|".join(_TYPES[kind] for kind in ([rule] if isinstance(rule, str) else rule)))
+            yield ~functools.reduce(operator.and_, map(is_not, [rule] if isinstance(rule, str) else rule))
         elif keyword in ("enum", "const"):
             options = rule if keyword == "enum" else [rule]
             yield written.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in options))
+        elif keyword == "$ref":
+            yield _meets(value, *scope.follow(rule))
+        elif keyword == "allOf":
+            yield from (_meets(value, option, scope) for option in rule)
         elif keyword == "anyOf":
-            yield functools.reduce(operator.or_, (conforms(value, option) for option in rule))
+            yield functools.reduce(operator.or_, (_meets(value, option, scope) for option in rule))
+        elif keyword == "oneOf":
+            yield sum(_meets(value, option, scope).cast("int") for option in rule) == 1
+        elif keyword == "not":
+            yield ~_meets(value, rule, scope)
         elif keyword in _LIMITS:
             kind, holds = _LIMITS[keyword]
             yield is_not(kind) | holds(measures[kind], F.lit(rule))
         elif keyword == "pattern":
             yield is_not("string") | text.rlike(rule)
         elif keyword == "items":
-            yield is_not("array") | _all_conform(items, rule)
+            rest = F.slice(items, len(schema.get("prefixItems", ())) + 1, F.array_size(items))
+            yield is_not("array") | _all_meet(rest, rule, scope)
+        elif keyword == "prefixItems":
+            yield from (_meets_if_present(F.get(items, place), inner, scope) for place, inner in enumerate(rule))
+        elif keyword == "uniqueItems":
+            distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+            yield F.lit(not rule) | is_not("array") | (F.size(distinct) == F.size(items))
         elif keyword == "required":
             yield from (is_not("object") | F.map_contains_key(members, name) for name in rule)
         elif keyword == "properties":
-            yield from (members[name].isNull() | conforms(members[name], inner) for name, inner in rule.items())
+            yield from (_meets_if_present(members[name], inner, scope) for name, inner in rule.items())
         elif keyword == "additionalProperties":
             others = F.map_filter(members, lambda name, _: ~name.isin(*schema.get("properties", {})))
-            yield is_not("object") | _all_conform(F.map_values(others), rule)
+            yield is_not("object") | _all_meet(F.map_values(others), rule, scope)
         elif keyword not in _ANNOTATIONS:
             raise ValueError(f"The schema keyword {keyword!r} is not supported")
 
 
-def _all_conform(values: Column, schema: Mapping | bool) -> Column:
-    return F.forall(values, lambda value: conforms(value, schema))
+def _meets_if_present(value: Column, schema: Mapping | bool, scope: _Scope) -> Column:
+    return value.isNull() | _meets(value, schema, scope)
+
+
+def _all_meet(values: Column, schema: Mapping | bool, scope: _Scope) -> Column:
+    return F.forall(values, lambda value: _meets(value, schema, scope))

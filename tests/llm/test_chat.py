@@ -25,6 +25,20 @@ SCHEMA_CASES = [
         ['{"a.b":{}}', '{"other":1}'],
     ),
     ({"properties": {"a": {"type": "string"}}}, ['{"a":""}'], ['{"a":null}']),
+    ({"type": "integer"}, ["1e10", "-3", "123456789012345678901234567890"], ["1e-3", "2.5", '"1"', "false"]),
+    (
+        {"$defs": {"a/b": {"type": "string"}}, "items": {"$ref": "#/$defs/a~1b", "minLength": 1}},
+        ['["x","y"]'],
+        ['["x",1]', '[""]'],
+    ),
+    ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["1", "2.5", '"x"'], ["3", "1.5"]),
+    ({"allOf": [{"minProperties": 1}, {"not": {"required": ["a"]}}]}, ['{"b":1}'], ["{}", '{"a":1}', "1"]),
+    (
+        {"prefixItems": [{"type": "string"}], "items": {"type": "null"}},
+        ["[]", '["a",null]', "1"],
+        ["[null]", '["a",1]'],
+    ),
+    ({"uniqueItems": True}, ['[1,"1",null]', "{}"], ["[1,1.0]", '[{"a":1,"b":2},{"b":2,"a":1}]', "[null,null]"]),
 ]
 
 
@@ -55,6 +69,12 @@ def test_an_unknown_constraint_is_refused(spark):
         conforms(F.col("value"), {"multipleOf": 2})
 
 
+@pytest.mark.parametrize("reference", ["#", "#/items", "#/$defs/missing", "other.json#/a"])
+def test_a_reference_that_cannot_be_unfolded_is_refused(spark, reference):
+    with pytest.raises(ValueError, match="reference"):
+        conforms(F.col("value"), {"items": {"$ref": reference}})
+
+
 def test_depths_equal_those_found_by_recursion(spark):
     rng = random.Random(0)
     parents = {node: set(rng.choices(range(max(0, node - 4), node), k=2)) for node in range(1, 120)}
