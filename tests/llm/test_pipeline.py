@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from eventclass.llm.common.batches import SMALL_BATCHES
 from eventclass.operators.relational import local_table
 from eventclass.runtime.workspace import materialize
 from tests.llm.support import prose, with_clashing
@@ -49,7 +50,9 @@ def test_each_stage_acts_on_what_the_one_before_kept_although_executor_data_is_l
     words = {source: sum(len(row.text.split()) for row in mixed if row.source == source) for source in "ab"}
     assert words["b"] / words["a"] == pytest.approx(2, rel=0.05) and set(mixed) <= set(distinct)
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
-    assert sorted(row[:5] for row in corpus_pipeline.run(spark, data_dir).collect()) == sorted(r[:5] for r in packed)
+    fresh = spark.newSession()
+    assert sorted(row[:5] for row in corpus_pipeline.run(fresh, data_dir).collect()) == sorted(r[:5] for r in packed)
+    assert not any(fresh.conf.get(setting, None) for setting in SMALL_BATCHES)
 
 
 @pytest.mark.parametrize(
