@@ -7,6 +7,8 @@ deletions stand for substitutions, it only needs to meet the earliest line with
 One variant per character of the corpus would be many times its size. With a bound of one edit, nearly all are ruled out
 without loss by deleting whole stretches first: an edit can lie in a stretch only if another line is equal outside it.
 Halves of lines are tried first, then stretches of about the square root of the length.
+
+Lines that differ by whole words are found in ``word_edits``.
 """
 
 from collections.abc import Callable
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventclass.llm.common.documents import document_key
 from eventclass.llm.common.words import WHITE_SPACE
+from eventclass.llm.dedup.word_edits import offered_keys, with_words, word_repeats
 from eventclass.operators.relational import lookup, union_all
 from eventclass.runtime.workspace import Keep, materialize, scratch_tables
 
@@ -24,11 +27,15 @@ _PLACE = ["doc", "line_no"]
 _LENGTH_STEP = 4
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) every line that has an earlier line within ``max_edits`` character edits.
 
+    A line also goes if inserting, deleting or replacing words turns it into an earlier one: one edit for every 5 of
+    its words up to 3, or one for every 20 if that is more, but at most ``max_word_edits``. Words are separated by ASCII
+    white space and compared exactly.
+
     Lines end at line feeds and are ordered by doc_id, null first, then by position. The earlier line counts even if it
-    is itself removed. Bounds above 1 make about ``length ** max_edits`` variants of each line, and suit short lines.
+    is itself removed. Character bounds above 1 make about ``length ** max_edits`` variants, and suit short lines.
 
     Every row is returned with all its columns, its shortened text, and ``removed_lines``, which replaces a column of
     that name. Blank lines always stay, so null and empty texts are unchanged. Rows equal in doc_id and text are one
@@ -36,13 +43,20 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError(f"max_edits must not be negative, got {max_edits}")
+    if max_word_edits < 0:
+        raise ValueError(f"max_word_edits must not be negative, got {max_word_edits}")
     keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     has_suspects = F.coalesce(F.size("suspects") > 0, F.lit(False))
     with scratch_tables(docs.sparkSession, "line-dedup") as keep:
-        verdicts = _first_occurrences(docs, max_edits, keep)
+        with scratch_tables(docs.sparkSession, "line-keys") as keep_keys:
+            verdicts = keep(_first_occurrences(docs, max_edits, max_word_edits, keep_keys))
         judged = materialize(lookup(keyed, verdicts, ["doc"], "left"), "judged-lines", compression="zstd")
-        suspects = _suspect_lines(judged.where(has_suspects))
-        near = materialize(_near_repeats(_searched_stretches(suspects, max_edits, keep), max_edits), "near-repeats")
+        suspects = keep(_suspect_lines(judged.where(has_suspects)))
+        repeats = _near_repeats(_searched_stretches(suspects, max_edits, keep), max_edits)
+        if max_word_edits:
+            placed = suspects.select(F.struct(*_PLACE).alias("place"), "line")
+            repeats = repeats.unionByName(word_repeats(placed, max_word_edits, keep).select("place.*"))
+        near = materialize(repeats.groupBy("doc").agg(F.collect_set("line_no").alias("near")), "near-repeats")
     revised = lookup(judged.where(has_suspects), near, ["doc"], "left").withColumn(
         "kept", F.coalesce(F.array_except("kept", "near"), "kept")
     )
@@ -75,26 +89,33 @@ def _stretches(width_for: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(bases, divide))
 
 
+def _shared_contexts(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("context").count().where(F.col("count") > 1).select("context")
+
+
 def _contested(stretches: DataFrame) -> DataFrame:
     """The stretches whose context is also that of another line."""
-    shared = stretches.groupBy("context").count().where(F.col("count") > 1).select("context")
-    return lookup(stretches, shared, ["context"])
+    return lookup(stretches, _shared_contexts(stretches), ["context"])
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
+def _first_occurrences(docs: DataFrame, max_edits: int, max_word_edits: int, keep: Keep) -> DataFrame:
     """Per document, the numbers of the lines that are no exact repeats, and of those that may still be near ones."""
     lines = docs.select(document_key().alias("doc"), "text").select(
         "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
+    contexts = _stretches(lambda length: length / 2)["context"]
+    if max_word_edits:
+        lines, contexts = with_words(lines), F.concat(contexts, offered_keys(max_word_edits))
     hashed = lines.select(
         F.xxhash64("line").alias("high"),
         F.hash("line").alias("low"),
-        F.struct(*_PLACE, _stretches(lambda length: length / 2)["context"].alias("halves")).alias("occurrence"),
+        F.struct(*_PLACE, contexts.alias("contexts")).alias("occurrence"),
     )
     firsts = keep(hashed.groupBy("high", "low").agg(F.min("occurrence").alias("first")).select("first.*"))
-    if max_edits == 1:
-        suspects = _contested(firsts.select(*_PLACE, F.explode("halves").alias("context")))
+    if max_edits <= 1 and (max_edits or max_word_edits):
+        stretches = firsts.select(*_PLACE, F.explode("contexts").alias("context"))
+        suspects = stretches.join(keep(_shared_contexts(stretches)), "context")
     else:
         suspects = firsts.where(F.lit(max_edits > 1))
     numbers = firsts.select("doc", F.col("line_no").alias("kept")).unionByName(
@@ -149,7 +170,7 @@ def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _near_repeats(stretches: DataFrame, max_edits: int) -> DataFrame:
-    """Per document, the numbers of the lines that have an earlier, different line within the bound."""
+    """The places of the lines that have an earlier, different line within the bound."""
     variants = _variants(stretches, max_edits)
     earliest = variants.groupBy("key", F.col("dropped").alias("needed")).agg(F.min("own").alias("other"))
     candidates = lookup(variants, earliest, ["key"]).where(
@@ -159,7 +180,7 @@ def _near_repeats(stretches: DataFrame, max_edits: int) -> DataFrame:
         (F.col("own.context") == F.col("other.context"))
         & (F.levenshtein("own.stretch", "other.stretch", max_edits) >= 0)
     )
-    return verified.select("own.place.*").groupBy("doc").agg(F.collect_set("line_no").alias("near"))
+    return verified.select("own.place.*")
 
 
 def _rebuild(judged: DataFrame) -> DataFrame:

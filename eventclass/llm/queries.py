@@ -15,6 +15,7 @@ from eventclass.llm.search.prefix_forest import approximate_neighbours
 from eventclass.sources.tables import read_as_stored
 
 SOURCE_WEIGHTS = (1, 2, 3)
+LINE_WORD_EDITS = 3
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that lie within one edit of an earlier line of the corpus."""
-    return dedup_lines(read_as_stored(spark, data_dir, "documents")).withColumn(
+    """Every document without the lines that lie within one character or a few words of an earlier line."""
+    return dedup_lines(read_as_stored(spark, data_dir, "documents"), max_word_edits=LINE_WORD_EDITS).withColumn(
         "n_chars", F.length("text").cast("long")
     )
 

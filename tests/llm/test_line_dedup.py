@@ -3,7 +3,9 @@ import random
 import pytest
 
 from eventclass.llm.dedup.lines import dedup_lines
-from tests.llm.support import documents, runs_python, with_clashing
+from eventclass.llm.queries import deduplicated_lines
+from tests.llm.support import documents, invented_words, runs_python, with_clashing
+from tests.support.builders import deliver
 
 
 def within(first: str, second: str, edits: int) -> bool:
@@ -43,6 +45,48 @@ def test_equals_brute_force(spark, edits, longest):
     assert {row.doc_id: (row.text, row.removed_lines) for row in result.collect()} == brute_force(rows, edits)
 
 
+def word_distance(first, second):
+    row = list(range(len(second) + 1))
+    for word in first:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(second):
+            row.append(min(above[at] + (word != other), above[at + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+@pytest.mark.parametrize(("edits", "word_edits"), [(0, 1), (1, 3), (1, 8)])
+def test_word_edits_equal_brute_force(spark, edits, word_edits):
+    rng, lines = random.Random(word_edits), []
+    for size in [*range(1, 18), 23, 24, 31, 32, 47, 48, 64, *([80, 120, 162] if word_edits > 3 else [])]:
+        original = rng.choices(invented_words(rng, rng.choice([3, 50])), k=size)
+        for _ in range(10):
+            words = list(original)
+            for _ in range(rng.randint(0, min(word_edits, size // 5) + 1)):
+                at = rng.choice([0, len(words), rng.randint(0, len(words)), rng.randint(0, len(words))])
+                words[at : at + rng.randint(0, 1)] = invented_words(rng, rng.randint(0, 1))
+            lines.append(rng.choice([" ", " ", " \t"]).join(words) or "word")
+    rng.shuffle(lines)
+
+    def repeats(line, earlier):
+        own, other = line.split(), earlier.split()
+        bound = min(word_edits, max(min(len(own) // 5, 3), len(own) // 20))
+        comparable = bound > 0 and abs(len(own) - len(other)) <= bound
+        return within(line, earlier, edits) or (comparable and word_distance(own, other) <= bound)
+
+    expected = [any(repeats(line, earlier) for earlier in lines[:at]) for at, line in enumerate(lines)]
+    result = dedup_lines(documents(spark, enumerate(lines)), edits, word_edits).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == expected
+
+
+def test_the_query_removes_a_very_long_line_with_three_changed_words(spark, tmp_path):
+    words = invented_words(random.Random(0), 20_000)
+    edited = [*words[:10], "inserted", *words[10:7_000], *words[7_001:19_000], "replaced", *words[19_001:]]
+    first, second = " ".join(words) + "\nyes", " ".join(edited) + "\nno"
+    rows = [(None, first), (1, second), (1, second), (2, None)]
+    result = deduplicated_lines(spark, deliver(tmp_path, "documents", rows, "doc_id long, text string"))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [first, "no", "no", None]
+
+
 def test_a_removed_line_still_removes_later_ones(spark):
     rows = [(1, "page 10\nfirst"), (2, "page 11\n\nsecond\nsecond"), (3, "page 21\n\nthird")]
     result = dedup_lines(documents(spark, rows)).orderBy("doc_id")
