@@ -17,6 +17,8 @@ from eventclass.runtime.workspace import materialize
 from eventclass.sources.tables import read_as_stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# A near copy that loses only its unchanged lines no longer resembles its original, so the changed ones must go as well.
+COPY_WORD_EDITS = 8
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +30,10 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines within one edit of an earlier one, and documents that this leaves blank. Others stay as they are."""
+    """Drop lines within one character or a few words of an earlier one, and documents that this leaves blank."""
     shortened = F.col("removed_lines") > 0
-    kept = dedup_lines(docs.select(DOCUMENT_COLUMNS)).where(~shortened | F.col("text").rlike(r"\S"))
+    deduplicated = dedup_lines(docs.select(DOCUMENT_COLUMNS), max_word_edits=COPY_WORD_EDITS)
+    kept = deduplicated.where(~shortened | F.col("text").rlike(r"\S"))
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 

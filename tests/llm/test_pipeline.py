@@ -20,11 +20,13 @@ INSULT = "zorgle"
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    """Documents 0 to 99 are clean and 100 to 129 toxic; 130 copies, 131 nearly copies, and 132 quotes document 0."""
+    """Documents 0 to 99 are clean and 100 to 129 toxic; 130 copies, 131 and 133 nearly copy, 132 quotes document 0."""
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     texts = [prose(rng, 20) for _ in range(100)]
     texts += [f" {INSULT} ".join(prose(rng, 2) for _ in range(6)) for _ in range(30)]
-    texts += [texts[0], texts[0] + " With more words.", f"{texts[0]}!\nA line of its own."]
+    longer = texts[0] + " With more words."
+    # Broken into other lines, a near copy is found only by its shingles.
+    texts += [texts[0], longer.replace(". ", ".\n"), f"{texts[0]}!\nA line of its own.", longer]
     deliver(folder, "labels", [(doc_id, int(doc_id >= 100)) for doc_id in range(60, 120)], "doc_id long, toxic int")
     rows = [(doc_id, text, "en", "ab"[doc_id % 2], len(text)) for doc_id, text in enumerate(texts)]
     return deliver(folder, "documents", rows, DOCUMENTS)
@@ -43,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept_although_executor_data_is_l
         docs = materialize(stage(spark, docs, data_dir), name)
         results.append(docs.collect())
     harmless, without_repeats, distinct, mixed, packed = results
-    assert sorted(row.doc_id for row in harmless) == [*range(100), 130, 131, 132]
+    assert sorted(row.doc_id for row in harmless) == [*range(100), 130, 131, 132, 133]
     assert sorted(row.doc_id for row in without_repeats) == [*range(100), 131, 132]
     assert max(without_repeats) == (132, "A line of its own.", "en", "a", 18)
     assert sorted(row.doc_id for row in distinct) == [*range(100), 132]
@@ -55,6 +57,20 @@ def test_each_stage_acts_on_what_the_one_before_kept_although_executor_data_is_l
     assert not any(fresh.conf.get(setting, None) for setting in SMALL_BATCHES)
 
 
+def test_a_copy_with_changed_words_in_several_lines_does_not_reach_mixing(spark, data_dir):
+    rng = random.Random(2)
+    lines = [prose(rng, 3 + 3 * number).split() for number in range(9)]
+    copied = [list(words) for words in lines]
+    for number, words in enumerate(copied):
+        for at in rng.sample(range(len(words)), number):
+            words[at] = "changed"
+    texts = ["\n".join(map(" ".join, text)) for text in (lines, copied)]
+    docs = local_table(spark, [(doc_id, text, "en", "a", len(text)) for doc_id, text in enumerate(texts)], DOCUMENTS)
+    for name in ("line_dedup", "jaccard_join"):
+        docs = materialize(dict(STAGES)[name](spark, docs, data_dir), name)
+    assert [(row.doc_id, row.text) for row in docs.collect()] == [(0, texts[0])]
+
+
 @pytest.mark.parametrize(
     ("name", "doc_ids"),
     [
