@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages with a stored table after each.
+"""From raw documents to the pieces of training sequences, in five stages with a stored table after each.
 
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and returns the next stage's documents.
 """
@@ -11,7 +11,8 @@ from eventclass.llm.dedup.jaccard import drop_near_duplicates
 from eventclass.llm.dedup.lines import dedup_lines
 from eventclass.llm.filtering.toxicity import drop_toxic
 from eventclass.llm.mixing import cycling_weights, mix_sources, mixed_documents
-from eventclass.llm.queries import SOURCE_WEIGHTS, packing_layout, toxicity_model
+from eventclass.llm.packing.sequences import cut_pieces, pack_pieces
+from eventclass.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from eventclass.runtime.session import default_settings
 from eventclass.runtime.workspace import materialize
 from eventclass.sources.tables import read_as_stored
@@ -52,8 +53,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row, repeated ones too, a place in a sequence. A null text is packed as an empty one."""
-    return packing_layout(docs)
+    """Give the pieces of every row, repeated ones too, a place in a sequence. A null text is packed as an empty one.
+
+    Pieces keep their token ``ids``, so ``assemble_sequences`` needs nothing but the result.
+    """
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from eventclass.llm.common.batches import SMALL_BATCHES
+from eventclass.llm.packing.sequences import assemble_sequences, cut_pieces
 from eventclass.operators.relational import local_table
 from eventclass.runtime.workspace import materialize
 from tests.llm.support import prose, with_clashing
@@ -71,6 +73,18 @@ def test_a_copy_with_changed_words_in_several_lines_does_not_reach_mixing(spark,
     assert [(row.doc_id, row.text) for row in docs.collect()] == [(0, texts[0])]
 
 
+def test_sequences_can_be_assembled_from_the_last_stage_alone(spark, data_dir):
+    rows = [(doc_id, prose(random.Random(doc_id), 10**doc_id), "en", "a", None) for doc_id in range(4)]
+    docs = local_table(spark, rows, DOCUMENTS)
+    packed = materialize(dict(STAGES)["packing"](spark, docs, data_dir), "packing")
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    found = {}
+    for row in packed.collect():
+        found[row.doc_id, row.piece] = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
+        assert zlib.crc32(row.ids) == row.ids_crc32
+    assert found == {(row.doc_id, row.piece): row.ids for row in cut_pieces(docs).collect()}
+
+
 @pytest.mark.parametrize(
     ("name", "doc_ids"),
     [
