@@ -6,13 +6,17 @@ and their edit distance is verified. No line within the bound is missed.
 
 A line first meets only the earliest line of each of its variants, which settles a group of close copies in linear time.
 If that fails it meets all earlier ones, so the work is quadratic in lines that share a stretch and differ elsewhere.
+Those meetings compare three numbers each, and a large group is dealt over many tasks.
 """
 
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.llm.common.words import WHITE_SPACE
-from eventclass.operators.relational import lookup
+from eventclass.operators.relational import evaluate_once, lookup
 from eventclass.runtime.workspace import Keep
 
 # A line is allowed one edit for so many of its words. Otherwise all short lines would be near each other.
@@ -22,82 +26,102 @@ _FEW_EDITS = 3
 _WORDS_PER_FURTHER_EDIT = 20
 # From about this many words on, stretches stop growing with their lines.
 _LONG_LINE = 1000
+# About so many lines of one variant meet its earlier lines in the same task.
+_BLOCK_LINES = 2000
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """Add the ``words`` of a ``line`` that is not blank, their number as ``size``, and the line singly ``spaced``."""
-    split = lines.withColumn("words", F.split(F.btrim("line", F.lit(WHITE_SPACE)), r"\s+"))
-    return split.withColumns({"size": F.size("words"), "spaced": F.concat_ws(" ", "words")})
+    """Add the ``words`` of a ``line``, and their number as ``size``."""
+    line = F.col("line")
+    # Splitting at one character is several times faster than splitting at a pattern.
+    has_other_space = F.greatest(*(line.contains(space) for space in WHITE_SPACE if space not in " \n"))
+    parts = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    return lines.withColumn("words", F.array_remove(parts, "")).withColumn("size", F.size("words"))
+
+
+def offered_stretches(max_edits: int) -> Column:
+    """The stretches of a line ``with_words``. It shares the key of one with every line that has it within its bound."""
+    return _stretches(max_edits, edited=True)
 
 
-def offered_keys(max_edits: int) -> Column:
-    """The hashed variants of a line ``with_words``. It shares one with every line that has it within its bound."""
-    return _keys(max_edits, edited=True)
+def with_keys(lines: DataFrame, stretches: Column) -> DataFrame:
+    """A row for each stretch (name, start, width) of lines ``with_words``, with its name and words hashed as ``key``.
+
+    Hashing row by row runs as generated code, whereas Spark would interpret a function over the array.
+    """
+    cut = lines.select("*", F.inline(stretches))
+    return cut.withColumn("key", F.xxhash64("name", F.slice("words", "start", "width")))
 
 
 def word_repeats(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
-    """The ``place`` of each of the ``lines`` (place, line) that has a line of a lower place within its bound."""
-    split = with_words(lines.dropDuplicates(["place"])).drop("line")
-    worded = keep(split.withColumn("parity", _parity(F.col("words"))))
+    """The ``place`` of each of the ``lines`` (distinct place, line) with a line of a lower place within its bound."""
     outline = ["place", "size", "parity"]
-    offers = keep(worded.select(F.explode(offered_keys(max_edits)).alias("key"), F.struct(*outline).alias("other")))
-    sought = worded.select(F.explode(_keys(max_edits, edited=False)).alias("key"), *outline)
+    outlined = with_words(lines).withColumn("parity", _parity(F.col("words")))
+    worded = keep(outlined.select(*outline, F.concat_ws(" ", "words").alias("spaced")))
+    split = worded.withColumn("words", F.split("spaced", " "))
+    offers = with_keys(split, offered_stretches(max_edits)).select("key", F.struct(*outline).alias("other"))
+    sought = with_keys(split, _stretches(max_edits, edited=False)).select("key", *outline)
     is_earlier = F.col("other.place") < F.col("place")
     earliest = offers.groupBy("key").agg(F.min("other").alias("other"))
     first_pairs = keep(lookup(sought, earliest, ["key"]).where(is_earlier))
     settled = keep(_verified(first_pairs, worded, max_edits))
-    unsettled = first_pairs.drop("other").join(settled, "place", "left_anti")
-    return settled.unionByName(_verified(unsettled.join(offers, "key").where(is_earlier), worded, max_edits))
+    unsettled = keep(first_pairs.drop("other").join(settled, "place", "left_anti"))
+    return settled.unionByName(_verified(_meet_in_blocks(unsettled, offers).where(is_earlier), worded, max_edits))
 
 
-def _least_size(edits: int) -> int:
+def least_size(edits: int) -> int:
     """How many words a line must have to be allowed so many edits."""
     return edits * (_WORDS_PER_EDIT if edits <= _FEW_EDITS else _WORDS_PER_FURTHER_EDIT)
 
 
-def _layouts(max_edits: int) -> Column:
-    """For lines of ``least`` to ``most`` words, the ``edits`` allowed and the ``width`` of their stretches."""
-    layouts, least = [], _least_size(1)
+def _layouts(max_edits: int) -> list[tuple[int, int, int]]:
+    """The least and most words of lines that are divided alike, and the edits that they are allowed."""
+    layouts, least = [], least_size(1)
     while least < 2**30:
-        edits = sum(least >= _least_size(count) for count in range(1, max_edits + 1))
+        edits = sum(least >= least_size(count) for count in range(1, max_edits + 1))
         following = least * 4 // 3
         if edits < max_edits:
-            following = min(following, _least_size(edits + 1))
+            following = min(following, least_size(edits + 1))
         elif least >= _LONG_LINE:
             following = 2**30
-        layout = {"least": least, "most": following - 1, "edits": edits, "width": least // (edits + 1)}
-        layouts.append(F.struct(*(F.lit(value).alias(name) for name, value in layout.items())))
+        layouts.append((least, following - 1, edits))
         least = following
-    return F.array(*layouts)
+    return layouts
 
 
-def _keys(max_edits: int, *, edited: bool) -> Column:
-    """A hash of each stretch of a line; if ``edited``, of each that a near line may have, wherever edits moved it.
+def _divide(size: int, least: int, most: int, edits: int, *, edited: bool) -> Iterator[tuple[int, int, int]]:
+    """The name, start and width of a layout's stretches in a line; if ``edited``, wherever edits may have moved them.
 
     Some untouched stretch has no more edits than stretches on either side of it. That bounds how far it moves when
-    measured from the nearer end of the line.
+    measured from the nearer end of the line, and the edits on its far side must make up the rest of the line's
+    ``size``. Negative starts count from the last word.
     """
-
-    def key(edits: int, before: int, shift: int, width: Column) -> Column:
-        number, sign = (before, 1) if 2 * before <= edits else (edits - before, -1)
-        reach = F.call_function("substring_index", "spaced", F.lit(" "), width * (sign * (number + 1)) + shift)
-        stretch = F.call_function("substring_index", reach, F.lit(" "), width * -sign) if number else reach
-        return F.xxhash64(F.lit(edits), F.lit(before), stretch)
-
-    def keys(layout: Column) -> Column:
-        cases = F
-        for edits in range(max_edits, 0, -1):
-            slacks = [min(before, edits - before) if edited else 0 for before in range(edits + 1)]
-            moves = [(before, shift) for before, slack in enumerate(slacks) for shift in range(-slack, slack + 1)]
-            hashes = F.array(*(key(edits, before, shift, layout["width"]) for before, shift in moves))
-            cases = cases.when(layout["edits"] == edits, hashes)
-        return cases
-
-    def applies(layout: Column) -> Column:
-        margin = layout["edits"] if edited else 0
-        return F.col("size").between(layout["least"] - margin, layout["most"] + margin)
-
-    return F.array_distinct(F.flatten(F.transform(F.filter(_layouts(max_edits), applies), keys)))
+    margin = edits if edited else 0
+    if not least - margin <= size <= most + margin:
+        return
+    for before in range(edits + 1):
+        first, following = (least * number // (edits + 1) for number in (before, before + 1))
+        near = min(before, edits - before, margin)
+        far = margin - near
+        for shift in range(max(-near, size - most - far), min(near, size - least + far) + 1):
+            start = first + 1 + shift if 2 * before <= edits else first - least - shift
+            yield least**2 + before, start, following - first
+
+
+def _stretches(max_edits: int, *, edited: bool) -> Column:
+    """The stretches of a line, looked up by its ``size``; if ``edited``, all that a near line may have."""
+    layouts = _layouts(max_edits)
+    longest = layouts[-1][0] + max_edits
+    by_size = [
+        tuple(stretch for layout in layouts for stretch in _divide(size, *layout, edited=edited))
+        for size in range(longest + 1)
+    ]
+    numbers = {division: number for number, division in enumerate(dict.fromkeys(by_size))}
+    records = [[dict(zip(("name", "start", "width"), stretch)) for stretch in division] for division in numbers]
+    # As JSON each table is one constant in the plan, not one expression per number.
+    divisions = F.from_json(F.lit(json.dumps(records)), "array<array<struct<name: bigint, start: int, width: int>>>")
+    number_by_size = F.from_json(F.lit(json.dumps([numbers[division] for division in by_size])), "array<int>")
+    return divisions[number_by_size[F.least("size", F.lit(longest))]]
 
 
 def _parity(words: Column) -> Column:
@@ -109,31 +133,58 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
+def _meet_in_blocks(sought: DataFrame, offers: DataFrame) -> DataFrame:
+    """Join on ``key``. The lines that seek a frequent key are dealt into blocks, each with a copy of its offers."""
+    counts = sought.groupBy("key").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
+    dealt = lookup(sought, counts, ["key"]).withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
+    copied = lookup(offers, counts, ["key"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.drop("blocks").join(copied.drop("blocks").hint("merge"), ["key", "block"])
+
+
 def _verified(pairs: DataFrame, worded: DataFrame, max_edits: int) -> DataFrame:
     """The places whose ``other`` line is within their bound. Words are fetched only if size and parity permit that."""
-    allowed = sum((F.col("size") >= _least_size(count)).cast("int") for count in range(1, max_edits + 1))
+    allowed = sum((F.col("size") >= least_size(count)).cast("int") for count in range(1, max_edits + 1))
     plausible = pairs.where(
         (F.abs(F.col("size") - F.col("other.size")) <= allowed)
         & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity"))) <= 2 * allowed)
     )
-    distinct = plausible.select("place", F.col("other.place").alias("earlier")).distinct()
-    earlier = worded.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
-    both = distinct.join(worded, "place").join(earlier, "earlier")
-    near = both.where(_distance(F.col("words"), F.col("earlier_words"), max_edits) <= allowed)
-    return near.select("place").distinct()
-
-
-def _distance(own: Column, other: Column, bound: int) -> Column:
-    """The edit distance of two arrays if it is within ``bound``, else more or null. Only a band of cells is filled."""
-    diagonals = range(-bound, bound + 1)
-
-    def next_row(above: Column, at: Column) -> Column:
-        cells = []
-        for number, diagonal in enumerate(diagonals):
-            replaced = above[number] + (~own[at].eqNullSafe(F.get(other, at + diagonal))).cast("int")
-            cells.append(F.least(replaced, F.get(above, number + 1) + 1, *(left + 1 for left in cells[-1:])))
-        return F.array(*cells)
-
-    first_row = F.lit([diagonal if diagonal >= 0 else bound + 1 for diagonal in diagonals]).cast("array<int>")
-    last_row = F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), first_row, next_row)
-    return F.get(last_row, F.size(other) - F.size(own) + bound)
+    distinct = plausible.select("place", F.col("other.place").alias("earlier"), allowed.alias("bound")).distinct()
+    earlier = worded.select(F.col("place").alias("earlier"), F.col("spaced").alias("earlier_spaced"))
+    both = distinct.join(worded.select("place", "spaced"), "place").join(earlier, "earlier")
+    split = both.withColumns({"own": F.split("spaced", " "), "other": F.split("earlier_spaced", " ")})
+    return _within_bound(split).select("place").distinct()
+
+
+def _within_bound(pairs: DataFrame) -> DataFrame:
+    """The rows whose arrays ``own`` and ``other`` are at most ``bound`` edits apart, for bounds of at least 1.
+
+    Instead of filling the table of distances, this follows how far each of its diagonals is reached with one more
+    edit (Ukkonen, Information and Control, 1985), so a run of equal words is passed in one step. Arrays that differ
+    in few positions need no other diagonal than the main one.
+    """
+    bound, size = F.col("bound"), F.size("own")
+
+    def compare(words: Column) -> Column:
+        return F.zip_with("own", words, lambda word, other: ~word.eqNullSafe(other))
+
+    def differences(diagonal: Column) -> Column:
+        return F.concat(compare(F.slice("padded", diagonal + 1, size)), F.lit([True]))
+
+    def slide(differs: Column, start: Column) -> Column:
+        run = F.array_position(F.slice(differs, start + 1, size + 1), True) - 1
+        return start + F.greatest(run, F.lit(0)).cast("int")
+
+    def edit_once(reach: Column, _: Column) -> Column:
+        def furthest(differs: Column, at: Column) -> Column:
+            return slide(differs, F.greatest(F.get(reach, at - 1), reach[at] + 1, F.get(reach, at + 1) + 1))
+
+        return F.transform("differs", furthest)
+
+    padded = pairs.withColumn("padded", F.concat(F.array_repeat(F.lit(None).cast("string"), bound), "other"))
+    replacements = F.size(F.array_remove(compare(F.col("other")), False))
+    diagonals = F.when(replacements > bound, F.transform(F.sequence(F.lit(0), 2 * bound), differences))
+    compared = evaluate_once(padded, "differs", diagonals)
+    unedited = F.transform("differs", lambda differs, at: F.when(at == bound, slide(differs, F.lit(0))))
+    reach = F.aggregate(F.sequence(F.lit(1), bound), unedited, edit_once)
+    is_near = F.col("differs").isNull() | (F.get(reach, F.size("padded") - size) >= size)
+    return compared.where(is_near).drop("padded", "differs")

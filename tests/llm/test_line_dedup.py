@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventclass.llm.dedup.lines import dedup_lines
 from eventclass.llm.queries import deduplicated_lines
@@ -87,6 +89,29 @@ def test_the_query_removes_a_very_long_line_with_three_changed_words(spark, tmp_
     assert [row.text for row in result.orderBy("doc_id").collect()] == [first, "no", "no", None]
 
 
+def test_lines_that_resemble_no_other_are_never_stored(spark, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+
+    def write_and_measure(writer, uri, **options):
+        write(writer, uri, **options)
+        stored.extend(file.stat().st_size for file in Path(uri).glob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    rng = random.Random(0)
+    rows = [(doc_id, " ".join(invented_words(rng, 2_000))) for doc_id in range(100)]
+    assert sorted(dedup_lines(documents(spark, rows), 1, 3).collect()) == [(*row, 0) for row in rows]
+    assert 0 < sum(stored) < sum(len(text) for _, text in rows) / 20
+
+
+def test_a_crowd_with_one_opening_loses_no_near_line_between_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr("eventclass.llm.dedup.word_edits._BLOCK_LINES", 5)
+    lines = [f"read more about topic{number} page{number} part{number}" for number in range(40)]
+    # These differ in the other stretch, so they meet their originals only within the crowd.
+    copies = [line.replace("page", "sheet") for line in lines]
+    result = dedup_lines(documents(spark, enumerate(lines + copies)), 0, 1).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == [0] * 40 + [1] * 40
+
+
 def test_a_removed_line_still_removes_later_ones(spark):
     rows = [(1, "page 10\nfirst"), (2, "page 11\n\nsecond\nsecond"), (3, "page 21\n\nthird")]
     result = dedup_lines(documents(spark, rows)).orderBy("doc_id")
