@@ -208,4 +208,4 @@ def _rebuild(judged: DataFrame) -> DataFrame:
     text = F.array_join(F.transform("staying", lambda number: lines[number]), "\n")
     removed = F.coalesce(F.array_size(lines) - F.array_size("staying"), F.lit(0))
     row = F.col("row").withField("text", text).withField("removed_lines", removed)
-    return chosen.select(F.inline(F.array(row)))
+    return chosen.select(row.alias("row")).select("row.*")
