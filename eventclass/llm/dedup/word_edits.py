@@ -5,8 +5,10 @@ edits leave one of k + 1 stretches untouched, and each variant keeps just one. L
 and their edit distance is verified. No line within the bound is missed.
 
 A line first meets only the earliest line of each of its variants, which settles a group of close copies in linear time.
-If that fails it meets all earlier ones, so the work is quadratic in lines that share a stretch and differ elsewhere.
-Those meetings compare three numbers each, and a large group is dealt over many tasks.
+If that fails it meets the others in growing portions, until one is near. A crowd of lines with one stretch, such as a
+standard passage, is first divided by the words that set its lines apart. The work stays quadratic only in lines that
+have nearly the same words as many others and are near to none. Those meetings compare three numbers each, and a large
+group is dealt over many tasks.
 """
 
 import json
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventclass.llm.common.words import WHITE_SPACE
-from eventclass.operators.relational import evaluate_once, lookup
+from eventclass.operators.relational import evaluate_once, lookup, union_all
 from eventclass.runtime.workspace import Keep
 
 # A line is allowed one edit for so many of its words. Otherwise all short lines would be near each other.
@@ -28,6 +30,10 @@ _WORDS_PER_FURTHER_EDIT = 20
 _LONG_LINE = 1000
 # About so many lines of one variant meet its earlier lines in the same task.
 _BLOCK_LINES = 2000
+# More lines than this with one variant are a crowd.
+_CROWD_LINES = 100
+# A line first meets about so many lines of a key, and then so many times more in each further portion.
+_PORTION_GROWTH = 32
 
 
 def with_words(lines: DataFrame) -> DataFrame:
@@ -59,14 +65,22 @@ def word_repeats(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     outlined = with_words(lines).withColumn("parity", _parity(F.col("words")))
     worded = keep(outlined.select(*outline, F.concat_ws(" ", "words").alias("spaced")))
     split = worded.withColumn("words", F.split("spaced", " "))
-    offers = with_keys(split, offered_stretches(max_edits)).select("key", F.struct(*outline).alias("other"))
+    offers = with_keys(split, offered_stretches(max_edits)).select("key", *outline)
     sought = with_keys(split, _stretches(max_edits, edited=False)).select("key", *outline)
-    is_earlier = F.col("other.place") < F.col("place")
-    earliest = offers.groupBy("key").agg(F.min("other").alias("other"))
-    first_pairs = keep(lookup(sought, earliest, ["key"]).where(is_earlier))
+    earliest = offers.groupBy("key").agg(F.min(F.struct(*outline)).alias("other"))
+    first_pairs = keep(lookup(sought, earliest, ["key"]).where(F.col("other.place") < F.col("place")))
     settled = keep(_verified(first_pairs, worded, max_edits))
     unsettled = keep(first_pairs.drop("other").join(settled, "place", "left_anti"))
-    return settled.unionByName(_verified(_meet_in_blocks(unsettled, offers).where(is_earlier), worded, max_edits))
+    wanted = keep(lookup(offers, unsettled.select("key").distinct(), ["key"]))
+    groups = wanted.groupBy("key").agg(F.count("*").alias("lines"), F.min("place").alias("leader"))
+    crowds = keep(groups.where(F.col("lines") > _CROWD_LINES).drop("lines"))
+    if not crowds.isEmpty():
+        size = F.col("size")
+        unsettled = keep(_divide_crowds(unsettled, crowds, worded, _allowed(size, max_edits)))
+        # The bound is that of the seeking line, which may be the longer one.
+        wanted = keep(_divide_crowds(wanted, crowds, worded, _allowed(size + max_edits, max_edits)))
+    others = wanted.select("key", F.struct(*outline).alias("other"))
+    return union_all([settled, *_settle_in_portions(unsettled, others, worded, max_edits, keep)])
 
 
 def least_size(edits: int) -> int:
@@ -74,6 +88,11 @@ def least_size(edits: int) -> int:
     return edits * (_WORDS_PER_EDIT if edits <= _FEW_EDITS else _WORDS_PER_FURTHER_EDIT)
 
 
+def _allowed(size: Column, max_edits: int) -> Column:
+    """How many edits a line of so many words is allowed."""
+    return sum((size >= least_size(count)).cast("int") for count in range(1, max_edits + 1))
+
+
 def _layouts(max_edits: int) -> list[tuple[int, int, int]]:
     """The least and most words of lines that are divided alike, and the edits that they are allowed."""
     layouts, least = [], least_size(1)
@@ -133,6 +152,44 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
+def _divide_crowds(keyed: DataFrame, crowds: DataFrame, worded: DataFrame, edits: Column) -> DataFrame:
+    """Replace the keys of ``crowds`` (key, leader) by rarer ones, of which lines within ``edits`` still share one.
+
+    A line lists the words that the crowd's leader lacks, longest first as those tend to be rare, and then an empty
+    word. Either of two near lines lists at most ``edits`` words that the other does not. So the first word that both
+    list is among the first ``edits + 1`` of each, and only those become keys.
+    """
+    marked = lookup(keyed, crowds, ["key"], "left")
+    in_crowd = F.col("leader").isNotNull()
+    members = marked.where(in_crowd).drop("key").distinct().join(worded.select("place", "spaced"), "place")
+    leaders = worded.select(F.col("place").alias("leader"), F.col("spaced").alias("leader_spaced"))
+    own = F.array_append(F.array_except(F.split("spaced", " "), F.split("leader_spaced", " ")), "")
+    listed = F.sort_array(F.transform(own, lambda word: F.struct(F.length(word), F.xxhash64(word))), asc=False)
+    divided = lookup(members, leaders, ["leader"]).withColumn("word", F.explode(F.slice(listed, 1, edits + 1)))
+    rekeyed = divided.withColumn("key", F.xxhash64("leader", "word"))
+    return union_all(part.select(keyed.columns) for part in (marked.where(~in_crowd), rekeyed))
+
+
+def _settle_in_portions(
+    sought: DataFrame, offers: DataFrame, worded: DataFrame, max_edits: int, keep: Keep
+) -> Iterator[DataFrame]:
+    """For each of ever larger portions of a key's offers, the places that find their first near line in it.
+
+    One near line is enough, so a line that has many stops early. A line that has none meets every offer once.
+    """
+    counts = offers.groupBy("key").count()
+    lot = F.pmod(F.xxhash64("other.place"), "count").alias("lot")
+    drawn = keep(lookup(offers, counts, ["key"]).select("key", "other", lot))
+    lots = drawn.agg(F.max("lot") + 1).first()[0] or 0
+    start, end = 0, _PORTION_GROWTH
+    while start < lots:
+        pairs = _meet_in_blocks(sought, drawn.where(F.col("lot").between(start, end - 1)).drop("lot"))
+        settled = keep(_verified(pairs.where(F.col("other.place") < F.col("place")), worded, max_edits))
+        yield settled
+        sought = sought.join(settled, "place", "left_anti")
+        start, end = end, end * _PORTION_GROWTH
+
+
 def _meet_in_blocks(sought: DataFrame, offers: DataFrame) -> DataFrame:
     """Join on ``key``. The lines that seek a frequent key are dealt into blocks, each with a copy of its offers."""
     counts = sought.groupBy("key").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
@@ -143,11 +200,11 @@ def _meet_in_blocks(sought: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, worded: DataFrame, max_edits: int) -> DataFrame:
     """The places whose ``other`` line is within their bound. Words are fetched only if size and parity permit that."""
-    allowed = sum((F.col("size") >= least_size(count)).cast("int") for count in range(1, max_edits + 1))
-    plausible = pairs.where(
-        (F.abs(F.col("size") - F.col("other.size")) <= allowed)
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity"))) <= 2 * allowed)
-    )
+    allowed = _allowed(F.col("size"), max_edits)
+    gap = F.abs(F.col("size") - F.col("other.size"))
+    flipped = F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity")))
+    # The gap takes as many insertions or deletions, each of which flips one bit instead of two.
+    plausible = pairs.where((gap <= allowed) & (flipped + gap <= 2 * allowed))
     distinct = plausible.select("place", F.col("other.place").alias("earlier"), allowed.alias("bound")).distinct()
     earlier = worded.select(F.col("place").alias("earlier"), F.col("spaced").alias("earlier_spaced"))
     both = distinct.join(worded.select("place", "spaced"), "place").join(earlier, "earlier")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from eventclass.llm.dedup.lines import dedup_lines
+from eventclass.llm.dedup.word_edits import _meet_in_blocks
 from eventclass.llm.queries import deduplicated_lines
 from tests.llm.support import documents, invented_words, runs_python, with_clashing
 from tests.support.builders import deliver
@@ -112,6 +113,49 @@ def test_a_crowd_with_one_opening_loses_no_near_line_between_its_blocks(spark, m
     assert [row.removed_lines for row in result.collect()] == [0] * 40 + [1] * 40
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many pairs of lines each join brings together, before any filter."""
+    counts = []
+
+    def meet_and_count(sought, offers):
+        pairs = _meet_in_blocks(sought, offers)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("eventclass.llm.dedup.word_edits._meet_in_blocks", meet_and_count)
+    return counts
+
+
+def test_lines_that_share_only_a_passage_do_not_all_meet(spark, meetings):
+    lines = [f"read more about topic{number} page{number} part{number}" for number in range(1_000)]
+    copies = [line.replace("page", "paragraph") for line in lines[::10]]
+    result = dedup_lines(documents(spark, enumerate(lines + copies)), 0, 1).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == [0] * 1_000 + [1] * 100
+    assert 0 < sum(meetings) < 10 * len(lines)
+
+
+def test_close_copies_behind_an_unlike_first_line_do_not_all_meet(spark, meetings):
+    lines = ["read more about some other thing", *(f"read more about it {number} here" for number in range(2_000))]
+    result = dedup_lines(documents(spark, enumerate(lines)), 0, 1).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == [0, 0] + [1] * 1_999
+    assert 0 < sum(meetings) < len(lines) ** 2 / 10
+
+
+def test_a_divided_crowd_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("eventclass.llm.dedup.word_edits._CROWD_LINES", 3)
+    monkeypatch.setattr("eventclass.llm.dedup.word_edits._PORTION_GROWTH", 8)
+    rng = random.Random(0)
+    passage, vocabulary = invented_words(rng, 7), invented_words(rng, 12)
+    lines = [passage + rng.choices(vocabulary + passage[:2], k=rng.randint(0, 10)) for _ in range(250)]
+    expected = [
+        any(word_distance(line, earlier) <= min(len(line) // 5, 3) for earlier in lines[:at])
+        for at, line in enumerate(lines)
+    ]
+    result = dedup_lines(documents(spark, enumerate(map(" ".join, lines))), 0, 3).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == expected
+
+
 def test_a_removed_line_still_removes_later_ones(spark):
     rows = [(1, "page 10\nfirst"), (2, "page 11\n\nsecond\nsecond"), (3, "page 21\n\nthird")]
     result = dedup_lines(documents(spark, rows)).orderBy("doc_id")
