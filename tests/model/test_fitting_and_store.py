@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventclass.errors import ModelNotFound
 from eventclass.model.catalog import ModelCatalog
 from eventclass.model.fitting import fit_model
-from eventclass.model.saved_pipeline import as_forest, export_to_catalog
+from eventclass.model.saved_pipeline import as_forest, export_to_catalog, forests_by_depth
 from eventclass.model.scoring import with_predictions
 from eventclass.model.store import ModelStore, load_model
 from eventclass.operators.weighting import count_classes, with_weights
@@ -51,6 +51,16 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, rows, model
     assert second == pytest.approx(first)
 
 
+def test_a_deep_fit_holds_the_forests_of_shallower_fits(spark, rows):
+    mislabelled = F.when(F.col("txn_id") % 7 == 0, 1 - F.col(CLASS)).otherwise(F.col(CLASS))
+    noisy, depths = with_weights(rows.withColumn(CLASS, mislabelled)), (2, 5, 10)
+    models = [fit_model(noisy, count_classes(noisy), TrainingSettings(trees=8, max_depth=depth)) for depth in depths]
+    for cut, model in zip(forests_by_depth(spark, models[-1], depths), models, strict=True):
+        fitted = as_forest(spark, model)
+        assert (cut.depth, cut.node_count) == (fitted.depth, fitted.node_count)
+        assert np.array_equal(cut.fraud_scores(UNSEEN), fitted.fraud_scores(UNSEEN))
+
+
 def test_a_model_exported_as_tables_scores_the_same(spark, tmp_path, model):
     export_to_catalog(spark, model, 5, str(tmp_path))
     exported = ModelCatalog(spark, str(tmp_path)).latest()
