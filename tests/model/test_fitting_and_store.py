@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
 from eventclass.errors import ModelNotFound
@@ -51,6 +52,23 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, rows, model
     assert second == pytest.approx(first)
 
 
+def test_a_fit_assembles_each_row_once(spark, rows, model, monkeypatch):
+    assembled, transform = spark.sparkContext.accumulator(0), VectorAssembler.transform
+
+    @F.udf(VectorUDT())
+    def counted(vector):
+        assembled.add(1)
+        return vector
+
+    def transform_and_count(assembler, examples):
+        return transform(assembler, examples).withColumn("raw_features", counted("raw_features"))
+
+    monkeypatch.setattr(VectorAssembler, "transform", transform_and_count)
+    refitted = fit_model(rows, count_classes(rows), SMALL_FOREST)
+    assert assembled.value == rows.count()
+    assert np.array_equal(as_forest(spark, refitted).fraud_scores(UNSEEN), as_forest(spark, model).fraud_scores(UNSEEN))
+
+
 def test_a_deep_fit_holds_the_forests_of_shallower_fits(spark, rows):
     mislabelled = F.when(F.col("txn_id") % 7 == 0, 1 - F.col(CLASS)).otherwise(F.col(CLASS))
     noisy, depths = with_weights(rows.withColumn(CLASS, mislabelled)), (2, 5, 10)
